@@ -7,7 +7,7 @@ stay in the fields and nothing is trimmed, so Spark's CSV reader cannot be used
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sirenlake.functions.text import APOSTROPHE_ESCAPE, or_empty
+from sirenlake.functions.text import APOSTROPHE_ESCAPE, has_odd_quotes, or_empty
 from sirenlake.schema import LINE_FIELDS
 
 # Possessive quantifiers keep the split linear in time and flat in stack use, however long the line.
@@ -23,11 +23,10 @@ def split_fields(line: Column) -> Column:
     An empty line has one field and a line of nothing but commas has none.
     """
     closed = F.concat(F.rtrim(line, F.lit(",")), F.lit(","))
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
     return (
         F.when(line.startswith(",") & (closed == ","), F.array().cast("array<string>"))
-        .when(quotes % 2 == 0, F.regexp_extract_all(closed, F.lit(_PAIRED_QUOTES)))
-        .otherwise(F.regexp_extract_all(closed, F.lit(_UNPAIRED_QUOTE)))
+        .when(has_odd_quotes(line), F.regexp_extract_all(closed, F.lit(_UNPAIRED_QUOTE)))
+        .otherwise(F.regexp_extract_all(closed, F.lit(_PAIRED_QUOTES)))
     )
 
 

@@ -29,6 +29,11 @@ def ascii_lower(text: Column | str) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
+def has_odd_quotes(text: Column | str) -> Column:
+    """Whether the text holds an odd number of double quotes."""
+    return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1
+
+
 def has_word(text: Column | str, word: Column) -> Column:
     """Whether the text holds the word literally, in any ASCII case, with no word character adjoining.
 

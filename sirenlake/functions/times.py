@@ -4,6 +4,8 @@ Call times are wall-clock times without a zone. Nothing here passes through the
 zone, so an hour that daylight saving skips or repeats is an hour like any other.
 """
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ def _number(text: Column | str, start: int, length: int = 2) -> Column:
 
 
 def _epoch() -> Column:
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return F.expr("TIMESTAMP_NTZ '1970-01-01'")
 
 
 def date_key(calltime: Column | str = "calltime") -> Column:
@@ -44,6 +46,11 @@ def is_valid_date(key: Column | str) -> Column:
     return valid_time(F.concat(key, F.lit(" 12:00:00 AM"))).isNotNull()
 
 
+def start_of(day: date) -> Column:
+    """A day's first moment as a wall-clock time."""
+    return F.lit(day.isoformat()).cast("timestamp_ntz")
+
+
 def month_of(time: Column) -> Column:
     """The ``yyyy-MM`` of a wall-clock time or a date."""
     return F.substring(time.cast("date").cast("string"), 1, 7)
