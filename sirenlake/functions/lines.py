@@ -22,7 +22,7 @@ def split_fields(line: Column) -> Column:
 
     An empty line has one field and a line of nothing but commas has none.
     """
-    closed = F.concat(F.rtrim(line, F.lit(",")), F.lit(","))
+    closed = F.concat(F.when(line.endswith(","), F.rtrim(line, F.lit(","))).otherwise(line), F.lit(","))
     return (
         F.when(line.startswith(",") & (closed == ","), F.array().cast("array<string>"))
         .when(has_odd_quotes(line), F.regexp_extract_all(closed, F.lit(_UNPAIRED_QUOTE)))

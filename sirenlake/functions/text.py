@@ -19,14 +19,19 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def is_ascii(text: Column | str) -> Column:
+    """Whether the text has no character above U+007F."""
+    return F.octet_length(text) == F.length(text)
+
+
 def ascii_upper(text: Column | str) -> Column:
-    """Upper-case a-z and leave every other character alone."""
-    return F.translate(text, ascii_lowercase, ascii_uppercase)
+    """Upper-case a-z and leave every other character alone. ``upper`` is much faster, but only right for ASCII."""
+    return F.when(is_ascii(text), F.upper(text)).otherwise(F.translate(text, ascii_lowercase, ascii_uppercase))
 
 
 def ascii_lower(text: Column | str) -> Column:
     """Lower-case A-Z and leave every other character alone."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.when(is_ascii(text), F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
 def has_odd_quotes(text: Column | str) -> Column:
@@ -58,7 +63,8 @@ def clean_type(calltype: Column | str = "calltype") -> Column:
 def place(address: Column | str = "address") -> Column:
     """The address in ASCII upper case with spaces trimmed and collapsed; null if nothing is left."""
     trimmed = F.trim(address)
-    return F.when(trimmed != "", ascii_upper(F.regexp_replace(trimmed, " {2,}", " ")))
+    upper = ascii_upper(trimmed)
+    return F.when(trimmed.contains("  "), F.regexp_replace(upper, " {2,}", " ")).when(trimmed != "", upper)
 
 
 def has_place(address: Column | str = "address") -> Column:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
@@ -12,7 +12,15 @@ from sirenlake.sources.workspace import materialize, measure
 # How many rows of a key at the limit a probe expects to see, which puts its estimate within about 10%.
 _PROBED_ROWS = 400
 
-_SLOT_BYTES = 8
+# Less than any stored row takes, however well it compresses; also the size of a field in a broadcast row.
+_WORD_BYTES = 8
+
+
+def _has_small_input(rows: DataFrame, limit: int | None = None) -> bool:
+    """Whether all the files behind the rows are too small for a group above the limit. This runs no job."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(leaves.apply(index).computeStats().sizeInBytes())) for index in range(leaves.size()))
+    return size <= (limit or settings.max_group_rows(rows.sparkSession)) * _WORD_BYTES
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> Column | None:
@@ -23,6 +31,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None) ->
     """
     spark = rows.sparkSession
     limit = limit or settings.max_group_rows(spark)
+    if _has_small_input(rows, limit):
+        return None
     fraction = min(1.0, _PROBED_ROWS / limit)
     digest = F.xxhash64(*keys)
     largest = (
@@ -46,8 +56,8 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
         zero = F.lit(0).cast("bigint")
         inner = F.aggregate(value, zero, lambda total, item: total + _bytes_of(item, kind.elementType))
     else:
-        return F.lit(_SLOT_BYTES)
-    return F.coalesce(inner.cast("bigint"), F.lit(0)) + _SLOT_BYTES
+        return F.lit(_WORD_BYTES)
+    return F.coalesce(inner.cast("bigint"), F.lit(0)) + _WORD_BYTES
 
 
 class Lookup:
@@ -77,11 +87,15 @@ class Lookup:
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows to a :class:`Lookup` that is needed only once."""
+    """Join rows to a :class:`Lookup` that is needed only once. Small inputs, such as a micro-batch, are just joined."""
+    if _has_small_input(rows) and _has_small_input(table):
+        return rows.join(table, list(keys), how)
     return Lookup(table, keys).join(rows, how)
 
 
 def with_group_total(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add to each row the sum of a column over its group, without a window over the whole group."""
+    """Add to each row the sum of a column over its group; by a window only if no group can be too large for one."""
+    if _has_small_input(rows):
+        return rows.withColumn(name, F.sum(value).over(Window.partitionBy(*keys)))
     rows = materialize(rows)
     return lookup(rows, rows.groupBy(*keys).agg(F.sum(value).alias(name)), keys)

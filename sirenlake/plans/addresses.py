@@ -33,9 +33,9 @@ def _forms(sightings: DataFrame) -> DataFrame:
         .groupBy("form")
         .agg(F.sum("n_calls").alias("n_calls"), F.max(weighed)["point"].alias("point"))
         .withColumn("street", F.trim(F.regexp_replace("form", "[0-9]", "")))
-        .withColumn("node", F.monotonically_increasing_id())
     )
-    return with_group_total(forms, ["street"], "n_calls", "street_calls")
+    forms = with_group_total(forms, ["street"], "n_calls", "street_calls")
+    return materialize(forms.withColumn("node", F.monotonically_increasing_id()))
 
 
 def _corrections(spelled: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import logging
 import math
+from functools import partial
 from itertools import count, islice
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -21,7 +22,7 @@ from sirenlake.plans.parsing import (
 )
 from sirenlake.schema import CALL_FIELDS, CALL_SCHEMA
 from sirenlake.sources.call_files import list_call_files, read_call_files, write_call_files
-from sirenlake.sources.exports import current_folder, is_published, publish
+from sirenlake.sources.exports import publish_once
 from sirenlake.sources.inputs import read_input
 from sirenlake.sources.tables import Batch, KeyedTable, Table
 from sirenlake.sources.workspace import materialize, output_folder, scratch_scope
@@ -134,10 +135,7 @@ class ResumableLoad(IncrementalLoad):
 
 def restore_call_files(call_lines: DataFrame, folder: str) -> str:
     """Turn stored lines back into the files they came from, once per job folder; returns where they are."""
-    spark, location = call_lines.sparkSession, f"{folder}/call_files"
-    if not is_published(spark, location):
-        publish(spark, location, lambda files: write_call_files(call_lines, files))
-    return current_folder(spark, location)
+    return publish_once(call_lines.sparkSession, f"{folder}/call_files", partial(write_call_files, call_lines))
 
 
 def load_calls(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sirenlake import sql_rules as sql
 from sirenlake.functions.points import call_point, has_point, location_point
-from sirenlake.functions.text import APOSTROPHE_ESCAPE, place
+from sirenlake.functions.text import APOSTROPHE_ESCAPE, is_ascii, place
 from sirenlake.operators.ordered import OrderedGroups, previous
 from sirenlake.operators.skew import lookup
 from sirenlake.schema import CALL_FIELDS
@@ -34,7 +34,7 @@ def profile_fields(calls: DataFrame) -> DataFrame:
         F.count(value).alias("n_distinct"),
         rows_where(value.contains('"')).alias("n_quoted"),
         rows_where(value.contains(APOSTROPHE_ESCAPE)).alias("n_escaped"),
-        rows_where(F.octet_length(value) > F.length(value)).alias("n_non_ascii"),
+        rows_where(~is_ascii(value)).alias("n_non_ascii"),
         F.max(F.length(value)).alias("max_chars"),
         top["value"].alias("top_value"),
         F.coalesce(-top["fewer"], F.lit(0)).alias("top_count"),

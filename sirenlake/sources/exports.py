@@ -33,11 +33,6 @@ def _last_run(spark: SparkSession, location: str) -> int:
     return max((int(name) for name in filesystem.names_in(spark, f"{location}/runs") if name.isdigit()), default=0)
 
 
-def is_published(spark: SparkSession, location: str) -> bool:
-    """Whether a run has ever finished at a location."""
-    return _last_run(spark, location) > 0
-
-
 def publish(spark: SparkSession, location: str, write: Callable[[str], None]) -> None:
     """Have ``write`` fill a new folder, then make that folder the export."""
     run, generation = _last_run(spark, location) + 1, uuid4().hex
@@ -54,6 +49,13 @@ def current_folder(spark: SparkSession, location: str) -> str:
     return f"{location}/files/{generation}"
 
 
+def publish_once(spark: SparkSession, location: str, write: Callable[[str], None]) -> str:
+    """:func:`publish`, unless a run has already finished at the location; returns the export's folder."""
+    if not _last_run(spark, location):
+        publish(spark, location, write)
+    return current_folder(spark, location)
+
+
 def _by_folder(calls: DataFrame, key: str) -> DataFrame:
     """Bring each folder's calls to one task, but spread those of a very large folder over all tasks."""
     hot = hot_keys(calls, [key])

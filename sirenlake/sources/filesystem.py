@@ -48,6 +48,14 @@ def publish_text(spark: SparkSession, location: str, text: str) -> None:
         raise FileExistsError(f"another writer has created {location}")
 
 
+def move_into(spark: SparkSession, location: str, folder: str) -> None:
+    """Move a file or folder into another folder, where it appears at once on file systems that can rename."""
+    system, source = _resolve(spark, location)
+    _, target = _resolve(spark, f"{folder}/{source.getName()}")
+    if not (system.mkdirs(target.getParent()) and system.rename(source, target)):
+        raise OSError(f"could not move {location} into {folder}")
+
+
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """Make readers list many small folders with a few tasks per core instead of one task per folder."""
     tasks = 2 * spark.sparkContext.defaultParallelism

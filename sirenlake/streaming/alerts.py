@@ -16,7 +16,8 @@ from sirenlake.operators.skew import hot_keys
 from sirenlake.sources.inputs import read_input
 from sirenlake.sources.tables import Batch, Table
 from sirenlake.sources.workspace import measure, output_folder
-from sirenlake.streaming.runtime import StreamJob, is_first_sighting, play_feed, with_batch_time, without_redeliveries
+from sirenlake.streaming.replay import play_feed
+from sirenlake.streaming.runtime import StreamJob, is_first_sighting, with_batch_time, without_redeliveries
 
 UPGRADE_SECONDS = HOUR
 

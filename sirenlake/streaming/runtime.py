@@ -1,21 +1,16 @@
-"""What all stream jobs share: how they start, stop and resume, and how stored input is played to them."""
+"""What all stream jobs share: how they start, stop and resume, and how they tell new rows from repeated ones."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sirenlake import settings
-from sirenlake.functions.times import as_instant, to_seconds
-from sirenlake.schema import INPUT_SCHEMAS
-from sirenlake.sources import filesystem
+from sirenlake.functions.times import as_instant
 from sirenlake.sources.tables import Batch, Table
 from sirenlake.sources.workspace import scratch_scope
 
-DELIVERIES = 3
-
 
 class StreamJob(ABC):
     """A stream whose micro-batches are each applied exactly once to tables in a folder.
@@ -84,48 +79,3 @@ def without_redeliveries(messages: DataFrame) -> DataFrame:
         .where("is_new")
         .select(*messages.columns)
     )
-
-
-def watch_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of the feed messages that land in a folder as Parquet files."""
-    return spark.readStream.schema(INPUT_SCHEMAS["call_feed"]).parquet(folder, recursiveFileLookup=True)
-
-
-def in_deliveries(rows: DataFrame, position: Column, deliveries: int = DELIVERIES) -> Iterator[DataFrame]:
-    """All the rows, cut into consecutive, equally wide ranges of an integer position."""
-    first, last = rows.agg(F.min(position), F.max(position)).first()
-    if first is not None:
-        width = (last - first) // deliveries + 1
-        for start in range(first, last + 1, width):
-            yield rows.where(position.between(start, min(start + width - 1, last)))
-
-
-def play(
-    deliveries: Sequence[DataFrame],
-    write: Callable[[DataFrame, str], None],
-    watch: Callable[[SparkSession, str], DataFrame],
-    inbox: str,
-    jobs: Sequence[StreamJob],
-) -> None:
-    """Put stored input into an inbox one delivery at a time, to backfill or to rebuild the jobs' tables.
-
-    After each delivery the jobs resume from their checkpoints, take it in and stop again. When playing is
-    itself repeated, the deliveries that are complete are not written a second time.
-    """
-    for number, rows in enumerate(deliveries):
-        spark, folder = rows.sparkSession, f"{inbox}/delivery-{number}"
-        if not filesystem.exists(spark, f"{folder}/_SUCCESS"):
-            write(rows, folder)
-        queries = [job.start(watch(spark, inbox)) for job in jobs]
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
-
-
-def play_feed(feed: DataFrame, folder: str, *jobs: StreamJob, deliveries: int = DELIVERIES) -> None:
-    """:func:`play` a stored feed to the jobs in the order in which the queue received it."""
-    periods = list(in_deliveries(feed, to_seconds(F.col("received_at")), deliveries))
-    play(periods, lambda rows, path: rows.write.parquet(path, mode="append"), watch_feed, f"{folder}/inbox", jobs)

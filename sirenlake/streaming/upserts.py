@@ -14,12 +14,13 @@ from sirenlake.plans.documents import document_moves, fire_calls
 from sirenlake.plans.loading import IncrementalLoad
 from sirenlake.plans.type_counts import apply_moves, count_table, type_moves
 from sirenlake.schema import CALL_FIELDS, CALL_SCHEMA, INPUT_SCHEMAS
-from sirenlake.sources.call_files import number_lines, watch_call_files, write_call_files
+from sirenlake.sources.call_files import number_lines
 from sirenlake.sources.documents import DocumentBucket
 from sirenlake.sources.inputs import read_input
 from sirenlake.sources.tables import Batch, KeyedTable
 from sirenlake.sources.workspace import materialize, output_folder
-from sirenlake.streaming.runtime import StreamJob, in_deliveries, play, play_feed
+from sirenlake.streaming.replay import play_call_files, play_feed
+from sirenlake.streaming.runtime import StreamJob
 
 
 def _live_table(spark: SparkSession, location: str, schema: str = CALL_SCHEMA) -> KeyedTable:
@@ -103,8 +104,7 @@ def stream_load_call_files(spark: SparkSession, data_dir: str, output: str | Non
     """Watch a folder and upsert each gzipped call file into the keyed table as it lands."""
     folder = output_folder(spark, "stream_load_call_files", output)
     job = FileLoader(spark, folder)
-    deliveries = list(in_deliveries(read_input(spark, data_dir, "call_lines"), F.col("file_id")))
-    play(deliveries, write_call_files, watch_call_files, f"{folder}/inbox", [job])
+    play_call_files(read_input(spark, data_dir, "call_lines"), folder, job)
     return job.table.read().select(*CALL_FIELDS, "file_id")
 
 

@@ -20,7 +20,8 @@ from sirenlake.schema import INPUT_SCHEMAS
 from sirenlake.sources.inputs import read_input
 from sirenlake.sources.tables import Batch, KeyedTable, Table
 from sirenlake.sources.workspace import measure, output_folder
-from sirenlake.streaming.runtime import StreamJob, is_first_sighting, play_feed, with_batch_time, without_redeliveries
+from sirenlake.streaming.replay import play_feed
+from sirenlake.streaming.runtime import StreamJob, is_first_sighting, with_batch_time, without_redeliveries
 
 MAX_DELAY_SECONDS = 2 * HOUR
 BURST_GAP_SECONDS = 1800
