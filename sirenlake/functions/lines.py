@@ -7,14 +7,14 @@ stay in the fields and nothing is trimmed, so Spark's CSV reader cannot be used
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sirenlake.functions.text import APOSTROPHE_ESCAPE, has_odd_quotes, or_empty
+from sirenlake.functions.text import APOSTROPHE_ESCAPE, or_empty
 from sirenlake.schema import LINE_FIELDS
 
-# Possessive quantifiers keep the split linear in time and flat in stack use, however long the line.
-_FIELD = r'(?:[^,"]++|"[^"]*+")*+'
-_PAIRED_QUOTES = rf"({_FIELD}),"
+# Possessive groups keep the split linear in time and flat in stack use, however long the line.
+_PAIRED_QUOTES = r'[^,"]*(?:"[^"]*"[^,"]*)*+'
 # With an odd number of quotes, everything up to the first one belongs to the first field.
-_UNPAIRED_QUOTE = rf'((?:\A[^"]*+")?+{_FIELD}),'
+_UNPAIRED_QUOTE = r'\A(?>[^"]*)"(?=(?>[^"]*)(?:"[^"]*"[^"]*)*+\z)'
+_FIELD = rf"((?:{_UNPAIRED_QUOTE})?+{_PAIRED_QUOTES}),"
 
 
 def split_fields(line: Column) -> Column:
@@ -23,11 +23,9 @@ def split_fields(line: Column) -> Column:
     An empty line has one field and a line of nothing but commas has none.
     """
     closed = F.concat(F.when(line.endswith(","), F.rtrim(line, F.lit(","))).otherwise(line), F.lit(","))
-    return (
-        F.when(line.startswith(",") & (closed == ","), F.array().cast("array<string>"))
-        .when(has_odd_quotes(line), F.regexp_extract_all(closed, F.lit(_UNPAIRED_QUOTE)))
-        .otherwise(F.regexp_extract_all(closed, F.lit(_PAIRED_QUOTES)))
-    )
+    only_commas = line.startswith(",") & (closed == ",")
+    fields = F.regexp_extract_all(closed, F.lit(_FIELD))
+    return F.when(only_commas, F.array().cast("array<string>")).otherwise(fields)
 
 
 def stored_form(name: str, value: Column, escape: str = APOSTROPHE_ESCAPE) -> Column:

@@ -9,21 +9,21 @@ LONGITUDES = (-50, -30)
 
 EARTH_RADIUS_METRES = 6_371_000
 
-_DEGREES = r"\A-?[0-9]{2}(?:[.][0-9]{1,15})?\z"
-
 
 def _exact(degrees: Column) -> Column:
     return degrees.try_cast("decimal(17, 15)")
 
 
+def _degrees_between(low: int, high: int) -> str:
+    """A pattern for decimals with up to 15 places between two whole numbers of one sign; cheaper than a cast."""
+    outermost = max(low, high, key=abs)
+    others = "|".join(str(whole) for whole in range(low, high + 1) if whole != outermost)
+    return rf"\A(?:(?:{others})(?:[.][0-9]{{1,15}})?|{outermost}(?:[.]0{{1,15}})?)\z"
+
+
 def is_valid_point(latitude: Column, longitude: Column) -> Column:
     """Whether two texts are plain decimal degrees inside the service area; never null."""
-    valid = (
-        latitude.rlike(_DEGREES)
-        & longitude.rlike(_DEGREES)
-        & _exact(latitude).between(*LATITUDES)
-        & _exact(longitude).between(*LONGITUDES)
-    )
+    valid = latitude.rlike(_degrees_between(*LATITUDES)) & longitude.rlike(_degrees_between(*LONGITUDES))
     return F.coalesce(valid, F.lit(False))
 
 

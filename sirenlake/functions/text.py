@@ -1,5 +1,6 @@
 """Text rules: ASCII case, whole words, call types and places."""
 
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -10,6 +11,9 @@ FIRE = "Fire"
 # What stored calls hold in place of an apostrophe.
 APOSTROPHE_ESCAPE = "[esc quote]"
 
+# The characters that cleansing deletes from a call type.
+TYPE_NOISE = '"-|,'
+
 # Unicode letters, digits and the underscore: the inside of a regular expression's character class.
 WORD_CHARACTERS = r"\p{L}\p{Nd}_"
 
@@ -42,12 +46,13 @@ def has_odd_quotes(text: Column | str) -> Column:
 def has_word(text: Column | str, word: Column) -> Column:
     """Whether the text holds the word literally, in any ASCII case, with no word character adjoining.
 
-    Null text holds no word.
+    Null text holds no word. A plain substring search spares most texts the pattern.
     """
     literal = F.regexp_replace(word, r"\p{Punct}", r"\\$0")
     # The leading border is consumed: a look-behind would see half of a letter beyond U+FFFF.
     pattern = F.concat(F.lit(rf"(?:\A|[^{WORD_CHARACTERS}])(?i:"), literal, F.lit(f")(?![{WORD_CHARACTERS}])"))
-    return F.rlike(or_empty(text), pattern)
+    text = or_empty(text)
+    return ascii_lower(text).contains(ascii_lower(word)) & F.rlike(text, pattern)
 
 
 def is_fire(calltype: Column | str = "calltype") -> Column:
@@ -57,7 +62,7 @@ def is_fire(calltype: Column | str = "calltype") -> Column:
 
 def clean_type(calltype: Column | str = "calltype") -> Column:
     """The call type without double quotes, hyphens, vertical bars and commas; empty for null."""
-    return F.regexp_replace(or_empty(calltype), r'["\-|,]', "")
+    return reduce(F.replace, map(F.lit, TYPE_NOISE), or_empty(calltype))
 
 
 def place(address: Column | str = "address") -> Column:

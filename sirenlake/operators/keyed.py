@@ -16,12 +16,10 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: S
 
     This is an aggregate, not a window, so each task passes on one row of even the hottest key.
     """
-    carried = [name for name in rows.columns if name not in (*keys, *totals)]
-    winners = rows.groupBy(*keys).agg(
-        F.max_by(F.struct(*carried), F.struct(*order)).alias("winner"),
-        *(F.sum(name).alias(name) for name in totals),
-    )
-    return winners.select(*(F.col("winner")[name].alias(name) if name in carried else name for name in rows.columns))
+    carried = [*order, *(name for name in rows.columns if name not in (*keys, *order, *totals))]
+    sums = (F.sum(name).alias(name) for name in totals)
+    winners = rows.groupBy(*keys).agg(F.max(F.struct(*carried)).alias("winner"), *sums)
+    return winners.select(*(f"winner.{name}" if name in carried else name for name in rows.columns))
 
 
 def winning_writes(messages: DataFrame) -> DataFrame:

@@ -7,20 +7,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from sirenlake import settings
-from sirenlake.sources.workspace import materialize, measure
+from sirenlake.sources.workspace import measure
 
 # How many rows of a key at the limit a probe expects to see, which puts its estimate within about 10%.
 _PROBED_ROWS = 400
 
-# Less than any stored row takes, however well it compresses; also the size of a field in a broadcast row.
-_WORD_BYTES = 8
+# Less than a stored call takes, compressed.
+_STORED_ROW_BYTES = 16
 
+# The fixed size of a field in a broadcast row.
+_FIELD_BYTES = 8
 
-def _has_small_input(rows: DataFrame, limit: int | None = None) -> bool:
-    """Whether all the files behind the rows are too small for a group above the limit. This runs no job."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+
+def has_small_input(rows: DataFrame, limit: int | None = None) -> bool:
+    """Whether the files behind the rows are too small to be worth probing for groups above the limit.
+
+    This runs no job. Sources that do not know their size count as large.
+    """
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves().distinct()
     size = sum(int(str(leaves.apply(index).computeStats().sizeInBytes())) for index in range(leaves.size()))
-    return size <= (limit or settings.max_group_rows(rows.sparkSession)) * _WORD_BYTES
+    return size <= (limit or settings.max_group_rows(rows.sparkSession)) * _STORED_ROW_BYTES
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> Column | None:
@@ -31,7 +37,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None) ->
     """
     spark = rows.sparkSession
     limit = limit or settings.max_group_rows(spark)
-    if _has_small_input(rows, limit):
+    if has_small_input(rows, limit):
         return None
     fraction = min(1.0, _PROBED_ROWS / limit)
     digest = F.xxhash64(*keys)
@@ -56,8 +62,8 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
         zero = F.lit(0).cast("bigint")
         inner = F.aggregate(value, zero, lambda total, item: total + _bytes_of(item, kind.elementType))
     else:
-        return F.lit(_WORD_BYTES)
-    return F.coalesce(inner.cast("bigint"), F.lit(0)) + _WORD_BYTES
+        return F.lit(_FIELD_BYTES)
+    return F.coalesce(inner.cast("bigint"), F.lit(0)) + _FIELD_BYTES
 
 
 class Lookup:
@@ -65,15 +71,16 @@ class Lookup:
 
     The table is computed once and measured, and is broadcast only if it is small. Otherwise the join is
     a shuffle for all but the hot keys, whose rows stay where they are and get their few entries by
-    broadcast.
+    broadcast. Any ``metrics`` are aggregated in the same pass and kept in ``measured``.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], **metrics: Column):
         size = _bytes_of(F.struct(*table.columns), table.schema)
-        self.table, measured = measure(table, rows=F.count("*"), size=F.sum(size))
+        self.table, self.measured = measure(table, _size=F.sum(size), **metrics)
         self.keys = list(keys)
-        self.is_empty = measured["rows"] == 0
-        self._is_small = self.is_empty or measured["size"] <= settings.max_broadcast_bytes(table.sparkSession)
+        size = self.measured.pop("_size")
+        self.is_empty = size is None
+        self._is_small = self.is_empty or size <= settings.max_broadcast_bytes(table.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """``rows.join(table, keys, how)`` for an inner, left, left_semi or left_anti join."""
@@ -88,14 +95,16 @@ class Lookup:
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a :class:`Lookup` that is needed only once. Small inputs, such as a micro-batch, are just joined."""
-    if _has_small_input(rows) and _has_small_input(table):
+    if has_small_input(rows) and has_small_input(table):
         return rows.join(table, list(keys), how)
     return Lookup(table, keys).join(rows, how)
 
 
 def with_group_total(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Add to each row the sum of a column over its group; by a window only if no group can be too large for one."""
-    if _has_small_input(rows):
-        return rows.withColumn(name, F.sum(value).over(Window.partitionBy(*keys)))
-    rows = materialize(rows)
-    return lookup(rows, rows.groupBy(*keys).agg(F.sum(value).alias(name)), keys)
+    if not has_small_input(rows):
+        rows, measured = measure(rows, rows=F.count("*"))
+        if measured["rows"] > settings.max_group_rows(rows.sparkSession):
+            totals = Lookup(rows.groupBy(*keys).agg(F.sum(value).alias(name)), keys)
+            return totals.join(rows).select(*rows.columns, name)
+    return rows.withColumn(name, F.sum(value).over(Window.partitionBy(*keys)))

@@ -14,9 +14,10 @@ from sirenlake.operators.keywords import WordList
 from sirenlake.operators.selection import dated
 from sirenlake.operators.skew import lookup
 from sirenlake.schema import CALL_FIELDS, CALL_SCHEMA, RECORD_FIELDS
+from sirenlake.sources.commits import Batch
 from sirenlake.sources.documents import DocumentBucket
 from sirenlake.sources.inputs import read_input
-from sirenlake.sources.tables import Batch, Table
+from sirenlake.sources.tables import Table
 from sirenlake.sources.workspace import materialize, output_folder
 
 log = logging.getLogger(__name__)

@@ -62,7 +62,8 @@ def build_typed_calls(spark: SparkSession, data_dir: str, output: str | None = N
     """Write the all-text call table as a typed table by month, without losing a call."""
     location = f"{output_folder(spark, 'build_typed_calls', output)}/typed_calls"
     by_month = typed_calls(read_input(spark, data_dir, "calls")).select("*", _month(F.col("called_at")))
-    written = exports.write_parquet(by_month, location)
+    exports.write_folders(by_month, location, "month", "parquet")
+    written = exports.read_folders(spark, location, by_month.schema.toDDL(), "parquet")
     times, points = written.agg(F.count_if(F.col("month") == UNDATED), F.count_if(F.col("lat").isNull())).first()
     log.info("%s has %d calls with an invalid time and %d with an invalid point", location, times, points)
     return written.drop("month")

@@ -22,9 +22,9 @@ from sirenlake.plans.parsing import (
 )
 from sirenlake.schema import CALL_FIELDS, CALL_SCHEMA
 from sirenlake.sources.call_files import list_call_files, read_call_files, write_call_files
-from sirenlake.sources.exports import publish_once
+from sirenlake.sources.commits import Batch, Export
 from sirenlake.sources.inputs import read_input
-from sirenlake.sources.tables import Batch, KeyedTable, Table
+from sirenlake.sources.tables import KeyedTable, Table
 from sirenlake.sources.workspace import materialize, output_folder, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -125,17 +125,16 @@ class ResumableLoad(IncrementalLoad):
         ledger = self.ledger.read()
         if self.ledger.has_applied(batch):
             return [row.path for row in ledger.where(F.col("batch") == batch.number).collect()]
-        pending = listed.join(ledger, "path", "left_anti")
-        claimed = pending.join(pending.select("file_id").distinct().orderBy("file_id").limit(size), "file_id")
-        paths = [row.path for row in claimed.collect()]
+        deliveries = listed.join(ledger, "path", "left_anti").groupBy("file_id").agg(F.collect_list("path"))
+        paths = [path for _, volumes in deliveries.orderBy("file_id").take(size) for path in volumes]
         if paths:
-            self.ledger.append(claimed.withColumn("batch", F.lit(batch.number)), batch)
+            self.ledger.append(listed.where(F.col("path").isin(paths)).withColumn("batch", F.lit(batch.number)), batch)
         return paths
 
 
 def restore_call_files(call_lines: DataFrame, folder: str) -> str:
     """Turn stored lines back into the files they came from, once per job folder; returns where they are."""
-    return publish_once(call_lines.sparkSession, f"{folder}/call_files", partial(write_call_files, call_lines))
+    return Export(call_lines.sparkSession, f"{folder}/call_files").write_once(partial(write_call_files, call_lines))
 
 
 def load_calls(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -8,8 +8,9 @@ from sirenlake import sql_rules as sql
 from sirenlake.functions.text import clean_type
 from sirenlake.operators.keyed import before_and_after, winning_writes
 from sirenlake.operators.skew import lookup
+from sirenlake.sources.commits import Batch
 from sirenlake.sources.inputs import read_input
-from sirenlake.sources.tables import Batch, KeyedTable
+from sirenlake.sources.tables import KeyedTable
 from sirenlake.sources.workspace import materialize, output_folder
 
 

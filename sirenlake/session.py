@@ -4,16 +4,23 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_LOCAL_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Recording the Python call site of every column costs more than many of the small jobs do.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One micro-batch generates more classes than the default 100, and would compile them all again each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
-def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:
+
+def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, object] | None = None) -> SparkSession:
     """Start (or join) a local session with as many shuffle partitions as cores."""
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName("sirenlake")
         .config("spark.driver.memory", memory)
         .config("spark.sql.shuffle.partitions", cores)
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config(map=dict(settings or {}))
+        .config(map=_LOCAL_SETTINGS | dict(settings or {}))
         .getOrCreate()
     )

@@ -15,7 +15,7 @@ _MEBIBYTE = 1024 * 1024
 
 def max_group_rows(spark: SparkSession) -> int:
     """Rows of one key that a single task may take; larger groups are split."""
-    return int(spark.conf.get(MAX_GROUP_ROWS, "2000000"))
+    return int(spark.conf.get(MAX_GROUP_ROWS, "500000"))
 
 
 def max_broadcast_bytes(spark: SparkSession) -> int:

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sirenlake import settings
-from sirenlake.operators.skew import hot_keys, lookup
-from sirenlake.sources.filesystem import batched_listing
+from sirenlake.operators.skew import Lookup, hot_keys, lookup
+from sirenlake.sources.filesystem import batched_listing, writer
 from sirenlake.sources.workspace import materialize
 
 _DELIVERY_FOLDER = r"/file_id=(-?[0-9]+)/[^/]*\z"
@@ -28,11 +28,11 @@ def file_id_of(path: Column) -> Column:
     return F.coalesce(_number_in(path, _DELIVERY_FOLDER), _number_in(name, r"([0-9]+)[^0-9]*\z"), F.lit(0))
 
 
-def write_call_files(lines: DataFrame, folder: str) -> None:
+def write_call_files(lines: DataFrame, folder: str, subfolders: Sequence[str] = ()) -> None:
     """Add stored lines (``file_id``, ``line_no``, ``line``) to a folder as one gzip file per ``file_id``.
 
     One task has to write a gzip file and one has to read it, so a delivery with more lines than a task
-    should take is written as consecutive volumes.
+    should take is written as consecutive volumes. ``subfolders`` are columns that group whole files.
     """
     tasks = settings.shuffle_partitions(lines.sparkSession)
     oversized = hot_keys(lines, ["file_id"])
@@ -44,8 +44,8 @@ def write_call_files(lines: DataFrame, folder: str) -> None:
             lines.where(oversized).repartitionByRange(tasks, "file_id", "line_no"),
         ]
     for layout in layouts:
-        in_order = layout.sortWithinPartitions("file_id", "line_no").select("file_id", "line")
-        in_order.write.mode("append").partitionBy("file_id").text(folder, compression="gzip")
+        in_order = layout.sortWithinPartitions(*subfolders, "file_id", "line_no").select(*subfolders, "file_id", "line")
+        writer(in_order).mode("append").partitionBy(*subfolders, "file_id").text(folder, compression="gzip")
 
 
 def list_call_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,7 +104,7 @@ def number_lines(text: DataFrame) -> DataFrame:
         )
     )
     offset = F.col("counter") - F.col("first_counter")
-    return lookup(landed, blocks, ["path", "block"]).select(
+    return Lookup(blocks, ["path", "block"]).join(landed).select(
         "file_id",
         (F.col("lines_before") + offset + 1).alias("line_no"),
         "line",

@@ -10,7 +10,8 @@ A document is one file. Only one that is too large for a task is stored as segme
 ``document=<name>.<number>``, which are written in parallel and give the array when joined in order.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from uuid import uuid4
 
@@ -23,7 +24,8 @@ from sirenlake.functions.text import or_empty
 from sirenlake.operators.skew import Lookup, lookup
 from sirenlake.schema import CALL_FIELDS, RECORD_FIELDS
 from sirenlake.sources import filesystem
-from sirenlake.sources.tables import Batch, Table
+from sirenlake.sources.commits import Batch
+from sirenlake.sources.tables import Table
 
 _FILE_PATH = r"/([^/]+)/document=([^/.]+)(?:[.]([0-9]+))?/[^/]+\z"
 _LABEL_LENGTH = 60
@@ -42,12 +44,12 @@ def plan_documents(calls: DataFrame, keys: Sequence[str]) -> Lookup:
     size = sum(F.octet_length(or_empty(name)) for name in CALL_FIELDS) + _RECORD_FRAME_BYTES
     planned = calls.groupBy(*keys).agg(
         F.count("*").alias("n_calls"),
-        F.ceil(F.sum(size) / settings.max_segment_bytes(calls.sparkSession)).alias("n_segments"),
+        (F.sum(size) / settings.max_segment_bytes(calls.sparkSession)).alias("volume"),
         F.min(F.xxhash64("id")).alias("opener"),
         F.max(F.xxhash64("id")).alias("closer"),
     )
-    indivisible = F.col("opener") == F.col("closer")
-    return Lookup(planned.withColumn("n_segments", F.when(indivisible, 1).otherwise(F.col("n_segments"))), keys)
+    n_segments = F.when(F.col("opener") == F.col("closer"), 1).otherwise(F.ceil("volume"))
+    return Lookup(planned.withColumn("n_segments", n_segments), keys, volume=F.sum("volume"))
 
 
 def render_documents(calls: DataFrame, plan: Lookup) -> DataFrame:
@@ -64,46 +66,53 @@ def render_documents(calls: DataFrame, plan: Lookup) -> DataFrame:
         F.array_join(F.sort_array(F.collect_list(F.struct("id", "record")))["record"], ","),
         F.when(F.col("segment") == last, "]").otherwise(""),
     )
-    # The task count is fixed because creating files, not their size, is what takes the time.
+    # A task holds its segments in memory, so there is one task for each segment's worth of text.
+    tasks = max(settings.shuffle_partitions(calls.sparkSession), math.ceil(plan.measured["volume"] or 0))
     return (
         plan.join(calls, "inner")
         .select(*plan.keys, segment.alias("segment"), "n_segments", "id", record_json().alias("record"))
-        .repartition(settings.shuffle_partitions(calls.sparkSession), *plan.keys, "segment")
+        .repartition(tasks, *plan.keys, "segment")
         .groupBy(*plan.keys, "segment", "n_segments")
         .agg(body.alias("body"))
     )
 
 
 class DocumentBucket:
-    """Calls filed as JSON array documents under one or more text keys."""
+    """Calls filed as JSON array documents under one or more text keys.
+
+    The readers take ``wanted``: the key values of one document, a DataFrame of keys, or None for all documents.
+    """
 
     def __init__(self, spark: SparkSession, location: str, keys: Sequence[str] = ("call_date",)):
         self.spark = spark
         self.keys = list(keys)
         self._root = f"{location}/documents"
-        columns = ", ".join(f"{key} string" for key in keys)
-        self._index = Table(spark, f"{location}/index", f"{columns}, generation string, name string, n_calls bigint")
+        columns = ", ".join(f"{name} string" for name in (*keys, "generation", "name"))
+        self._index = Table(spark, f"{location}/index", f"{columns}, n_calls bigint, n_segments bigint")
 
     @property
     def version(self) -> int:
         """The number of writes so far."""
         return self._index.version
 
+    def has_applied(self, batch: Batch | None) -> bool:
+        """Whether the batch is already part of the bucket."""
+        return self._index.has_applied(batch)
+
     def replace(self, calls: DataFrame) -> None:
         """Empty the bucket and store the calls, which carry the key columns, as one document per key."""
         self._index.replace(self._store(calls))
 
     def update(self, changed: DataFrame, calls: DataFrame, batch: Batch | None = None) -> None:
-        """Rewrite the documents whose keys are in ``changed`` from ``calls``, and touch no other.
+        """Rewrite the documents whose keys are the rows of ``changed`` from ``calls``, and touch no other.
 
-        A changed document for which there are no calls is deleted.
+        A changed document for which there are no calls is deleted. ``changed`` is read several times.
         """
-        if self._index.has_applied(batch):
-            return
-        changes = Lookup(changed.select(*self.keys).distinct(), self.keys)
-        if not changes.is_empty:
-            kept = changes.join(self._index.read(), "left_anti")
-            self._index.replace(kept.unionByName(self._store(changes.join(calls, "left_semi"))), batch)
+        if not self.has_applied(batch):
+            changed = changed.select(*self.keys)
+            kept = self._index.read().join(changed, self.keys, "left_anti")
+            rewritten = self._store(lookup(calls, changed, self.keys, "left_semi"))
+            self._index.replace(kept.unionByName(rewritten), batch)
 
     def contents(self) -> DataFrame:
         """The keys and ``n_calls`` of every document, from the index alone."""
@@ -111,26 +120,29 @@ class DocumentBucket:
 
     def listing(self) -> DataFrame:
         """The keys, ``n_calls`` and ``size_bytes`` of every document, as stored, less the final line end."""
-        files = self._files(self._generations())
-        return files.groupBy(*self.keys, "n_calls").agg(F.sum(F.col("length") - 1).alias("size_bytes"))
+        return self._files().groupBy(*self.keys, "n_calls").agg(F.sum(F.col("length") - 1).alias("size_bytes"))
 
-    def read_text(self, key: Sequence[str] | None = None) -> DataFrame:
-        """The keys, ``segment`` and ``body`` of one document or of all, read whole, line breaks dropped."""
-        files = self._files(self._generations() if key is None else self._folders_of(key))
-        return files.select(*self.keys, "segment", without_line_breaks(F.col("content").cast("string")).alias("body"))
+    def read_text(self, wanted: Sequence[str] | DataFrame | None = None) -> DataFrame:
+        """The keys, ``segment`` and ``body`` of the wanted documents, read whole, line breaks dropped."""
+        body = without_line_breaks(F.col("content").cast("string"))
+        return self._files(wanted).select(*self.keys, "segment", body.alias("body"))
 
-    def read_calls(self, key: Sequence[str] | None = None) -> DataFrame:
-        """The keys and the call columns of every record of one document or of all."""
+    def read_calls(self, wanted: Sequence[str] | DataFrame | None = None) -> DataFrame:
+        """The keys and the call columns of every record of the wanted documents."""
         # A segment holds whole records between its leading "[" or "," and its closing "]", if any.
         body = F.col("body")
         array = F.concat(F.lit("["), F.substr(body, F.lit(2)), F.when(body.endswith("]"), "").otherwise("]"))
-        records = self.read_text(key).select(*self.keys, F.explode(records_in(array)).alias("record"))
+        records = self.read_text(wanted).select(*self.keys, F.explode(records_in(array)).alias("record"))
         return records.select(*self.keys, *call_of(F.col("record")))
 
+    def download(self, key: Sequence[str]) -> Iterator[str]:
+        """The text of one document, a segment at a time."""
+        return (row.body for row in self.read_text(key).orderBy("segment").toLocalIterator())
+
     def unused_folders(self) -> list[str]:
         """Generations and index files that hold no current document, for a retention policy to expire."""
         stored = {f"{self._root}/{name}" for name in filesystem.names_in(self.spark, self._root)}
-        return sorted(stored - set(self._generations())) + self._index.unused_folders()
+        return sorted(stored - set(self._folders(None))) + self._index.unused_folders()
 
     def _store(self, calls: DataFrame) -> DataFrame:
         """Write a new generation of documents; returns its index rows."""
@@ -139,24 +151,32 @@ class DocumentBucket:
         name = _document_name(self.keys)
         suffix = F.when(F.col("n_segments") > 1, F.format_string(".%09d", "segment")).otherwise("")
         files = render_documents(calls, plan).select(F.concat(name, suffix).alias("document"), "body")
-        files.write.partitionBy("document").text(f"{self._root}/{generation}")
-        return plan.table.select(*self.keys, F.lit(generation).alias("generation"), name.alias("name"), "n_calls")
-
-    def _generations(self) -> list[str]:
-        """The folders of the writes that still have a document in the bucket."""
-        return [f"{self._root}/{row[0]}" for row in self._index.read().select("generation").distinct().collect()]
-
-    def _folders_of(self, key: Sequence[str]) -> list[str]:
-        wanted = reduce(Column.__and__, (F.col(name) == value for name, value in zip(self.keys, key, strict=True)))
-        entry = self._index.read().where(wanted).first()
-        if entry is None:
-            raise KeyError(f"no document under {tuple(key)}")
-        return [f"{self._root}/{entry.generation}/document={entry.name}*"]
-
-    def _files(self, folders: list[str]) -> DataFrame:
-        """The files in the folders that belong to a current document, each with its index row."""
+        filesystem.writer(files).partitionBy("document").text(f"{self._root}/{generation}")
+        entries = plan.table.select(*self.keys, "n_calls", "n_segments")
+        return entries.withColumns({"generation": F.lit(generation), "name": name})
+
+    def _folders(self, wanted: Sequence[str] | DataFrame | None) -> list[str]:
+        """What a scan must list: one path per wanted document, or for all documents one per generation."""
+        index = self._index.read()
+        if wanted is None:
+            return [f"{self._root}/{row.generation}" for row in index.select("generation").distinct().collect()]
+        if isinstance(wanted, DataFrame):
+            entries = index.join(wanted.select(*self.keys), self.keys, "left_semi").collect()
+        else:
+            has_key = (F.col(name) == value for name, value in zip(self.keys, wanted, strict=True))
+            entries = index.where(reduce(Column.__and__, has_key)).take(1)
+            if not entries:
+                raise KeyError(f"no document under {tuple(wanted)}")
+        return [
+            f"{self._root}/{entry.generation}/document={entry.name}{'.*' if entry.n_segments > 1 else ''}"
+            for entry in entries
+        ]
+
+    def _files(self, wanted: Sequence[str] | DataFrame | None = None) -> DataFrame:
+        """The files of the wanted documents, each with its index row."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         with filesystem.batched_listing(self.spark):
-            files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folders)
+            files = reader.load(self._folders(wanted))
         generation, name, segment = (F.regexp_extract("path", _FILE_PATH, group) for group in (1, 2, 3))
         located = files.withColumns(
             {"generation": generation, "name": name, "segment": F.coalesce(segment.try_cast("bigint"), F.lit(0))}

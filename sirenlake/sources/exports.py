@@ -1,13 +1,4 @@
-"""Exports in standard formats, one folder per key, with as many files per folder as its size needs.
-
-    <export>/files/<generation>/<key>=<value>/part-*    the files of one run
-    <export>/runs/<number>                              names the generation of a finished run
-
-The run with the highest number is the export. It replaces the earlier one only once it is whole.
-"""
-
-from collections.abc import Callable
-from uuid import uuid4
+"""Exports in standard formats, one folder per key, with as many files per folder as its size needs."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +6,9 @@ from pyspark.sql import functions as F
 from sirenlake import settings
 from sirenlake.functions.records import call_of, record_columns
 from sirenlake.functions.text import or_empty
-from sirenlake.operators.skew import hot_keys
 from sirenlake.schema import CALL_FIELDS, LINE_FIELDS, RECORD_SCHEMA
 from sirenlake.sources import filesystem
+from sirenlake.sources.commits import Export
 
 # RFC 4180 with LF line ends: inner quotes are doubled, and white space is part of a value.
 _CSV_DIALECT = {
@@ -29,76 +20,46 @@ _CSV_DIALECT = {
 }
 
 
-def _last_run(spark: SparkSession, location: str) -> int:
-    return max((int(name) for name in filesystem.names_in(spark, f"{location}/runs") if name.isdigit()), default=0)
-
-
-def publish(spark: SparkSession, location: str, write: Callable[[str], None]) -> None:
-    """Have ``write`` fill a new folder, then make that folder the export."""
-    run, generation = _last_run(spark, location) + 1, uuid4().hex
-    write(f"{location}/files/{generation}")
-    filesystem.publish_text(spark, f"{location}/runs/{run:09d}", generation)
-
-
-def current_folder(spark: SparkSession, location: str) -> str:
-    """The folder that holds the files of the export at a location."""
-    run = _last_run(spark, location)
-    if not run:
-        raise FileNotFoundError(f"no finished export at {location}")
-    generation = filesystem.read_text(spark, f"{location}/runs/{run:09d}")
-    return f"{location}/files/{generation}"
+def write_folders(rows: DataFrame, location: str, key: str, file_format: str, **options: object) -> None:
+    """Replace the export at a location with one folder per value of ``key``.
 
+    Rebalancing gives a small folder one file and splits a large one over as many tasks as its size needs.
+    """
+    spark = rows.sparkSession
+    writer = filesystem.writer(rows.hint("rebalance", key)).partitionBy(key).format(file_format).options(**options)
+    # Creating files takes time however small they are, so even little data is left spread over the tasks.
+    with settings.overridden(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        Export(spark, location).replace(writer.save)
 
-def publish_once(spark: SparkSession, location: str, write: Callable[[str], None]) -> str:
-    """:func:`publish`, unless a run has already finished at the location; returns the export's folder."""
-    if not _last_run(spark, location):
-        publish(spark, location, write)
-    return current_folder(spark, location)
 
-
-def _by_folder(calls: DataFrame, key: str) -> DataFrame:
-    """Bring each folder's calls to one task, but spread those of a very large folder over all tasks."""
-    hot = hot_keys(calls, [key])
-    spread = [] if hot is None else [F.when(hot, F.col("id"))]
-    return calls.repartition(settings.shuffle_partitions(calls.sparkSession), key, *spread)
+def read_folders(spark: SparkSession, location: str, schema: str, file_format: str, **options: object) -> DataFrame:
+    """Scan the export at a location. The schema includes the key of its folders."""
+    with filesystem.batched_listing(spark):
+        return spark.read.load(Export(spark, location).folder, file_format, schema, **options)
 
 
 def write_json_lines(calls: DataFrame, location: str) -> None:
     """Replace the export at a location with the calls as JSON Lines, one folder per ``call_date``."""
     # Date keys are unchecked text, and not every file system takes every character. Real dates stay as they are.
     folder_key = F.replace(F.url_encode("call_date"), F.lit("%2F"), F.lit("/"))
-    records = _by_folder(calls, "call_date").select(*record_columns(), folder_key.alias("call_date"))
-    writer = records.write.partitionBy("call_date").option("ignoreNullFields", False)
-    publish(calls.sparkSession, location, writer.json)
+    records = calls.select(*record_columns(), folder_key.alias("call_date"))
+    write_folders(records, location, "call_date", "json", ignoreNullFields=False)
 
 
 def read_json_lines(spark: SparkSession, location: str) -> DataFrame:
     """``call_date`` and the call columns of every line of a JSON Lines export."""
-    with filesystem.batched_listing(spark):
-        records = spark.read.schema(f"{RECORD_SCHEMA}, call_date string").json(current_folder(spark, location))
+    records = read_folders(spark, location, f"{RECORD_SCHEMA}, call_date string", "json", mode="FAILFAST")
     return records.select(F.url_decode("call_date").alias("call_date"), *call_of(F.struct("*")))
 
 
 def write_csv(calls: DataFrame, location: str) -> None:
     """Replace the export at a location with the calls as gzipped CSV, one folder per ``month``."""
-    spark = calls.sparkSession
-    writer = _by_folder(calls, "month").select(*LINE_FIELDS, "month").write.partitionBy("month")
-    # A gzip file has a single reader, so its length is bounded like any other group.
-    limits = {"compression": "gzip", "emptyValue": "", "maxRecordsPerFile": settings.max_group_rows(spark)}
-    publish(spark, location, writer.options(**_CSV_DIALECT, **limits).csv)
+    rows = calls.select(*LINE_FIELDS, "month")
+    write_folders(rows, location, "month", "csv", **_CSV_DIALECT, compression="gzip", emptyValue="")
 
 
 def read_csv(spark: SparkSession, location: str) -> DataFrame:
     """``month`` and the call columns of every row of a CSV export; none is null."""
     schema = ", ".join(f"{name} string" for name in (*LINE_FIELDS, "month"))
-    with filesystem.batched_listing(spark):
-        rows = spark.read.schema(schema).options(**_CSV_DIALECT, multiLine=True).csv(current_folder(spark, location))
+    rows = read_folders(spark, location, schema, "csv", **_CSV_DIALECT, multiLine=True)
     return rows.select("month", *(or_empty(name).alias(name) for name in CALL_FIELDS))
-
-
-def write_parquet(calls: DataFrame, location: str) -> DataFrame:
-    """Replace the export at a location with Parquet files, one folder per ``month``, and return a scan of them."""
-    spark = calls.sparkSession
-    publish(spark, location, _by_folder(calls, "month").write.partitionBy("month").parquet)
-    with filesystem.batched_listing(spark):
-        return spark.read.schema(calls.schema).parquet(current_folder(spark, location))

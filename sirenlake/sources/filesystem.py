@@ -3,7 +3,7 @@
 from contextlib import AbstractContextManager, closing
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from sirenlake import settings
 
@@ -56,6 +56,12 @@ def move_into(spark: SparkSession, location: str, folder: str) -> None:
         raise OSError(f"could not move {location} into {folder}")
 
 
+def writer(rows: DataFrame) -> DataFrameWriter:
+    """``rows.write``, but without the hidden checksum twin that Hadoop gives every file under a ``file:`` path."""
+    plain_files = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+    return rows.write.options(**plain_files)
+
+
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """Make readers list many small folders with a few tasks per core instead of one task per folder."""
     tasks = 2 * spark.sparkContext.defaultParallelism

@@ -1,16 +1,6 @@
-"""Parquet tables whose writes are all-or-nothing and safe to retry.
+"""Parquet tables whose writes are all-or-nothing and safe to retry."""
 
-Overwriting a folder in place leaves half a table when a job stops. Here every write goes to a new
-folder under ``data/``, and a small numbered file under ``commits/`` then names the folders that make
-up the table. Nothing is overwritten or removed, so a DataFrame from :meth:`Table.read` stays valid
-while later writes go on. A table has one writer at a time.
-"""
-
-import json
-from bisect import bisect_left
-from collections.abc import Sequence
-from typing import NamedTuple
-from uuid import uuid4
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,61 +8,33 @@ from pyspark.sql.types import StructType
 
 from sirenlake.operators.keyed import latest
 from sirenlake.sources import filesystem
+from sirenlake.sources.commits import Batch, Output, Parts
 
 _WRITTEN_IN = "_written_in"
 
 
-class Batch(NamedTuple):
-    """One of a writer's numbered writes. A table ignores a number that it has already passed."""
-
-    writer: str
-    number: int
-
-
-class _Commit(NamedTuple):
-    version: int
-    parts: dict[str, int]
-    batches: dict[str, int]
-
-
-class Table:
+class Table(Output):
     """A table that can be replaced or appended to."""
 
     max_parts = 16
 
     def __init__(self, spark: SparkSession, location: str, schema: str):
-        self.spark = spark
-        self.location = location
+        super().__init__(spark, location)
         self._schema = StructType.fromDDL(schema)
-        self._known = _Commit(0, {}, {})
-
-    @property
-    def version(self) -> int:
-        """The number of writes so far."""
-        return self._head().version
-
-    def last_batch(self, writer: str) -> int:
-        """The number of a writer's last applied batch; -1 before its first."""
-        return self._head().batches.get(writer, -1)
-
-    def has_applied(self, batch: Batch | None) -> bool:
-        """Whether the batch is already part of the table."""
-        return batch is not None and batch.number <= self.last_batch(batch.writer)
 
     def read(self) -> DataFrame:
-        """The rows as of now."""
-        return self._scan(list(self._head().parts))
+        """The rows as of now; later writes do not change them."""
+        return self._scan(self._head().parts)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Empty the table and fill it with the rows, in one step."""
-        head = self._head()
         if not self.has_applied(batch):
-            self._commit(head, self._write(rows), batch)
+            self._commit(self._head(), self._write(rows), batch)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add the rows to the table."""
-        head = self._head()
         if not self.has_applied(batch):
+            head = self._head()
             self._commit(head, self._compacted(head.parts | self._write(rows)), batch)
 
     def seed(self, rows: DataFrame) -> None:
@@ -82,69 +44,33 @@ class Table:
 
     def truncate(self) -> None:
         """Empty the table."""
-        self._commit(self._head(), {}, None)
-
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced, unfinished or still running writes, for a retention policy to expire."""
-        in_use = self._head().parts
-        names = filesystem.names_in(self.spark, f"{self.location}/data")
-        return [self._part_folder(name) for name in sorted(names) if name not in in_use]
+        self._commit(self._head(), {})
 
     def register(self, name: str) -> DataFrame:
         """Drop and recreate a catalog table over the present rows, and return that table."""
         catalog = self.spark.catalog
-        if catalog.tableExists(name):
-            if catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} is not an external table; dropping it would delete its data")
-            self.spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
+        if catalog.tableExists(name) and catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is not an external table; dropping it would delete its data")
         if len(self._head().parts) != 1:
             self.replace(self.read())
         (part,) = self._head().parts
-        return catalog.createTable(name, self._part_folder(part), "parquet", self.read().schema)
-
-    def _part_folder(self, name: str) -> str:
-        return f"{self.location}/data/{name}"
-
-    def _commit_file(self, version: int) -> str:
-        return f"{self.location}/commits/{version:012d}.json"
-
-    def _head(self) -> _Commit:
-        """The newest commit. Versions have no holes, so bisection finds it without listing them all."""
-
-        def missing(version: int) -> bool:
-            return not filesystem.exists(self.spark, self._commit_file(version))
-
-        known, reach = self._known.version, 1
-        while not missing(known + reach):
-            reach *= 2
-        if reach > 1:
-            version = known + bisect_left(range(known + 1, known + reach), True, key=missing)
-            self._known = _Commit(**json.loads(filesystem.read_text(self.spark, self._commit_file(version))))
-        return self._known
-
-    def _commit(self, head: _Commit, parts: dict[str, int], batch: Batch | None) -> None:
-        batches = head.batches | ({batch.writer: batch.number} if batch else {})
-        commit = _Commit(head.version + 1, parts, batches)
-        filesystem.publish_text(self.spark, self._commit_file(commit.version), json.dumps(commit._asdict()))
-        self._known = commit
+        self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": name})
+        return catalog.createTable(name, self._folder(part), "parquet", self.read().schema)
 
-    def _scan(self, names: Sequence[str]) -> DataFrame:
-        if not names:
+    def _scan(self, parts: Iterable[str]) -> DataFrame:
+        folders = [self._folder(part) for part in parts]
+        if not folders:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
             return self.spark.range(1).select(*nulls).limit(0)
-        return self.spark.read.schema(self._schema).parquet(*map(self._part_folder, names))
+        return self.spark.read.schema(self._schema).parquet(*folders)
 
-    def _write(self, rows: DataFrame) -> dict[str, int]:
-        """Write a new part; returns its name and size."""
-        name = uuid4().hex
-        columns = (F.col(field.name).cast(field.dataType) for field in self._schema)
-        rows.select(*columns).write.parquet(self._part_folder(name))
-        return {name: filesystem.bytes_in(self.spark, self._part_folder(name))}
+    def _write(self, rows: DataFrame) -> Parts:
+        return self._new_part(filesystem.writer(rows.to(self._schema)).parquet)
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         return rows
 
-    def _compacted(self, parts: dict[str, int]) -> dict[str, int]:
+    def _compacted(self, parts: Parts) -> Parts:
         """Fold the newest parts into one when there are too many.
 
         An older part joins in only once the newer ones together are as large, so a large table is not
@@ -181,23 +107,24 @@ class KeyedTable(Table):
         self.append(rows, batch)
 
     def read(self) -> DataFrame:
-        """The winning row of every key. Rows of the oldest, largest part that no upsert met are only scanned."""
-        names = list(self._head().parts)
-        if len(names) <= 1:
-            return self._scan(names).drop(_WRITTEN_IN)
-        base, recent = self._scan(names[:1]), self._scan(names[1:])
-        written = recent.select(*self.keys)
-        if self.order or self.totals:
-            recent = recent.unionByName(base.join(written, self.keys, "left_semi"))
-        untouched = base.join(written, self.keys, "left_anti")
-        return self._merge(recent).unionByName(untouched).drop(_WRITTEN_IN)
+        """The winning row of every key. While upserts are a small share, the rows they missed are not sorted."""
+        parts = self._head().parts
+        if len(parts) <= 1:
+            return self._scan(parts).drop(_WRITTEN_IN)
+        oldest, *newer = parts
+        if parts[oldest] < 0.99 * sum(parts.values()):
+            return self._merge(self._scan(parts)).drop(_WRITTEN_IN)
+        upserted = self._scan(newer).select(*self.keys)
+        untouched = self._scan([oldest]).join(upserted, self.keys, "left_anti").drop(_WRITTEN_IN)
+        return self.read_keys(upserted).unionByName(untouched)
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
         """The winning rows of the keys that occur in ``wanted``."""
-        stored = self._scan(list(self._head().parts))
-        return self._merge(stored.join(wanted.select(*self.keys), self.keys, "left_semi")).drop(_WRITTEN_IN)
+        stored = self._scan(self._head().parts)
+        met = stored.join(wanted.select(*self.keys), self.keys, "left_semi").select(*stored.columns)
+        return self._merge(met).drop(_WRITTEN_IN)
 
-    def _write(self, rows: DataFrame) -> dict[str, int]:
+    def _write(self, rows: DataFrame) -> Parts:
         return super()._write(rows.withColumn(_WRITTEN_IN, F.lit(self._known.version + 1)))
 
     def _merge(self, rows: DataFrame) -> DataFrame:

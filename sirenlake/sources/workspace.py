@@ -9,7 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from sirenlake.sources.filesystem import ScratchFolder
+from sirenlake.sources.filesystem import ScratchFolder, writer
 
 _scope: ContextVar[list[ScratchFolder] | None] = ContextVar("scratch_scope", default=None)
 
@@ -55,7 +55,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = ScratchFolder(spark, f"{shared_folder(spark)}/sirenlake")
-    rows.write.parquet(folder.location)
+    writer(rows).parquet(folder.location)
     if (scope := _scope.get()) is None:
         folder.remove_at_exit()
     else:

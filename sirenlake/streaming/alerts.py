@@ -13,8 +13,9 @@ from sirenlake.functions.times import HOUR, slot_of, to_seconds
 from sirenlake.operators.keyed import has_id
 from sirenlake.operators.keywords import WordList
 from sirenlake.operators.skew import hot_keys
+from sirenlake.sources.commits import Batch
 from sirenlake.sources.inputs import read_input
-from sirenlake.sources.tables import Batch, Table
+from sirenlake.sources.tables import Table
 from sirenlake.sources.workspace import measure, output_folder
 from sirenlake.streaming.replay import play_feed
 from sirenlake.streaming.runtime import StreamJob, is_first_sighting, with_batch_time, without_redeliveries

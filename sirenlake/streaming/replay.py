@@ -1,67 +1,57 @@
 """Playing stored input to stream jobs, to backfill or rebuild their tables.
 
-The input is written out once and then moved into an inbox a delivery at a time. After each delivery the jobs
-resume from their checkpoints, take it in and stop again. A replay that is repeated goes on where it stopped.
+The input is written out once, in stages, and then moved into an inbox a stage at a time. After each stage the
+jobs resume from their checkpoints, take it in and stop again. A replay that is repeated goes on where it stopped.
 """
 
-import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenlake.functions.times import slot_of, to_seconds
 from sirenlake.sources import filesystem
 from sirenlake.sources.call_files import watch_call_files, write_call_files
-from sirenlake.sources.exports import publish_once
+from sirenlake.sources.commits import Export
 from sirenlake.sources.inputs import watch_feed
-from sirenlake.streaming.runtime import StreamJob
+from sirenlake.streaming.runtime import StreamJob, run_streams
 
-DELIVERIES = 3
+STAGES = 3
 
 
-def catch_up(jobs: Sequence[StreamJob], stream: DataFrame) -> None:
-    """Run the jobs side by side until they have taken in all the input at hand."""
-    queries = [job.start(stream) for job in jobs]
-    try:
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
+def _stage_name(number: Column) -> Column:
+    return F.format_string("%09d", number)
 
 
 def _play(
-    stage: Callable[[str], None],
+    write: Callable[[str], None],
     watch: Callable[[SparkSession, str], DataFrame],
     folder: str,
     jobs: Sequence[StreamJob],
-    deliveries: int,
 ) -> None:
     spark, inbox = jobs[0].spark, f"{folder}/inbox"
-    staged = publish_once(spark, f"{folder}/staged", stage)
+    staged = Export(spark, f"{folder}/staged").write_once(write)
     if filesystem.exists(spark, inbox):
-        catch_up(jobs, watch(spark, inbox))
-    waiting = sorted(name for name in filesystem.names_in(spark, staged) if not name.startswith(("_", ".")))
-    size = max(1, math.ceil(len(waiting) / deliveries))
-    for start in range(0, len(waiting), size):
-        for name in waiting[start : start + size]:
+        run_streams(jobs, watch(spark, inbox))
+    for name in sorted(filesystem.names_in(spark, staged)):
+        if name.startswith("stage="):
             filesystem.move_into(spark, f"{staged}/{name}", inbox)
-        catch_up(jobs, watch(spark, inbox))
+            run_streams(jobs, watch(spark, inbox))
 
 
-def play_feed(feed: DataFrame, folder: str, *jobs: StreamJob, deliveries: int = DELIVERIES) -> None:
+def play_feed(feed: DataFrame, folder: str, *jobs: StreamJob, stages: int = STAGES) -> None:
     """Play a stored feed in the order in which the queue received it, cut into periods of equal length."""
 
-    def stage(location: str) -> None:
+    def write(location: str) -> None:
         second = to_seconds(F.col("received_at"))
         first, last = feed.agg(F.min(second), F.max(second)).fillna(0).first()
-        period = F.format_string("%09d", slot_of(second - first, (last - first) // deliveries + 1))
-        feed.withColumn("period", period).write.partitionBy("period").parquet(location)
+        period = slot_of(second - first, (last - first) // stages + 1)
+        filesystem.writer(feed.withColumn("stage", _stage_name(period))).partitionBy("stage").parquet(location)
 
-    _play(stage, watch_feed, folder, jobs, deliveries)
+    _play(write, watch_feed, folder, jobs)
 
 
-def play_call_files(call_lines: DataFrame, folder: str, *jobs: StreamJob, deliveries: int = DELIVERIES) -> None:
-    """Play stored lines as the gzip files that they came from, each file whole."""
-    _play(lambda location: write_call_files(call_lines, location), watch_call_files, folder, jobs, deliveries)
+def play_call_files(call_lines: DataFrame, folder: str, *jobs: StreamJob, stages: int = STAGES) -> None:
+    """Play stored lines as the gzip files that they came from, each file whole, in no particular order."""
+    staged = call_lines.withColumn("stage", _stage_name(F.pmod("file_id", F.lit(stages))))
+    _play(lambda location: write_call_files(staged, location, subfolders=["stage"]), watch_call_files, folder, jobs)

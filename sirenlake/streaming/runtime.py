@@ -1,16 +1,21 @@
 """What all stream jobs share: how they start, stop and resume, and how they tell new rows from repeated ones."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sirenlake import settings
-from sirenlake.functions.times import as_instant
-from sirenlake.sources.tables import Batch, Table
+from sirenlake.functions.times import DAY, to_micros
+from sirenlake.sources.commits import Batch
+from sirenlake.sources.tables import Table
 from sirenlake.sources.workspace import scratch_scope
 
+_POLL_SECONDS = 5
+_YEARS_TO_1970_MICROS = 1970 * 366 * DAY * 1_000_000
+
 
 class StreamJob(ABC):
     """A stream whose micro-batches are each applied exactly once to tables in a folder.
@@ -53,6 +58,19 @@ class StreamJob(ABC):
             self.apply(rows, batch)
 
 
+def run_streams(jobs: Sequence[StreamJob], stream: DataFrame, interval: str | None = None) -> None:
+    """Run jobs side by side, as :meth:`StreamJob.start` does, and wait for them. If one fails, all are stopped."""
+    queries = []
+    try:
+        queries.extend(job.start(stream, interval) for job in jobs)
+        running = queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def with_batch_time(stream: DataFrame) -> DataFrame:
     """Add the time of each row's micro-batch, which Spark keeps when it repeats a batch."""
     return stream.withColumn("batch_time", F.current_timestamp())
@@ -70,9 +88,11 @@ def is_first_sighting(condition: Column | None = None) -> Column:
 
 def without_redeliveries(messages: DataFrame) -> DataFrame:
     """Each message of a stream in ``received_at`` order once. Its state holds an hour of messages."""
+    # A watermark starts at 1970 and would drop an unset clock's messages, so arrivals are moved well past it.
+    arrival = F.timestamp_micros(to_micros(F.col("received_at")) + _YEARS_TO_1970_MICROS)
     return (
         with_batch_time(messages)
-        .withColumn("arrival", as_instant(F.col("received_at")))
+        .withColumn("arrival", arrival)
         .withWatermark("arrival", "1 hour")
         .groupBy("arrival", *messages.columns)
         .agg(is_first_sighting().alias("is_new"))

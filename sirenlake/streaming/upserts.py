@@ -8,16 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenlake import sql_rules as sql
-from sirenlake.functions.text import clean_type
+from sirenlake.functions.records import record_json
+from sirenlake.functions.text import clean_type, is_fire
+from sirenlake.functions.times import date_key
 from sirenlake.operators.keyed import has_id, winning_writes
-from sirenlake.plans.documents import document_moves, fire_calls
 from sirenlake.plans.loading import IncrementalLoad
 from sirenlake.plans.type_counts import apply_moves, count_table, type_moves
 from sirenlake.schema import CALL_FIELDS, CALL_SCHEMA, INPUT_SCHEMAS
 from sirenlake.sources.call_files import number_lines
+from sirenlake.sources.commits import Batch
 from sirenlake.sources.documents import DocumentBucket
 from sirenlake.sources.inputs import read_input
-from sirenlake.sources.tables import Batch, KeyedTable
+from sirenlake.sources.tables import KeyedTable
 from sirenlake.sources.workspace import materialize, output_folder
 from sirenlake.streaming.replay import play_call_files, play_feed
 from sirenlake.streaming.runtime import StreamJob
@@ -28,9 +30,9 @@ def _live_table(spark: SparkSession, location: str, schema: str = CALL_SCHEMA) -
     return KeyedTable(spark, location, f"{schema}, msg_id bigint", ["id"], ["msg_id"])
 
 
-def _effective_writes(table: KeyedTable, messages: DataFrame) -> DataFrame:
-    """The messages that beat both their batch and the table, with the content ``before`` and ``after``."""
-    content = F.struct(*(name for name in messages.columns if name != "msg_id"))
+def _effective_writes(table: KeyedTable, messages: DataFrame, *compared: str) -> DataFrame:
+    """The messages that beat both their batch and the table, with the compared columns ``before`` and ``after``."""
+    content = F.struct(*compared)
     writes = materialize(winning_writes(messages))
     stored = table.read_keys(writes).select("id", content.alias("before"), F.col("msg_id").alias("stored_msg_id"))
     is_newer = F.col("stored_msg_id").isNull() | (F.col("msg_id") > F.col("stored_msg_id"))
@@ -78,27 +80,39 @@ class TypeCounter(StreamJob):
         self.table = _live_table(spark, f"{folder}/incident_types", "id string, calltype string")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        writes = _effective_writes(self.table, rows.select("id", clean_type().alias("calltype"), "msg_id"))
+        writes = _effective_writes(self.table, rows.select("id", clean_type().alias("calltype"), "msg_id"), "calltype")
         apply_moves(self.counts, type_moves(writes), batch)
         self.table.upsert(writes, batch)
 
 
 class FireDocuments(StreamJob):
-    """Keeps one Fire document per date current, rewriting or deleting only those that a batch changes."""
+    """Keeps one Fire document per date current, rewriting or deleting only those that a batch changes.
+
+    The calls themselves live in the documents alone. Per incident the job remembers just where it is filed
+    and a digest of its record, so a batch reads no document that it leaves as it is.
+    """
 
     name = "fire_documents"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.bucket = DocumentBucket(spark, f"{folder}/bucket")
-        self.table = _live_table(spark, f"{folder}/documented_calls")
+        self.table = _live_table(spark, f"{folder}/filings", "id string, call_date string, digest binary")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        writes = _effective_writes(self.table, rows.select(*CALL_FIELDS, "msg_id"))
-        staying = fire_calls(self.table.read().drop("msg_id")).join(writes, "id", "left_anti")
-        self.bucket.update(document_moves(writes), staying.unionByName(fire_calls(writes.select(*CALL_FIELDS))), batch)
+        digest = F.when(F.col("call_date").isNotNull(), F.unhex(F.sha2(record_json(), 256)))
+        messages = rows.select(*CALL_FIELDS, "msg_id", F.when(is_fire(), date_key()).alias("call_date"))
+        writes = _effective_writes(self.table, messages.withColumn("digest", digest), "call_date", "digest")
+        if not self.bucket.has_applied(batch):
+            self._rewrite(writes, batch)
         self.table.upsert(writes, batch)
 
+    def _rewrite(self, writes: DataFrame, batch: Batch) -> None:
+        dates = F.explode(F.array_compact(F.array("before.call_date", "after.call_date"))).alias("call_date")
+        changed = materialize(writes.where(~F.col("before").eqNullSafe(F.col("after"))).select(dates).distinct())
+        staying = self.bucket.read_calls(changed).join(writes, "id", "left_anti")
+        self.bucket.update(changed, staying.unionByName(writes.select(*staying.columns)), batch)
+
 
 def stream_load_call_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Watch a folder and upsert each gzipped call file into the keyed table as it lands."""

@@ -17,8 +17,9 @@ from sirenlake.operators.selection import placed, with_costly_column
 from sirenlake.operators.skew import lookup
 from sirenlake.operators.timeline import session_slot, with_session_start
 from sirenlake.schema import INPUT_SCHEMAS
+from sirenlake.sources.commits import Batch
 from sirenlake.sources.inputs import read_input
-from sirenlake.sources.tables import Batch, KeyedTable, Table
+from sirenlake.sources.tables import KeyedTable, Table
 from sirenlake.sources.workspace import measure, output_folder
 from sirenlake.streaming.replay import play_feed
 from sirenlake.streaming.runtime import StreamJob, is_first_sighting, with_batch_time, without_redeliveries
