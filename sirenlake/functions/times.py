@@ -17,6 +17,10 @@ DAY = 24 * HOUR
 _DATE = "[01][0-9]/[0-3][0-9]/20[0-9]{2}"
 _CLOCK = "(?:0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] [AP]M"
 
+_MONTH_FIRST_DATE = r'\A[ "]*([0-9]{1,2})/([0-9]{1,2})/(?:20)?([0-9]{2})(?![0-9])'
+_YEAR_FIRST_DATE = r'\A[ "]*(20[0-9]{2})-([0-9]{2})-([0-9]{2})'
+_ANY_CLOCK = "(?i)[ T]([0-9]{1,2}):([0-5][0-9])(?::([0-5][0-9]))?(?![0-9:]) ?([AP]M)?"
+
 
 def _number(text: Column | str, start: int, length: int = 2) -> Column:
     return F.substring(text, start, length).try_cast("int")
@@ -46,6 +50,22 @@ def is_valid_date(key: Column | str) -> Column:
     return valid_time(F.concat(key, F.lit(" 12:00:00 AM"))).isNotNull()
 
 
+def written_date(calltime: Column | str = "calltime") -> Column:
+    """The real date in 2000-2099 that a call time starts with, padded or not, month or year first; or null."""
+    month_first = F.regexp_replace(calltime, _YEAR_FIRST_DATE, "$2/$3/$1")
+    month, day, year = (F.regexp_extract(month_first, _MONTH_FIRST_DATE, group).try_cast("int") for group in (1, 2, 3))
+    return F.concat(year + 2000, F.lit("-"), month, F.lit("-"), day).try_cast("date")
+
+
+def written_clock(calltime: Column | str = "calltime") -> Column:
+    """The second of the day that a call time gives on a 12-hour or a 24-hour clock, padded or not; or null."""
+    hour, minute, second = (F.regexp_extract(calltime, _ANY_CLOCK, group).try_cast("int") for group in (1, 2, 3))
+    half = F.upper(F.regexp_extract(calltime, _ANY_CLOCK, 4))
+    on_twelve_hours = hour % 12 + F.when(half == "PM", 12).otherwise(0)
+    hour = F.when((half == "") & (hour < 24), hour).when(hour.between(1, 12), on_twelve_hours)
+    return hour * HOUR + minute * 60 + F.coalesce(second, F.lit(0))
+
+
 def start_of(day: date) -> Column:
     """A day's first moment as a wall-clock time."""
     return F.lit(day.isoformat()).cast("timestamp_ntz")

@@ -2,13 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def has_id() -> Column:
-    """Whether a row names an incident; never null."""
-    return F.col("id").isNotNull() & (F.col("id") != "")
+from sirenlake.functions.ids import has_id
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Sequence[str] = ()) -> DataFrame:

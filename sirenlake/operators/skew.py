@@ -12,21 +12,18 @@ from sirenlake.sources.workspace import measure
 # How many rows of a key at the limit a probe expects to see, which puts its estimate within about 10%.
 _PROBED_ROWS = 400
 
-# Less than a stored call takes, compressed.
-_STORED_ROW_BYTES = 16
-
 # The fixed size of a field in a broadcast row.
 _FIELD_BYTES = 8
 
 
-def has_small_input(rows: DataFrame, limit: int | None = None) -> bool:
-    """Whether the files behind the rows are too small to be worth probing for groups above the limit.
+def has_small_input(rows: DataFrame) -> bool:
+    """Whether the files behind the rows are too small to be worth probing for large groups.
 
     This runs no job. Sources that do not know their size count as large.
     """
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves().distinct()
     size = sum(int(str(leaves.apply(index).computeStats().sizeInBytes())) for index in range(leaves.size()))
-    return size <= (limit or settings.max_group_rows(rows.sparkSession)) * _STORED_ROW_BYTES
+    return size <= settings.small_input_bytes(rows.sparkSession)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> Column | None:
@@ -35,10 +32,10 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None) ->
     The answer only chooses between two exact ways of handling a key, so an estimate is enough. It names
     at most one key per shuffle partition: any further key is smaller than an average partition.
     """
+    if limit is None and has_small_input(rows):
+        return None
     spark = rows.sparkSession
     limit = limit or settings.max_group_rows(spark)
-    if has_small_input(rows, limit):
-        return None
     fraction = min(1.0, _PROBED_ROWS / limit)
     digest = F.xxhash64(*keys)
     largest = (

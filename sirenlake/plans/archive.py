@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenlake import sql_rules as sql
+from sirenlake.functions.ids import has_id
 from sirenlake.functions.records import call_of, is_document, records_in, without_line_breaks
 from sirenlake.functions.text import is_fire
 from sirenlake.functions.times import date_key
-from sirenlake.operators.keyed import before_and_after, has_id, latest
+from sirenlake.operators.keyed import before_and_after, latest
 from sirenlake.operators.selection import with_costly_column
 from sirenlake.operators.skew import lookup, with_group_total
 from sirenlake.plans.documents import export_documents, fire_calls

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenlake import sql_rules as sql
+from sirenlake.functions.ids import has_id
 from sirenlake.functions.text import clean_type, or_empty
-from sirenlake.operators.keyed import has_id, winning_writes
+from sirenlake.operators.keyed import winning_writes
 from sirenlake.operators.ordered import OrderedGroups, following, position, previous
 from sirenlake.operators.skew import Lookup, with_group_total
 from sirenlake.plans.parsing import parse_stored_lines, winning_lines

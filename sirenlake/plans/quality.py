@@ -1,11 +1,11 @@
-"""Checks and repairs of the call table: column profiles, missing incident numbers and missing points."""
+"""Checks of the call table: column profiles, and incident numbers that are missing or stored twice."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenlake import sql_rules as sql
-from sirenlake.functions.points import call_point, has_point, location_point
-from sirenlake.functions.text import APOSTROPHE_ESCAPE, is_ascii, place
+from sirenlake.functions.ids import id_prefix, id_serial, is_numbered, plain_id
+from sirenlake.functions.text import APOSTROPHE_ESCAPE, is_ascii
 from sirenlake.operators.ordered import OrderedGroups, previous
 from sirenlake.operators.skew import lookup
 from sirenlake.schema import CALL_FIELDS
@@ -46,10 +46,7 @@ def number_gaps(calls: DataFrame) -> DataFrame:
 
     Serials are packed into 64-bit blocks first, which drops repeats and leaves a 64th of the rows to sort.
     """
-    serial = F.regexp_extract("id", "[0-9]+", 0).try_cast("bigint")
-    numbers = calls.where(F.col("id").rlike(r"\A[A-Z]+[0-9]{1,18}\z")).select(
-        F.regexp_extract("id", "[A-Z]+", 0).alias("prefix"), serial.alias("serial")
-    )
+    numbers = calls.where(is_numbered()).select(id_prefix().alias("prefix"), id_serial().alias("serial"))
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("serial") % _BLOCK).cast("int"))
     block = F.shiftright("serial", _BLOCK_BITS).alias("block")
     blocks = numbers.groupBy("prefix", block).agg(F.bit_or(bit).alias("bits"))
@@ -73,25 +70,20 @@ def number_gaps(calls: DataFrame) -> DataFrame:
     )
 
 
-def repair_points(calls: DataFrame) -> DataFrame:
-    """A position for each call and its ``source``: its own, its location text, its place's usual one, or none."""
-    point = F.when(F.col("own"), call_point()).otherwise(location_point())
-    known = calls.withColumn("own", has_point()).select("id", place().alias("place"), "own", point.alias("point"))
-    known = materialize(known.select("id", "place", "own", "point.*"))
-    lacking = known.where(F.col("lat").isNull()).select("id", "place")
-
-    needed = lookup(known.where("own"), lacking.select("place").distinct(), ["place"], "left_semi")
-    usual = (
-        needed.groupBy("place", "lat", "lon")
-        .count()
-        .groupBy("place")
-        .agg(F.min(F.struct(-F.col("count"), "lat", "lon")).alias("best"))
-        .select("place", "best.lat", "best.lon")
-    )
-    has_position = F.col("lat").isNotNull()
-    direct = known.where(has_position).withColumn("source", F.when(F.col("own"), "own").otherwise("location"))
-    borrowed = lookup(lacking, usual, ["place"]).withColumn("source", F.when(has_position, "place").otherwise("none"))
-    return direct.drop("own").unionByName(borrowed).select("id", "lat", "lon", "source")
+def id_variants(calls: DataFrame) -> DataFrame:
+    """The calls stored under an id in lower case, quotes or spaces, which the exact key lets pass as new.
+
+    ``status`` tells whether the call under the ``plain_id`` is the ``same``, ``differs``, or is missing
+    (``only_variant``).
+    """
+    content = F.struct(*(name for name in CALL_FIELDS if name != "id"))
+    variants = calls.select("id", plain_id().alias("plain_id"), content.alias("variant"))
+    variants = materialize(variants.where(F.col("id") != F.col("plain_id")))
+    twins = calls.select(F.col("id").alias("plain_id"), content.alias("twin"))
+    twins = twins.join(variants.select("plain_id").distinct(), "plain_id", "left_semi")
+    twin = F.col("twin")
+    status = F.when(twin.isNull(), "only_variant").when(twin == F.col("variant"), "same").otherwise("differs")
+    return lookup(variants, twins, ["plain_id"]).select("id", "plain_id", status.alias("status"))
 
 
 def call_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,9 +96,9 @@ def incident_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return number_gaps(read_input(spark, data_dir, "calls"))
 
 
-def repair_call_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give calls without usable coordinates a position from their location text or their address."""
-    return repair_points(read_input(spark, data_dir, "calls"))
+def incident_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents that are counted twice because a sender changed the case, quotes or spaces of their id."""
+    return id_variants(read_input(spark, data_dir, "calls"))
 
 
 FIELD_PROFILE_SQL = f"""
@@ -129,16 +121,9 @@ SELECT prefix, serial + 1 AS first_missing, upcoming - 1 AS last_missing, upcomi
 FROM (SELECT *, lead(serial) OVER (PARTITION BY prefix ORDER BY serial) AS upcoming FROM numbers)
 WHERE upcoming > serial + 1"""
 
-REPAIRED_POINTS_SQL = rf"""WITH {sql.TYPED},
-usual AS (
-    SELECT place, lat AS usual_lat, lon AS usual_lon FROM typed WHERE lat IS NOT NULL GROUP BY place, lat, lon
-    QUALIFY row_number() OVER (PARTITION BY place ORDER BY count(*) DESC, lat, lon) = 1),
-texts AS (
-    SELECT id, try_cast(a AS DOUBLE) AS text_lat, try_cast(b AS DOUBLE) AS text_lon
-    FROM (SELECT id, regexp_extract(location, '^\((.*), (.*)\)$', 1) AS a,
-                 regexp_extract(location, '^\((.*), (.*)\)$', 2) AS b FROM calls)
-    WHERE {sql.is_point("a", "b")})
-SELECT id, coalesce(typed.lat, text_lat, usual_lat) AS lat, coalesce(typed.lon, text_lon, usual_lon) AS lon,
-       CASE WHEN typed.lat IS NOT NULL THEN 'own' WHEN text_lat IS NOT NULL THEN 'location'
-            WHEN usual_lat IS NOT NULL THEN 'place' ELSE 'none' END AS source
-FROM typed LEFT JOIN texts USING (id) LEFT JOIN usual USING (place)"""
+ID_VARIANTS_SQL = f"""
+WITH variants AS (SELECT * REPLACE ({sql.upper("trim(id, chr(34) || ' ')")} AS id), calls.id AS stored FROM calls)
+SELECT stored AS id, variants.id AS plain_id,
+       CASE WHEN calls.id IS NULL THEN 'only_variant' WHEN {sql.same_call("variants", "calls")} THEN 'same'
+            ELSE 'differs' END AS status
+FROM variants LEFT JOIN calls ON calls.id = variants.id WHERE stored <> variants.id"""

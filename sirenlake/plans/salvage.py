@@ -9,10 +9,11 @@ has lost its own must have had.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sirenlake.functions.ids import has_id, shifted_id
 from sirenlake.functions.lines import split_fields, stored_form
 from sirenlake.functions.points import has_point
 from sirenlake.functions.text import has_odd_quotes
-from sirenlake.operators.keyed import has_id, latest
+from sirenlake.operators.keyed import latest
 from sirenlake.operators.skew import lookup
 from sirenlake.plans.parsing import LINE_ORDER, accepted_lines, parse_stored_lines, rejected_lines
 from sirenlake.schema import CALL_FIELDS
@@ -24,7 +25,6 @@ _TIME = r" ?(?:[0-9]{1,2}/[0-9]{1,2}/[0-9]{2,4}|[0-9]{4}-[0-9]{2}-[0-9]{2})[^,;|
 _NO_TIME = r"(?=\2-?[0-9]+[.][0-9]+\2-?[0-9]|\2{4}[^,;|\t])"
 _AROUND_TIME = rf'(?s)\A(.*?)([,;|\t])"?({_TIME}|{_NO_TIME})(?:\2(.*))?\z'
 _AFTER_TIME = r'(?s)\A([^,]*)(?:,([^,]*)(?:,"?(\([^)]*\)?|[^,"]*)"?(?:(,)([^,]*)(.*))?)?)?'
-_NUMBERED_ID = r"\A([A-Z]+)([0-9]{1,18})\z"
 
 _SAME_CALL = ["address", "calltype", "calltime"]
 
@@ -102,16 +102,14 @@ def _ids_of_copies(nameless: DataFrame, accepted: DataFrame) -> DataFrame:
 
 def _ids_from_sequence(nameless: DataFrame, accepted: DataFrame) -> DataFrame:
     """Per line, the number that its two neighbours skip, unless an accepted line has that number."""
-    prefix, digits = (F.regexp_extract("id", _NUMBERED_ID, group) for group in (1, 2))
-    beside = F.explode(F.array(F.col("line_no") - 1, F.col("line_no") + 1))
-    neighbours = nameless.select(*LINE_ORDER, beside.alias("beside")).join(
-        accepted.select("file_id", F.col("line_no").alias("beside"), "id"), ["file_id", "beside"]
+    step = F.col("step")
+    neighbours = (
+        nameless.select(*LINE_ORDER, F.explode(F.lit([-1, 1])).alias("step"))
+        .withColumn("beside", F.col("line_no") - step)
+        .join(accepted.select("file_id", F.col("line_no").alias("beside"), "id"), ["file_id", "beside"])
     )
-    serial = digits.try_cast("bigint")
-    skips_one = (F.min(prefix) == F.max(prefix)) & (F.max(serial) - F.min(serial) == 2)
-    skipped = F.concat(F.min(prefix), F.lpad((F.min(serial) + 1).cast("string"), F.max(F.length(digits)), "0"))
-    guesses = neighbours.groupBy(*LINE_ORDER).agg(F.when(skips_one, skipped).alias("id")).where(has_id())
-    guesses = materialize(guesses)
+    votes = neighbours.groupBy(*LINE_ORDER, shifted_id(step).alias("id")).count()
+    guesses = materialize(votes.where(has_id() & (F.col("count") == 2)).drop("count"))
     taken = lookup(accepted.select("id"), guesses.select("id").distinct(), ["id"], "left_semi").distinct()
     return guesses.join(taken, "id", "left_anti").withColumnRenamed("id", "sequence_id")
 

@@ -1,10 +1,10 @@
-"""A session for working on one machine. On a cluster, pass the jobs your own session."""
+"""Sessions for the command line and for work on one machine. The jobs run just as well in a session of your own."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_LOCAL_SETTINGS = {
+_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column costs more than many of the small jobs do.
@@ -14,13 +14,12 @@ _LOCAL_SETTINGS = {
 }
 
 
+def start_session(settings: Mapping[str, object] | None = None) -> SparkSession:
+    """Start (or join) a session on the cluster, and with the resources, that ``spark-submit`` was given."""
+    return SparkSession.builder.appName("sirenlake").config(map=_SETTINGS | dict(settings or {})).getOrCreate()
+
+
 def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, object] | None = None) -> SparkSession:
     """Start (or join) a local session with as many shuffle partitions as cores."""
-    return (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName("sirenlake")
-        .config("spark.driver.memory", memory)
-        .config("spark.sql.shuffle.partitions", cores)
-        .config(map=_LOCAL_SETTINGS | dict(settings or {}))
-        .getOrCreate()
-    )
+    sizes = {"spark.master": f"local[{cores}]", "spark.driver.memory": memory, "spark.sql.shuffle.partitions": cores}
+    return start_session(sizes | dict(settings or {}))

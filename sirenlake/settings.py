@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SMALL_INPUT_BYTES = "spark.sirenlake.smallInputBytes"
 MAX_GROUP_ROWS = "spark.sirenlake.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.sirenlake.maxBroadcastBytes"
 MAX_SEGMENT_BYTES = "spark.sirenlake.maxSegmentBytes"
@@ -13,9 +14,14 @@ COUNT_TYPE = "spark.sirenlake.countType"
 _MEBIBYTE = 1024 * 1024
 
 
+def small_input_bytes(spark: SparkSession) -> int:
+    """Size of the input files up to which no group can be a burden, so that no job is spent looking for one."""
+    return int(spark.conf.get(SMALL_INPUT_BYTES, str(8 * _MEBIBYTE)))
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """Rows of one key that a single task may take; larger groups are split."""
-    return int(spark.conf.get(MAX_GROUP_ROWS, "500000"))
+    return int(spark.conf.get(MAX_GROUP_ROWS, "100000"))
 
 
 def max_broadcast_bytes(spark: SparkSession) -> int:

@@ -32,6 +32,10 @@ _LABEL_LENGTH = 60
 _RECORD_FRAME_BYTES = sum(len(f'"{field}":"",') for field in RECORD_FIELDS.values()) + len("{}")
 
 
+class MissingDocumentError(LookupError):
+    """A bucket holds no document under the given key."""
+
+
 def _document_name(keys: Sequence[str]) -> Column:
     """A folder name that is safe and unique whatever the keys hold: a readable label and a digest."""
     label = F.regexp_replace(F.concat_ws(" ", *keys), "[^A-Za-z0-9]+", "-")
@@ -166,7 +170,7 @@ class DocumentBucket:
             has_key = (F.col(name) == value for name, value in zip(self.keys, wanted, strict=True))
             entries = index.where(reduce(Column.__and__, has_key)).take(1)
             if not entries:
-                raise KeyError(f"no document under {tuple(wanted)}")
+                raise MissingDocumentError(f"no document under {', '.join(wanted)}")
         return [
             f"{self._root}/{entry.generation}/document={entry.name}{'.*' if entry.n_segments > 1 else ''}"
             for entry in entries

@@ -28,6 +28,11 @@ def lower(text: str) -> str:
     return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
 
 
+def upper(text: str) -> str:
+    """ASCII upper case."""
+    return f"translate({text}, '{ascii_lowercase}', '{ascii_uppercase}')"
+
+
 def has_word(text: str, word: str) -> str:
     """The whole-word test."""
     pattern = f"'(^|{_BORDER})' || regexp_escape({lower(word)}) || '($|{_BORDER})'"
@@ -70,7 +75,7 @@ def metres(left: str, right: str) -> str:
 
 
 _SINGLE_SPACED = "trim(regexp_replace(address, ' +', ' ', 'g'), ' ')"
-PLACE = f"nullif(translate({_SINGLE_SPACED}, '{ascii_lowercase}', '{ascii_uppercase}'), '')"
+PLACE = f"nullif({upper(_SINGLE_SPACED)}, '')"
 
 _RECORD = ", ".join(f"'{field}', {column}" for column, field in RECORD_FIELDS.items())
 

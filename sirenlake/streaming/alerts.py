@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from sirenlake import settings
 from sirenlake import sql_rules as sql
+from sirenlake.functions.ids import has_id
 from sirenlake.functions.text import is_fire
 from sirenlake.functions.times import HOUR, slot_of, to_seconds
-from sirenlake.operators.keyed import has_id
 from sirenlake.operators.keywords import WordList
 from sirenlake.operators.skew import hot_keys
 from sirenlake.sources.commits import Batch

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenlake import sql_rules as sql
+from sirenlake.functions.ids import has_id
 from sirenlake.functions.records import record_json
 from sirenlake.functions.text import clean_type, is_fire
 from sirenlake.functions.times import date_key
-from sirenlake.operators.keyed import has_id, winning_writes
+from sirenlake.operators.keyed import winning_writes
 from sirenlake.plans.loading import IncrementalLoad
 from sirenlake.plans.type_counts import apply_moves, count_table, type_moves
 from sirenlake.schema import CALL_FIELDS, CALL_SCHEMA, INPUT_SCHEMAS

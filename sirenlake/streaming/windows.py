@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sirenlake import sql_rules as sql
+from sirenlake.functions.ids import has_id
 from sirenlake.functions.text import is_fire
 from sirenlake.functions.times import HOUR, as_instant, from_seconds, to_seconds, valid_time
-from sirenlake.operators.keyed import has_id
 from sirenlake.operators.selection import placed, with_costly_column
 from sirenlake.operators.skew import lookup
 from sirenlake.operators.timeline import session_slot, with_session_start

@@ -15,6 +15,7 @@ from sirenlake.schema import INPUT_SCHEMAS
 
 # Limits so low that small tables take the routes meant for huge ones: split groups, no broadcasts, segments.
 CRAMPED = {
+    settings.SMALL_INPUT_BYTES: 0,
     settings.MAX_GROUP_ROWS: 20,
     settings.MAX_BROADCAST_BYTES: 0,
     settings.MAX_SEGMENT_BYTES: 600,
