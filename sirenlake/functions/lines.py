@@ -11,7 +11,7 @@ from sirenlake.functions.text import APOSTROPHE_ESCAPE, or_empty
 from sirenlake.schema import LINE_FIELDS
 
 # Possessive groups keep the split linear in time and flat in stack use, however long the line.
-_PAIRED_QUOTES = r'[^,"]*(?:"[^"]*"[^,"]*)*+'
+_PAIRED_QUOTES = r'(?>[^,"]*)(?:"[^"]*"[^,"]*)*+'
 # With an odd number of quotes, everything up to the first one belongs to the first field.
 _UNPAIRED_QUOTE = r'\A(?>[^"]*)"(?=(?>[^"]*)(?:"[^"]*"[^"]*)*+\z)'
 _FIELD = rf"((?:{_UNPAIRED_QUOTE})?+{_PAIRED_QUOTES}),"
@@ -28,6 +28,11 @@ def split_fields(line: Column) -> Column:
     return F.when(only_commas, F.array().cast("array<string>")).otherwise(fields)
 
 
+def is_plainly_complete(line: Column) -> Column:
+    """True only for lines of exactly seven fields, and for nearly all of them, at a third of the cost of a split."""
+    return line.rlike(rf'\A(?:{_PAIRED_QUOTES},){{{len(LINE_FIELDS) - 1}}}[^,"]++\z')
+
+
 def stored_form(name: str, value: Column, escape: str = APOSTROPHE_ESCAPE) -> Column:
     """One field as the call table keeps it: apostrophes escaped, and no double quotes in the location."""
     if name == "location":

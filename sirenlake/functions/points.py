@@ -18,12 +18,15 @@ def _degrees_between(low: int, high: int) -> str:
     """A pattern for decimals with up to 15 places between two whole numbers of one sign; cheaper than a cast."""
     outermost = max(low, high, key=abs)
     others = "|".join(str(whole) for whole in range(low, high + 1) if whole != outermost)
-    return rf"\A(?:(?:{others})(?:[.][0-9]{{1,15}})?|{outermost}(?:[.]0{{1,15}})?)\z"
+    return f"(?:(?:{others})(?:[.][0-9]{{1,15}})?|{outermost}(?:[.]0{{1,15}})?)"
+
+
+_LATITUDE, _LONGITUDE = _degrees_between(*LATITUDES), _degrees_between(*LONGITUDES)
 
 
 def is_valid_point(latitude: Column, longitude: Column) -> Column:
     """Whether two texts are plain decimal degrees inside the service area; never null."""
-    valid = latitude.rlike(_degrees_between(*LATITUDES)) & longitude.rlike(_degrees_between(*LONGITUDES))
+    valid = latitude.rlike(rf"\A{_LATITUDE}\z") & longitude.rlike(rf"\A{_LONGITUDE}\z")
     return F.coalesce(valid, F.lit(False))
 
 
@@ -44,8 +47,9 @@ def call_point() -> Column:
 
 def location_point(location: Column | str = "location") -> Column:
     """The valid point in a location text that reads exactly ``(latitude, longitude)``, or null."""
-    latitude, longitude = (F.regexp_extract(location, r"\A\(([^,]*), ([^,]*)\)\z", group) for group in (1, 2))
-    return F.when(is_valid_point(latitude, longitude), as_point(latitude, longitude))
+    inside = F.substring(location, 2, F.length(location) - 2)
+    point = as_point(F.substring_index(inside, ",", 1), F.substring_index(inside, " ", -1))
+    return F.when(F.rlike(location, F.lit(rf"\A\({_LATITUDE}, {_LONGITUDE}\)\z")), point)
 
 
 def map_cell(per_degree: int) -> list[Column]:

@@ -1,11 +1,13 @@
 """Clusterings of the map: where crews should stand by, and which areas are alike."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenlake.functions.points import has_point, map_cell
 from sirenlake.functions.text import clean_type
-from sirenlake.models.kmeans import assign, find_centres
+from sirenlake.models.kmeans import Clustering, assign
 from sirenlake.operators.selection import located
 from sirenlake.sources.inputs import read_input
 from sirenlake.sources.workspace import materialize, measure
@@ -32,7 +34,7 @@ def standby_posts(calls: DataFrame, posts: int = 12) -> DataFrame:
     weight = F.col("weight")
     centroid = F.array(*(F.sum(weight * F.col(axis)) / F.sum(weight) for axis in ("lat", "lon")))
     outline = points.groupBy(grid(_OUTLINE_CELLS)).agg(centroid.alias("features"), F.sum(weight).alias("weight"))
-    centres = find_centres(points, posts, 2, grid(int(posts**0.5)), outline)
+    centres = Clustering(points, posts, dimensions=2).centres(grid(math.isqrt(posts)), outline)
 
     position = F.element_at(F.lit(centres).cast("array<array<double>>"), F.col("post"))
     return (
@@ -52,12 +54,14 @@ def area_profiles(calls: DataFrame, clusters: int = 4, top_types: int = 10, min_
     ranked = counts.groupBy("calltype").agg(F.sum("count").alias("calls")).orderBy(F.desc("calls"), "calltype")
     leading = [row.calltype for row in ranked.take(top_types)] or [""]
 
-    shares = (F.sum(F.when(F.col("calltype") == name, F.col("count")).otherwise(0)) / F.sum("count") for name in leading)
-    cells = counts.groupBy("cell_y", "cell_x").agg(F.sum("count").alias("n_calls"), F.array(*shares).alias("features"))
+    n_calls = F.sum("count")
+    shares = (F.sum(F.when(F.col("calltype") == name, F.col("count")).otherwise(0)) / n_calls for name in leading)
+    cells = counts.groupBy("cell_y", "cell_x").agg(n_calls.alias("n_calls"), F.array(*shares).alias("features"))
+    cells = cells.where(F.col("n_calls") >= min_calls).withColumn("weight", F.lit(1))
     top_share = F.col("features")[0]
-    cells, mean = measure(cells.where(F.col("n_calls") >= min_calls).withColumn("weight", F.lit(1)), top=F.avg(top_share))
+    cells, mean = measure(cells, top_share=F.avg(top_share))
 
-    centres = find_centres(cells, clusters, len(leading), top_share > mean["top"])
+    centres = Clustering(cells, clusters, len(leading), max_misplaced=0.03).centres(top_share > mean["top_share"])
     return assign(cells, centres).select("cell_y", "cell_x", "n_calls", "cluster")
 
 

@@ -5,6 +5,7 @@ are then checked against all points and moved on by Lloyd steps for as long as t
 """
 
 import math
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
@@ -14,15 +15,13 @@ from pyspark.sql import functions as F
 
 Centres = list[list[float]]
 
-# A clustering is settled when moving to the means would save less cost, and move less weight, than these shares.
+# A clustering is settled when moving every centre to its cluster's mean would save less than this share of the cost.
 _COST_TOLERANCE = 0.002
-_WEIGHT_TOLERANCE = 0.03
 
 
 class _Cluster(NamedTuple):
     centre: list[float]
     mean: list[float]
-    farthest: list[float]
     weight: float
     cost: float
 
@@ -44,69 +43,74 @@ def assign(points: DataFrame, centres: Centres) -> DataFrame:
     )
 
 
-def _clusters(points: DataFrame, centres: Centres) -> list[_Cluster]:
-    """One pass over the points; a centre that no point is nearest to gives no cluster."""
-    weight = F.col("weight")
-    axes = [F.col("features")[axis] for axis in range(len(centres[0]))]
-    # Clamping makes the mean of a single point that very point, whatever the division loses.
-    mean = (F.least(F.greatest(F.sum(weight * axis) / F.sum(weight), F.min(axis)), F.max(axis)) for axis in axes)
-    summaries = (
-        assign(points, centres)
-        .groupBy("cluster")
-        .agg(
-            F.array(*mean),
-            F.max(F.struct("distance", "features"))["features"],
-            F.sum(weight),
-            F.sum(weight * F.col("distance")),
-        )
-    )
-    return [_Cluster(centres[number - 1], *summary) for number, *summary in sorted(summaries.collect())]
-
-
-def _is_settled(points: DataFrame, clusters: list[_Cluster]) -> bool:
-    saving = sum(cluster.weight * math.dist(cluster.centre, cluster.mean) ** 2 for cluster in clusters)
-    if saving > _COST_TOLERANCE * sum(cluster.cost for cluster in clusters):
-        return False
-    now = assign(points, [cluster.centre for cluster in clusters]).withColumnRenamed("cluster", "present")
-    moving = assign(now, [cluster.mean for cluster in clusters]).where(F.col("cluster") != F.col("present"))
-    return (moving.agg(F.sum("weight")).first()[0] or 0) <= _WEIGHT_TOLERANCE * sum(c.weight for c in clusters)
-
-
-def _settle(points: DataFrame, centres: Centres, k: int) -> tuple[Centres, float]:
-    """The centres, in ascending order, and the cost that Lloyd steps reach from a start."""
-    while True:
-        clusters = _clusters(points, sorted(centres))
-        centres = [cluster.centre for cluster in clusters]
-        divisible = sorted((cluster for cluster in clusters if cluster.cost > 0), key=lambda cluster: -cluster.cost)
-        if len(clusters) < k and divisible:
-            centres += [cluster.farthest for cluster in divisible[: k - len(clusters)]]
-        elif _is_settled(points, clusters):
-            return centres, sum(cluster.cost for cluster in clusters)
-        else:
-            centres = [cluster.mean for cluster in clusters]
-
-
-def _split_means(points: DataFrame, split: Column, dimensions: int) -> tuple[Centres, float]:
-    """The mean of each part of a split, and the cost of serving each part from its mean."""
-    weight = F.col("weight")
-    axes = [F.col("features")[axis] for axis in range(dimensions)]
-    means = [F.sum(weight * axis) / F.sum(weight) for axis in axes]
-    spread = sum(F.sum(weight * axis * axis) - F.sum(weight) * mean * mean for axis, mean in zip(axes, means))
-    parts = points.groupBy(split).agg(F.array(*means).alias("mean"), spread.alias("cost")).collect()
-    return [part.mean for part in parts], sum(part.cost for part in parts)
-
-
-def find_centres(points: DataFrame, k: int, dimensions: int, split: Column, outline: DataFrame | None = None) -> Centres:
-    """``k`` centres in ascending order, or one per distinct point if there are fewer.
-
-    Points have an array ``features`` and a ``weight``, and should be cheap to scan repeatedly. The result
-    costs no more than ``split``, an expression with at most ``k`` values, does. ``outline`` can be a
-    coarser set of weighted points on which the many steps of the search are taken.
+@dataclass(frozen=True)
+class Clustering:
+    """The task of finding ``k`` centres for points with an array of ``features`` and a ``weight``.
+
+    The points should be cheap to scan repeatedly. ``max_misplaced`` can limit the share of the weight that is
+    nearer to another cluster's mean than to that of its own.
     """
-    split_means, split_cost = _split_means(points, split, dimensions)
-    if not split_means:
-        return []
-    vectors = (points if outline is None else outline).select(array_to_vector("features").alias("features"), "weight")
-    model = KMeans(k=k, weightCol="weight", seed=1, maxIter=30, tol=1e-6).fit(vectors)
-    centres, cost = _settle(points, [centre.tolist() for centre in model.clusterCenters()], k)
-    return centres if cost <= split_cost else _settle(points, split_means, k)[0]
+
+    points: DataFrame
+    k: int
+    dimensions: int
+    max_misplaced: float | None = None
+
+    def centres(self, split: Column, outline: DataFrame | None = None) -> Centres:
+        """``k`` centres in ascending order, or one per distinct point if there are fewer.
+
+        They cost no more than ``split``, an expression with at most ``k`` values, does. ``outline`` can be a
+        coarser set of weighted points on which the many steps of the search are taken.
+        """
+        split_means, split_cost = self._split_means(split)
+        if not split_means:
+            return []
+        searched = self.points if outline is None else outline
+        vectors = searched.select(array_to_vector("features").alias("features"), "weight")
+        model = KMeans(k=self.k, weightCol="weight", seed=1).fit(vectors)
+        centres, cost = self._settle([centre.tolist() for centre in model.clusterCenters()])
+        return centres if cost <= split_cost else self._settle(split_means)[0]
+
+    def _axes(self) -> list[Column]:
+        return [F.col("features")[axis] for axis in range(self.dimensions)]
+
+    def _means(self) -> list[Column]:
+        # Clamping makes the mean of a single point that very point, whatever the division loses.
+        means = ((axis, F.sum(F.col("weight") * axis) / F.sum("weight")) for axis in self._axes())
+        return [F.least(F.greatest(mean, F.min(axis)), F.max(axis)) for axis, mean in means]
+
+    def _split_means(self, split: Column) -> tuple[Centres, float]:
+        """The mean of each part of a split, and the cost of serving each part from its mean."""
+        weight, means = F.col("weight"), self._means()
+        cost = sum(F.sum(weight * axis**2) - F.sum(weight) * mean**2 for axis, mean in zip(self._axes(), means))
+        parts = self.points.groupBy(split).agg(F.array(*means).alias("mean"), cost.alias("cost")).collect()
+        return [part.mean for part in parts], sum(part.cost for part in parts)
+
+    def _clusters(self, centres: Centres) -> list[_Cluster]:
+        """One pass over the points; a centre that no point is nearest to gives no cluster."""
+        summary = F.array(*self._means()), F.sum("weight"), F.sum(F.col("weight") * F.col("distance"))
+        summaries = assign(self.points, centres).groupBy("cluster").agg(*summary).collect()
+        return [_Cluster(centres[number - 1], *values) for number, *values in sorted(summaries)]
+
+    def _is_settled(self, clusters: list[_Cluster]) -> bool:
+        saving = sum(cluster.weight * math.dist(cluster.centre, cluster.mean) ** 2 for cluster in clusters)
+        if saving > _COST_TOLERANCE * sum(cluster.cost for cluster in clusters):
+            return False
+        if self.max_misplaced is None:
+            return True
+        now = assign(self.points, [cluster.centre for cluster in clusters]).withColumnRenamed("cluster", "present")
+        misplaced = F.sum(F.when(F.col("cluster") == F.col("present"), 0).otherwise(F.col("weight"))) / F.sum("weight")
+        return assign(now, [cluster.mean for cluster in clusters]).agg(misplaced).first()[0] <= self.max_misplaced
+
+    def _settle(self, centres: Centres) -> tuple[Centres, float]:
+        """The centres and the cost that Lloyd steps reach from a start. Unused centres go to the farthest points."""
+        while True:
+            clusters = self._clusters(sorted(centres))
+            centres, cost = [cluster.centre for cluster in clusters], sum(cluster.cost for cluster in clusters)
+            if len(centres) < self.k and cost > 0:
+                farthest = assign(self.points, centres).orderBy(F.desc("distance"), "features")
+                centres += [point.features for point in farthest.take(self.k - len(centres))]
+            elif self._is_settled(clusters):
+                return centres, cost
+            else:
+                centres = [cluster.mean for cluster in clusters]

@@ -21,9 +21,10 @@ class WordList:
     def __init__(self, words: DataFrame):
         distinct = words.where(F.col("word") != "").withColumn("word", ascii_lower("word")).distinct()
         first_run = F.nullif(F.regexp_extract("word", _RUN, 0), F.lit(""))
-        anchored = distinct.withColumn("_token", F.coalesce(first_run, F.substring("word", 1, 1)))
-        self._by_token = Lookup(anchored, ["_token"])
-        self.words = self._by_token.table.drop("_token")
+        # A word that is a single run of word characters is found as soon as its token is.
+        anchors = {"_token": F.coalesce(first_run, F.substring("word", 1, 1)), "_is_run": first_run == F.col("word")}
+        self._by_token = Lookup(distinct.withColumns(anchors), ["_token"])
+        self.words = self._by_token.table.drop(*anchors)
 
     @classmethod
     def by_topic(cls, watch_words: DataFrame) -> "WordList":
@@ -34,4 +35,4 @@ class WordList:
         """One row per input row and list row whose word the text holds. Works on streams too."""
         tokens = F.array_distinct(F.regexp_extract_all(ascii_lower(text), F.lit(_TOKEN), 0))
         candidates = self._by_token.join(rows.withColumn("_token", F.explode(tokens)), "inner")
-        return candidates.where((F.col("word") == F.col("_token")) | has_word(text, F.col("word"))).drop("_token")
+        return candidates.where(F.col("_is_run") | has_word(text, F.col("word"))).drop("_token", "_is_run")

@@ -11,6 +11,7 @@ that is one slip away only if
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sirenlake import settings
 from sirenlake.functions.addresses import bare_address, slip_keys, standard_form
 from sirenlake.functions.points import call_point, has_point, location_point
 from sirenlake.operators.components import connected_components
@@ -38,6 +39,12 @@ def _forms(sightings: DataFrame) -> DataFrame:
     return materialize(forms.withColumn("node", F.monotonically_increasing_id()))
 
 
+def _contested(members: DataFrame, group: str) -> DataFrame:
+    """The members of the groups in which at least one form yields to another."""
+    groups = members.groupBy(group).agg((F.max("strength") >= F.min("yields_to")).alias("is_contested"))
+    return lookup(members, groups.where("is_contested").select(group), [group], "left_semi")
+
+
 def _corrections(spelled: DataFrame) -> DataFrame:
     """An edge from each misspelled form to the best-supported form that it can be a slip of.
 
@@ -59,22 +66,15 @@ def _corrections(spelled: DataFrame) -> DataFrame:
     in_area = context(F.xxhash64(digits, *area), "street_calls", STREET_RATIO, F.lit(True))
     at_point = context(F.xxhash64(point), "n_calls", POINT_RATIO, F.lit(True))
     contexts = F.when(point.isNull(), F.array(anywhere)).otherwise(F.array(anywhere, in_area, at_point))
-    members = (
-        spelled.select("node", "n_calls", "form", F.replace("bare", F.lit(" ")).alias("text"), contexts.alias("all"))
-        .withColumn("key", F.explode(slip_keys(F.col("text"))))
-        .select("*", F.inline("all"))
-        .withColumn("block", F.xxhash64("key", "context"))
-    )
-    leaders = (
-        members.groupBy("block")
-        .agg(F.max("strength").alias("strength"), F.min("yields_to").alias("weakest"))
-        .where(F.col("strength") >= F.col("weakest"))
-    )
-    contested = materialize(
-        lookup(members, leaders.select("block"), ["block"], "left_semi").select(
-            "block", "node", "yields_to", F.struct("strength", "n_calls", "form", "node").alias("leader")
-        )
-    )
+    text = F.replace("bare", F.lit(" ")).alias("text")
+    rivals = _contested(spelled.select("node", "n_calls", "form", text, F.inline(contexts)), "context")
+    # Every character is about to become a row, so even a few rivals are worth spreading over all tasks.
+    rivals = materialize(rivals.repartition(settings.shuffle_partitions(spelled.sparkSession), "node"))
+
+    keyed = rivals.withColumn("key", F.explode(slip_keys(F.col("text"))))
+    members = _contested(keyed.withColumn("block", F.xxhash64("key", "context")), "block")
+    leader = F.struct("strength", "n_calls", "form", "node").alias("leader")
+    contested = materialize(members.select("block", "node", "yields_to", leader))
     strongest = contested.groupBy("block").agg(F.max("leader").alias("leader"))
     return (
         lookup(contested.drop("leader"), strongest, ["block"])

@@ -23,6 +23,7 @@ from sirenlake.plans.parsing import (
 from sirenlake.schema import CALL_FIELDS, CALL_SCHEMA
 from sirenlake.sources.call_files import list_call_files, read_call_files, write_call_files
 from sirenlake.sources.commits import Batch, Export
+from sirenlake.sources.filesystem import escape_pattern
 from sirenlake.sources.inputs import read_input
 from sirenlake.sources.tables import KeyedTable, Table
 from sirenlake.sources.workspace import materialize, output_folder, scratch_scope
@@ -40,15 +41,16 @@ def load_files(spark: SparkSession, files: str, folder: str) -> dict[str, int]:
 
     Returns the number of lines read, first lines included, and of lines refused for each reason.
     """
-    counters = Observation()
-    refusals = (F.count_if(F.col("outcome") == reason).alias(reason) for reason in (TOO_WIDE, EMPTY_KEY))
+    read, refused = Observation(), Observation()
+    refusals = (F.count_if(F.col("reason") == reason).alias(reason) for reason in (TOO_WIDE, EMPTY_KEY))
     with scratch_scope():
-        parsed = parse_lines(read_call_files(spark, files))
-        counted = parsed.observe(counters, F.count("*").alias("lines_read"), *refusals)
-        quarantine_table(spark, folder).replace(rejected_lines(counted))
-        call_table(spark, folder).replace(winning_lines(parsed))
-    log.info("loaded %s: %s", files, counters.get)
-    return counters.get
+        lines = read_call_files(spark, files)
+        rejected = rejected_lines(parse_lines(lines.observe(read, F.count("*").alias("lines_read"))))
+        quarantine_table(spark, folder).replace(rejected.observe(refused, *refusals))
+        call_table(spark, folder).replace(winning_lines(parse_lines(lines)))
+    counters = read.get | refused.get
+    log.info("loaded %s: %s", files, counters)
+    return counters
 
 
 def merge_files(spark: SparkSession, files: str, folder: str) -> DataFrame:
@@ -116,7 +118,7 @@ class ResumableLoad(IncrementalLoad):
             if not paths:
                 break
             with scratch_scope():
-                self.apply(read_call_files(self.spark, paths), batch)
+                self.apply(read_call_files(self.spark, *map(escape_pattern, paths)), batch)
             log.info("batch %d loaded %d files", number, len(paths))
         return self.calls.last_batch(self._WRITER) + 1 - first
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sirenlake import sql_rules as sql
-from sirenlake.functions.lines import call_columns, split_fields
+from sirenlake.functions.lines import call_columns, is_plainly_complete, split_fields
 from sirenlake.functions.text import APOSTROPHE_ESCAPE
 from sirenlake.functions.times import from_seconds
 from sirenlake.operators.keyed import latest
@@ -53,7 +53,7 @@ def accepted_lines(parsed: DataFrame) -> DataFrame:
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The lines that the load refuses, unchanged, with position, width and reason."""
-    refused = parsed.where(F.col("outcome").isin(TOO_WIDE, EMPTY_KEY))
+    refused = parsed.where(~is_plainly_complete(F.col("line")) & F.col("outcome").isin(TOO_WIDE, EMPTY_KEY))
     return refused.select(*LINE_ORDER, "line", "width", F.col("outcome").alias("reason"))
 
 

@@ -106,12 +106,13 @@ WITH cells AS (SELECT field, value FROM calls UNPIVOT INCLUDE NULLS (value FOR f
 tops AS (
     SELECT field, value AS top_value, count(*) AS n FROM cells WHERE value IS NOT NULL GROUP BY 1, 2
     QUALIFY row_number() OVER (PARTITION BY field ORDER BY count(*) DESC, value) = 1)
-SELECT field, count(*) - count(value) AS n_null, count(*) FILTER (value = '') AS n_empty,
+SELECT field, count(cells.field) - count(value) AS n_null, count(*) FILTER (value = '') AS n_empty,
        count(DISTINCT value) AS n_distinct, count(*) FILTER (contains(value, '"')) AS n_quoted,
        count(*) FILTER (contains(value, '[esc quote]')) AS n_escaped,
        count(*) FILTER (regexp_matches(value, '[^[:ascii:]]')) AS n_non_ascii, max(length(value))::INT AS max_chars,
        any_value(top_value) AS top_value, coalesce(any_value(n), 0) AS top_count
-FROM cells LEFT JOIN tops USING (field) GROUP BY field"""
+FROM unnest({list(CALL_FIELDS)}) AS fields (field) LEFT JOIN cells USING (field) LEFT JOIN tops USING (field)
+GROUP BY field"""
 
 NUMBER_GAPS_SQL = """
 WITH numbers AS (

@@ -121,7 +121,8 @@ def salvage(parsed: DataFrame) -> DataFrame:
     known, and ``unreadable`` for a line without a call. ``id_source`` tells whether the id is from the
     ``line`` itself, from an accepted ``copy`` of the call, or from the ``sequence`` of its neighbours.
     """
-    accepted, rejected = materialize(accepted_lines(parsed)), materialize(rejected_lines(parsed))
+    accepted = materialize(accepted_lines(parsed).select(*LINE_ORDER, "id", *_SAME_CALL))
+    rejected = materialize(rejected_lines(parsed))
     readable = F.col("line").rlike(_AROUND_TIME)
     calls = materialize(_repaired(_split_heads(_read_by_shape(rejected.where(readable)), accepted)))
 

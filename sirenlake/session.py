@@ -11,6 +11,8 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One micro-batch generates more classes than the default 100, and would compile them all again each time.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every stream runs in a copy of the session, which would otherwise get a class loader and a code cache of its own.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

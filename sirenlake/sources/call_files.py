@@ -63,10 +63,10 @@ def _with_origin(text: DataFrame) -> DataFrame:
     )
 
 
-def read_call_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The lines of the given files or folders, as :func:`number_lines` returns them."""
+def read_call_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """The lines of the given files, folders or patterns, as :func:`number_lines` returns them."""
     with batched_listing(spark):
-        text = spark.read.text(paths if isinstance(paths, str) else list(paths), recursiveFileLookup=True)
+        text = spark.read.text(list(paths), recursiveFileLookup=True)
     return number_lines(_with_origin(text))
 
 

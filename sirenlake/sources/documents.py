@@ -28,6 +28,7 @@ from sirenlake.sources.commits import Batch
 from sirenlake.sources.tables import Table
 
 _FILE_PATH = r"/([^/]+)/document=([^/.]+)(?:[.]([0-9]+))?/[^/]+\z"
+_DOCUMENT_ID = ["generation", "name"]
 _LABEL_LENGTH = 60
 _RECORD_FRAME_BYTES = sum(len(f'"{field}":"",') for field in RECORD_FIELDS.values()) + len("{}")
 
@@ -93,6 +94,7 @@ class DocumentBucket:
         self._root = f"{location}/documents"
         columns = ", ".join(f"{name} string" for name in (*keys, "generation", "name"))
         self._index = Table(spark, f"{location}/index", f"{columns}, n_calls bigint, n_segments bigint")
+        self._full_scan: dict[int, DataFrame] = {}
 
     @property
     def version(self) -> int:
@@ -143,10 +145,10 @@ class DocumentBucket:
         """The text of one document, a segment at a time."""
         return (row.body for row in self.read_text(key).orderBy("segment").toLocalIterator())
 
-    def unused_folders(self) -> list[str]:
-        """Generations and index files that hold no current document, for a retention policy to expire."""
-        stored = {f"{self._root}/{name}" for name in filesystem.names_in(self.spark, self._root)}
-        return sorted(stored - set(self._folders(None))) + self._index.unused_folders()
+    def unused_files(self) -> DataFrame:
+        """The ``path`` of every replaced, deleted or unfinished document, for a retention policy to expire."""
+        stored = self._scan([self._root] if filesystem.exists(self.spark, self._root) else [])
+        return stored.join(self._index.read(), _DOCUMENT_ID, "left_anti").select("path")
 
     def _store(self, calls: DataFrame) -> DataFrame:
         """Write a new generation of documents; returns its index rows."""
@@ -176,13 +178,19 @@ class DocumentBucket:
             for entry in entries
         ]
 
-    def _files(self, wanted: Sequence[str] | DataFrame | None = None) -> DataFrame:
-        """The files of the wanted documents, each with its index row."""
+    def _scan(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         with filesystem.batched_listing(self.spark):
-            files = reader.load(self._folders(wanted))
+            files = reader.load(folders)
         generation, name, segment = (F.regexp_extract("path", _FILE_PATH, group) for group in (1, 2, 3))
-        located = files.withColumns(
+        return files.withColumns(
             {"generation": generation, "name": name, "segment": F.coalesce(segment.try_cast("bigint"), F.lit(0))}
         )
-        return lookup(located, self._index.read(), ["generation", "name"], "inner")
+
+    def _files(self, wanted: Sequence[str] | DataFrame | None = None) -> DataFrame:
+        """The files of the wanted documents, each with its index row. The whole bucket is listed once per version."""
+        version = self.version
+        if wanted is None and version not in self._full_scan:
+            self._full_scan = {version: self._scan(self._folders(None))}
+        files = self._full_scan[version] if wanted is None else self._scan(self._folders(wanted))
+        return lookup(files, self._index.read(), _DOCUMENT_ID, "inner")

@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
 from contextlib import AbstractContextManager, closing
 from uuid import uuid4
 
@@ -13,6 +14,11 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def escape_pattern(path: str) -> str:
+    """A path in the form in which Spark's readers, which take patterns, find that very file."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
     system, path = _resolve(spark, location)

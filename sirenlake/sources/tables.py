@@ -107,16 +107,18 @@ class KeyedTable(Table):
         self.append(rows, batch)
 
     def read(self) -> DataFrame:
-        """The winning row of every key. While upserts are a small share, the rows they missed are not sorted."""
+        """The winning row of every key.
+
+        While the oldest part holds most of the table, its rows that no upsert has touched are not sorted.
+        """
         parts = self._head().parts
-        if len(parts) <= 1:
-            return self._scan(parts).drop(_WRITTEN_IN)
-        oldest, *newer = parts
-        if parts[oldest] < 0.99 * sum(parts.values()):
-            return self._merge(self._scan(parts)).drop(_WRITTEN_IN)
+        names = list(parts)
+        oldest, newer = names[:1], names[1:]
+        if not newer or 2 * parts[names[0]] < sum(parts.values()):
+            return self._winners(names)
         upserted = self._scan(newer).select(*self.keys)
-        untouched = self._scan([oldest]).join(upserted, self.keys, "left_anti").drop(_WRITTEN_IN)
-        return self.read_keys(upserted).unionByName(untouched)
+        touched = self.read_keys(upserted) if self.order or self.totals else self._winners(newer)
+        return touched.unionByName(self._winners(oldest).join(upserted, self.keys, "left_anti"))
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
         """The winning rows of the keys that occur in ``wanted``."""
@@ -124,6 +126,10 @@ class KeyedTable(Table):
         met = stored.join(wanted.select(*self.keys), self.keys, "left_semi").select(*stored.columns)
         return self._merge(met).drop(_WRITTEN_IN)
 
+    def _winners(self, parts: Sequence[str]) -> DataFrame:
+        rows = self._scan(parts)
+        return (self._merge(rows) if len(parts) > 1 else rows).drop(_WRITTEN_IN)
+
     def _write(self, rows: DataFrame) -> Parts:
         return super()._write(rows.withColumn(_WRITTEN_IN, F.lit(self._known.version + 1)))
 

@@ -11,6 +11,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from sirenlake.sources.filesystem import ScratchFolder, writer
 
+# Dictionaries take a third of the time of a write and do not pay for files that are read a few times. Small row
+# groups let many tasks share what a single one has written, such as the lines of one large gzip file.
+_SCRATCH_FORMAT = {"parquet.enable.dictionary": False, "parquet.block.size": 8 * 1024 * 1024}
+
 _scope: ContextVar[list[ScratchFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -55,7 +59,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = ScratchFolder(spark, f"{shared_folder(spark)}/sirenlake")
-    writer(rows).parquet(folder.location)
+    writer(rows).options(**_SCRATCH_FORMAT).parquet(folder.location)
     if (scope := _scope.get()) is None:
         folder.remove_at_exit()
     else:
