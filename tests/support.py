@@ -1,17 +1,18 @@
 """Helpers that the tests share: small tables, DuckDB, and comparison of results."""
 
+import gzip
 import os
 from collections import Counter
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from sirenlake import settings
-from sirenlake.schema import INPUT_SCHEMAS
+from sirenlake.schema import INPUT_SCHEMAS, LINE_FIELDS
 
 # Limits so low that small tables take the routes meant for huge ones: split groups, no broadcasts, segments.
 CRAMPED = {
@@ -23,6 +24,7 @@ CRAMPED = {
 }
 
 HEADER = "address,type,time,lat,lon,location,id"
+NOON = datetime(2022, 10, 5, 12)
 
 _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32(), "timestamp_ntz": pa.timestamp("us")}
 
@@ -32,6 +34,14 @@ def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def session_with(spark: SparkSession, values: dict[str, object]) -> SparkSession:
+    """A session of its own, so that its settings reach no other test."""
+    session = spark.newSession()
+    for key, value in values.items():
+        session.conf.set(key, str(value))
+    return session
+
+
 def arrow_table(name: str, records: list[dict]) -> pa.Table:
     """Records as one of the input tables; missing values are null."""
     columns = (column.split() for column in INPUT_SCHEMAS[name].split(", "))
@@ -69,6 +79,25 @@ def call(incident: str | None, **fields) -> dict:
     } | fields
 
 
+def line(incident: str, **fields) -> str:
+    """A call as a line of a call file."""
+    values = call(incident, **fields)
+    return ",".join(f'"{values[name]}"' if name == "location" else values[name] for name in LINE_FIELDS)
+
+
+def message(msg_id: int, incident: str | None, minute: float, **fields) -> dict:
+    """A feed message that arrives so many minutes after ``NOON``, about a call made in that same second."""
+    at = NOON + timedelta(minutes=minute)
+    return call(incident, msg_id=msg_id, received_at=at, calltime=clock(at)) | fields
+
+
+def write_call_file(path: Path, lines: list[str]) -> None:
+    """Write a header and lines to a file, gzipped if its name says so."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    text = "".join(f"{text}\n" for text in (HEADER, *lines)).encode()
+    path.write_bytes(gzip.compress(text) if path.suffix == ".gz" else text)
+
+
 def lines_of(*files: list[str]) -> list[dict]:
     """Files, given as lists of lines, as rows of ``call_lines``; their ids count from 1."""
     return [
@@ -84,6 +113,12 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+def applied(spark: SparkSession, expression: Column, texts) -> dict:
+    """Each text with the value that an expression of the column ``text`` gives for it."""
+    table = pa.table({"text": pa.array(list(texts), pa.string())})
+    return dict(spark.createDataFrame(table).select("text", expression).collect())
+
+
 def run_sql(folder: str, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over the input tables in a folder."""
     with duckdb.connect() as connection:
