@@ -13,7 +13,8 @@ from sirenlake.plans.batch import run_batch
 from sirenlake.plans.documents import ShortTimeError
 from sirenlake.plans.loading import ResumableLoad
 from sirenlake.session import start_session
-from sirenlake.sources.call_files import watch_call_files
+from sirenlake.sources.call_files import FILES_PER_BATCH, watch_call_files
+from sirenlake.sources.commits import Output
 from sirenlake.sources.documents import DocumentBucket, MissingDocumentError
 from sirenlake.sources.inputs import watch_feed
 from sirenlake.streaming.alerts import FireUpgrades, WatchWordAlerts
@@ -64,6 +65,14 @@ def _documents(options: Namespace) -> None:
         print()
 
 
+def _unused(options: Namespace) -> None:
+    """Print the paths under a table, export or bucket that are no longer part of it. Stop its writer first."""
+    spark = start_session()
+    bucket = DocumentBucket(spark, options.location)
+    for path in (bucket if bucket.version else Output(spark, options.location)).unused_paths():
+        print(path)
+
+
 def _watch_files(options: Namespace) -> None:
     """Upsert call files into a keyed table as they land."""
     spark = start_session()
@@ -124,12 +133,14 @@ def _parser() -> ArgumentParser:
     load = command("load", _load)
     load.add_argument("files", help="a folder of call files")
     load.add_argument("output", help="the folder for the call table, the quarantine and the ledger")
-    load.add_argument("--files-per-batch", type=int, default=10_000)
+    load.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
 
     documents = command("documents", _documents, result)
     documents.add_argument("bucket")
     documents.add_argument("date", nargs="?", help="the key of a document, such as 10/05/2022")
 
+    command("unused", _unused).add_argument("location")
+
     command("watch-files", _watch_files, stream)
     feed = command("watch-feed", _watch_feed, stream)
     feed.add_argument("--jobs", nargs="*", choices=_FEED_JOBS, default=list(_FEED_JOBS))

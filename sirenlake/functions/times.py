@@ -76,6 +76,11 @@ def month_of(time: Column) -> Column:
     return F.substring(time.cast("date").cast("string"), 1, 7)
 
 
+def month_or_undated(time: Column) -> Column:
+    """The ``yyyy-MM`` of a time, or ``undated`` for null."""
+    return F.coalesce(month_of(time), F.lit(UNDATED))
+
+
 def to_seconds(time: Column) -> Column:
     """Whole seconds from 1970-01-01 00:00 to a wall-clock time."""
     return (time - _epoch()).cast("bigint")

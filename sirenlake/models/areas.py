@@ -13,6 +13,7 @@ from sirenlake.sources.inputs import read_input
 from sirenlake.sources.workspace import materialize, measure
 
 _OUTLINE_CELLS = 500
+_OUTLINE_PIECES = 20_000
 
 
 def standby_posts(calls: DataFrame, posts: int = 12) -> DataFrame:
@@ -22,7 +23,7 @@ def standby_posts(calls: DataFrame, posts: int = 12) -> DataFrame:
     """
     distinct = located(calls).groupBy("lat", "lon").agg(F.count("*").alias("weight"))
     extent = {axis: F.array(F.min(axis), F.max(axis)) for axis in ("lat", "lon")}
-    points, extent = measure(distinct.withColumn("features", F.array("lat", "lon")), **extent)
+    points, extent = measure(distinct.withColumn("features", F.array("lat", "lon")), calls=F.sum("weight"), **extent)
 
     def grid(cells: int) -> Column:
         def cell(axis: str) -> Column:
@@ -33,7 +34,14 @@ def standby_posts(calls: DataFrame, posts: int = 12) -> DataFrame:
 
     weight = F.col("weight")
     centroid = F.array(*(F.sum(weight * F.col(axis)) / F.sum(weight) for axis in ("lat", "lon")))
-    outline = points.groupBy(grid(_OUTLINE_CELLS)).agg(centroid.alias("features"), F.sum(weight).alias("weight"))
+    # MLlib draws its first centres without regard to weight, so heavy cells are cut into pieces of like weight.
+    outline = materialize(
+        points.groupBy(grid(_OUTLINE_CELLS))
+        .agg(centroid.alias("features"), F.sum(weight).alias("weight"))
+        .withColumn("pieces", F.ceil(weight / extent["calls"] * _OUTLINE_PIECES).cast("int"))
+        .withColumns({"weight": weight / F.col("pieces"), "features": F.array_repeat("features", "pieces")})
+        .withColumn("features", F.explode("features"))
+    )
     centres = Clustering(points, posts, dimensions=2).centres(grid(math.isqrt(posts)), outline)
 
     position = F.element_at(F.lit(centres).cast("array<array<double>>"), F.col("post"))

@@ -14,7 +14,7 @@ from sirenlake.functions.times import start_of
 from sirenlake.operators.selection import placed, timed
 from sirenlake.operators.skew import Lookup
 from sirenlake.sources.inputs import read_input
-from sirenlake.sources.workspace import measure
+from sirenlake.sources.workspace import materialize, measure
 
 _FOLDS = 10
 # With this many training calls, the regression and a place's own Fire share count equally.
@@ -25,7 +25,8 @@ def _fire_history(training: DataFrame, key: str) -> Lookup:
     """Per value of a key, its training calls and Fire calls in each fold, and last in all of them."""
 
     def per_fold(condition: Column) -> Column:
-        return F.array(*(F.count_if(condition & (F.col("fold") == fold)) for fold in range(_FOLDS)), F.count_if(condition))
+        folds = (F.count_if(condition & (F.col("fold") == fold)) for fold in range(_FOLDS))
+        return F.array(*folds, F.count_if(condition))
 
     counts = per_fold(F.lit(True)).alias(f"{key}_calls"), per_fold(F.col("is_fire")).alias(f"{key}_fires")
     return Lookup(training.where(F.col(key).isNotNull()).groupBy(key).agg(*counts), [key])
@@ -57,7 +58,7 @@ def _fit(training: DataFrame, features: list[Column]) -> Column:
     coarse = F.array(*(F.rint(feature * 10) / 10 for feature in features))
     examples = training.groupBy(coarse.alias("features"), F.col("is_fire").cast("double").alias("label")).count()
     regression = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=30, tol=1e-5)
-    model = regression.fit(examples.withColumn("features", array_to_vector("features")))
+    model = regression.fit(materialize(examples).withColumn("features", array_to_vector("features")))
     score = model.intercept + sum(float(weight) * feature for weight, feature in zip(model.coefficients, features))
     return 1 / (1 + F.exp(-score))
 
@@ -73,7 +74,7 @@ def predict_fire(calls: DataFrame, first_day: date) -> DataFrame:
         "id",
         "called_at",
         place().alias("place"),
-        F.when(has_point(), F.struct(*map_cell(100))).alias("cell"),
+        F.when(has_point(), F.xxhash64(*map_cell(100))).alias("cell"),
         F.when(F.col("calltype") != "", is_fire()).alias("is_fire"),
     )
     described, seen = measure(

@@ -63,7 +63,8 @@ def forecast_hours(calls: DataFrame, first_day: date, weeks: int = 4) -> DataFra
     hourly, span = measure(hourly.agg(F.count("*").alias("n_calls")), first=F.least(F.min("hour"), F.lit(0)))
     week = _weekly_forecast(hourly.where(F.col("hour") < 0), days=-(span["first"] // 24))
 
-    ahead = week.withColumn("hour", F.explode(F.sequence("week_hour", F.lit(weeks * _WEEK_HOURS - 1), F.lit(_WEEK_HOURS))))
+    every_week = F.sequence("week_hour", F.lit(weeks * _WEEK_HOURS - 1), F.lit(_WEEK_HOURS))
+    ahead = week.withColumn("hour", F.explode(every_week))
     return ahead.join(hourly, "hour", "left").select(
         from_seconds(origin + F.col("hour") * HOUR).alias("hour_start"),
         F.coalesce("n_calls", F.lit(0)).alias("actual"),

@@ -1,13 +1,15 @@
 """Weighted k-means that ends with exactly k used clusters, settled, and no worse than a given split.
 
-MLlib does the search. It can leave a cluster empty, stop early or end in a poor optimum, so its centres
-are then checked against all points and moved on by Lloyd steps for as long as that pays.
+A single run of k-means often ends in a poor optimum, and every further run would scan the points dozens of times.
+So MLlib first sums the points up in many small clusters. The best of many starts is picked on these, and is then
+moved on by Lloyd steps over all points for as long as that pays.
 """
 
 import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -17,6 +19,9 @@ Centres = list[list[float]]
 
 # A clustering is settled when moving every centre to its cluster's mean would save less than this share of the cost.
 _COST_TOLERANCE = 0.002
+_SMALL_CLUSTERS_PER_CENTRE = 16
+_STARTS = 40
+_STEPS_PER_START = 15
 
 
 class _Cluster(NamedTuple):
@@ -26,6 +31,23 @@ class _Cluster(NamedTuple):
     cost: float
 
 
+def _try_start(means: np.ndarray, weights: np.ndarray, k: int, seed: int) -> tuple[float, Centres]:
+    """The cost and the centres that one k-means++ start reaches on the small clusters."""
+
+    def distances(centres: list[np.ndarray]) -> np.ndarray:
+        return ((means[:, None] - np.array(centres)) ** 2).sum(axis=2)
+
+    random, centres, odds = np.random.default_rng(seed), [], weights
+    while len(centres) < k and odds.any():
+        centres.append(random.choice(means, p=odds / odds.sum()))
+        odds = weights * distances(centres).min(axis=1)
+    for _ in range(_STEPS_PER_START):
+        nearest = distances(centres).argmin(axis=1)
+        members = (nearest == np.unique(nearest)[:, None]) * weights
+        centres = members @ means / members.sum(axis=1, keepdims=True)
+    return weights @ distances(centres).min(axis=1), centres.tolist()
+
+
 def _squared_distances(centres: Centres) -> Column:
     def to(centre: list[float]) -> str:
         return " + ".join(f"pow(features[{axis}] - ({value!r}D), 2)" for axis, value in enumerate(centre))
@@ -60,17 +82,24 @@ class Clustering:
         """``k`` centres in ascending order, or one per distinct point if there are fewer.
 
         They cost no more than ``split``, an expression with at most ``k`` values, does. ``outline`` can be a
-        coarser set of weighted points on which the many steps of the search are taken.
+        coarser set of weighted points from which the small clusters are made.
         """
         split_means, split_cost = self._split_means(split)
         if not split_means:
             return []
-        searched = self.points if outline is None else outline
-        vectors = searched.select(array_to_vector("features").alias("features"), "weight")
-        model = KMeans(k=self.k, weightCol="weight", seed=1).fit(vectors)
-        centres, cost = self._settle([centre.tolist() for centre in model.clusterCenters()])
+        centres, cost = self._settle(self._best_start(self.points if outline is None else outline))
         return centres if cost <= split_cost else self._settle(split_means)[0]
 
+    def _best_start(self, points: DataFrame) -> Centres:
+        vectors = points.select("features", "weight", array_to_vector("features").alias("vector"))
+        # The block solver fails where there are fewer distinct points than clusters.
+        kmeans = KMeans(featuresCol="vector", weightCol="weight", solver="row", maxIter=1, seed=1)
+        model = kmeans.setK(self.k * _SMALL_CLUSTERS_PER_CENTRE).fit(vectors)
+        clusters = model.transform(vectors).groupBy("prediction")
+        summaries = clusters.agg(F.array(*self._means()), F.sum("weight")).collect()
+        _, means, weights = map(np.array, zip(*sorted(summaries)))
+        return min(_try_start(means, weights, self.k, seed) for seed in range(_STARTS))[1]
+
     def _axes(self) -> list[Column]:
         return [F.col("features")[axis] for axis in range(self.dimensions)]
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sirenlake.functions.points import EARTH_RADIUS_METRES, metres_between
 from sirenlake.functions.times import slot_of
-from sirenlake.operators.skew import Lookup, lookup
+from sirenlake.operators.skew import Lookup, large_lookup, lookup
 from sirenlake.sources.workspace import materialize
 
 SITE = ("lat", "lon", "second")
@@ -111,7 +111,7 @@ class Reach:
 
     def _compare(self, probes: DataFrame, sites: DataFrame, weights: Sequence[str]) -> DataFrame:
         """Test each probe against the few sites of its boxes."""
-        pairs = lookup(probes, sites.select("box", *NEAR, *weights), ["box"], "inner")
+        pairs = large_lookup(probes, sites.select("box", *NEAR, *weights), ["box"], "inner")
         in_time = (F.col("near_second") - F.col("second")).between(0, self.seconds)
         metres = metres_between(F.col("lat"), F.col("lon"), F.col("near_lat"), F.col("near_lon"))
         return pairs.where(in_time & (metres <= self.metres)).select(*SITE, *NEAR, *weights)
@@ -149,5 +149,5 @@ class Reach:
         )
         to_edge, in_slot = F.col("to_edge"), F.col("in_slot")
         in_span = (F.when(own_slot, in_slot[w] - to_edge[w]).otherwise(to_edge[w]) for w in weights)
-        answered = lookup(asked, answers, ["box", "edge"]).select(*SITE, "south", "west", slot_start, *in_span)
+        answered = large_lookup(asked, answers, ["box", "edge"]).select(*SITE, "south", "west", slot_start, *in_span)
         return answered.toDF(*SITE, *NEAR, *weights).where(F.col(weights[0]) > 0)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from sirenlake import settings
-from sirenlake.sources.workspace import measure
+from sirenlake.sources.workspace import materialize, measure
 
 # How many rows of a key at the limit a probe expects to see, which puts its estimate within about 10%.
 _PROBED_ROWS = 400
@@ -16,14 +16,22 @@ _PROBED_ROWS = 400
 _FIELD_BYTES = 8
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files behind the rows. This runs no job; a source that does not know its size counts as huge."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves().distinct()
+    return sum(int(str(sources.apply(index).computeStats().sizeInBytes())) for index in range(sources.size()))
+
+
 def has_small_input(rows: DataFrame) -> bool:
-    """Whether the files behind the rows are too small to be worth probing for large groups.
+    """Whether the files behind the rows are too small to be worth probing for large groups."""
+    return input_bytes(rows) <= settings.small_input_bytes(rows.sparkSession)
 
-    This runs no job. Sources that do not know their size count as large.
-    """
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves().distinct()
-    size = sum(int(str(leaves.apply(index).computeStats().sizeInBytes())) for index in range(leaves.size()))
-    return size <= settings.small_input_bytes(rows.sparkSession)
+
+def task_count(rows: DataFrame) -> int:
+    """For shuffles that Spark cannot shrink by itself: the session's partitions, but one per core for small input."""
+    spark = rows.sparkSession
+    partitions = settings.shuffle_partitions(spark)
+    return min(partitions, spark.sparkContext.defaultParallelism) if has_small_input(rows) else partitions
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> Column | None:
@@ -84,10 +92,14 @@ class Lookup:
         if self._is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
         hot = None if rows.isStreaming else hot_keys(rows, self.keys)
-        if hot is None:
-            return rows.join(self.table, self.keys, how)
-        shuffled = rows.where(~hot).join(self.table, self.keys, how)
-        return shuffled.unionByName(rows.where(hot).join(F.broadcast(self.table.where(hot)), self.keys, how))
+        return _join_apart(rows, self.table, self.keys, how, hot)
+
+
+def _join_apart(rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot: Column | None) -> DataFrame:
+    if hot is None:
+        return rows.join(table, keys, how)
+    shuffled = rows.where(~hot).join(table, keys, how)
+    return shuffled.unionByName(rows.where(hot).join(F.broadcast(table.where(hot)), keys, how))
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -97,6 +109,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return Lookup(table, keys).join(rows, how)
 
 
+def large_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """:func:`lookup` for a table that grows like the rows, and so is not worth writing down to be measured."""
+    hot = hot_keys(rows, keys)
+    return _join_apart(rows, table if hot is None else materialize(table), list(keys), how, hot)
+
+
 def with_group_total(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Add to each row the sum of a column over its group; by a window only if no group can be too large for one."""
     if not has_small_input(rows):

@@ -11,11 +11,10 @@ that is one slip away only if
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirenlake import settings
 from sirenlake.functions.addresses import bare_address, slip_keys, standard_form
 from sirenlake.functions.points import call_point, has_point, location_point
 from sirenlake.operators.components import connected_components
-from sirenlake.operators.skew import lookup, with_group_total
+from sirenlake.operators.skew import lookup, task_count, with_group_total
 from sirenlake.sources.inputs import read_input
 from sirenlake.sources.workspace import materialize
 
@@ -69,7 +68,7 @@ def _corrections(spelled: DataFrame) -> DataFrame:
     text = F.replace("bare", F.lit(" ")).alias("text")
     rivals = _contested(spelled.select("node", "n_calls", "form", text, F.inline(contexts)), "context")
     # Every character is about to become a row, so even a few rivals are worth spreading over all tasks.
-    rivals = materialize(rivals.repartition(settings.shuffle_partitions(spelled.sparkSession), "node"))
+    rivals = materialize(rivals.repartition(task_count(spelled), "node"))
 
     keyed = rivals.withColumn("key", F.explode(slip_keys(F.col("text"))))
     members = _contested(keyed.withColumn("block", F.xxhash64("key", "context")), "block")

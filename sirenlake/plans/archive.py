@@ -13,7 +13,7 @@ from sirenlake.functions.times import date_key
 from sirenlake.operators.keyed import before_and_after, latest
 from sirenlake.operators.selection import with_costly_column
 from sirenlake.operators.skew import lookup, with_group_total
-from sirenlake.plans.documents import export_documents, fire_calls
+from sirenlake.plans.documents import fire_calls, set_aside_undated
 from sirenlake.plans.loading import call_table
 from sirenlake.schema import CALL_FIELDS, CALL_SCHEMA
 from sirenlake.sources.documents import DocumentBucket
@@ -128,9 +128,9 @@ def consolidate(archive: DataFrame, bucket: DocumentBucket, folder: str) -> Data
 
     Returns the new documents, each with the number of old objects that it draws on.
     """
-    archived = newest_records(archive, folder)
-    export_documents(archived, F.lit(True), bucket, folder)
-    sources = archived.groupBy(date_key().alias("call_date")).agg(F.count_distinct(*OBJECT).alias("n_sources"))
+    filed = set_aside_undated(newest_records(archive, folder), folder)
+    bucket.replace(filed)
+    sources = filed.groupBy("call_date").agg(F.count_distinct(*OBJECT).alias("n_sources"))
     return bucket.listing().join(sources, "call_date").select("call_date", "n_calls", "n_sources", "size_bytes")
 
 

@@ -18,7 +18,7 @@ from sirenlake.sources.commits import Batch
 from sirenlake.sources.documents import DocumentBucket
 from sirenlake.sources.inputs import read_input
 from sirenlake.sources.tables import Table
-from sirenlake.sources.workspace import materialize, output_folder
+from sirenlake.sources.workspace import materialize, measure, output_folder, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -34,28 +34,29 @@ def set_aside_table(spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder}/set_aside", f"{CALL_SCHEMA}, reason string")
 
 
-def _filter_counts(wanted: Column) -> list[Column]:
-    return [
-        F.count("*").alias("calls"),
-        F.count_if(wanted).alias("matched"),
-        F.count_if(date_key().isNull() & wanted).alias(SHORT_TIME),
-    ]
+def set_aside_undated(calls: DataFrame, folder: str) -> DataFrame:
+    """Keep the calls that have no date key in a job's folder; returns the others with their ``call_date``."""
+    undated = calls.where(date_key().isNull()).withColumn("reason", F.lit(SHORT_TIME))
+    set_aside_table(calls.sparkSession, folder).replace(undated)
+    return dated(calls)
 
 
-def set_aside_undated(calls: DataFrame, wanted: Column, folder: str, strict: bool = False) -> dict[str, int]:
-    """Keep the wanted calls that have no date key, or with ``strict`` fail on them.
+def select_for_export(
+    calls: DataFrame, wanted: Column, folder: str, strict: bool = False
+) -> tuple[DataFrame, dict[str, int]]:
+    """The wanted calls with their ``call_date``. Those without one are set aside, and fail a ``strict`` export.
 
-    Returns, from the same scan, the number of ``calls``, of those ``matched`` and of those set aside.
+    The table is scanned once. That scan also counts its ``calls``, those ``matched`` and those set aside.
     """
-    counters = Observation()
-    undated = calls.observe(counters, *_filter_counts(wanted)).where(date_key().isNull() & wanted)
-    table = set_aside_table(calls.sparkSession, folder)
-    table.replace(undated.withColumn("reason", F.lit(SHORT_TIME)))
-    counts = counters.get
+    scan = Observation()
+    matched = calls.observe(scan, F.count("*").alias("calls")).where(wanted)
+    matched, counts = measure(matched, matched=F.count("*"), short_time=F.count_if(date_key().isNull()))
+    counts = scan.get | counts
     log.info("calls before and after the filter: %s", counts)
+    filed = set_aside_undated(matched, folder)
     if strict and counts[SHORT_TIME]:
-        raise ShortTimeError(f"{counts[SHORT_TIME]} calls have no date key; they are listed in {table.location}")
-    return counts
+        raise ShortTimeError(f"{counts[SHORT_TIME]} calls have no date key; they are set aside in {folder}")
+    return filed, counts
 
 
 def export_documents(
@@ -65,8 +66,9 @@ def export_documents(
 
     A strict export that fails leaves the bucket as it was.
     """
-    counts = set_aside_undated(calls, wanted, folder, strict)
-    bucket.replace(dated(calls.where(wanted)))
+    with scratch_scope():
+        filed, counts = select_for_export(calls, wanted, folder, strict)
+        bucket.replace(filed)
     return counts
 
 
@@ -120,7 +122,11 @@ def date_key_problems(calls: DataFrame) -> DataFrame:
 
 def fire_filter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of calls, of Fire calls, and of Fire calls that an export would set aside, in one scan."""
-    return read_input(spark, data_dir, "calls").agg(*_filter_counts(is_fire()))
+    return read_input(spark, data_dir, "calls").agg(
+        F.count("*").alias("calls"),
+        F.count_if(is_fire()).alias("fire_calls"),
+        F.count_if(date_key().isNull() & is_fire()).alias(SHORT_TIME),
+    )
 
 
 def fire_call_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,11 +139,13 @@ def fire_date_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return date_key_problems(read_input(spark, data_dir, "calls").where(is_fire()))
 
 
-def export_fire_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def export_fire_documents(
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
     """Store the Fire calls as one JSON array per date, and read them back with their documents' sizes."""
     folder = output_folder(spark, "export_fire_documents", output)
     bucket = DocumentBucket(spark, f"{folder}/bucket")
-    export_documents(read_input(spark, data_dir, "calls"), is_fire(), bucket, folder)
+    export_documents(read_input(spark, data_dir, "calls"), is_fire(), bucket, folder, strict)
     return lookup(bucket.read_calls(), bucket.listing().select("call_date", "size_bytes"), ["call_date"])
 
 
@@ -160,7 +168,7 @@ def export_topic_documents(spark: SparkSession, data_dir: str, output: str | Non
 
 
 FIRE_FILTER_COUNTS_SQL = f"""
-SELECT count(*) AS calls, count(*) FILTER ({sql.is_fire()}) AS matched,
+SELECT count(*) AS calls, count(*) FILTER ({sql.is_fire()}) AS fire_calls,
        count(*) FILTER ({sql.is_fire()} AND length(coalesce(calltime, '')) < 10) AS short_time
 FROM calls"""
 

@@ -2,15 +2,15 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenlake import sql_rules as sql
 from sirenlake.functions.lines import plain_form
 from sirenlake.functions.points import call_point, has_point
 from sirenlake.functions.text import clean_type, is_fire, place
-from sirenlake.functions.times import UNDATED, month_of, valid_time
-from sirenlake.plans.documents import fire_calls, set_aside_undated
+from sirenlake.functions.times import UNDATED, month_or_undated, valid_time
+from sirenlake.plans.documents import select_for_export
 from sirenlake.schema import CALL_FIELDS
 from sirenlake.sources import exports
 from sirenlake.sources.inputs import read_input
@@ -19,14 +19,10 @@ from sirenlake.sources.workspace import output_folder
 log = logging.getLogger(__name__)
 
 
-def _month(called_at: Column) -> Column:
-    return F.coalesce(month_of(called_at), F.lit(UNDATED)).alias("month")
-
-
 def plain_calls(calls: DataFrame) -> DataFrame:
     """The calls without the quotes and escapes that the load leaves in, each with its ``month``."""
     plain = calls.withColumns({name: plain_form(name) for name in CALL_FIELDS if name != "id"})
-    return plain.select(_month(valid_time()), *CALL_FIELDS)
+    return plain.select(month_or_undated(valid_time()).alias("month"), *CALL_FIELDS)
 
 
 def typed_calls(calls: DataFrame) -> DataFrame:
@@ -45,9 +41,8 @@ def typed_calls(calls: DataFrame) -> DataFrame:
 def export_fire_json_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the Fire calls as JSON Lines, one folder per date, and read them back."""
     folder = output_folder(spark, "export_fire_json_lines", output)
-    calls = read_input(spark, data_dir, "calls")
-    set_aside_undated(calls, is_fire(), folder)
-    exports.write_json_lines(fire_calls(calls), f"{folder}/json_lines")
+    filed, _ = select_for_export(read_input(spark, data_dir, "calls"), is_fire(), folder)
+    exports.write_json_lines(filed, f"{folder}/json_lines")
     return exports.read_json_lines(spark, f"{folder}/json_lines")
 
 
@@ -61,7 +56,8 @@ def export_call_files(spark: SparkSession, data_dir: str, output: str | None = N
 def build_typed_calls(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the all-text call table as a typed table by month, without losing a call."""
     location = f"{output_folder(spark, 'build_typed_calls', output)}/typed_calls"
-    by_month = typed_calls(read_input(spark, data_dir, "calls")).select("*", _month(F.col("called_at")))
+    typed = typed_calls(read_input(spark, data_dir, "calls"))
+    by_month = typed.withColumn("month", month_or_undated(F.col("called_at")))
     exports.write_folders(by_month, location, "month", "parquet")
     written = exports.read_folders(spark, location, by_month.schema.toDDL(), "parquet")
     times, points = written.agg(F.count_if(F.col("month") == UNDATED), F.count_if(F.col("lat").isNull())).first()

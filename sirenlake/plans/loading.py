@@ -21,7 +21,7 @@ from sirenlake.plans.parsing import (
     winning_lines,
 )
 from sirenlake.schema import CALL_FIELDS, CALL_SCHEMA
-from sirenlake.sources.call_files import list_call_files, read_call_files, write_call_files
+from sirenlake.sources.call_files import FILES_PER_BATCH, list_call_files, read_call_files, write_call_files
 from sirenlake.sources.commits import Batch, Export
 from sirenlake.sources.filesystem import escape_pattern
 from sirenlake.sources.inputs import read_input
@@ -60,7 +60,8 @@ def merge_files(spark: SparkSession, files: str, folder: str) -> DataFrame:
     """
     calls = call_table(spark, folder)
     parsed = parse_lines(read_call_files(spark, files))
-    quarantine_table(spark, folder).replace(rejected_lines(parsed))
+    quarantine = quarantine_table(spark, folder)
+    quarantine.append(rejected_lines(parsed).join(quarantine.read(), [*LINE_ORDER, "line"], "left_anti"))
 
     before, after = F.col("before"), F.col("after")
     change = F.when(before.isNull(), "inserted").when(before == after, "same").otherwise("updated")
@@ -108,7 +109,7 @@ class ResumableLoad(IncrementalLoad):
         """The files whose calls are in the table, with the batch that loaded them."""
         return self.ledger.read().where(F.col("batch") <= self.calls.last_batch(self._WRITER))
 
-    def run(self, files: str, files_per_batch: int = 10_000, max_batches: int | None = None) -> int:
+    def run(self, files: str, files_per_batch: int = FILES_PER_BATCH, max_batches: int | None = None) -> int:
         """Load the unfinished files, or only ``max_batches`` of them; returns the number of batches loaded."""
         listed = list_call_files(self.spark, files)
         first = self.calls.last_batch(self._WRITER) + 1
@@ -124,14 +125,13 @@ class ResumableLoad(IncrementalLoad):
 
     def _claim(self, listed: DataFrame, batch: Batch, size: int) -> list[str]:
         """The paths of a batch: those of a stopped attempt at it, or else of the next ``size`` deliveries."""
-        ledger = self.ledger.read()
-        if self.ledger.has_applied(batch):
-            return [row.path for row in ledger.where(F.col("batch") == batch.number).collect()]
-        deliveries = listed.join(ledger, "path", "left_anti").groupBy("file_id").agg(F.collect_list("path"))
-        paths = [path for _, volumes in deliveries.orderBy("file_id").take(size) for path in volumes]
-        if paths:
-            self.ledger.append(listed.where(F.col("path").isin(paths)).withColumn("batch", F.lit(batch.number)), batch)
-        return paths
+        if not self.ledger.has_applied(batch):
+            waiting = listed.join(self.ledger.read(), "path", "left_anti")
+            (last,) = waiting.select("file_id").distinct().orderBy("file_id").limit(size).agg(F.max("file_id")).first()
+            if last is None:
+                return []
+            self.ledger.append(waiting.where(F.col("file_id") <= last).withColumn("batch", F.lit(batch.number)), batch)
+        return [row.path for row in self.ledger.read().where(F.col("batch") == batch.number).collect()]
 
 
 def restore_call_files(call_lines: DataFrame, folder: str) -> str:
@@ -154,14 +154,16 @@ def upsert_call_files(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def resume_call_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the delivered files in three batches and two sittings, the second going on from the ledger alone."""
+    """Load the delivered files in batches, with a stop after the first and a restart from the ledger alone."""
     folder = output_folder(spark, "resume_call_load", output)
     files = restore_call_files(read_input(spark, data_dir, "call_lines"), folder)
-    files_per_batch = math.ceil(list_call_files(spark, files).count() / 3)
-    ResumableLoad(spark, folder).run(files, files_per_batch, max_batches=1)
-    resumed = ResumableLoad(spark, folder)
-    resumed.run(files, files_per_batch)
-    return resumed.calls.read().select("id", "file_id", "calltype", "calltime", "versions")
+    deliveries = list_call_files(spark, files).select("file_id").distinct().count()
+    files_per_batch = min(math.ceil(deliveries / 3), FILES_PER_BATCH)
+    # The first sitting stops early, the second finishes, and the third finds nothing left to do.
+    for max_batches in (1, None, None):
+        load = ResumableLoad(spark, folder)
+        load.run(files, files_per_batch, max_batches)
+    return load.calls.read().select("id", "file_id", "calltype", "calltime", "versions")
 
 
 LOADED_CALLS_SQL = f"WITH {sql.LINES} SELECT {sql.FIELDS} FROM loaded"

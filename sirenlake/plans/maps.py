@@ -9,7 +9,7 @@ from sirenlake.functions.text import is_fire
 from sirenlake.operators.components import connected_components
 from sirenlake.operators.proximity import NEAR, SITE, Reach
 from sirenlake.operators.selection import located, timed
-from sirenlake.operators.skew import lookup
+from sirenlake.operators.skew import Lookup, large_lookup, lookup
 from sirenlake.sources.inputs import read_input
 from sirenlake.sources.workspace import materialize
 
@@ -31,7 +31,7 @@ def _node(*coordinates: Column) -> Column:
 
 def _with_component(rows: DataFrame, edges: DataFrame) -> DataFrame:
     """Add to rows with a ``node`` its ``component``; a node without edges is its own."""
-    labelled = lookup(rows, connected_components(edges), ["node"])
+    labelled = Lookup(connected_components(edges), ["node"]).join(rows)
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
@@ -62,7 +62,7 @@ def count_near_fires(calls: DataFrame, reach: Reach = FIRE_IMPACT) -> DataFrame:
         .groupBy(*SITE)
         .agg((F.sum("calls") - 1).alias("near_calls"), (F.sum("fires") - 1).alias("near_fire_calls"))
     )
-    return lookup(counted.where("is_fire"), near, SITE).select("id", "near_calls", "near_fire_calls")
+    return large_lookup(counted.where("is_fire"), near, SITE).select("id", "near_calls", "near_fire_calls")
 
 
 def link_reports(calls: DataFrame, reach: Reach = SAME_FIRE) -> DataFrame:

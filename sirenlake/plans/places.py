@@ -11,7 +11,7 @@ from sirenlake.functions.text import clean_type, is_fire
 from sirenlake.functions.times import DAY
 from sirenlake.operators.ordered import OrderedGroups, following
 from sirenlake.operators.selection import placed, timed
-from sirenlake.operators.skew import lookup, with_group_total
+from sirenlake.operators.skew import large_lookup, with_group_total
 from sirenlake.operators.timeline import session_slot, with_session_start, with_trailing_total
 from sirenlake.sources.inputs import read_input
 from sirenlake.sources.workspace import materialize
@@ -41,7 +41,8 @@ def repeat_calls(calls: DataFrame, days: int = 30, min_calls: int = 3) -> DataFr
     per_second = counted.groupBy("place", "second").count()
     recent = with_trailing_total(per_second, ["place"], F.col("second"), F.col("count"), days * DAY, "recent_calls")
     flagged = recent.where(F.col("recent_calls") >= min_calls).drop("count")
-    return lookup(counted, flagged, ["place", "second"], "inner").select("id", "place", "called_at", "recent_calls")
+    repeats = large_lookup(counted, flagged, ["place", "second"], "inner")
+    return repeats.select("id", "place", "called_at", "recent_calls")
 
 
 def episodes(calls: DataFrame, gap_seconds: int = 1800) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sirenlake import sql_rules as sql
 from sirenlake.functions.text import clean_type, is_fire, or_empty, place
-from sirenlake.functions.times import HOUR, UNDATED, from_seconds, month_of, valid_time
+from sirenlake.functions.times import HOUR, UNDATED, from_seconds, month_of, month_or_undated, valid_time
 from sirenlake.operators.selection import timed
 from sirenlake.operators.timeline import with_trailing_total
 from sirenlake.sources.inputs import read_input
@@ -50,26 +50,38 @@ def weekly_profile(calls: DataFrame) -> DataFrame:
 
 
 def rollup_types(calls: DataFrame) -> DataFrame:
-    """Calls, Fire calls and exact distinct places per month, year and overall, by type and in total."""
-    # Only these first aggregates, not the calls, are copied into the six grouping sets.
-    visits = calls.groupBy(
-        month_of(valid_time()).alias("month"), clean_type().alias("calltype"), place().alias("place")
-    ).agg(F.count("*").alias("n_calls"), F.count_if(is_fire()).alias("fire_calls"))
-
-    month, overall = F.col("month"), F.lit("all")
-    periods = F.when(month.isNull(), F.array(F.lit(UNDATED), overall)).otherwise(
-        F.array(month, F.substring(month, 1, 4), overall)
+    """Calls, Fire calls and exact distinct places per month, year and overall, by type and in total.
+
+    A place counts for a longer period in the first of its months there. That makes distinct places add up
+    like calls do, so only the monthly totals, not the places, are copied into years and ``all``.
+    """
+    month, last_month = F.col("month"), F.col("last_month")
+    visits = (
+        calls.withColumns({"month": month_or_undated(valid_time()), "place": place(), "is_fire": is_fire()})
+        .withColumn("calltype", F.explode(F.array(clean_type(), F.lit(None))))
+        .groupBy("calltype", "place", "month")
+        .agg(F.count("*").alias("n_calls"), F.count_if("is_fire").alias("fire_calls"))
+        .withColumn("last_month", F.lag(month).over(Window.partitionBy("calltype", "place").orderBy(month)))
+    )
+
+    def period(name: Column, is_first_visit: Column) -> Column:
+        return F.struct(name.alias("period"), F.count(F.when(is_first_visit, F.col("place"))).alias("n_places"))
+
+    year = F.substring(month, 1, 4)
+    periods = F.array(
+        period(month, F.lit(True)),
+        period(F.when(month != UNDATED, year), last_month.isNull() | ~last_month.startswith(year)),
+        period(F.lit("all"), last_month.isNull()),
     )
+    sums = [F.sum(name).alias(name) for name in ("n_calls", "fire_calls")]
     scope = F.when(F.col("calltype").isNull(), "total").otherwise("type")
     return (
-        visits.withColumn("period", F.explode(periods))
-        .withColumn("calltype", F.explode(F.array("calltype", F.lit(None))))
+        visits.groupBy("calltype", "month")
+        .agg(*sums, periods.alias("periods"))
+        .select("*", F.inline("periods"))
+        .where(F.col("period").isNotNull())
         .groupBy("period", scope.alias("scope"), or_empty("calltype").alias("calltype"))
-        .agg(
-            F.sum("n_calls").alias("n_calls"),
-            F.sum("fire_calls").alias("fire_calls"),
-            F.count_distinct("place").alias("n_places"),
-        )
+        .agg(*sums, F.sum("n_places").alias("n_places"))
     )
 
 

@@ -1,8 +1,8 @@
 """Call files: text, usually gzipped, with one call per line after a first line that is skipped.
 
-A file's ``file_id`` orders the deliveries. It is the last number in the file's name (0 without one),
-or is given by a folder ``file_id=<n>`` around it. The files in such a folder are the volumes of one
-delivery, and only the first of them starts with a header.
+A file's ``file_id`` orders the deliveries. It is the digits of the file's name read as one number, so both
+``calls-17.csv`` and ``calls-2022-10-05.csv`` will do, or is given by a folder ``file_id=<n>`` around the file.
+The files in such a folder are the volumes of one delivery, and only the first of them starts with a header.
 """
 
 from collections.abc import Sequence
@@ -11,12 +11,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sirenlake import settings
-from sirenlake.operators.skew import Lookup, hot_keys, lookup
+from sirenlake.operators.skew import hot_keys, lookup, task_count
 from sirenlake.sources.filesystem import batched_listing, writer
 from sirenlake.sources.workspace import materialize
 
+FILES_PER_BATCH = 10_000
+
 _DELIVERY_FOLDER = r"/file_id=(-?[0-9]+)/[^/]*\z"
 
+# Spark charges each file 4 MB for opening it, and so packs the largest of many small gzip files into a single task.
+PACK_FILES_BY_SIZE = {"spark.sql.files.openCostInBytes": "64k"}
+
 
 def _number_in(text: Column, pattern: str) -> Column:
     return F.regexp_extract(text, pattern, 1).try_cast("bigint")
@@ -24,8 +29,8 @@ def _number_in(text: Column, pattern: str) -> Column:
 
 def file_id_of(path: Column) -> Column:
     """The delivery number of the file at a path."""
-    name = F.regexp_replace(F.substring_index(path, "/", -1), r"%[0-9A-F]{2}|\.(?:bz2|lz4)\z", " ")
-    return F.coalesce(_number_in(path, _DELIVERY_FOLDER), _number_in(name, r"([0-9]+)[^0-9]*\z"), F.lit(0))
+    digits = F.regexp_replace(F.substring_index(path, "/", -1), r"%[0-9A-F]{2}|\.(?:bz2|lz4)\z|[^0-9]", "")
+    return F.coalesce(_number_in(path, _DELIVERY_FOLDER), _number_in(digits, "([0-9]{1,18})"), F.lit(0))
 
 
 def write_call_files(lines: DataFrame, folder: str, subfolders: Sequence[str] = ()) -> None:
@@ -34,7 +39,7 @@ def write_call_files(lines: DataFrame, folder: str, subfolders: Sequence[str] =
     One task has to write a gzip file and one has to read it, so a delivery with more lines than a task
     should take is written as consecutive volumes. ``subfolders`` are columns that group whole files.
     """
-    tasks = settings.shuffle_partitions(lines.sparkSession)
+    tasks = task_count(lines)
     oversized = hot_keys(lines, ["file_id"])
     if oversized is None:
         layouts = [lines.repartition(tasks, "file_id")]
@@ -67,10 +72,11 @@ def read_call_files(spark: SparkSession, *paths: str) -> DataFrame:
     """The lines of the given files, folders or patterns, as :func:`number_lines` returns them."""
     with batched_listing(spark):
         text = spark.read.text(list(paths), recursiveFileLookup=True)
-    return number_lines(_with_origin(text))
+    with settings.overridden(spark, PACK_FILES_BY_SIZE):
+        return number_lines(_with_origin(text))
 
 
-def watch_call_files(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
+def watch_call_files(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A stream of the lines of the files that land in a folder. Pass its batches to :func:`number_lines`."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     # By default a stream ignores files whose modification time is a week behind, as a late copy's can be.
@@ -104,7 +110,7 @@ def number_lines(text: DataFrame) -> DataFrame:
         )
     )
     offset = F.col("counter") - F.col("first_counter")
-    return Lookup(blocks, ["path", "block"]).join(landed).select(
+    return lookup(landed, blocks, ["path", "block"]).select(
         "file_id",
         (F.col("lines_before") + offset + 1).alias("line_no"),
         "line",

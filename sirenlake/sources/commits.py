@@ -55,11 +55,14 @@ class Output:
         """Whether the batch is already part of the output."""
         return batch is not None and batch.number <= self.last_batch(batch.writer)
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced, unfinished or still running writes, for a retention policy to expire."""
-        in_use = self._head().parts
-        names = filesystem.names_in(self.spark, f"{self.location}/data")
-        return [self._folder(name) for name in sorted(names) if name not in in_use]
+    def unused_paths(self) -> list[str]:
+        """Folders of replaced, unfinished or still running writes, for a retention policy to expire.
+
+        A location without any commit may be no output at all, so nothing in it counts as unused.
+        """
+        head = self._head()
+        names = filesystem.names_in(self.spark, f"{self.location}/data") if head.version else []
+        return [self._folder(name) for name in sorted(names) if name not in head.parts]
 
     def _folder(self, part: str) -> str:
         return f"{self.location}/data/{part}"

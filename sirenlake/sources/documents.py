@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 from sirenlake import settings
 from sirenlake.functions.records import call_of, record_json, records_in, without_line_breaks
 from sirenlake.functions.text import or_empty
-from sirenlake.operators.skew import Lookup, lookup
+from sirenlake.operators.skew import Lookup, lookup, task_count
 from sirenlake.schema import CALL_FIELDS, RECORD_FIELDS
 from sirenlake.sources import filesystem
 from sirenlake.sources.commits import Batch
 from sirenlake.sources.tables import Table
+from sirenlake.sources.workspace import materialize
 
 _FILE_PATH = r"/([^/]+)/document=([^/.]+)(?:[.]([0-9]+))?/[^/]+\z"
 _DOCUMENT_ID = ["generation", "name"]
@@ -68,14 +69,14 @@ def render_documents(calls: DataFrame, plan: Lookup) -> DataFrame:
     )
     body = F.concat(
         F.when(F.col("segment") == 0, "[").otherwise(","),
-        F.array_join(F.sort_array(F.collect_list(F.struct("id", "record")))["record"], ","),
+        F.array_join(F.sort_array(F.collect_list("record")), ","),
         F.when(F.col("segment") == last, "]").otherwise(""),
     )
     # A task holds its segments in memory, so there is one task for each segment's worth of text.
-    tasks = max(settings.shuffle_partitions(calls.sparkSession), math.ceil(plan.measured["volume"] or 0))
+    tasks = max(task_count(calls), math.ceil(plan.measured["volume"] or 0))
     return (
         plan.join(calls, "inner")
-        .select(*plan.keys, segment.alias("segment"), "n_segments", "id", record_json().alias("record"))
+        .select(*plan.keys, segment.alias("segment"), "n_segments", record_json().alias("record"))
         .repartition(tasks, *plan.keys, "segment")
         .groupBy(*plan.keys, "segment", "n_segments")
         .agg(body.alias("body"))
@@ -117,7 +118,7 @@ class DocumentBucket:
         if not self.has_applied(batch):
             changed = changed.select(*self.keys)
             kept = self._index.read().join(changed, self.keys, "left_anti")
-            rewritten = self._store(lookup(calls, changed, self.keys, "left_semi"))
+            rewritten = self._store(materialize(lookup(calls, changed, self.keys, "left_semi")))
             self._index.replace(kept.unionByName(rewritten), batch)
 
     def contents(self) -> DataFrame:
@@ -145,10 +146,12 @@ class DocumentBucket:
         """The text of one document, a segment at a time."""
         return (row.body for row in self.read_text(key).orderBy("segment").toLocalIterator())
 
-    def unused_files(self) -> DataFrame:
-        """The ``path`` of every replaced, deleted or unfinished document, for a retention policy to expire."""
-        stored = self._scan([self._root] if filesystem.exists(self.spark, self._root) else [])
-        return stored.join(self._index.read(), _DOCUMENT_ID, "left_anti").select("path")
+    def unused_paths(self) -> Iterator[str]:
+        """The files of replaced, deleted and unfinished documents and old indexes, for a retention policy to expire."""
+        if self.version:
+            unused = self._scan([self._root]).join(self._index.read(), _DOCUMENT_ID, "left_anti")
+            yield from (row.path for row in unused.select("path").toLocalIterator())
+            yield from self._index.unused_paths()
 
     def _store(self, calls: DataFrame) -> DataFrame:
         """Write a new generation of documents; returns its index rows."""

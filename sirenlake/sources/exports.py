@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sirenlake import settings
 from sirenlake.functions.records import call_of, record_columns
 from sirenlake.functions.text import or_empty
+from sirenlake.operators.skew import input_bytes
 from sirenlake.schema import CALL_FIELDS, LINE_FIELDS, RECORD_SCHEMA
 from sirenlake.sources import filesystem
 from sirenlake.sources.commits import Export
@@ -19,6 +20,18 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_MIN_TASK_BYTES, _MAX_TASK_BYTES = 2**21, 2**27
+
+
+def _task_sizes(rows: DataFrame) -> dict[str, object]:
+    """Settings under which no task writes much more than an even share of the rows, or than one sound file."""
+    even_share = input_bytes(rows) // settings.shuffle_partitions(rows.sparkSession)
+    return {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": min(max(even_share, _MIN_TASK_BYTES), _MAX_TASK_BYTES),
+        # Creating files takes time however small they are, so even little data is left spread over the tasks.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+
 
 def write_folders(rows: DataFrame, location: str, key: str, file_format: str, **options: object) -> None:
     """Replace the export at a location with one folder per value of ``key``.
@@ -27,8 +40,7 @@ def write_folders(rows: DataFrame, location: str, key: str, file_format: str, **
     """
     spark = rows.sparkSession
     writer = filesystem.writer(rows.hint("rebalance", key)).partitionBy(key).format(file_format).options(**options)
-    # Creating files takes time however small they are, so even little data is left spread over the tasks.
-    with settings.overridden(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+    with settings.overridden(spark, _task_sizes(rows)):
         Export(spark, location).replace(writer.save)
 
 

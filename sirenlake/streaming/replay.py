@@ -6,52 +6,69 @@ jobs resume from their checkpoints, take it in and stop again. A replay that is
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sirenlake.functions.times import slot_of, to_seconds
+from sirenlake import settings
+from sirenlake.functions.times import to_seconds
+from sirenlake.operators.skew import input_bytes, lookup, task_count
 from sirenlake.sources import filesystem
 from sirenlake.sources.call_files import watch_call_files, write_call_files
 from sirenlake.sources.commits import Export
 from sirenlake.sources.inputs import watch_feed
 from sirenlake.streaming.runtime import StreamJob, run_streams
 
-STAGES = 3
+_MIN_STAGES, _MAX_STAGES = 3, 1000
+_STAGE_BYTES_PER_TASK = 32 * 1024 * 1024
+
+
+def _count_stages(stored: DataFrame) -> int:
+    """Enough stages that a micro-batch, and the state that it leaves, follow the size of the cluster."""
+    stages = input_bytes(stored) // (_STAGE_BYTES_PER_TASK * settings.shuffle_partitions(stored.sparkSession))
+    return min(max(stages, _MIN_STAGES), _MAX_STAGES)
 
 
 def _stage_name(number: Column) -> Column:
-    return F.format_string("%09d", number)
+    return F.lpad(number.cast("string"), len(str(_MAX_STAGES)), "0")
 
 
 def _play(
+    stored: DataFrame,
     write: Callable[[str], None],
     watch: Callable[[SparkSession, str], DataFrame],
     folder: str,
     jobs: Sequence[StreamJob],
 ) -> None:
-    spark, inbox = jobs[0].spark, f"{folder}/inbox"
+    spark, inbox = stored.sparkSession, f"{folder}/inbox"
     staged = Export(spark, f"{folder}/staged").write_once(write)
-    if filesystem.exists(spark, inbox):
-        run_streams(jobs, watch(spark, inbox))
-    for name in sorted(filesystem.names_in(spark, staged)):
-        if name.startswith("stage="):
-            filesystem.move_into(spark, f"{staged}/{name}", inbox)
+    with settings.overridden(spark, {"spark.sql.shuffle.partitions": task_count(stored)}):
+        if filesystem.exists(spark, inbox):
             run_streams(jobs, watch(spark, inbox))
+        for name in sorted(filesystem.names_in(spark, staged)):
+            if name.startswith("stage="):
+                filesystem.move_into(spark, f"{staged}/{name}", inbox)
+                run_streams(jobs, watch(spark, inbox))
 
 
-def play_feed(feed: DataFrame, folder: str, *jobs: StreamJob, stages: int = STAGES) -> None:
-    """Play a stored feed in the order in which the queue received it, cut into periods of equal length."""
+def play_feed(feed: DataFrame, folder: str, *jobs: StreamJob) -> None:
+    """Play a stored feed in the order in which the queue received it, cut into periods of about equal size."""
 
     def write(location: str) -> None:
-        second = to_seconds(F.col("received_at"))
-        first, last = feed.agg(F.min(second), F.max(second)).fillna(0).first()
-        period = slot_of(second - first, (last - first) // stages + 1)
+        second, stages = to_seconds(F.col("received_at")), _count_stages(feed)
+        (ends,) = feed.agg(F.percentile_approx(second, [number / stages for number in range(1, stages)])).first()
+        period = F.coalesce(*(F.when(second <= end, number) for number, end in enumerate(ends or [], 1)), F.lit(stages))
         filesystem.writer(feed.withColumn("stage", _stage_name(period))).partitionBy("stage").parquet(location)
 
-    _play(write, watch_feed, folder, jobs)
+    _play(feed, write, watch_feed, folder, jobs)
 
 
-def play_call_files(call_lines: DataFrame, folder: str, *jobs: StreamJob, stages: int = STAGES) -> None:
+def play_call_files(call_lines: DataFrame, folder: str, *jobs: StreamJob) -> None:
     """Play stored lines as the gzip files that they came from, each file whole, in no particular order."""
-    staged = call_lines.withColumn("stage", _stage_name(F.pmod("file_id", F.lit(stages))))
-    _play(lambda location: write_call_files(staged, location, subfolders=["stage"]), watch_call_files, folder, jobs)
+
+    def write(location: str) -> None:
+        # The window holds one number per file.
+        turn = F.ntile(_count_stages(call_lines)).over(Window.orderBy(F.hash("file_id"), "file_id"))
+        stages = call_lines.select("file_id").distinct().withColumn("stage", _stage_name(turn))
+        write_call_files(lookup(call_lines, stages, ["file_id"]), location, subfolders=["stage"])
+
+    _play(call_lines, write, watch_call_files, folder, jobs)

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,17 +17,29 @@ from sirenlake.sources.workspace import scratch_scope
 _POLL_SECONDS = 5
 _YEARS_TO_1970_MICROS = 1970 * 366 * DAY * 1_000_000
 
+_STREAM_SETTINGS = {
+    # No output waits for a watermark, so a batch without input would have nothing to do.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # State grows with the incidents, so it lives on the executors' disks and not in their heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class StreamJob(ABC):
     """A stream whose micro-batches are each applied exactly once to tables in a folder.
 
     Spark's checkpoint makes a repeated batch hold the same rows, and the tables ignore a batch that they
     already have. ``table`` must be the one that :meth:`apply` writes last: while it lacks a batch, the
-    batch is done again from the same state.
+    batch is done again from the same state. ``tuning`` holds any session settings that the stream needs.
     """
 
     name: str
     table: Table
+    tuning: ClassVar[dict[str, str]] = {}
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -44,8 +57,7 @@ class StreamJob(ABC):
         """Run every ``interval`` until stopped, or without one until the input at hand is done."""
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self._run).trigger(**trigger)
-        # No output waits for a watermark, so a batch without input would have nothing to do.
-        with settings.overridden(self.spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        with settings.overridden(self.spark, _STREAM_SETTINGS | self.tuning):
             return writer.start(checkpointLocation=self.checkpoint)
 
     def _run(self, rows: DataFrame, number: int) -> None:

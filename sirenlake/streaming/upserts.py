@@ -16,7 +16,7 @@ from sirenlake.operators.keyed import winning_writes
 from sirenlake.plans.loading import IncrementalLoad
 from sirenlake.plans.type_counts import apply_moves, count_table, type_moves
 from sirenlake.schema import CALL_FIELDS, CALL_SCHEMA, INPUT_SCHEMAS
-from sirenlake.sources.call_files import number_lines
+from sirenlake.sources.call_files import PACK_FILES_BY_SIZE, number_lines
 from sirenlake.sources.commits import Batch
 from sirenlake.sources.documents import DocumentBucket
 from sirenlake.sources.inputs import read_input
@@ -34,17 +34,18 @@ def _live_table(spark: SparkSession, location: str, schema: str = CALL_SCHEMA) -
 def _effective_writes(table: KeyedTable, messages: DataFrame, *compared: str) -> DataFrame:
     """The messages that beat both their batch and the table, with the compared columns ``before`` and ``after``."""
     content = F.struct(*compared)
-    writes = materialize(winning_writes(messages))
-    stored = table.read_keys(writes).select("id", content.alias("before"), F.col("msg_id").alias("stored_msg_id"))
+    stored = table.read_keys(messages.select("id").distinct())
+    stored = stored.select("id", content.alias("before"), F.col("msg_id").alias("stored_msg_id"))
     is_newer = F.col("stored_msg_id").isNull() | (F.col("msg_id") > F.col("stored_msg_id"))
-    effective = materialize(writes.join(stored, "id", "left").where(is_newer).drop("stored_msg_id"))
-    return effective.withColumn("after", content)
+    effective = winning_writes(messages).join(stored, "id", "left").where(is_newer).drop("stored_msg_id")
+    return materialize(effective).withColumn("after", content)
 
 
 class FileLoader(StreamJob):
     """Upserts call files into a keyed table as they land, and quarantines the lines it refuses."""
 
     name = "file_loader"
+    tuning = PACK_FILES_BY_SIZE
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)

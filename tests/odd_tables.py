@@ -46,7 +46,7 @@ _WATCH_WORDS = (
     *(("x", ""), ("accent", "BRÜSH"), ("accent", "éfire"), ("pattern", "\\E.*")),
 )
 # Clocks in the tests' time zone skip an hour on the second of these days and repeat one on the last.
-_DAYS = (datetime(2021, 9, 30), datetime(2022, 3, 13), datetime(2022, 4, 12), datetime(2022, 9, 1), datetime(2022, 11, 6))
+_DAYS = tuple(map(datetime.fromisoformat, ("2021-09-30", "2022-03-13", "2022-04-12", "2022-09-01", "2022-11-06")))
 
 
 def _moment(random: Random) -> datetime:
@@ -73,7 +73,8 @@ def _incident(random: Random) -> str | None:
 
 
 def _calls(random: Random) -> list[dict]:
-    unusual = ("K007", "k7", '"K7"', "K7 ", " z1 ", "K", "7", "KA63", "KA64", "KA128", "L0", "L" + "9" * 18, "L" + "9" * 19)
+    unusual = ("K007", "k7", '"K7"', "K7 ", " z1 ", "K", "7", "KA63", "KA64", "KA128")
+    unusual += ("L0", "L" + "9" * 18, "L" + "9" * 19)
     incidents = sorted({"K7", *unusual, *(f"K{serial}" for serial in random.sample(range(800), 620))})
     rare_types = ("Brush Fyre", "BRUSH FIRES", "Brush Fi😀e", "Ai", "Aidd", "Nothing alike")
     rare = [call(f"R{number}", calltype=calltype) for number, calltype in enumerate(rare_types)]

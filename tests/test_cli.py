@@ -1,6 +1,7 @@
 """The command line, which joins the tests' session."""
 
 import json
+import os
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from sirenlake.cli import main
 from sirenlake.jobs import JOBS
 from sirenlake.plans.type_counts import count_table
+from sirenlake.sources.commits import Export
 from sirenlake.streaming.upserts import FileLoader
 from tests.support import arrow_table, call, line, message, rows, write_call_file, write_inputs
 
@@ -31,6 +33,15 @@ def test_a_batch_can_be_run_and_its_documents_fetched(tmp_path, capsys):
         main(["documents", f"{tmp_path}/bucket", "10/06/2022"])
 
 
+def test_only_replaced_writes_are_listed_as_unused(spark, tmp_path, capsys):
+    export = Export(spark, f"{tmp_path}/export")
+    replaced, _ = (export.replace(os.makedirs) for _ in range(2))
+    (tmp_path / "foreign/data/precious").mkdir(parents=True)
+    for name in ("export", "foreign"):
+        main(["unused", f"{tmp_path}/{name}"])
+    assert capsys.readouterr().out.split() == [replaced]
+
+
 def test_a_job_keeps_its_tables_and_its_result_where_it_is_told(spark, tmp_path):
     inputs = write_inputs(tmp_path / "in", calls=[call("A")])
     main(["run", "call_type_frequency", inputs, "--output", f"{tmp_path}/out", "--save", f"{tmp_path}/result"])

@@ -59,7 +59,8 @@ def test_replacing_leaves_no_earlier_document_in_the_bucket(spark, tmp_path):
     assert rows(bucket.read_calls(), "id") == [("B",)]
     with pytest.raises(MissingDocumentError):
         bucket.read_text(["10/05/2022"])
-    assert ["10-05-2022" in path for (path,) in rows(bucket.unused_files())] == [True]
+    old_document, old_index = bucket.unused_paths()
+    assert "document=10-05-2022" in old_document and "/index/" in old_index
 
 
 def test_a_refresh_writes_only_the_documents_that_change(spark, tmp_path):

@@ -70,7 +70,7 @@ def test_lines_are_numbered_in_file_order_however_files_are_split_and_packed(spa
     files = {9: [f"a{n}" for n in range(400)], 10: ["", "b"], 11: [], 12: [f"c{n}" for n in range(300)]}
     for file_id, lines in files.items():
         write_call_file(tmp_path / f"day 1/calls {file_id}.csv{'.gz' if file_id > 10 else ''}", lines)
-    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": 200, "spark.sql.files.openCostInBytes": 0})
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": 200})
     assert rows(read_call_files(session, str(tmp_path))) == [
         (file_id, line_no, text, line_no == 1)
         for file_id, lines in files.items()
@@ -78,6 +78,13 @@ def test_lines_are_numbered_in_file_order_however_files_are_split_and_packed(spa
     ]
 
 
+def test_files_are_ordered_by_the_digits_of_their_names(spark, tmp_path):
+    for name in ("calls-2022-09-30.csv", "calls-2022-10-01.csv.gz", "calls.csv"):
+        write_call_file(tmp_path / name, [name])
+    found = rows(read_call_files(spark, str(tmp_path)).where("NOT is_first"), "file_id", "line")
+    assert found == [(0, "calls.csv"), (20220930, "calls-2022-09-30.csv"), (20221001, "calls-2022-10-01.csv.gz")]
+
+
 def test_a_huge_delivery_becomes_volumes_that_read_back_as_one_file(cramped, tmp_path):
     stored = frame(cramped, "call_lines", lines_of([f"a{n}" for n in range(200)], ["b0", "b1"]))
     write_call_files(stored, str(tmp_path))
@@ -88,11 +95,14 @@ def test_a_huge_delivery_becomes_volumes_that_read_back_as_one_file(cramped, tmp
 def test_merging_the_same_files_again_changes_nothing(spark, tmp_path):
     stored = [call("kept", address=None), call("same"), call("updated", address=None)]
     call_table(spark, str(tmp_path)).seed(frame(spark, "calls", stored))
-    write_call_file(tmp_path / "in/1.csv.gz", [line("inserted"), line("same"), line("updated", address="")])
+    write_call_file(tmp_path / "in/1.csv.gz", [line("inserted"), line("same"), line("updated", address=""), "broken"])
     first, second = (rows(merge_files(spark, f"{tmp_path}/in", str(tmp_path))) for _ in range(2))
     assert [row[-1] for row in first] == ["inserted", "kept", "same", "updated"]
     assert [row[-1] for row in second] == ["same", "kept", "same", "same"]
     assert [row[:-1] for row in first] == [row[:-1] for row in second]
+    write_call_file(tmp_path / "2.csv.gz", ["also broken"])
+    merge_files(spark, f"{tmp_path}/2.csv.gz", str(tmp_path))
+    assert rows(quarantine_table(spark, str(tmp_path)).read(), "file_id", "line") == [(1, "broken"), (2, "also broken")]
 
 
 def test_a_resumed_load_takes_each_file_once_and_a_late_file_overwrites_nothing(spark, tmp_path):

@@ -115,6 +115,12 @@ def test_a_few_distinct_points_get_a_post_each(spark):
     assert rows(areas.standby_posts(calls), "post", "lat", "n_calls", "cost") == expected
 
 
+def test_fewer_kinds_of_cell_than_clusters_keep_equal_cells_together(spark):
+    calls = [call(str(n), latitude=f"31.{n % 4}", calltype="Aid" if n % 2 else f"Fire {n % 40}") for n in range(160)]
+    clusters = [cluster for _, cluster in rows(areas.area_profiles(frame(spark, "calls", calls)), "cell_y", "cluster")]
+    assert clusters[1] == clusters[3] not in (clusters[0], clusters[2])
+
+
 def test_area_clusters_are_settled_and_tighter_than_a_split_by_the_top_type(calls, typed):
     cells = areas.area_profiles(calls).toPandas().set_index(["cell_y", "cell_x"]).sort_index()
     counts = pd.crosstab([typed.cell_y, typed.cell_x], typed.calltype)

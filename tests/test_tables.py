@@ -29,7 +29,7 @@ def test_replace_and_truncate_leave_earlier_readers_undisturbed(spark, tmp_path)
     table.truncate()
     assert rows(table.read()) == []
     assert rows(earlier) == [(0, 1), (1, 1)]
-    assert len(table.unused_folders()) == 2
+    assert len(table.unused_paths()) == 2
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
