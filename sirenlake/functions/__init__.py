@@ -1 +1 @@
-"""Column expressions for the rules that all jobs share. All of them run inside the JVM."""
+"""Column expressions for the rules that all jobs share."""

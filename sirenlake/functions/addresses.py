@@ -1,5 +1,7 @@
 """The rules by which one address is written in one way."""
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,6 +40,7 @@ _NOTES = r"(?s)[,;\\(].*"
 _UNIT = r" (?:(?:UNIT|APT|APARTMENT|SUITE|STE|FLAT) #?|# ?)(?:[A-Z]?[0-9][0-9A-Z-]*|[A-Z])\z"
 _OFFSET = r"\A[0-9]+ ?(?:'|FT|FEET) [NSEW]{1,2} OF "
 _JUNCTION = r" ?[/&@] ?| AND | AT "
+_HASH_BASE = 1_000_000_007
 
 
 def bare_address(address: Column | str) -> Column:
@@ -58,11 +61,21 @@ def standard_form(bare: Column | str) -> Column:
     return F.array_join(F.sort_array(F.transform(F.split(bare, _JUNCTION), abbreviated)), " / ")
 
 
-def slip_keys(text: Column) -> Column:
+def slip_keys(text: Column | str) -> Column:
     """Hashes of a text and of each way to leave out one of its characters.
 
-    Two texts share a key if one character is dropped, doubled, replaced or swapped with its neighbour.
+    Two texts share a key if one character is dropped, doubled, replaced or swapped with its neighbour. The hash
+    is a polynomial, so two running sums give all keys; built-in functions would hash the text once per character.
     """
-    positions = F.sequence(F.lit(0), F.length(text))
-    shortened = F.transform(positions, lambda kept: F.xxhash64(F.concat(F.left(text, kept), F.substr(text, kept + 2))))
-    return F.array_distinct(shortened)
+
+    def keys_of(value: str) -> np.ndarray:
+        codes = np.frombuffer(f"{value}\0".encode("utf-32-le"), "<u4").astype(np.int64)
+        powers = np.full(len(codes) + 1, _HASH_BASE, np.int64).cumprod()
+        in_place, moved_up = codes * powers[1:], codes * powers[:-1]
+        return np.unique(in_place.cumsum() - in_place + moved_up.sum() - moved_up.cumsum())
+
+    @F.pandas_udf("array<bigint>")
+    def all_keys(values: pd.Series) -> pd.Series:
+        return values.map(keys_of)
+
+    return all_keys(text)

@@ -68,9 +68,9 @@ def _corrections(spelled: DataFrame) -> DataFrame:
     text = F.replace("bare", F.lit(" ")).alias("text")
     rivals = _contested(spelled.select("node", "n_calls", "form", text, F.inline(contexts)), "context")
     # Every character is about to become a row, so even a few rivals are worth spreading over all tasks.
-    rivals = materialize(rivals.repartition(task_count(spelled), "node"))
+    rivals = materialize(rivals.repartition(task_count(spelled), "node").withColumn("keys", slip_keys("text")))
 
-    keyed = rivals.withColumn("key", F.explode(slip_keys(F.col("text"))))
+    keyed = rivals.withColumn("key", F.explode("keys"))
     members = _contested(keyed.withColumn("block", F.xxhash64("key", "context")), "block")
     leader = F.struct("strength", "n_calls", "form", "node").alias("leader")
     contested = materialize(members.select("block", "node", "yields_to", leader))

@@ -109,6 +109,10 @@ def _call_feed(random: Random, calls: list[dict]) -> list[dict]:
         repeated = random.choice(messages[-3:] + calls[:3])
         content = repeated if random.random() < 0.15 else _call(random, _incident(random), at)
         messages.append(content | {"msg_id": msg_id, "received_at": at + delay})
+    unset_clocks = (datetime(1900, 1, 1), datetime(1969, 12, 31, 23, 59, 59, 500), datetime(1970, 1, 1))
+    for number, at in enumerate((*unset_clocks, datetime(2200, 1, 1)) * 3):
+        content = call(f"U{number // 8}", calltype="Aid" if number < 4 else "Fire")
+        messages.append(content | {"msg_id": 2**62 + number, "received_at": at})
     return messages + random.sample(messages, 30)
 
 

@@ -6,7 +6,7 @@ from itertools import product
 
 from pyspark.sql import functions as F
 
-from sirenlake.functions import ids, lines, points, records, text, times
+from sirenlake.functions import addresses, ids, lines, points, records, text, times
 from tests.support import applied, call, frame, rows
 
 
@@ -108,6 +108,20 @@ def test_shifted_ids_keep_their_padding(spark):
     assert rows(calls.select("id", ids.shifted_id(F.lit(1)))) == [("K009", "K010"), ("K99", "K100"), ("k1", None)]
 
 
+def test_texts_share_a_slip_key_exactly_if_leaving_out_a_character_makes_them_equal(spark):
+    def shortened(word):
+        return {word, *(word[:at] + word[at + 1 :] for at in range(len(word)))}
+
+    keys = applied(spark, addresses.slip_keys("text"), all_texts("AB😀", 4))
+    for a, b in product(keys, repeat=2):
+        assert set(keys[a]).isdisjoint(keys[b]) == shortened(a).isdisjoint(shortened(b))
+
+
+def test_slip_keys_take_a_text_of_a_megabyte(spark):
+    first, second = applied(spark, addresses.slip_keys("text"), ["AB" * 500_000 + end for end in ("CD", "DC")]).values()
+    assert not set(first).isdisjoint(second)
+
+
 def test_records_are_compact_with_nulls_and_minimal_escapes(spark):
     calls = frame(spark, "calls", [call("A", address='é😀/"\\\n\x01', latitude=None, longitude="", location="x")])
     assert calls.select(records.record_json()).first()[0] == (
