@@ -5,6 +5,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from sirenlake.functions.text import FIRE
@@ -46,7 +47,7 @@ def _batch(options: Namespace) -> None:
         keyword=options.keyword,
         strict=options.strict,
     )
-    _deliver(report, options)
+    _deliver(report.orderBy(report.section != "counter", "section", report.value.desc(), "name"), options)
 
 
 def _load(options: Namespace) -> None:
@@ -161,5 +162,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("sirenlake").setLevel(logging.INFO)
     try:
         options.action(options)
-    except (ShortTimeError, MissingDocumentError) as error:
+    except (AnalysisException, MissingDocumentError, ShortTimeError) as error:
         sys.exit(str(error))

@@ -98,6 +98,8 @@ class Lookup:
 def _join_apart(rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot: Column | None) -> DataFrame:
     if hot is None:
         return rows.join(table, keys, how)
+    if rows.select(*keys).dtypes != table.select(*keys).dtypes:
+        raise TypeError(f"the keys {keys} must have the same types on both sides, because hot keys are known by hash")
     shuffled = rows.where(~hot).join(table, keys, how)
     return shuffled.unionByName(rows.where(hot).join(F.broadcast(table.where(hot)), keys, how))
 

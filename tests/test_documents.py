@@ -83,10 +83,11 @@ def test_a_refresh_writes_only_the_documents_that_change(spark, tmp_path):
 
 
 def test_the_csv_export_is_standard_csv_and_replaces_an_earlier_one(spark, tmp_path):
-    for stored in (call("old", calltime=""), call("A", address='"5 O[esc quote]Hara, ""Rear""\\\n"', latitude=None)):
+    awkward = call("A", address='"5 O[esc quote]Hara, ""Rear""\\\n"', calltype="a\rb", latitude=None)
+    for stored in (call("old", calltime=""), awkward):
         exports.write_csv(plain_calls(frame(spark, "calls", [stored])), str(tmp_path))
     (file,) = Path(Export(spark, str(tmp_path)).folder).rglob("*.csv.gz")
     with gzip.open(file, "rt", newline="") as text:
         header, values = csv.reader(text)
     assert (file.parent.name, tuple(header)) == ("month=2022-10", LINE_FIELDS)
-    assert dict(zip(header, values)) == call("A", address='5 O\'Hara, "Rear"\\\n', latitude="")
+    assert dict(zip(header, values)) == call("A", address='5 O\'Hara, "Rear"\\\n', calltype="a\rb", latitude="")

@@ -13,7 +13,7 @@ from sirenlake.operators.keyed import latest
 from sirenlake.operators.keywords import WordList
 from sirenlake.operators.ordered import OrderedGroups, following, position, previous, running_max
 from sirenlake.operators.proximity import SITE, Reach
-from sirenlake.operators.skew import Lookup, hot_keys, with_group_total
+from sirenlake.operators.skew import Lookup, hot_keys, large_lookup, with_group_total
 from sirenlake.operators.timeline import with_trailing_total
 from tests.support import rows
 
@@ -41,6 +41,12 @@ def test_lookup_without_a_broadcast_is_an_ordinary_join(cramped, how):
     assert rows(Lookup(table, ["key"]).join(skewed(cramped), how)) == rows(skewed(cramped).join(table, "key", how))
 
 
+def test_a_hot_key_of_another_type_is_refused_and_not_silently_missed(cramped):
+    narrow = cramped.range(100).select(F.lit(1).alias("id"))
+    with pytest.raises(TypeError, match="same types"):
+        large_lookup(narrow, cramped.range(5), ["id"])
+
+
 def test_group_totals(session):
     totals = {key: sum(n for other, n in SKEWED if other == key) for key, _ in SKEWED}
     totalled = with_group_total(skewed(session), ["key"], "n", "total")
