@@ -1,5 +1,8 @@
 """Positions: validation, map cells and distances."""
 
+import math
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -63,9 +66,18 @@ def map_cell(per_degree: int) -> list[Column]:
     ]
 
 
-def metres_between(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
-    """The great-circle distance of two points, by the haversine formula."""
-    north = F.sin(F.radians(lat_b - lat_a) / 2)
-    east = F.sin(F.radians(lon_b - lon_a) / 2)
-    haversine = north * north + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * east * east
-    return 2.0 * EARTH_RADIUS_METRES * F.asin(F.sqrt(haversine))
+def in_space(lat: Column, lon: Column) -> list[Column]:
+    """A point as x, y and z in metres from the centre of the earth. Distances then need no trigonometry."""
+    lat, lon = F.radians(lat), F.radians(lon)
+    return [EARTH_RADIUS_METRES * axis for axis in (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))]
+
+
+def chord_between(a: Iterable[Column], b: Iterable[Column]) -> Column:
+    """The straight distance of two points in space."""
+    x, y, z = (start - end for start, end in zip(a, b, strict=True))
+    return F.sqrt(x * x + y * y + z * z)
+
+
+def chord_of(metres: float) -> float:
+    """The straight distance of two points that are so far apart by great circle."""
+    return 2 * EARTH_RADIUS_METRES * math.sin(metres / (2 * EARTH_RADIUS_METRES))

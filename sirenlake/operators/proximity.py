@@ -1,7 +1,7 @@
 """Exact search for what lies within a distance and a time span, without forming all pairs in a crowd.
 
 Space is cut into tiles a few radii wide and time into slots one span long. A probe is compared with the
-single sites of a box only if the box holds few. A crowded box is cut into 8 by 8 smaller ones: those
+single sites of a box only if the box holds few. A crowded box is cut into smaller ones: those
 wholly in range are answered from running totals, those wholly out of range are dropped, and only those
 that the edge of the circle crosses are looked into again.
 """
@@ -14,29 +14,45 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sirenlake.functions.points import EARTH_RADIUS_METRES, metres_between
+from sirenlake.functions.points import EARTH_RADIUS_METRES, chord_between, chord_of, in_space
 from sirenlake.functions.times import slot_of
-from sirenlake.operators.skew import Lookup, large_lookup, lookup
+from sirenlake.operators.skew import Lookup, large_lookup, lookup, task_count
 from sirenlake.sources.workspace import materialize
 
 SITE = ("lat", "lon", "second")
 NEAR = ("near_lat", "near_lon", "near_second")
 
-# A power of two, so that boxes nest exactly in floating point.
-_CUTS = 8
+# Into how many parts the side of a tile, and of any smaller box, is cut. Powers of two nest exactly in floating point.
+_TILE_CUTS, _BOX_CUTS = 8, 4
 # Boxes of this level are hardly wider than the gap between two doubles.
-_LAST_LEVEL = 12
-# Covers the difference between a box's nearest point on a flat map and on the sphere.
-_CURVATURE_METRES = 1e-6
+_LAST_LEVEL = 17
+# A box this close to the edge of a circle counts as crossed, so that rounding never decides for a whole box.
+_MARGIN_METRES = 1e-7
+
+_FROM, _TO = ("from_x", "from_y", "from_z"), ("to_x", "to_y", "to_z")
+
+
+def _with_axes(rows: DataFrame, names: Sequence[str], lat: Column, lon: Column) -> DataFrame:
+    """Put a position into space before a join, so that it is done once per row and not once per pair."""
+    return rows.withColumns(dict(zip(names, in_space(lat, lon))))
+
+
+def _chord() -> Column:
+    return chord_between(map(F.col, _FROM), map(F.col, _TO))
 
 
 @dataclass(frozen=True)
 class Reach:
-    """At most ``metres`` away and 0 to ``seconds`` later. For areas clear of the poles and the date line."""
+    """At most ``metres`` away and 0 to ``seconds`` later. For areas clear of the poles and the date line.
+
+    A tile is crowded with more than ``tile_capacity`` sites. Cutting up a smaller box spares fewer comparisons,
+    so that takes more than ``box_capacity``. Neither has any effect on the result.
+    """
 
     metres: float
     seconds: int
-    box_capacity: int = 64
+    tile_capacity: int = 64
+    box_capacity: int = 1024
 
     def clique(self, lat: Column, lon: Column, second: Column) -> Column:
         """``struct<slot, y, x>`` of a box so small that any two sites in it are in range of each other."""
@@ -55,13 +71,14 @@ class Reach:
         found = []
         for level in range(1, _LAST_LEVEL + 1):
             sites = sites.withColumn("child", self._box(*near, level))
-            children = Lookup(self._children_of_crowded(sites), ["box"])
+            capacity = self.tile_capacity if level == 1 else self.box_capacity
+            children = Lookup(self._children_of_crowded(sites, capacity), ["box"])
             if children.is_empty:
                 break
             crowded = Lookup(children.table.select("box").distinct(), ["box"])
             found.append(self._compare(probes, crowded.join(sites, "left_anti"), weights))
 
-            met = materialize(self._meet(children.join(probes, "inner")))
+            met = materialize(self._meet(crowded.join(probes, "left_semi"), children))
             sites = materialize(crowded.join(sites, "left_semi").select(*NEAR, *weights, F.col("child").alias("box")))
             found.append(self._box_totals(met.where("covered"), sites, weights))
             probes = met.where(~F.col("covered")).select(*SITE, "box")
@@ -75,7 +92,8 @@ class Reach:
 
     def _cell(self, degrees: Column, level: int) -> Column:
         """At level 1 a cell's side is 0.7 radii, which makes its diagonal just shorter than one."""
-        return F.floor(degrees / (0.7 * self._degrees) * float(_CUTS) ** (level - 1))
+        zoom = float(_BOX_CUTS) ** (level - 1) if level else 1 / _TILE_CUTS
+        return F.floor(degrees / (0.7 * self._degrees) * zoom)
 
     def _box(self, lat: Column, lon: Column, second: Column, level: int) -> Column:
         slot = slot_of(second, self.seconds)
@@ -97,8 +115,9 @@ class Reach:
             .select(*SITE, F.struct("slot", "y", "x").alias("box"))
         )
 
-    def _children_of_crowded(self, sites: DataFrame) -> DataFrame:
-        """The bounds of the sites in each smaller box of every box that is over capacity."""
+    @staticmethod
+    def _children_of_crowded(sites: DataFrame, capacity: int) -> DataFrame:
+        """A ball around the sites in each smaller box of every box that is over capacity."""
         children = sites.groupBy("box", "child").agg(
             F.count("*").alias("sites"),
             F.min("near_lat").alias("south"),
@@ -107,22 +126,26 @@ class Reach:
             F.max("near_lon").alias("east"),
         )
         in_box = children.withColumn("sites", F.sum("sites").over(Window.partitionBy("box")))
-        return in_box.where(F.col("sites") > self.box_capacity).drop("sites")
+        south, north, west, east = map(F.col, ("south", "north", "west", "east"))
+        centred = _with_axes(in_box.where(F.col("sites") > capacity), _TO, (south + north) / 2, (west + east) / 2)
+        radius = F.greatest(*(chord_between(map(F.col, _TO), in_space(lat, west)) for lat in (south, north)))
+        return centred.select("box", "child", "south", "west", *_TO, (radius + _MARGIN_METRES).alias("radius"))
 
     def _compare(self, probes: DataFrame, sites: DataFrame, weights: Sequence[str]) -> DataFrame:
         """Test each probe against the few sites of its boxes."""
-        pairs = large_lookup(probes, sites.select("box", *NEAR, *weights), ["box"], "inner")
+        targets = _with_axes(sites.select("box", *NEAR, *weights), _TO, F.col("near_lat"), F.col("near_lon"))
+        pairs = large_lookup(_with_axes(probes, _FROM, F.col("lat"), F.col("lon")), targets, ["box"], "inner")
         in_time = (F.col("near_second") - F.col("second")).between(0, self.seconds)
-        metres = metres_between(F.col("lat"), F.col("lon"), F.col("near_lat"), F.col("near_lon"))
-        return pairs.where(in_time & (metres <= self.metres)).select(*SITE, *NEAR, *weights)
-
-    def _meet(self, pairs: DataFrame) -> DataFrame:
-        """Keep the pairs of a probe and a smaller box that its circle touches, and mark those it covers."""
-        lat, lon, south, north, west, east = map(F.col, ("lat", "lon", "south", "north", "west", "east"))
-        nearest = metres_between(lat, lon, F.least(F.greatest(lat, south), north), F.least(F.greatest(lon, west), east))
-        farthest = F.greatest(*(metres_between(lat, lon, y, x) for y in (south, north) for x in (west, east)))
-        return pairs.where(nearest <= self.metres + _CURVATURE_METRES).select(
-            *SITE, F.col("child").alias("box"), "south", "west", (farthest <= self.metres).alias("covered")
+        return pairs.where(in_time & (_chord() <= chord_of(self.metres))).select(*SITE, *NEAR, *weights)
+
+    def _meet(self, probes: DataFrame, children: Lookup) -> DataFrame:
+        """Pair each probe with the smaller boxes that its circle touches, and mark those that it covers."""
+        # A crowd's probes may all come from one file, and each is about to become dozens of rows.
+        spread = probes.repartition(task_count(probes), *SITE)
+        pairs = children.join(_with_axes(spread, _FROM, F.col("lat"), F.col("lon")), "inner")
+        slack, radius = chord_of(self.metres) - _chord(), F.col("radius")
+        return pairs.where(slack >= -radius).select(
+            *SITE, F.col("child").alias("box"), "south", "west", (slack >= radius).alias("covered")
         )
 
     def _box_totals(self, covered: DataFrame, sites: DataFrame, weights: Sequence[str]) -> DataFrame:

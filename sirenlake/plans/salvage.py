@@ -42,26 +42,33 @@ def _read_by_shape(rejected: DataFrame) -> DataFrame:
     )
 
 
+def _address_lengths() -> Column:
+    """Where the address may end: at the first separator, or at the last of all, outside quotes or before no space."""
+    head, separator = F.col("head"), F.col("separator")
+
+    def matched(text: Column, pattern: str) -> Column:
+        return F.length(F.regexp_substr(text, F.replace(F.lit(pattern), F.lit(","), separator)))
+
+    first = F.coalesce(matched(head, r"\A[^,]*+[,]") - 1, F.length(head))
+    backwards = (r"\A[^,]*+[,]", r'\A(?:[^,"]++|"[^"]*+")*+[,]', r"(?s)\A.*?(?<! )[,]")
+    lasts = (F.length(head) - matched(F.reverse(head), pattern) for pattern in backwards)
+    return F.array_distinct(F.array_compact(F.array(first, *lasts)))
+
+
 def _split_heads(lines: DataFrame, accepted: DataFrame) -> DataFrame:
     """Choose the separator that ends the address.
 
     Best is one that leaves a known type, then one outside quotes, then one that no space follows, as one
     does in ``Mill St, Rear``.
     """
-    pieces = F.col("pieces")
-
-    def joined(start: Column, length: Column) -> Column:
-        return F.call_function("array_join", F.slice(pieces, start, length), F.col("separator"))
-
     options = (
-        lines.withColumn("pieces", F.split("head", F.concat(F.lit("["), "separator", F.lit("]"))))
-        .withColumn("cut", F.explode(F.sequence(F.lit(1), F.greatest(F.size(pieces) - 1, F.lit(1)))))
-        .withColumn("address", stored_form("address", joined(F.lit(1), F.col("cut"))))
-        .withColumn("calltype", stored_form("calltype", joined(F.col("cut") + 1, F.size(pieces))))
+        lines.withColumn("cut", F.explode(_address_lengths()))
+        .withColumn("address", stored_form("address", F.left("head", "cut")))
+        .withColumn("calltype", stored_form("calltype", F.substr("head", F.col("cut") + 2)))
     )
     known = accepted.select("calltype").distinct().withColumn("known_length", F.length("calltype"))
     merit = F.struct("known_length", ~has_odd_quotes("address"), ~F.col("calltype").startswith(" "), "cut")
-    rated = lookup(options, known, ["calltype"]).withColumn("merit", merit).drop("head", "tail", "pieces")
+    rated = lookup(options, known, ["calltype"]).withColumn("merit", merit).drop("head", "tail")
     return latest(rated, LINE_ORDER, ["merit"])
 
 

@@ -95,13 +95,13 @@ def metres(a, b):
     return 2 * 6_371_000 * math.asin(chord / 2)
 
 
-@pytest.mark.parametrize("box_capacity", [1000, 6])
-def test_reach_counts_what_comparing_all_pairs_does(spark, box_capacity):
+@pytest.mark.parametrize("capacities", [(1000, 1000), (6, 1000), (6, 6)])
+def test_reach_counts_what_comparing_all_pairs_does(spark, capacities):
     random = Random(4)
     scattered = {(35 + random.gauss(0, 0.001), -40 + random.gauss(0, 0.001), 60 * (n % 30)) for n in range(300)}
     sites = sorted(scattered | {(35.0, -40.0, 20 * n) for n in range(100)})
     table = spark.createDataFrame(sites, list(SITE)).withColumn("n", F.lit(1))
-    found = Reach(150, 600, box_capacity).search(table, table, ["n"]).groupBy(*SITE).sum("n")
+    found = Reach(150, 600, *capacities).search(table, table, ["n"]).groupBy(*SITE).sum("n")
     near = Counter(a for a in sites for b in sites if 0 <= b[2] - a[2] <= 600 and metres(a, b) <= 150)
     assert rows(found) == [(*site, near[site]) for site in sites]
 

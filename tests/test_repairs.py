@@ -28,6 +28,11 @@ def test_damaged_lines_give_back_their_calls(spark):
     assert rows(result, *CALL_FIELDS, "faults", "status") == expected
 
 
+def test_a_note_with_thousands_of_commas_comes_back_whole(spark):
+    address = "1 Mill St" + ", then left" * 50_000
+    assert rows(salvaged(spark, line("K1", address=address)), "address", "calltype") == [(address, "Brush Fire")]
+
+
 def test_a_lost_id_is_restored_only_on_evidence(spark):
     def at(number):
         return line(f"K{number:03}", address=f"{number} Mill St")
