@@ -23,11 +23,11 @@ def standby_posts(calls: DataFrame, posts: int = 12) -> DataFrame:
     """
     distinct = located(calls).groupBy("lat", "lon").agg(F.count("*").alias("weight"))
     extent = {axis: F.array(F.min(axis), F.max(axis)) for axis in ("lat", "lon")}
-    points, extent = measure(distinct.withColumn("features", F.array("lat", "lon")), calls=F.sum("weight"), **extent)
+    points, seen = measure(distinct.withColumn("features", F.array("lat", "lon")), calls=F.sum("weight"), **extent)
 
     def grid(cells: int) -> Column:
         def cell(axis: str) -> Column:
-            low, high = (F.lit(bound).cast("double") for bound in extent[axis])
+            low, high = (F.lit(bound).cast("double") for bound in seen[axis])
             return F.least(F.width_bucket(axis, low, high, cells), F.lit(cells))
 
         return F.array(cell("lat"), cell("lon"))
@@ -38,7 +38,7 @@ def standby_posts(calls: DataFrame, posts: int = 12) -> DataFrame:
     outline = materialize(
         points.groupBy(grid(_OUTLINE_CELLS))
         .agg(centroid.alias("features"), F.sum(weight).alias("weight"))
-        .withColumn("pieces", F.ceil(weight / extent["calls"] * _OUTLINE_PIECES).cast("int"))
+        .withColumn("pieces", F.ceil(weight / seen["calls"] * _OUTLINE_PIECES).cast("int"))
         .withColumns({"weight": weight / F.col("pieces"), "features": F.array_repeat("features", "pieces")})
         .withColumn("features", F.explode("features"))
     )

@@ -74,9 +74,9 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
 class Lookup:
     """A table with one row, or a bounded few, per key, that rows of any skew can be joined to.
 
-    The table is computed once and measured, and is broadcast only if it is small. Otherwise the join is
-    a shuffle for all but the hot keys, whose rows stay where they are and get their few entries by
-    broadcast. Any ``metrics`` are aggregated in the same pass and kept in ``measured``.
+    The table is computed once and measured, and is broadcast only if it is small. Otherwise the join is a
+    shuffle, in which the hot keys take no part. Any ``metrics`` are aggregated in the same pass and kept in
+    ``measured``.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], **metrics: Column):
@@ -85,23 +85,31 @@ class Lookup:
         self.keys = list(keys)
         size = self.measured.pop("_size")
         self.is_empty = size is None
-        self._is_small = self.is_empty or size <= settings.max_broadcast_bytes(table.sparkSession)
+        self.is_small = self.is_empty or size <= settings.max_broadcast_bytes(table.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """``rows.join(table, keys, how)`` for an inner, left, left_semi or left_anti join."""
-        if self._is_small:
+        if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
         hot = None if rows.isStreaming else hot_keys(rows, self.keys)
         return _join_apart(rows, self.table, self.keys, how, hot)
 
 
 def _join_apart(rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot: Column | None) -> DataFrame:
+    """A shuffle join, except that hot keys get their entries by broadcast, or salted if even those are too large."""
     if hot is None:
         return rows.join(table, keys, how)
     if rows.select(*keys).dtypes != table.select(*keys).dtypes:
         raise TypeError(f"the keys {keys} must have the same types on both sides, because hot keys are known by hash")
-    shuffled = rows.where(~hot).join(table, keys, how)
-    return shuffled.unionByName(rows.where(hot).join(F.broadcast(table.where(hot)), keys, how))
+    entries = Lookup(table.where(hot), keys)
+    if entries.is_small:
+        joined = entries.join(rows.where(hot), how)
+    else:
+        salts = F.lit(settings.shuffle_partitions(rows.sparkSession))
+        salted = rows.where(hot).withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+        copies = entries.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        joined = salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return rows.where(~hot).join(table, keys, how).unionByName(joined)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -8,6 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from sirenlake import settings
 from sirenlake.operators.components import connected_components
 from sirenlake.operators.keyed import latest
 from sirenlake.operators.keywords import WordList
@@ -15,7 +16,7 @@ from sirenlake.operators.ordered import OrderedGroups, following, position, prev
 from sirenlake.operators.proximity import SITE, Reach
 from sirenlake.operators.skew import Lookup, hot_keys, large_lookup, with_group_total
 from sirenlake.operators.timeline import with_trailing_total
-from tests.support import rows
+from tests.support import CRAMPED, rows, session_with
 
 SKEWED = [("hot", number) for number in range(100)] + [(f"k{number % 40}", number) for number in range(100)]
 
@@ -36,9 +37,11 @@ def test_only_keys_above_the_limit_are_hot(spark, cramped):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_lookup_without_a_broadcast_is_an_ordinary_join(cramped, how):
-    table = cramped.createDataFrame([("hot", 1), ("hot", 2), ("k3", 3), (None, 4)], "key string, v int")
-    assert rows(Lookup(table, ["key"]).join(skewed(cramped), how)) == rows(skewed(cramped).join(table, "key", how))
+@pytest.mark.parametrize("broadcast_bytes", [0, 100], ids=["hot keys salted", "hot keys broadcast"])
+def test_a_lookup_too_large_to_broadcast_is_an_ordinary_join(spark, how, broadcast_bytes):
+    session = session_with(spark, CRAMPED | {settings.MAX_BROADCAST_BYTES: broadcast_bytes})
+    table = session.createDataFrame([("hot", 1), ("hot", 2), ("k3", 3), ("x" * 99, 4), (None, 5)], "key string, v int")
+    assert rows(Lookup(table, ["key"]).join(skewed(session), how)) == rows(skewed(session).join(table, "key", how))
 
 
 def test_a_hot_key_of_another_type_is_refused_and_not_silently_missed(cramped):
