@@ -9,12 +9,16 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from sirenlake import settings
 from sirenlake.sources.filesystem import ScratchFolder, writer
 
 # Dictionaries take a third of the time of a write and do not pay for files that are read a few times. Small row
 # groups let many tasks share what a single one has written, such as the lines of one large gzip file.
 _SCRATCH_FORMAT = {"parquet.enable.dictionary": False, "parquet.block.size": 8 * 1024 * 1024}
 
+# Shuffle files otherwise stay on the executors' disks until the next garbage collection happens to release them.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _scope: ContextVar[list[ScratchFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -51,15 +55,16 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and cut their lineage.
+def materialize(rows: DataFrame, compression: str = "snappy") -> DataFrame:
+    """Compute rows once, cut their lineage and release the shuffles that led to them.
 
     Unlike a cached or checkpointed DataFrame, the result has a true size for the planner and lets
     each reader prune columns and push down filters.
     """
     spark = rows.sparkSession
     folder = ScratchFolder(spark, f"{shared_folder(spark)}/sirenlake")
-    writer(rows).options(**_SCRATCH_FORMAT).parquet(folder.location)
+    with settings.overridden(spark, RELEASE_SHUFFLES):
+        writer(rows).options(**_SCRATCH_FORMAT).parquet(folder.location, compression=compression)
     if (scope := _scope.get()) is None:
         folder.remove_at_exit()
     else:
