@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from sirenlake import settings
 from sirenlake.sources.workspace import materialize, measure
@@ -59,8 +59,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None) ->
 
 def _bytes_of(value: Column, kind: DataType) -> Column:
     """About how much memory a value takes in a broadcast row."""
-    if isinstance(kind, StringType):
+    if isinstance(kind, StringType | BinaryType):
         inner = F.octet_length(value)
+    elif isinstance(kind, MapType):
+        keys, values = ArrayType(kind.keyType), ArrayType(kind.valueType)
+        inner = _bytes_of(F.map_keys(value), keys) + _bytes_of(F.map_values(value), values)
     elif isinstance(kind, StructType):
         inner = sum(_bytes_of(value[field.name], field.dataType) for field in kind)
     elif isinstance(kind, ArrayType):
@@ -106,7 +109,7 @@ def _join_apart(rows: DataFrame, table: DataFrame, keys: list[str], how: str, ho
         joined = entries.join(rows.where(hot), how)
     else:
         salts = F.lit(settings.shuffle_partitions(rows.sparkSession))
-        salted = rows.where(hot).withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+        salted = rows.where(hot).withColumn("_salt", F.pmod(F.hash(F.struct("*").cast("string")), salts))
         copies = entries.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         joined = salted.join(copies, [*keys, "_salt"], how).drop("_salt")
     return rows.where(~hot).join(table, keys, how).unionByName(joined)
