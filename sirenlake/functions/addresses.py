@@ -36,18 +36,35 @@ ABBREVIATIONS = {
     "WEST": "W",
 }
 
-_NOTES = r"(?s)[,;\\(].*"
+_PART_BREAK = r" ?[,;\\()] ?| - "
+_LONE_HOUSE_NUMBER = r"(?<=\A|[,;)] ?)([0-9]+[A-Z]?) ?, ?(?=[^ ,])"
 _UNIT = r" (?:(?:UNIT|APT|APARTMENT|SUITE|STE|FLAT) #?|# ?)(?:[A-Z]?[0-9][0-9A-Z-]*|[A-Z])\z"
 _OFFSET = r"\A[0-9]+ ?(?:'|FT|FEET) [NSEW]{1,2} OF "
-_JUNCTION = r" ?[/&@] ?| AND | AT "
+# The slash of a house number such as 12 1/2 joins no streets.
+_JUNCTION = r" ?(?:[&@]|(?<!\A[0-9]{1,6} [0-9])/|/(?![0-9] )) ?| AND | AT "
+_STREET_WORDS = "|".join(word for pair in ABBREVIATIONS.items() if pair[1].strip("NSEW") for word in pair)
+# What a part of a text looks like if it is the address, the surest sign first.
+_ADDRESS_SHAPES = (
+    rf"\A[0-9].* (?:{_STREET_WORDS})\b|\b(?:{_STREET_WORDS})(?: [0-9NSEW]+)?(?:{_JUNCTION})",
+    r"\A[0-9]+[A-Z]? ?\p{L}|[^ ] ?[/&@] ?[^ ]",
+    rf"\b(?:{_STREET_WORDS})\b",
+)
 _HASH_BASE = 1_000_000_007
 
 
 def bare_address(address: Column | str) -> Column:
-    """An address in capitals and single spaces, without notes, a unit or an offset such as ``50' N of``."""
-    unpunctuated = F.regexp_replace(F.regexp_replace(plain_form(address), _NOTES, ""), '[".]', "")
-    spaced = F.trim(F.regexp_replace(F.upper(unpunctuated), r"[\s\p{Z}]+", " "))
-    return F.regexp_replace(spaced, f"{_OFFSET}|{_UNIT}", "")
+    """An address in capitals and single spaces, without notes, a unit or an offset such as ``50' N of``.
+
+    Commas, brackets and the like cut a text into parts, of which the first with the shape of an address is kept,
+    wherever it stands. If none has that shape, the whole text is.
+    """
+    spaced = F.trim(F.regexp_replace(F.upper(F.translate(plain_form(address), '".', "")), r"[\s\p{Z}]+", " "))
+    parts = F.split(F.regexp_replace(spaced, _LONE_HOUSE_NUMBER, "$1 "), _PART_BREAK)
+
+    def first_like(shape: str) -> Column:
+        return F.get(F.filter(parts, lambda part: part.rlike(shape)), 0)
+
+    return F.regexp_replace(F.coalesce(*map(first_like, _ADDRESS_SHAPES), spaced), f"{_OFFSET}|{_UNIT}", "")
 
 
 def standard_form(bare: Column | str) -> Column:

@@ -10,11 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenlake.functions.ids import has_id, shifted_id
-from sirenlake.functions.lines import split_fields, stored_form
+from sirenlake.functions.lines import plain_form, split_fields, stored_form
 from sirenlake.functions.points import has_point
 from sirenlake.functions.text import has_odd_quotes
-from sirenlake.operators.keyed import latest
-from sirenlake.operators.skew import lookup
+from sirenlake.operators.skew import Lookup, lookup
 from sirenlake.plans.parsing import LINE_ORDER, accepted_lines, parse_stored_lines, rejected_lines
 from sirenlake.schema import CALL_FIELDS
 from sirenlake.sources.inputs import read_input
@@ -42,34 +41,63 @@ def _read_by_shape(rejected: DataFrame) -> DataFrame:
     )
 
 
-def _address_lengths() -> Column:
-    """Where the address may end: at the first separator, or at the last of all, outside quotes or before no space."""
-    head, separator = F.col("head"), F.col("separator")
+def _cuts_by_type(lines: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Per line, the length of the longest known type that follows a separator and ends its ``head``.
+
+    Every separator is tried that leaves no more than the longest type there is.
+    """
+    types = accepted.select("calltype").distinct().select(plain_form("calltype").alias("type")).distinct()
+    known = Lookup(types, ["type"], longest=F.max(F.length("type")))
+    # In a line, a type may have quotes around it and each of its own doubled.
+    end = F.right("head", F.lit(2 * (known.measured["longest"] or 0) + 3))
+    n_separators = F.length(end) - F.length(F.replace(end, "separator"))
+    endings = (
+        lines.select(*LINE_ORDER, "separator", end.alias("end"), F.posexplode(F.array_repeat(F.lit(0), n_separators)))
+        .select(*LINE_ORDER, F.expr("substring_index(end, separator, -1 - pos)").alias("ending"))
+        .select(*LINE_ORDER, plain_form("ending").alias("type"), F.length("ending").alias("length"))
+    )
+    return known.join(endings, "left_semi").groupBy(*LINE_ORDER).agg(F.max("length").alias("known_length"))
 
-    def matched(text: Column, pattern: str) -> Column:
-        return F.length(F.regexp_substr(text, F.replace(F.lit(pattern), F.lit(","), separator)))
 
-    first = F.coalesce(matched(head, r"\A[^,]*+[,]") - 1, F.length(head))
-    backwards = (r"\A[^,]*+[,]", r'\A(?:[^,"]++|"[^"]*+")*+[,]', r"(?s)\A.*?(?<! )[,]")
-    lasts = (F.length(head) - matched(F.reverse(head), pattern) for pattern in backwards)
-    return F.array_distinct(F.array_compact(F.array(first, *lasts)))
+def _cuts_by_shape() -> Column:
+    """The best ``grade`` among all the separators of a head, how many ``ties`` have it, and the last one's ``cut``.
+
+    A separator outside quotes is better than one inside, and one that no space follows, as one does in
+    ``Mill St, Rear``, is better than the others.
+    """
+
+    def tally(**values: Column | int) -> Column:
+        return F.struct(*(F.lit(value).alias(name) for name, value in values.items()))
+
+    def advance(state: Column, piece: Column) -> Column:
+        graded = 2 * (1 - state["in_quotes"]) + (~piece.startswith(" ")).cast("int")
+        grade = F.when(state["end"] < 0, -2).otherwise(graded)
+        return tally(
+            end=state["end"] + F.length(piece) + 1,
+            in_quotes=(state["in_quotes"] + has_odd_quotes(piece).cast("int")) % 2,
+            grade=F.greatest(grade, state["grade"]),
+            ties=F.when(grade > state["grade"], 1).otherwise(state["ties"] + (grade == state["grade"]).cast("int")),
+            cut=F.when(grade >= state["grade"], state["end"]).otherwise(state["cut"]),
+        )
+
+    pieces = F.split("head", F.format_string("[%s]", "separator"))
+    return F.aggregate(pieces, tally(end=-1, in_quotes=0, grade=-1, ties=0, cut=F.length("head")), advance)
 
 
 def _split_heads(lines: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Choose the separator that ends the address.
+    """Cut each head into address and type: before a known type, or else at its likeliest separator.
 
-    Best is one that leaves a known type, then one outside quotes, then one that no space follows, as one
-    does in ``Mill St, Rear``.
+    Where several are as likely, the last is taken and the line marked as ``undecided``.
     """
-    options = (
-        lines.withColumn("cut", F.explode(_address_lengths()))
-        .withColumn("address", stored_form("address", F.left("head", "cut")))
-        .withColumn("calltype", stored_form("calltype", F.substr("head", F.col("cut") + 2)))
+    cut = F.coalesce(F.length("head") - F.col("known_length") - 1, "shape.cut")
+    rated = lines.join(_cuts_by_type(lines, accepted), list(LINE_ORDER), "left")
+    return rated.withColumn("shape", F.when(F.isnull("known_length"), _cuts_by_shape())).withColumns(
+        {
+            "address": stored_form("address", F.left("head", cut)),
+            "calltype": stored_form("calltype", F.substr("head", cut + 2)),
+            "undecided": F.col("shape.ties") > 1,
+        }
     )
-    known = accepted.select("calltype").distinct().withColumn("known_length", F.length("calltype"))
-    merit = F.struct("known_length", ~has_odd_quotes("address"), ~F.col("calltype").startswith(" "), "cut")
-    rated = lookup(options, known, ["calltype"]).withColumn("merit", merit).drop("head", "tail")
-    return latest(rated, LINE_ORDER, ["merit"])
 
 
 def _repaired(lines: DataFrame) -> DataFrame:
@@ -92,6 +120,7 @@ def _repaired(lines: DataFrame) -> DataFrame:
     return lines.withColumn("location", mended).select(
         *LINE_ORDER,
         "reason",
+        "undecided",
         F.concat_ws(",", *(F.when(found, name) for name, found in faults.items())).alias("faults"),
         *(stored_form(name, F.col(name)) for name in CALL_FIELDS),
     )
@@ -124,14 +153,15 @@ def _ids_from_sequence(nameless: DataFrame, accepted: DataFrame) -> DataFrame:
 def salvage(parsed: DataFrame) -> DataFrame:
     """One row per refused line, with the call that it holds in stored form and the ``faults`` found.
 
-    ``status`` is ``recovered`` for a call that can be upserted, ``no_id`` for one whose incident is not
-    known, and ``unreadable`` for a line without a call. ``id_source`` tells whether the id is from the
-    ``line`` itself, from an accepted ``copy`` of the call, or from the ``sequence`` of its neighbours.
+    ``status`` is ``recovered`` for a call that can be upserted, ``ambiguous`` for one whose address might end in more
+    than one place, ``no_id`` for one whose incident is not known, and ``unreadable`` for a line without a call.
+    ``id_source`` tells whether the id is from the ``line`` itself, from an accepted ``copy`` of the call, or from the
+    ``sequence`` of its neighbours.
     """
     accepted = materialize(accepted_lines(parsed).select(*LINE_ORDER, "id", *_SAME_CALL))
     rejected = materialize(rejected_lines(parsed))
     readable = F.col("line").rlike(_AROUND_TIME)
-    calls = materialize(_repaired(_split_heads(_read_by_shape(rejected.where(readable)), accepted)))
+    calls = materialize(_repaired(_split_heads(materialize(_read_by_shape(rejected.where(readable))), accepted)))
 
     nameless = calls.where(~has_id())
     source = F.when(F.col("copy_id").isNotNull(), "copy").when(F.col("sequence_id").isNotNull(), "sequence")
@@ -146,7 +176,12 @@ def salvage(parsed: DataFrame) -> DataFrame:
         .unionByName(named, allowMissingColumns=True)
         .unionByName(rejected.where(~readable), allowMissingColumns=True)
     )
-    status = F.when(has_id(), "recovered").when(F.col("faults").isNotNull(), "no_id").otherwise("unreadable")
+    status = (
+        F.when(F.isnull("faults"), "unreadable")
+        .when(F.col("undecided"), "ambiguous")
+        .when(has_id(), "recovered")
+        .otherwise("no_id")
+    )
     return everything.select(*LINE_ORDER, "reason", status.alias("status"), "faults", "id_source", *CALL_FIELDS)
 
 

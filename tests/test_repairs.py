@@ -2,12 +2,13 @@
 
 from datetime import timedelta
 
+from sirenlake.functions.addresses import bare_address, standard_form
 from sirenlake.plans.addresses import standardize
 from sirenlake.plans.parsing import parse_stored_lines
 from sirenlake.plans.repairs import repair_times
 from sirenlake.plans.salvage import salvage
 from sirenlake.schema import CALL_FIELDS
-from tests.support import HEADER, NOON, call, clock, frame, line, lines_of, rows
+from tests.support import HEADER, NOON, applied, call, clock, frame, line, lines_of, rows
 
 
 def salvaged(spark, *lines):
@@ -28,6 +29,29 @@ def test_damaged_lines_give_back_their_calls(spark):
     assert rows(result, *CALL_FIELDS, "faults", "status") == expected
 
 
+def test_a_known_type_decides_among_several_commas_and_otherwise_the_line_is_ambiguous(spark):
+    damaged = [line(f"K{n}", address="1 Mill St, Rear", calltype=name) for n, name in enumerate(["Fall,No Injury", "A,B"])]
+    assert rows(salvaged(spark, line("K9", calltype='"Fall,No Injury"'), *damaged), "address", "calltype", "status") == [
+        ("1 Mill St, Rear", "Fall,No Injury", "recovered"),
+        ("1 Mill St, Rear,A", "B", "ambiguous"),
+    ]
+
+
+def test_the_address_is_found_wherever_it_stands_among_notes(spark):
+    forms = {
+        "Unit 4, 12 Mill St": "12 MILL ST",
+        "Unit 4, 99 Oak Av": "99 OAK AV",
+        "2nd floor; 99 Oak Av": "99 OAK AV",
+        "12, Mill St": "12 MILL ST",
+        "(rear) 12 Mill St": "12 MILL ST",
+        "12 Mill St - ask for Sam & Al": "12 MILL ST",
+        "12 1/2 Mill St": "12 1/2 MILL ST",
+        "Route 5/9 Mile Rd, 2 cars": "9 MILE RD / RTE 5",
+        "Town hall, back door": "TOWN HALL, BACK DOOR",
+    }
+    assert applied(spark, standard_form(bare_address("text")), forms) == forms
+
+
 def test_a_note_with_thousands_of_commas_comes_back_whole(spark):
     address = "1 Mill St" + ", then left" * 50_000
     assert rows(salvaged(spark, line("K1", address=address)), "address", "calltype") == [(address, "Brush Fire")]
