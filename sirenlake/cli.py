@@ -10,15 +10,17 @@ from pyspark.sql import DataFrame
 
 from sirenlake.functions.text import FIRE
 from sirenlake.jobs import JOBS
-from sirenlake.plans.batch import run_batch
+from sirenlake.plans.batch import run_batch, run_update
 from sirenlake.plans.documents import ShortTimeError
 from sirenlake.plans.loading import ResumableLoad
+from sirenlake.plans.mirror import Mirror
 from sirenlake.session import start_session
 from sirenlake.sources.call_files import FILES_PER_BATCH, watch_call_files
 from sirenlake.sources.commits import Output
 from sirenlake.sources.documents import DocumentBucket, MissingDocumentError
-from sirenlake.sources.inputs import watch_feed
+from sirenlake.sources.inputs import ChangedInputError
 from sirenlake.streaming.alerts import FireUpgrades, WatchWordAlerts
+from sirenlake.streaming.live import follow_feed
 from sirenlake.streaming.runtime import run_streams
 from sirenlake.streaming.upserts import CallUpserts, FileLoader, FireDocuments, TypeCounter
 from sirenlake.streaming.windows import AddressBursts, CallWindows, UncountedMessages
@@ -36,6 +38,10 @@ def _deliver(result: DataFrame, options: Namespace) -> None:
         result.show(options.rows, truncate=60)
 
 
+def _deliver_report(report: DataFrame, options: Namespace) -> None:
+    _deliver(report.orderBy(report.section != "counter", "section", report.value.desc(), "name"), options)
+
+
 def _batch(options: Namespace) -> None:
     """Rebuild the call table, the count table and the dated documents from a folder of call files."""
     report = run_batch(
@@ -47,7 +53,18 @@ def _batch(options: Namespace) -> None:
         keyword=options.keyword,
         strict=options.strict,
     )
-    _deliver(report.orderBy(report.section != "counter", "section", report.value.desc(), "name"), options)
+    _deliver_report(report, options)
+
+
+def _update(options: Namespace) -> None:
+    """Upsert call files into an existing catalog table, then rewrite the count table and the dated documents."""
+    places = options.calls_table, options.counts_table, options.format, options.files, options.bucket
+    _deliver_report(run_update(start_session(), *places, keyword=options.keyword, strict=options.strict), options)
+
+
+def _mirror(options: Namespace) -> None:
+    """Copy and verify the files of a folder of buckets that its mirror lacks."""
+    print(f"objects copied: {Mirror(start_session(), options.source, options.mirror).run()}")
 
 
 def _load(options: Namespace) -> None:
@@ -86,7 +103,7 @@ def _watch_feed(options: Namespace) -> None:
     jobs = [_FEED_JOBS[name](spark, options.output) for name in options.jobs]
     if options.watch_words:
         jobs.append(WatchWordAlerts(spark, options.output, spark.read.parquet(options.watch_words)))
-    run_streams(jobs, watch_feed(spark, options.inbox), options.every)
+    follow_feed(spark, options.inbox, options.output, jobs, options.every)
 
 
 def _jobs(options: Namespace) -> None:
@@ -123,13 +140,26 @@ def _parser() -> ArgumentParser:
     stream.add_argument("output", help="the folder for tables and checkpoints")
     stream.add_argument("--every", metavar="INTERVAL", help="such as '1 minute'; without it, stop once caught up")
 
-    batch = command("batch", _batch, result)
+    export = ArgumentParser(add_help=False)
+    export.add_argument("--keyword", default=FIRE, help="the word that selects calls for the documents")
+    export.add_argument("--strict", action="store_true", help="fail on a selected call without a date key")
+
+    batch = command("batch", _batch, result, export)
     batch.add_argument("files", help="a call file or a folder of them")
     batch.add_argument("database", help="the catalog database for the tables calls and call_types")
     batch.add_argument("bucket", help="where the documents go")
     batch.add_argument("--database-location", metavar="FOLDER", help="for a new database, instead of the warehouse")
-    batch.add_argument("--keyword", default=FIRE, help="the word that selects calls for the documents")
-    batch.add_argument("--strict", action="store_true", help="fail on a selected call without a date key")
+
+    update = command("update", _update, result, export)
+    update.add_argument("files", help="a call file or a folder of them, which may be empty")
+    update.add_argument("calls_table", help="the catalog table that holds the calls")
+    update.add_argument("counts_table", help="the catalog table for the counts")
+    update.add_argument("bucket", help="where the documents go")
+    update.add_argument("--format", default="parquet", help="the storage format of a new count table")
+
+    mirror = command("mirror", _mirror)
+    mirror.add_argument("source", help="a folder with one folder per bucket")
+    mirror.add_argument("mirror", help="where the copies go")
 
     load = command("load", _load)
     load.add_argument("files", help="a folder of call files")
@@ -150,7 +180,7 @@ def _parser() -> ArgumentParser:
     command("jobs", _jobs)
     run = command("run", _run, result)
     run.add_argument("job", choices=JOBS, metavar="job")
-    run.add_argument("data_dir", help="the folder that holds the input tables")
+    run.add_argument("data_dir", help="the folder that holds the input tables, or catalog:<database>")
     run.add_argument("--output", metavar="FOLDER", help="where the job keeps its tables and files")
     return parser
 
@@ -162,5 +192,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("sirenlake").setLevel(logging.INFO)
     try:
         options.action(options)
-    except (AnalysisException, MissingDocumentError, ShortTimeError) as error:
+    except (AnalysisException, ChangedInputError, MissingDocumentError, ShortTimeError) as error:
         sys.exit(str(error))

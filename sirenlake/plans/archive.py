@@ -17,7 +17,7 @@ from sirenlake.plans.documents import fire_calls, set_aside_undated
 from sirenlake.plans.loading import call_table
 from sirenlake.schema import CALL_FIELDS, CALL_SCHEMA
 from sirenlake.sources.documents import DocumentBucket
-from sirenlake.sources.inputs import read_input
+from sirenlake.sources.inputs import pin_input, read_input
 from sirenlake.sources.tables import KeyedTable, Table
 from sirenlake.sources.workspace import materialize, output_folder
 
@@ -153,7 +153,7 @@ def audit_archive_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def restore_calls_from_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Put archived calls back into the call table without overwriting what it holds."""
     folder = output_folder(spark, "restore_calls_from_archive", output)
-    call_table(spark, folder).seed(read_input(spark, data_dir, "calls"))
+    call_table(spark, folder).seed(pin_input(read_input(spark, data_dir, "calls"), folder, "calls"))
     return restore_calls(read_input(spark, data_dir, "call_archive"), folder)
 
 

@@ -1,7 +1,7 @@
 """The whole batch run: call files in; a call table, a count table and dated Fire documents out."""
 
 import logging
-from uuid import uuid4
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from sirenlake import sql_rules as sql
 from sirenlake.functions.text import FIRE, has_word
 from sirenlake.plans.documents import export_documents
-from sirenlake.plans.loading import call_table, load_files, restore_call_files
+from sirenlake.plans.loading import call_table, load_files, merged_with_files, restored_call_files
 from sirenlake.plans.type_counts import count_table, count_types
+from sirenlake.sources import filesystem
+from sirenlake.sources.catalog import ensure_database, folder_beside, replace_rows
 from sirenlake.sources.documents import DocumentBucket
 from sirenlake.sources.inputs import read_input
-from sirenlake.sources.tables import ensure_database
-from sirenlake.sources.workspace import output_folder
+from sirenlake.sources.workspace import materialize, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +35,24 @@ def _section(name: str, pairs: DataFrame) -> DataFrame:
     return pairs.toDF("name", "value").select(F.lit(name).alias("section"), "name", F.col("value").cast("bigint"))
 
 
+def _publish(
+    calls: DataFrame, bucket: DocumentBucket, folder: str, keyword: str, strict: bool
+) -> dict[str, int]:
+    counters = export_documents(calls, has_word("calltype", F.lit(keyword)), bucket, folder, strict)
+    counters["fire_calls"] = counters.pop("matched")
+    _read_one_back(bucket)
+    return counters
+
+
+def _report(call_types: DataFrame, bucket: DocumentBucket, counters: dict[str, int]) -> DataFrame:
+    named = (F.struct(F.lit(name), F.lit(value).cast("bigint")) for name, value in counters.items())
+    return (
+        _section("call_type", call_types.select("calltype", "count"))
+        .unionByName(_section("document", bucket.listing().select("call_date", "size_bytes")))
+        .unionByName(_section("counter", call_types.sparkSession.range(1).select(F.inline(F.array(*named)))))
+    )
+
+
 def run_batch(
     spark: SparkSession,
     input_folder: str,
@@ -59,23 +78,65 @@ def run_batch(
     call_types = counts.register(f"{database}.call_types")
 
     bucket = DocumentBucket(spark, bucket_location)
-    counters |= export_documents(calls, has_word("calltype", F.lit(keyword)), bucket, folder, strict)
-    counters["fire_calls"] = counters.pop("matched")
-    _read_one_back(bucket)
+    return _report(call_types, bucket, counters | _publish(calls, bucket, folder, keyword, strict))
 
-    named = (F.struct(F.lit(name), F.lit(value).cast("bigint")) for name, value in counters.items())
-    return (
-        _section("call_type", call_types.select("calltype", "count"))
-        .unionByName(_section("document", bucket.listing().select("call_date", "size_bytes")))
-        .unionByName(_section("counter", spark.range(1).select(F.inline(F.array(*named)))))
-    )
+
+def run_update(
+    spark: SparkSession,
+    calls_table: str,
+    counts_table: str,
+    storage_format: str,
+    input_folder: str,
+    bucket_location: str,
+    *,
+    keyword: str = FIRE,
+    strict: bool = False,
+) -> DataFrame:
+    """Upsert any call files in a folder into an existing catalog table, then count and publish that table anew.
+
+    Tables keep their format; a count table that does not exist yet gets ``storage_format``. Refused lines and calls
+    without a date key are kept in the folder ``<table>-kept`` of the database. Repeating a run changes nothing.
+    Returns the report of :func:`run_batch`, without the counts of lines.
+    """
+    folder = folder_beside(spark, calls_table, "kept")
+    if filesystem.names_in(spark, input_folder):
+        with merged_with_files(spark.table(calls_table), input_folder, folder) as merged:
+            replace_rows(merged, calls_table)
+    calls, bucket = spark.table(calls_table), DocumentBucket(spark, bucket_location)
+    replace_rows(count_types(calls).select("count", "calltype"), counts_table, storage_format)
+    return _report(spark.table(counts_table), bucket, _publish(calls, bucket, folder, keyword, strict))
+
+
+def _database_in(spark: SparkSession, folder: str) -> str:
+    """The name of the database of a job's folder, which is the same in every run."""
+    name = f"calls_{sha256(folder.encode()).hexdigest()[:16]}"
+    ensure_database(spark, name, f"{folder}/database")
+    return name
 
 
 def run_call_batch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run the whole batch on the delivered files, in a database of its own, and report on its outputs."""
+    """Run the whole batch on the delivered files, in the output folder's database, and report on its outputs."""
     folder = output_folder(spark, "run_call_batch", output)
-    files = restore_call_files(read_input(spark, data_dir, "call_lines"), folder)
-    return run_batch(spark, files, f"calls_{uuid4().hex}", f"{folder}/bucket", database_location=f"{folder}/database")
+    with restored_call_files(read_input(spark, data_dir, "call_lines"), folder) as files:
+        return run_batch(spark, files, _database_in(spark, folder), f"{folder}/bucket")
+
+
+def run_call_update(
+    spark: SparkSession, data_dir: str, output: str | None = None, storage_format: str = "parquet"
+) -> DataFrame:
+    """Run the recurring update on a named table of the standing calls, before and after the files are delivered."""
+    folder = output_folder(spark, "run_call_update", output)
+    database = _database_in(spark, folder)
+    tables = f"{database}.calls", f"{database}.call_types"
+    replace_rows(read_input(spark, data_dir, "calls"), tables[0], storage_format)
+
+    def run(number: int, files: str) -> DataFrame:
+        report = run_update(spark, *tables, storage_format, files, f"{folder}/bucket")
+        return materialize(report.select(F.lit(number).alias("run"), "*"))
+
+    first = run(1, f"{folder}/no_files")
+    with restored_call_files(read_input(spark, data_dir, "call_lines"), folder) as files:
+        return first.unionByName(run(2, files))
 
 
 BATCH_REPORT_SQL = f"""WITH {sql.LINES}, fires AS (SELECT * FROM loaded WHERE {sql.is_fire()})
@@ -88,3 +149,17 @@ UNION ALL SELECT 'counter', 'empty_key', count(*) FROM parsed WHERE width < 7
 UNION ALL SELECT 'counter', 'calls', count(*) FROM loaded
 UNION ALL SELECT 'counter', 'fire_calls', count(*) FROM fires
 UNION ALL SELECT 'counter', 'short_time', count(*) FROM fires WHERE length(calltime) < 10"""
+
+UPDATE_REPORTS_SQL = f"""WITH {sql.LINES},
+stored AS (
+    SELECT 1 AS run, {sql.FIELDS} FROM calls UNION ALL SELECT 2, {sql.FIELDS} FROM loaded
+    UNION ALL SELECT 2, {sql.FIELDS} FROM calls ANTI JOIN loaded USING (id)),
+fires AS (SELECT *, length(coalesce(calltime, '')) < 10 AS is_short FROM stored WHERE {sql.is_fire()}),
+runs AS (SELECT unnest([1, 2]) AS run)
+SELECT run, 'call_type' AS section, {sql.clean_type()} AS name, count(*) AS value FROM stored GROUP BY 1, 3
+UNION ALL SELECT run, 'document', calltime[:10], (1 + sum({sql.RECORD_BYTES}))::BIGINT
+          FROM fires WHERE NOT is_short GROUP BY 1, 3
+UNION ALL SELECT run, 'counter', 'calls', count(id) FROM runs LEFT JOIN stored USING (run) GROUP BY 1
+UNION ALL SELECT run, 'counter', 'fire_calls', count(id) FROM runs LEFT JOIN fires USING (run) GROUP BY 1
+UNION ALL SELECT run, 'counter', 'short_time', count(*) FILTER (is_short) FROM runs LEFT JOIN fires USING (run)
+          GROUP BY 1"""

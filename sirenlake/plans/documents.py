@@ -16,7 +16,7 @@ from sirenlake.operators.skew import lookup
 from sirenlake.schema import CALL_FIELDS, CALL_SCHEMA, RECORD_FIELDS
 from sirenlake.sources.commits import Batch
 from sirenlake.sources.documents import DocumentBucket
-from sirenlake.sources.inputs import read_input
+from sirenlake.sources.inputs import pin_input, read_input
 from sirenlake.sources.tables import Table
 from sirenlake.sources.workspace import materialize, measure, output_folder, scratch_scope
 
@@ -146,16 +146,17 @@ def export_fire_documents(
     folder = output_folder(spark, "export_fire_documents", output)
     bucket = DocumentBucket(spark, f"{folder}/bucket")
     export_documents(read_input(spark, data_dir, "calls"), is_fire(), bucket, folder, strict)
-    return lookup(bucket.read_calls(), bucket.listing().select("call_date", "size_bytes"), ["call_date"])
+    return bucket.read_calls(with_size=True)
 
 
 def refresh_fire_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the feed's writes to the stored Fire documents, writing and deleting only those that change."""
-    calls = read_input(spark, data_dir, "calls")
-    bucket = DocumentBucket(spark, f"{output_folder(spark, 'refresh_fire_documents', output)}/bucket")
+    """Apply the feed's writes to the stored Fire documents, rewriting only those that change."""
+    folder = output_folder(spark, "refresh_fire_documents", output)
+    calls, feed = (pin_input(read_input(spark, data_dir, name), folder, name) for name in ("calls", "call_feed"))
+    bucket = DocumentBucket(spark, f"{folder}/bucket")
     if bucket.version == 0:
         bucket.replace(fire_calls(calls))
-    return refresh_documents(bucket, calls, read_input(spark, data_dir, "call_feed"), Batch("call_feed", 0))
+    return refresh_documents(bucket, calls, feed, Batch("call_feed", 0))
 
 
 def export_topic_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

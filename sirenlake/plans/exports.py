@@ -2,19 +2,20 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from sirenlake import settings
 from sirenlake import sql_rules as sql
 from sirenlake.functions.lines import plain_form
 from sirenlake.functions.points import call_point, has_point
 from sirenlake.functions.text import clean_type, is_fire, place
-from sirenlake.functions.times import UNDATED, month_or_undated, valid_time
+from sirenlake.functions.times import month_or_undated, valid_time
 from sirenlake.plans.documents import select_for_export
 from sirenlake.schema import CALL_FIELDS
 from sirenlake.sources import exports
 from sirenlake.sources.inputs import read_input
-from sirenlake.sources.workspace import output_folder
+from sirenlake.sources.workspace import KEEP_OBSERVERS, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -53,16 +54,22 @@ def export_call_files(spark: SparkSession, data_dir: str, output: str | None = N
     return exports.read_csv(spark, location)
 
 
+def write_typed_calls(calls: DataFrame, location: str) -> tuple[DataFrame, dict[str, int]]:
+    """Store the typed calls by month; returns them with the counts of ``invalid_times`` and ``invalid_points``."""
+    seen = Observation()
+    invalid = F.count_if(F.isnull("called_at")).alias("invalid_times"), F.count_if(F.isnull("lat")).alias("invalid_points")
+    by_month = typed_calls(calls).withColumn("month", month_or_undated(F.col("called_at")))
+    with settings.overridden(calls.sparkSession, KEEP_OBSERVERS):
+        exports.write_folders(by_month.observe(seen, *invalid), location, "month", "parquet")
+    log.info("wrote %s: %s", location, seen.get)
+    written = exports.read_folders(calls.sparkSession, location, by_month.schema.toDDL(), "parquet")
+    return written.drop("month"), seen.get
+
+
 def build_typed_calls(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the all-text call table as a typed table by month, without losing a call."""
     location = f"{output_folder(spark, 'build_typed_calls', output)}/typed_calls"
-    typed = typed_calls(read_input(spark, data_dir, "calls"))
-    by_month = typed.withColumn("month", month_or_undated(F.col("called_at")))
-    exports.write_folders(by_month, location, "month", "parquet")
-    written = exports.read_folders(spark, location, by_month.schema.toDDL(), "parquet")
-    times, points = written.agg(F.count_if(F.col("month") == UNDATED), F.count_if(F.col("lat").isNull())).first()
-    log.info("%s has %d calls with an invalid time and %d with an invalid point", location, times, points)
-    return written.drop("month")
+    return write_typed_calls(read_input(spark, data_dir, "calls"), location)[0]
 
 
 FIRE_LINES_SQL = f"""

@@ -2,38 +2,63 @@
 
 import logging
 import math
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 from itertools import count, islice
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from sirenlake import settings
 from sirenlake import sql_rules as sql
-from sirenlake.operators.keyed import before_and_after, latest
-from sirenlake.plans.parsing import (
-    EMPTY_KEY,
-    LINE_ORDER,
-    TOO_WIDE,
-    accepted_lines,
-    parse_lines,
-    quarantine_table,
-    rejected_lines,
-    winning_lines,
-)
+from sirenlake.plans.parsing import DELIVERY_ORDER, EMPTY_KEY, TOO_WIDE, parse_lines, quarantine_table, settle_lines
 from sirenlake.schema import CALL_FIELDS, CALL_SCHEMA
-from sirenlake.sources.call_files import FILES_PER_BATCH, list_call_files, read_call_files, write_call_files
+from sirenlake.sources import filesystem
+from sirenlake.sources.call_files import (
+    FILES_PER_BATCH,
+    PACK_FILES_BY_SIZE,
+    list_call_files,
+    read_call_files,
+    write_call_files,
+)
 from sirenlake.sources.commits import Batch, Export
-from sirenlake.sources.filesystem import escape_pattern
-from sirenlake.sources.inputs import read_input
+from sirenlake.sources.inputs import pin_input, read_input
 from sirenlake.sources.tables import KeyedTable, Table
-from sirenlake.sources.workspace import materialize, output_folder, scratch_scope
+from sirenlake.sources.workspace import KEEP_OBSERVERS, output_folder, scratch_scope
 
 log = logging.getLogger(__name__)
 
 
-def call_table(spark: SparkSession, folder: str) -> KeyedTable:
+class Delivery(NamedTuple):
+    """What some files hold: a folder of winning ``calls``, one of ``refused`` lines, and counts of lines."""
+
+    calls: str
+    refused: str
+    counters: dict[str, int]
+
+
+def call_table(spark: SparkSession, folder: str, schema: str = CALL_SCHEMA) -> KeyedTable:
     """The keyed call table in a job's folder: seven text columns, where the later write of an id wins."""
-    return KeyedTable(spark, f"{folder}/calls", CALL_SCHEMA, ["id"])
+    return KeyedTable(spark, f"{folder}/calls", schema, ["id"])
+
+
+@contextmanager
+def unpacked(spark: SparkSession, files: str, folder: str, paths: Sequence[str] | None = None) -> Iterator[Delivery]:
+    """Turn files into Parquet with one scan, one shuffle and one write, for the tables in ``folder`` to take over."""
+    lines = Observation()
+    refusals = (F.count_if(F.col("outcome") == reason).alias(reason) for reason in (TOO_WIDE, EMPTY_KEY))
+    with filesystem.ScratchFolder(spark, folder, prefix="_delivery") as scratch:
+        calls, refused = (f"{scratch}/is_refused={value}" for value in ("false", "true"))
+        with scratch_scope(), settings.overridden(spark, PACK_FILES_BY_SIZE | KEEP_OBSERVERS):
+            parsed = parse_lines(read_call_files(spark, files, paths))
+            settled = settle_lines(parsed.observe(lines, F.count("*").alias("lines_read"), *refusals))
+            by_kind = filesystem.writer(settled.withColumn("is_refused", F.isnotnull("reason"))).partitionBy("is_refused")
+            by_kind.parquet(scratch, mode="append")
+        filesystem.make_folders(spark, calls, refused)
+        log.info("read %s: %s", files, lines.get)
+        yield Delivery(calls, refused, lines.get)
 
 
 def load_files(spark: SparkSession, files: str, folder: str) -> dict[str, int]:
@@ -41,34 +66,40 @@ def load_files(spark: SparkSession, files: str, folder: str) -> dict[str, int]:
 
     Returns the number of lines read, first lines included, and of lines refused for each reason.
     """
-    read, refused = Observation(), Observation()
-    refusals = (F.count_if(F.col("reason") == reason).alias(reason) for reason in (TOO_WIDE, EMPTY_KEY))
-    with scratch_scope():
-        lines = read_call_files(spark, files)
-        rejected = rejected_lines(parse_lines(lines.observe(read, F.count("*").alias("lines_read"))))
-        quarantine_table(spark, folder).replace(rejected.observe(refused, *refusals))
-        call_table(spark, folder).replace(winning_lines(parse_lines(lines)))
-    counters = read.get | refused.get
-    log.info("loaded %s: %s", files, counters)
-    return counters
+    with unpacked(spark, files, folder) as delivery:
+        quarantine_table(spark, folder).replace(delivery.refused)
+        call_table(spark, folder).replace(delivery.calls)
+        return delivery.counters
 
 
-def merge_files(spark: SparkSession, files: str, folder: str) -> DataFrame:
-    """Upsert the files into the call table in ``folder``; returns that table with each incident's ``change``.
+@contextmanager
+def merged_with_files(stored: DataFrame, files: str, folder: str) -> Iterator[DataFrame]:
+    """The stored calls with the files upserted, each with its ``change``. New refused lines are kept in ``folder``.
 
-    Only inserted and updated calls are written, so the cost of the write follows the delivery.
+    Any further columns of the stored calls stay as they are, and are null for an inserted call.
     """
-    calls = call_table(spark, folder)
-    parsed = parse_lines(read_call_files(spark, files))
-    quarantine = quarantine_table(spark, folder)
-    quarantine.append(rejected_lines(parsed).join(quarantine.read(), [*LINE_ORDER, "line"], "left_anti"))
+    spark, quarantine = stored.sparkSession, quarantine_table(stored.sparkSession, folder)
+    with unpacked(spark, files, folder) as delivery:
+        known = quarantine.read()
+        refused = spark.read.schema(known.schema).parquet(delivery.refused)
+        unknown = refused.join(known, ["file", "line_no", "line"], "left_anti")
+        quarantine.append(unknown if quarantine.version else delivery.refused)
+
+        call, before, after = F.struct(*CALL_FIELDS), F.col("before"), F.col("after")
+        delivered = spark.read.schema(CALL_SCHEMA).parquet(delivery.calls).select("id", call.alias("after"))
+        others = [name for name in stored.columns if name not in CALL_FIELDS]
+        change = F.when(after.isNull(), "kept").when(before.isNull(), "inserted").when(before == after, "same")
+        both = stored.select("id", call.alias("before"), *others).join(delivered, "id", "full")
+        winner = (F.coalesce(after, before)[name].alias(name) for name in CALL_FIELDS)
+        yield both.select(*winner, *others, change.otherwise("updated").alias("change"))
 
-    before, after = F.col("before"), F.col("after")
-    change = F.when(before.isNull(), "inserted").when(before == after, "same").otherwise("updated")
-    compared = before_and_after(calls.read(), materialize(winning_lines(parsed).select(*CALL_FIELDS)))
-    delivered = materialize(compared.select("after.*", change.alias("change")))
-    calls.upsert(delivered.where(F.col("change") != "same"))
-    return calls.read().join(delivered.select("id", "change"), "id", "left").fillna({"change": "kept"})
+
+def merge_files(spark: SparkSession, files: str, folder: str) -> DataFrame:
+    """Upsert the files into the call table in ``folder``; returns that table with each incident's ``change``."""
+    with_changes = call_table(spark, folder, f"{CALL_SCHEMA}, change string")
+    with merged_with_files(call_table(spark, folder).read(), files, folder) as merged:
+        with_changes.replace(merged)
+    return with_changes.read()
 
 
 class IncrementalLoad:
@@ -79,16 +110,16 @@ class IncrementalLoad:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema = f"{CALL_SCHEMA}, file_id bigint, line_no bigint, versions bigint"
-        self.calls = KeyedTable(spark, f"{folder}/loaded_calls", schema, ["id"], LINE_ORDER, ["versions"])
+        self.spark, self.folder = spark, folder
+        schema = f"{CALL_SCHEMA}, file_id bigint, delivery string, line_no bigint, versions bigint"
+        self.calls = KeyedTable(spark, f"{folder}/loaded_calls", schema, ["id"], DELIVERY_ORDER, ["versions"])
         self.quarantine = quarantine_table(spark, folder)
 
-    def apply(self, lines: DataFrame, batch: Batch) -> None:
-        """Take the numbered lines of some whole files. The batch is done once the call table has it."""
-        parsed = parse_lines(lines)
-        self.quarantine.append(rejected_lines(parsed), batch)
-        versions = accepted_lines(parsed).withColumn("versions", F.lit(1))
-        self.calls.upsert(latest(versions, ["id"], LINE_ORDER, ["versions"]), batch)
+    def apply(self, files: str, paths: Sequence[str], batch: Batch) -> None:
+        """Take some of the files under a folder. The batch is done once the call table has it."""
+        with unpacked(self.spark, files, self.folder, paths) as delivery:
+            self.quarantine.append(delivery.refused, batch)
+            self.calls.upsert(delivery.calls, batch)
 
 
 class ResumableLoad(IncrementalLoad):
@@ -102,7 +133,6 @@ class ResumableLoad(IncrementalLoad):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.spark = spark
         self.ledger = Table(spark, f"{folder}/file_ledger", "batch bigint, file_id bigint, path string")
 
     def finished_files(self) -> DataFrame:
@@ -118,8 +148,7 @@ class ResumableLoad(IncrementalLoad):
             paths = self._claim(listed, batch, files_per_batch)
             if not paths:
                 break
-            with scratch_scope():
-                self.apply(read_call_files(self.spark, *map(escape_pattern, paths)), batch)
+            self.apply(files, paths, batch)
             log.info("batch %d loaded %d files", number, len(paths))
         return self.calls.last_batch(self._WRITER) + 1 - first
 
@@ -127,38 +156,43 @@ class ResumableLoad(IncrementalLoad):
         """The paths of a batch: those of a stopped attempt at it, or else of the next ``size`` deliveries."""
         if not self.ledger.has_applied(batch):
             waiting = listed.join(self.ledger.read(), "path", "left_anti")
-            (last,) = waiting.select("file_id").distinct().orderBy("file_id").limit(size).agg(F.max("file_id")).first()
-            if last is None:
+            if waiting.isEmpty():
                 return []
-            self.ledger.append(waiting.where(F.col("file_id") <= last).withColumn("batch", F.lit(batch.number)), batch)
+            self.ledger.append(waiting.orderBy("delivery").limit(size).withColumn("batch", F.lit(batch.number)), batch)
         return [row.path for row in self.ledger.read().where(F.col("batch") == batch.number).collect()]
 
 
-def restore_call_files(call_lines: DataFrame, folder: str) -> str:
-    """Turn stored lines back into the files they came from, once per job folder; returns where they are."""
-    return Export(call_lines.sparkSession, f"{folder}/call_files").write_once(partial(write_call_files, call_lines))
+@contextmanager
+def restored_call_files(call_lines: DataFrame, folder: str) -> Iterator[str]:
+    """A folder that holds stored lines as the files they came from, for the length of a ``with`` block."""
+    with filesystem.ScratchFolder(call_lines.sparkSession, folder, prefix="call_files") as files:
+        with scratch_scope():
+            write_call_files(call_lines, files)
+        yield files
 
 
 def load_calls(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load gzipped call files into a fresh keyed table; an incident's last line wins and bad lines are kept aside."""
     folder = output_folder(spark, "load_calls", output)
-    load_files(spark, restore_call_files(read_input(spark, data_dir, "call_lines"), folder), folder)
+    with restored_call_files(read_input(spark, data_dir, "call_lines"), folder) as files:
+        load_files(spark, files, folder)
     return call_table(spark, folder).read()
 
 
 def upsert_call_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge delivered files into the standing calls, and mark each call inserted, updated, same or kept."""
+    """Merge delivered files into a copy of the standing calls, and mark each inserted, updated, same or kept."""
     folder = output_folder(spark, "upsert_call_files", output)
-    call_table(spark, folder).seed(read_input(spark, data_dir, "calls"))
-    return merge_files(spark, restore_call_files(read_input(spark, data_dir, "call_lines"), folder), folder)
+    call_table(spark, folder).replace(read_input(spark, data_dir, "calls"))
+    with restored_call_files(read_input(spark, data_dir, "call_lines"), folder) as files:
+        return merge_files(spark, files, folder)
 
 
 def resume_call_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the delivered files in batches, with a stop after the first and a restart from the ledger alone."""
     folder = output_folder(spark, "resume_call_load", output)
-    files = restore_call_files(read_input(spark, data_dir, "call_lines"), folder)
-    deliveries = list_call_files(spark, files).select("file_id").distinct().count()
-    files_per_batch = min(math.ceil(deliveries / 3), FILES_PER_BATCH)
+    call_lines = pin_input(read_input(spark, data_dir, "call_lines"), folder, "call_lines")
+    files = Export(spark, f"{folder}/call_files").write_once(partial(write_call_files, call_lines))
+    files_per_batch = min(math.ceil(list_call_files(spark, files).count() / 3), FILES_PER_BATCH)
     # The first sitting stops early, the second finishes, and the third finds nothing left to do.
     for max_batches in (1, None, None):
         load = ResumableLoad(spark, folder)

@@ -21,7 +21,13 @@ ACCEPTED = "accepted"
 TOO_WIDE = "too_wide"
 EMPTY_KEY = "empty_key"
 
+# What orders the lines that are kept in a table, and those that are read from files.
 LINE_ORDER = ("file_id", "line_no")
+DELIVERY_ORDER = ("delivery", "line_no")
+
+
+def _position(lines: DataFrame) -> list[str]:
+    return [name for name in (*LINE_ORDER, "file", "delivery") if name in lines.columns]
 
 
 def parse_lines(lines: DataFrame, escape: str = APOSTROPHE_ESCAPE) -> DataFrame:
@@ -36,9 +42,8 @@ def parse_lines(lines: DataFrame, escape: str = APOSTROPHE_ESCAPE) -> DataFrame:
         .when(width < len(LINE_FIELDS), EMPTY_KEY)
         .otherwise(ACCEPTED)
     )
-    return with_costly_column(lines, "fields", split_fields(F.col("line"))).select(
-        *LINE_ORDER, "line", width.alias("width"), outcome.alias("outcome"), *call_columns(F.col("fields"), escape)
-    )
+    found = [width.alias("width"), outcome.alias("outcome"), *call_columns(F.col("fields"), escape)]
+    return with_costly_column(lines, "fields", split_fields(F.col("line"))).select(*_position(lines), "line", *found)
 
 
 def parse_stored_lines(call_lines: DataFrame) -> DataFrame:
@@ -48,23 +53,41 @@ def parse_stored_lines(call_lines: DataFrame) -> DataFrame:
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:
     """The calls in the lines that the load takes, with their positions."""
-    return parsed.where(F.col("outcome") == ACCEPTED).select(*CALL_FIELDS, *LINE_ORDER)
+    return parsed.where(F.col("outcome") == ACCEPTED).select(*CALL_FIELDS, *_position(parsed))
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The lines that the load refuses, unchanged, with position, width and reason."""
     refused = parsed.where(~is_plainly_complete(F.col("line")) & F.col("outcome").isin(TOO_WIDE, EMPTY_KEY))
-    return refused.select(*LINE_ORDER, "line", "width", F.col("outcome").alias("reason"))
+    return refused.select(*_position(parsed), "line", "width", F.col("outcome").alias("reason"))
 
 
 def winning_lines(parsed: DataFrame) -> DataFrame:
-    """Per incident, the last accepted line of the last file that has one."""
+    """Per incident, the last accepted line of the last ``file_id`` that has one."""
     return latest(accepted_lines(parsed), ["id"], LINE_ORDER)
 
 
+def settle_lines(parsed: DataFrame) -> DataFrame:
+    """What a load keeps of the lines of files: the refused ones, and each incident's last with its ``versions``.
+
+    Both come out of one aggregate, so that the files are read and parsed once. Only refused lines have a ``reason``.
+    """
+    is_accepted = F.col("outcome") == ACCEPTED
+    refusal = {"file": "file", "line": "line", "width": "width", "reason": "outcome", "refused_no": "line_no"}
+    keyed = parsed.where(F.col("outcome") != FIRST_LINE).select(
+        *(F.when(is_accepted, F.col(name)).alias(name) for name in CALL_FIELDS),
+        *(F.when(~is_accepted, F.col(source)).alias(name) for name, source in refusal.items()),
+        *DELIVERY_ORDER,
+        "file_id",
+        F.lit(1).alias("versions"),
+    )
+    return latest(keyed, ["id", "file", "refused_no"], DELIVERY_ORDER, ["versions"]).drop("refused_no")
+
+
 def quarantine_table(spark: SparkSession, folder: str) -> Table:
-    """The table of refused lines in a job's folder."""
-    return Table(spark, f"{folder}/quarantine", "file_id bigint, line_no bigint, line string, width int, reason string")
+    """The table of refused lines in a job's folder; ``file`` is null for lines that were kept in a table."""
+    schema = "file_id bigint, line_no bigint, line string, width int, reason string, file string"
+    return Table(spark, f"{folder}/quarantine", schema)
 
 
 def audit_files(parsed: DataFrame) -> DataFrame:
@@ -121,8 +144,9 @@ def parse_call_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_call_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every refused line with its position and reason, for the sender to correct."""
     quarantine = quarantine_table(spark, output_folder(spark, "quarantine_call_lines", output))
-    quarantine.replace(rejected_lines(parse_stored_lines(read_input(spark, data_dir, "call_lines"))))
-    return quarantine.read()
+    rejected = rejected_lines(parse_stored_lines(read_input(spark, data_dir, "call_lines")))
+    quarantine.replace(rejected.withColumn("file", F.lit(None)))
+    return quarantine.read().drop("file")
 
 
 def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:

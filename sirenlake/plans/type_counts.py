@@ -9,7 +9,7 @@ from sirenlake.functions.text import clean_type
 from sirenlake.operators.keyed import before_and_after, winning_writes
 from sirenlake.operators.skew import lookup
 from sirenlake.sources.commits import Batch
-from sirenlake.sources.inputs import read_input
+from sirenlake.sources.inputs import pin_input, read_input
 from sirenlake.sources.tables import KeyedTable
 from sirenlake.sources.workspace import materialize, output_folder
 
@@ -95,18 +95,19 @@ def call_type_frequency(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def upsert_type_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write fresh counts onto the standing count table, leaving the types without calls as they are."""
+    """Write fresh counts onto a copy of the standing count table, leaving the types without calls as they are."""
     table = count_table(spark, output_folder(spark, "upsert_type_counts", output))
-    table.seed(read_input(spark, data_dir, "type_counts"))
+    table.replace(read_input(spark, data_dir, "type_counts"))
     return upsert_counts(table, count_types(read_input(spark, data_dir, "calls")))
 
 
 def adjust_type_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Update the type counts from the feed's writes, taking reclassified calls off their old type."""
-    calls = read_input(spark, data_dir, "calls")
-    table = count_table(spark, output_folder(spark, "adjust_type_counts", output))
+    folder = output_folder(spark, "adjust_type_counts", output)
+    calls, feed = (pin_input(read_input(spark, data_dir, name), folder, name) for name in ("calls", "call_feed"))
+    table = count_table(spark, folder)
     table.seed(count_types(calls))
-    return adjust_counts(table, calls, read_input(spark, data_dir, "call_feed"), Batch("call_feed", 0))
+    return adjust_counts(table, calls, feed, Batch("call_feed", 0))
 
 
 TYPE_FREQUENCY_SQL = f"""

@@ -1,121 +1,140 @@
 """Call files: text, usually gzipped, with one call per line after a first line that is skipped.
 
-A file's ``file_id`` orders the deliveries. It is the digits of the file's name read as one number, so both
-``calls-17.csv`` and ``calls-2022-10-05.csv`` will do, or is given by a folder ``file_id=<n>`` around the file.
-The files in such a folder are the volumes of one delivery, and only the first of them starts with a header.
+Files are delivered in the order of the numbers in their names, compared one after the other and at any length, so
+``calls-17.csv`` and ``calls-2022-10-05-3.csv`` will both do. Files with the same numbers, or none, follow the numbers
+and then the letters of their paths. A file's ``file_id`` is the digits of its name as one number, if that fits.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sirenlake import settings
-from sirenlake.operators.skew import hot_keys, lookup, task_count
-from sirenlake.sources.filesystem import batched_listing, writer
-from sirenlake.sources.workspace import materialize
+from sirenlake.operators.skew import input_bytes, lookup, task_count
+from sirenlake.sources.filesystem import batched_listing, escape_pattern, uri_parts
+from sirenlake.sources.objects import Layout, ObjectStore
 
 FILES_PER_BATCH = 10_000
 
-_DELIVERY_FOLDER = r"/file_id=(-?[0-9]+)/[^/]*\z"
+_GZIPPED_LINES = Layout(separator=b"\n", closing=b"\n", gzipped=True)
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_ORIGIN_SCHEMA = "file string, file_id bigint, delivery string"
 
 # Spark charges each file 4 MB for opening it, and so packs the largest of many small gzip files into a single task.
 PACK_FILES_BY_SIZE = {"spark.sql.files.openCostInBytes": "64k"}
 
 
-def _number_in(text: Column, pattern: str) -> Column:
-    return F.regexp_extract(text, pattern, 1).try_cast("bigint")
+def _describer(spark: SparkSession, folder: str):
+    """A function for tasks, from paths under a folder to their ``file``, ``file_id`` and ``delivery``.
 
+    ``file`` is the path inside the folder, and ``delivery`` a text by which files sort in their order of delivery.
+    """
+    root = f"{uri_parts(spark, folder)[2]}/"
+
+    def sortable(number: int) -> str:
+        digits = len(str(abs(number)))
+        return f"{500 + digits}{number}" if number >= 0 else f"{500 - digits}{10**digits + number:0{digits}}"
+
+    def origin(path: str) -> tuple[str, int | None, str]:
+        file = path.partition(root)[2] or path.rpartition("/")[2]
+        folders, _, name = re.sub(r"\.(bz2|lz4)\Z", "", file).rpartition("/")
+        in_name, in_folders = (re.findall("(?:(?<==)-)?[0-9]+", text) for text in (name, folders))
+        digits = re.fullmatch("-?[0-9]+", "".join(in_name) or "0")
+        file_id = int(digits[0]) if digits and -(2**63) <= int(digits[0]) < 2**63 else None
+        order = ("".join(sortable(int(number)) for number in numbers) for numbers in (in_name, in_folders))
+        return file, file_id, " ".join([*order, file])
+
+    def describe(paths: list[str]) -> pa.RecordBatch:
+        kind = pa.struct({"file": pa.string(), "file_id": pa.int64(), "delivery": pa.string()})
+        return pa.RecordBatch.from_struct_array(pa.array(list(map(origin, paths)), kind))
 
-def file_id_of(path: Column) -> Column:
-    """The delivery number of the file at a path."""
-    digits = F.regexp_replace(F.substring_index(path, "/", -1), r"%[0-9A-F]{2}|\.(?:bz2|lz4)\z|[^0-9]", "")
-    return F.coalesce(_number_in(path, _DELIVERY_FOLDER), _number_in(digits, "([0-9]{1,18})"), F.lit(0))
+    return describe
 
 
 def write_call_files(lines: DataFrame, folder: str, subfolders: Sequence[str] = ()) -> None:
-    """Add stored lines (``file_id``, ``line_no``, ``line``) to a folder as one gzip file per ``file_id``.
+    """Add stored lines (``file_id``, ``line_no``, ``line``) to a folder as one gzip file per ``file_id``, at any size.
 
-    One task has to write a gzip file and one has to read it, so a delivery with more lines than a task
-    should take is written as consecutive volumes. ``subfolders`` are columns that group whole files.
+    ``subfolders`` are columns that group whole files.
     """
-    tasks = task_count(lines)
-    oversized = hot_keys(lines, ["file_id"])
-    if oversized is None:
-        layouts = [lines.repartition(tasks, "file_id")]
-    else:
-        layouts = [
-            lines.where(~oversized).repartition(tasks, "file_id"),
-            lines.where(oversized).repartitionByRange(tasks, "file_id", "line_no"),
-        ]
-    for layout in layouts:
-        in_order = layout.sortWithinPartitions(*subfolders, "file_id", "line_no").select(*subfolders, "file_id", "line")
-        writer(in_order).mode("append").partitionBy(*subfolders, "file_id").text(folder, compression="gzip")
+    parts = (F.concat(F.lit(f"{column}="), F.col(column).cast("string")) for column in (*subfolders, "file_id"))
+    name = F.concat(F.concat_ws("/", *parts), F.lit(".csv.gz"))
+    items = lines.select(name.alias("name"), "line_no", F.col("line").alias("item"))
+    ObjectStore(lines.sparkSession, folder).write(items, _GZIPPED_LINES, order=["line_no"])
 
 
 def list_call_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_id`` and ``path`` of every file under a folder, without opening any."""
+    """``file``, ``file_id``, ``delivery`` and ``path`` of every file under a folder, without opening any."""
+    describe = _describer(spark, folder)
+
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (describe(batch["path"].to_pylist()).append_column("path", batch["path"]) for batch in batches)
+
     with batched_listing(spark):
         files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.select(file_id_of(F.col("path")).alias("file_id"), "path")
+    return files.select("path").mapInArrow(described, f"{_ORIGIN_SCHEMA}, path string")
+
 
+def watch_call_files(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """A stream of the ``folder`` and ``path`` of the files that land in a folder, for :func:`read_call_files`."""
+    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+    # By default a stream ignores files whose modification time is a week behind, as a late copy's can be.
+    files = reader.load(folder, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d", recursiveFileLookup=True)
+    return files.select(F.lit(folder).alias("folder"), "path")
 
-def _with_origin(text: DataFrame) -> DataFrame:
-    return text.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("line"),
-    )
 
+def _number_by_block(text: DataFrame, folder: str) -> DataFrame:
+    """Count off the lines of a file scan as they pass, starting again with each ``block`` that a task reads."""
+    describe = _describer(text.sparkSession, folder)
 
-def read_call_files(spark: SparkSession, *paths: str) -> DataFrame:
-    """The lines of the given files, folders or patterns, as :func:`number_lines` returns them."""
-    with batched_listing(spark):
-        text = spark.read.text(list(paths), recursiveFileLookup=True)
-    with settings.overridden(spark, PACK_FILES_BY_SIZE):
-        return number_lines(_with_origin(text))
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, count = None, 0
+        for batch in filter(len, batches):
+            new_file = pc.run_end_encode(batch["file_path"]).run_ends.to_numpy()[:-1]
+            starts = np.union1d(new_file, np.flatnonzero(np.diff(batch["block"], prepend=-1)))
+            sizes, blocks = np.diff(starts, append=len(batch)), batch.drop_columns("line").take(starts).to_pylist()
+            line_no = np.arange(1, len(batch) + 1) - np.repeat(starts, sizes)
+            line_no[: sizes[0]] += count if blocks[0] == current else 0
+            current, count = blocks[-1], line_no[-1]
+            origins = describe([unquote(block["file_path"]) for block in blocks])
+            lines = origins.take(np.repeat(np.arange(len(blocks)), sizes)).append_column("line_no", pa.array(line_no))
+            yield lines.append_column("line", batch["line"]).append_column("block", batch["block"])
 
+    block = F.col("_metadata.file_block_start").alias("block")
+    lines = text.select("_metadata.file_path", block, F.col("value").alias("line"))
+    return lines.mapInArrow(number, f"{_ORIGIN_SCHEMA}, line_no bigint, line string, block bigint")
 
-def watch_call_files(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """A stream of the lines of the files that land in a folder. Pass its batches to :func:`number_lines`."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    # By default a stream ignores files whose modification time is a week behind, as a late copy's can be.
-    return _with_origin(reader.option("maxFileAge", "36500d").text(folder, recursiveFileLookup=True))
+
+def _number_across_blocks(lines: DataFrame) -> DataFrame:
+    """Go on counting from one block of a file to the next, which takes a first pass to learn the blocks' lengths."""
+    before = F.sum("count").over(Window.partitionBy("file").orderBy("block")) - F.col("count")
+    blocks = lines.groupBy("file", "block").count().select("file", "block", before.alias("before"))
+    return lookup(lines, blocks, ["file", "block"]).withColumn("line_no", F.col("line_no") + F.col("before"))
 
 
-def number_lines(text: DataFrame) -> DataFrame:
-    """``file_id``, ``line_no``, ``line`` and ``is_first`` for lines that come straight from a file scan.
+def read_call_files(spark: SparkSession, folder: str, paths: Sequence[str] | None = None) -> DataFrame:
+    """The lines of a file, of all files under a folder, or of those of them that ``paths`` lists.
 
-    The task that reads a file, or a block of an uncompressed one, only counts off its lines and lands
-    them as Parquet, which any number of tasks can then parse. The blocks' line counts turn these local
-    counters into line numbers, so no line is shuffled or sorted.
+    The columns are ``file``, ``file_id``, ``delivery``, ``line_no``, ``line`` and ``is_first``. A gzip file is read
+    once, by one task that numbers its lines on the way; if it is large, it deals them out for all tasks to parse.
     """
-    landed = materialize(text.withColumn("counter", F.monotonically_increasing_id()))
-
-    path = F.col("path")
-    reading_order = ["delivery", _number_in(path, r"/part-([0-9]+)[^/]*\z"), "path", "block"]
-    so_far = Window.partitionBy("file_id").orderBy(*reading_order)
-    blocks = (
-        landed.groupBy("path", "block")
-        .agg(F.min("counter").alias("first_counter"), F.count("*").alias("lines"))
-        .withColumn("file_id", file_id_of(path))
-        .withColumn("delivery", F.regexp_replace(path, _DELIVERY_FOLDER, ""))
-        .select(
-            "path",
-            "block",
-            "file_id",
-            "first_counter",
-            (F.sum("lines").over(so_far) - F.col("lines")).alias("lines_before"),
-            (~F.lag("delivery").over(so_far).eqNullSafe(F.col("delivery"))).alias("opens_delivery"),
-        )
-    )
-    offset = F.col("counter") - F.col("first_counter")
-    return lookup(landed, blocks, ["path", "block"]).select(
-        "file_id",
-        (F.col("lines_before") + offset + 1).alias("line_no"),
-        "line",
-        (F.col("opens_delivery") & (offset == 0)).alias("is_first"),
-    )
+    with batched_listing(spark):
+        text = spark.read.text(list(map(escape_pattern, [folder] if paths is None else paths)), recursiveFileLookup=True)
+    is_gzip, limit = F.col("_metadata.file_name").endswith(".gz"), settings.max_segment_bytes(spark)
+    is_large, columns = F.col("_metadata.file_size") > limit, ["file", "file_id", "delivery", "line_no", "line"]
+
+    lines = _number_by_block(text.where(is_gzip & ~is_large), folder).select(*columns)
+    if input_bytes(text) > limit:
+        large = _number_by_block(text.where(is_gzip & is_large), folder).select(*columns)
+        lines = lines.unionByName(large.repartition(task_count(text), "file", "line_no"))
+    if not all(path.endswith(".gz") for path in text.inputFiles()):
+        lines = lines.unionByName(_number_across_blocks(_number_by_block(text.where(~is_gzip), folder)).select(*columns))
+    return lines.withColumn("is_first", F.col("line_no") == 1)
 
 
 def mark_first_lines(lines: DataFrame) -> DataFrame:

@@ -27,11 +27,12 @@ class Batch(NamedTuple):
 
 
 class Commit(NamedTuple):
-    """The state of an output after ``version`` writes: its folders, and each writer's last batch."""
+    """The state of an output after ``version`` writes: its folders, each writer's last batch, and its table name."""
 
     version: int
     parts: Parts
     batches: dict[str, int]
+    name: str | None = None
 
 
 class Output:
@@ -55,6 +56,11 @@ class Output:
         """Whether the batch is already part of the output."""
         return batch is not None and batch.number <= self.last_batch(batch.writer)
 
+    def mark(self, batch: Batch) -> None:
+        """Record a batch that leaves the content as it is."""
+        head = self._head()
+        self._commit(head, head.parts, batch)
+
     def unused_paths(self) -> list[str]:
         """Folders of replaced, unfinished or still running writes, for a retention policy to expire.
 
@@ -93,7 +99,7 @@ class Output:
     def _commit(self, head: Commit, parts: Parts, batch: Batch | None = None) -> None:
         """Follow ``head`` with a new commit; fails if another writer has done so first."""
         batches = head.batches | ({batch.writer: batch.number} if batch else {})
-        commit = Commit(head.version + 1, parts, batches)
+        commit = Commit(head.version + 1, parts, batches, head.name)
         filesystem.publish_text(self.spark, self._commit_file(commit.version), json.dumps(commit._asdict()))
         self._known = commit
 

@@ -1,86 +1,39 @@
-"""A bucket of JSON array documents, one per key, on any Hadoop file system or object store.
+"""A bucket of JSON array documents, each one plain file that anyone can open by its key.
 
-    <bucket>/index/                                          which documents the bucket holds
-    <bucket>/documents/<generation>/document=<name>/*.txt    one document
+    <bucket>/10%2F05%2F2022.json    the document of the key 10/05/2022, at any size; see :func:`document_name`
+    <bucket>/_index/, _claims/      which documents are ours and how many calls they hold; readers need neither
 
-Every write puts its documents in a new generation and then commits the index. Emptying the bucket,
-rewriting a document and deleting one therefore all take effect at once, or not at all.
-
-A document is one file. Only one that is too large for a task is stored as segments
-``document=<name>.<number>``, which are written in parallel and give the array when joined in order.
+Documents are replaced one by one, each at once. The library removes no file of a bucket, so a document that is left
+without calls is rewritten as the empty array and no longer listed. Keys are claimed before they are written, which
+lets the next run do the same for whatever a stopped one left. Files that others put in the bucket are not touched.
 """
 
-import math
 from collections.abc import Iterator, Sequence
-from functools import reduce
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirenlake import settings
 from sirenlake.functions.records import call_of, record_json, records_in, without_line_breaks
-from sirenlake.functions.text import or_empty
-from sirenlake.operators.skew import Lookup, lookup, task_count
-from sirenlake.schema import CALL_FIELDS, RECORD_FIELDS
-from sirenlake.sources import filesystem
+from sirenlake.operators.skew import lookup
+from sirenlake.schema import RECORD_FIELDS
 from sirenlake.sources.commits import Batch
+from sirenlake.sources.objects import Layout, ObjectStore, as_name, keys_in, name_of
 from sirenlake.sources.tables import Table
-from sirenlake.sources.workspace import materialize
+from sirenlake.sources.workspace import materialize, scratch_scope
 
-_FILE_PATH = r"/([^/]+)/document=([^/.]+)(?:[.]([0-9]+))?/[^/]+\z"
-_DOCUMENT_ID = ["generation", "name"]
-_LABEL_LENGTH = 60
-_RECORD_FRAME_BYTES = sum(len(f'"{field}":"",') for field in RECORD_FIELDS.values()) + len("{}")
+_SUFFIX = ".json"
+_JSON_ARRAY = Layout(b"[", b",", b"]")
+# A quote inside a JSON string is escaped, so these bytes occur only between two records.
+_NEXT_RECORD = f',{{"{next(iter(RECORD_FIELDS.values()))}":'.encode()
 
 
 class MissingDocumentError(LookupError):
     """A bucket holds no document under the given key."""
 
 
-def _document_name(keys: Sequence[str]) -> Column:
-    """A folder name that is safe and unique whatever the keys hold: a readable label and a digest."""
-    label = F.regexp_replace(F.concat_ws(" ", *keys), "[^A-Za-z0-9]+", "-")
-    digest = F.substring(F.sha2(F.to_json(F.array(*keys)), 256), 1, 32)
-    return F.concat_ws("_", F.substring(label, 1, _LABEL_LENGTH), digest)
-
-
-def plan_documents(calls: DataFrame, keys: Sequence[str]) -> Lookup:
-    """Per document: its number of calls, and into how many segments they must be spread."""
-    size = sum(F.octet_length(or_empty(name)) for name in CALL_FIELDS) + _RECORD_FRAME_BYTES
-    planned = calls.groupBy(*keys).agg(
-        F.count("*").alias("n_calls"),
-        (F.sum(size) / settings.max_segment_bytes(calls.sparkSession)).alias("volume"),
-        F.min(F.xxhash64("id")).alias("opener"),
-        F.max(F.xxhash64("id")).alias("closer"),
-    )
-    n_segments = F.when(F.col("opener") == F.col("closer"), 1).otherwise(F.ceil("volume"))
-    return Lookup(planned.withColumn("n_segments", n_segments), keys, volume=F.sum("volume"))
-
-
-def render_documents(calls: DataFrame, plan: Lookup) -> DataFrame:
-    """The keys, ``segment``, ``n_segments`` and ``body`` of every document segment."""
-    digest, last = F.xxhash64("id"), F.col("n_segments") - 1
-    # The first and the last segment carry the brackets, so each is given a call to make sure it exists.
-    segment = (
-        F.when(digest == F.col("opener"), 0)
-        .when(digest == F.col("closer"), last)
-        .otherwise(F.pmod(digest, F.col("n_segments")))
-    )
-    body = F.concat(
-        F.when(F.col("segment") == 0, "[").otherwise(","),
-        F.array_join(F.sort_array(F.collect_list("record")), ","),
-        F.when(F.col("segment") == last, "]").otherwise(""),
-    )
-    # A task holds its segments in memory, so there is one task for each segment's worth of text.
-    tasks = max(task_count(calls), math.ceil(plan.measured["volume"] or 0))
-    return (
-        plan.join(calls, "inner")
-        .select(*plan.keys, segment.alias("segment"), "n_segments", record_json().alias("record"))
-        .repartition(tasks, *plan.keys, "segment")
-        .groupBy(*plan.keys, "segment", "n_segments")
-        .agg(body.alias("body"))
-    )
+def document_name(*key: str) -> str:
+    """The path of a document inside its bucket: the percent-encoded parts of its key, and ``.json``."""
+    return "/".join(map(name_of, key)) + _SUFFIX
 
 
 class DocumentBucket:
@@ -90,16 +43,14 @@ class DocumentBucket:
     """
 
     def __init__(self, spark: SparkSession, location: str, keys: Sequence[str] = ("call_date",)):
-        self.spark = spark
         self.keys = list(keys)
-        self._root = f"{location}/documents"
-        columns = ", ".join(f"{name} string" for name in (*keys, "generation", "name"))
-        self._index = Table(spark, f"{location}/index", f"{columns}, n_calls bigint, n_segments bigint")
-        self._full_scan: dict[int, DataFrame] = {}
+        self._store = ObjectStore(spark, location)
+        self._index = Table(spark, f"{location}/_index", "name string, n_items bigint, size_bytes bigint")
+        self._claims = Table(spark, f"{location}/_claims", "name string")
 
     @property
     def version(self) -> int:
-        """The number of writes so far."""
+        """The number of finished writes so far."""
         return self._index.version
 
     def has_applied(self, batch: Batch | None) -> bool:
@@ -107,93 +58,86 @@ class DocumentBucket:
         return self._index.has_applied(batch)
 
     def replace(self, calls: DataFrame) -> None:
-        """Empty the bucket and store the calls, which carry the key columns, as one document per key."""
-        self._index.replace(self._store(calls))
+        """Make the calls, which carry the key columns and are read twice, the bucket's only content."""
+        was_used = self._claims.version > 0
+        earlier = self._live().select("name").unionByName(self._claims.read()).distinct() if was_used else None
+        self._claims.append(self._names(calls))
+        self._rewrite(earlier, calls)
+        self._claims.truncate()
 
     def update(self, changed: DataFrame, calls: DataFrame, batch: Batch | None = None) -> None:
         """Rewrite the documents whose keys are the rows of ``changed`` from ``calls``, and touch no other.
 
-        A changed document for which there are no calls is deleted. ``changed`` is read several times.
+        ``changed`` is read several times. ``calls`` may come from the very documents that are rewritten.
         """
         if not self.has_applied(batch):
-            changed = changed.select(*self.keys)
-            kept = self._index.read().join(changed, self.keys, "left_anti")
-            rewritten = self._store(materialize(lookup(calls, changed, self.keys, "left_semi")))
-            self._index.replace(kept.unionByName(rewritten), batch)
+            self._claims.replace(self._claims.read().unionByName(self._names(changed)).distinct())
+            self._rewrite(self._names(changed), materialize(lookup(calls, changed, self.keys, "left_semi")), batch)
+
+    def listing(self) -> DataFrame:
+        """The keys, ``n_calls`` and ``size_bytes`` of every document, as the file system has them."""
+        stored = self._store.listing().join(self._live().drop("size_bytes"), "name")
+        return stored.select(*self._key_columns(), F.col("n_items").alias("n_calls"), "size_bytes")
 
     def contents(self) -> DataFrame:
         """The keys and ``n_calls`` of every document, from the index alone."""
-        return self._index.read().select(*self.keys, "n_calls")
-
-    def listing(self) -> DataFrame:
-        """The keys, ``n_calls`` and ``size_bytes`` of every document, as stored, less the final line end."""
-        return self._files().groupBy(*self.keys, "n_calls").agg(F.sum(F.col("length") - 1).alias("size_bytes"))
+        return self._live().select(*self._key_columns(), F.col("n_items").alias("n_calls"))
 
     def read_text(self, wanted: Sequence[str] | DataFrame | None = None) -> DataFrame:
-        """The keys, ``segment`` and ``body`` of the wanted documents, read whole, line breaks dropped."""
+        """The keys, ``size_bytes`` and ``body`` of the wanted documents, line breaks dropped, by ``segment``."""
+        entries = self._entries(wanted).select(*self._key_columns(), "name", "size_bytes")
         body = without_line_breaks(F.col("content").cast("string"))
-        return self._files(wanted).select(*self.keys, "segment", body.alias("body"))
+        return self._store.read(entries, _NEXT_RECORD).select(*self.keys, "size_bytes", "segment", body.alias("body"))
 
-    def read_calls(self, wanted: Sequence[str] | DataFrame | None = None) -> DataFrame:
-        """The keys and the call columns of every record of the wanted documents."""
+    def read_calls(self, wanted: Sequence[str] | DataFrame | None = None, with_size: bool = False) -> DataFrame:
+        """The keys and the call columns of every record of the wanted documents, and their ``size_bytes`` if asked."""
         # A segment holds whole records between its leading "[" or "," and its closing "]", if any.
         body = F.col("body")
         array = F.concat(F.lit("["), F.substr(body, F.lit(2)), F.when(body.endswith("]"), "").otherwise("]"))
-        records = self.read_text(wanted).select(*self.keys, F.explode(records_in(array)).alias("record"))
-        return records.select(*self.keys, *call_of(F.col("record")))
+        records = self.read_text(wanted).withColumn("record", F.explode(records_in(array)))
+        return records.select(*self.keys, *call_of(F.col("record")), *(["size_bytes"] if with_size else []))
 
     def download(self, key: Sequence[str]) -> Iterator[str]:
         """The text of one document, a segment at a time."""
         return (row.body for row in self.read_text(key).orderBy("segment").toLocalIterator())
 
     def unused_paths(self) -> Iterator[str]:
-        """The files of replaced, deleted and unfinished documents and old indexes, for a retention policy to expire."""
-        if self.version:
-            unused = self._scan([self._root]).join(self._index.read(), _DOCUMENT_ID, "left_anti")
-            yield from (row.path for row in unused.select("path").toLocalIterator())
-            yield from self._index.unused_paths()
-
-    def _store(self, calls: DataFrame) -> DataFrame:
-        """Write a new generation of documents; returns its index rows."""
-        generation = uuid4().hex
-        plan = plan_documents(calls, self.keys)
-        name = _document_name(self.keys)
-        suffix = F.when(F.col("n_segments") > 1, F.format_string(".%09d", "segment")).otherwise("")
-        files = render_documents(calls, plan).select(F.concat(name, suffix).alias("document"), "body")
-        filesystem.writer(files).partitionBy("document").text(f"{self._root}/{generation}")
-        entries = plan.table.select(*self.keys, "n_calls", "n_segments")
-        return entries.withColumns({"generation": F.lit(generation), "name": name})
-
-    def _folders(self, wanted: Sequence[str] | DataFrame | None) -> list[str]:
-        """What a scan must list: one path per wanted document, or for all documents one per generation."""
-        index = self._index.read()
+        """The emptied documents and old indexes, for a retention policy to expire."""
+        emptied = self._index.read().where(F.col("n_items") == 0).join(self._store.listing(), "name", "left_semi")
+        yield from (f"{self._store.location}/{row.name}" for row in emptied.toLocalIterator())
+        yield from self._index.unused_paths()
+        yield from self._claims.unused_paths()
+
+    def _name(self) -> Column:
+        return F.concat(F.concat_ws("/", *map(as_name, self.keys)), F.lit(_SUFFIX)).alias("name")
+
+    def _names(self, keyed: DataFrame) -> DataFrame:
+        return keyed.select(*self.keys).distinct().select(self._name())
+
+    def _key_columns(self) -> list[Column]:
+        parts = keys_in(F.left("name", F.length("name") - len(_SUFFIX)), len(self.keys))
+        return [parts[number].alias(key) for number, key in enumerate(self.keys)]
+
+    def _live(self) -> DataFrame:
+        return self._index.read().where(F.col("n_items") > 0)
+
+    def _entries(self, wanted: Sequence[str] | DataFrame | None) -> DataFrame:
         if wanted is None:
-            return [f"{self._root}/{row.generation}" for row in index.select("generation").distinct().collect()]
+            return self._live()
         if isinstance(wanted, DataFrame):
-            entries = index.join(wanted.select(*self.keys), self.keys, "left_semi").collect()
-        else:
-            has_key = (F.col(name) == value for name, value in zip(self.keys, wanted, strict=True))
-            entries = index.where(reduce(Column.__and__, has_key)).take(1)
-            if not entries:
-                raise MissingDocumentError(f"no document under {', '.join(wanted)}")
-        return [
-            f"{self._root}/{entry.generation}/document={entry.name}{'.*' if entry.n_segments > 1 else ''}"
-            for entry in entries
-        ]
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        with filesystem.batched_listing(self.spark):
-            files = reader.load(folders)
-        generation, name, segment = (F.regexp_extract("path", _FILE_PATH, group) for group in (1, 2, 3))
-        return files.withColumns(
-            {"generation": generation, "name": name, "segment": F.coalesce(segment.try_cast("bigint"), F.lit(0))}
-        )
-
-    def _files(self, wanted: Sequence[str] | DataFrame | None = None) -> DataFrame:
-        """The files of the wanted documents, each with its index row. The whole bucket is listed once per version."""
-        version = self.version
-        if wanted is None and version not in self._full_scan:
-            self._full_scan = {version: self._scan(self._folders(None))}
-        files = self._full_scan[version] if wanted is None else self._scan(self._folders(wanted))
-        return lookup(files, self._index.read(), _DOCUMENT_ID, "inner")
+            return self._live().join(self._names(wanted), "name", "left_semi")
+        entry = self._live().where(F.col("name") == document_name(*wanted))
+        if entry.isEmpty():
+            raise MissingDocumentError(f"no document under {', '.join(wanted)}")
+        return entry
+
+    def _rewrite(self, outdated: DataFrame | None, calls: DataFrame, batch: Batch | None = None) -> None:
+        """Store the calls' documents, empty the other ``outdated`` ones, and enter both in the index."""
+        with scratch_scope():
+            records = calls.select(self._name(), record_json().alias("item"))
+            written = self._store.write(records, _JSON_ARRAY, order=["item"])
+            if outdated is not None:
+                bare = outdated.join(written, "name", "left_anti").withColumn("item", F.lit(""))
+                written = written.unionByName(self._store.write(bare, _JSON_ARRAY).withColumn("n_items", F.lit(0)))
+                written = written.unionByName(self._index.read().join(written, "name", "left_anti"))
+            self._index.replace(written, batch)

@@ -14,6 +14,13 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def uri_parts(spark: SparkSession, location: str) -> tuple[str, str, str]:
+    """The scheme, authority and absolute path that Spark takes a location to mean."""
+    system, path = _resolve(spark, location)
+    uri = system.makeQualified(path).toUri()
+    return uri.getScheme(), uri.getAuthority() or "", uri.getPath()
+
+
 def escape_pattern(path: str) -> str:
     """A path in the form in which Spark's readers, which take patterns, find that very file."""
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
@@ -31,6 +38,13 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(path)] if system.exists(path) else []
 
 
+def make_folders(spark: SparkSession, *folders: str) -> None:
+    """Create those of the folders that do not exist."""
+    for folder in folders:
+        system, path = _resolve(spark, folder)
+        system.mkdirs(path)
+
+
 def bytes_in(spark: SparkSession, folder: str) -> int:
     """The total size of the files under a folder."""
     system, path = _resolve(spark, folder)
@@ -54,12 +68,12 @@ def publish_text(spark: SparkSession, location: str, text: str) -> None:
         raise FileExistsError(f"another writer has created {location}")
 
 
-def move_into(spark: SparkSession, location: str, folder: str) -> None:
-    """Move a file or folder into another folder, where it appears at once on file systems that can rename."""
+def move(spark: SparkSession, location: str, new_location: str) -> None:
+    """Give a file or folder a place that is still free, where it appears at once on file systems that can rename."""
     system, source = _resolve(spark, location)
-    _, target = _resolve(spark, f"{folder}/{source.getName()}")
-    if not (system.mkdirs(target.getParent()) and system.rename(source, target)):
-        raise OSError(f"could not move {location} into {folder}")
+    _, target = _resolve(spark, new_location)
+    if system.exists(target) or not (system.mkdirs(target.getParent()) and system.rename(source, target)):
+        raise OSError(f"could not move {location} to {new_location}")
 
 
 def writer(rows: DataFrame) -> DataFrameWriter:
@@ -77,10 +91,17 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
 class ScratchFolder:
     """A folder with a fresh, random name. It is the only kind of path that this library ever removes."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.location = f"{parent}/scratch-{uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "scratch"):
+        self.location = f"{parent}/{prefix}-{uuid4().hex}"
         self._system, self._path = _resolve(spark, self.location)
 
+    def __enter__(self) -> str:
+        self._system.mkdirs(self._path)
+        return self.location
+
+    def __exit__(self, *error) -> None:
+        self.remove()
+
     def remove(self) -> None:
         """Remove the folder now."""
         self._system.delete(self._path, True)

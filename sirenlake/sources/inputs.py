@@ -1,15 +1,60 @@
-"""The input tables, kept as ``<data_dir>/<name>.parquet`` (a file or a folder of files)."""
+"""The input tables: ``<data_dir>/<name>.parquet`` (a file or a folder of files), or the tables of a database."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sirenlake.schema import INPUT_SCHEMAS
+from sirenlake.sources import filesystem
+from sirenlake.sources.commits import Batch, Output
+from sirenlake.sources.objects import ObjectStore, keys_in
+
+CATALOG = "catalog:"
+
+
+class ChangedInputError(ValueError):
+    """A job that resumes in a folder was given other input than it began with."""
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan one input table with its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Scan one input table with its declared schema.
+
+    ``catalog:<database>`` in place of a folder names catalog tables, in any format. In a folder, the archive may
+    also be the documents themselves, as ``call_archive/<bucket>/<key>``.
+    """
+    schema = INPUT_SCHEMAS[name]
+    if data_dir.startswith(CATALOG):
+        return spark.table(f"{data_dir.removeprefix(CATALOG)}.{name}").to(StructType.fromDDL(schema))
+    if name == "call_archive" and filesystem.exists(spark, f"{data_dir}/{name}"):
+        return read_buckets(spark, f"{data_dir}/{name}").to(StructType.fromDDL(schema))
+    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_buckets(spark: SparkSession, location: str) -> DataFrame:
+    """The plain files of a folder of buckets, whoever wrote them: the archive's columns, ``name`` and ``size_bytes``."""
+    store = ObjectStore(spark, location)
+    objects, key = store.read(store.listing().where(F.col("name").contains("/"))), keys_in(F.col("name"), 2)
+    named = objects.withColumns({"bucket": key[0], "object_key": key[1], "body": F.col("content").cast("string")})
+    return named.drop("segment", "content")
 
 
 def watch_feed(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of the feed messages that land in a folder as Parquet files."""
-    return spark.readStream.schema(INPUT_SCHEMAS["call_feed"]).parquet(folder, recursiveFileLookup=True)
+    # By default a stream ignores files whose modification time is a week behind, as a late copy's can be.
+    reader = spark.readStream.schema(INPUT_SCHEMAS["call_feed"]).option("maxFileAge", "36500d")
+    return reader.parquet(folder, recursiveFileLookup=True)
+
+
+def pin_input(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """The rows, once it is certain that they are those with which the job in ``folder`` began, if it has.
+
+    A job that skips what it has already done would otherwise pass over a changed input in silence.
+    """
+    digest = F.xxhash64(*(part for column in rows.columns for part in (F.isnull(column), F.col(column))))
+    count, total = rows.agg(F.count("*"), F.sum(digest.cast("decimal(38)"))).first()
+    fingerprint, pin = Batch(f"{count} rows, digest {total}", 0), Output(rows.sparkSession, f"{folder}/inputs/{name}")
+    if not pin.version:
+        pin.mark(fingerprint)
+    elif not pin.has_applied(fingerprint):
+        raise ChangedInputError(f"{name} has changed since the job in {folder} began; give it a new output folder")
+    return rows

@@ -1,17 +1,30 @@
 """Parquet tables whose writes are all-or-nothing and safe to retry."""
 
 from collections.abc import Iterable, Sequence
+from functools import partial, reduce
+from itertools import batched
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sirenlake import settings
 from sirenlake.operators.keyed import latest
+from sirenlake.operators.skew import has_small_input
 from sirenlake.sources import filesystem
-from sirenlake.sources.commits import Batch, Output, Parts
+from sirenlake.sources.catalog import point_table_at
+from sirenlake.sources.commits import Batch, Commit, Output, Parts
 
 _WRITTEN_IN = "_written_in"
 
+# Rows for a table, or a new folder of Parquet files that holds them, which the table then takes over as it is.
+Rows = DataFrame | str
+
+# A lookup by key reads at least a page of each column. Up to so many keys are handed to the Parquet reader for that.
+_SMALL_PAGES = {"parquet.page.row.count.limit": 1000, "parquet.dictionary.page.size": 16 * 1024}
+_MAX_PUSHED_KEYS = 1000
+
 
 class Table(Output):
     """A table that can be replaced or appended to."""
@@ -26,12 +39,12 @@ class Table(Output):
         """The rows as of now; later writes do not change them."""
         return self._scan(self._head().parts)
 
-    def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
+    def replace(self, rows: Rows, batch: Batch | None = None) -> None:
         """Empty the table and fill it with the rows, in one step."""
         if not self.has_applied(batch):
             self._commit(self._head(), self._write(rows), batch)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+    def append(self, rows: Rows, batch: Batch | None = None) -> None:
         """Add the rows to the table."""
         if not self.has_applied(batch):
             head = self._head()
@@ -47,15 +60,14 @@ class Table(Output):
         self._commit(self._head(), {})
 
     def register(self, name: str) -> DataFrame:
-        """Drop and recreate a catalog table over the present rows, and return that table."""
+        """Drop and recreate a catalog table that shows these rows, after later writes too, and return that table."""
         catalog = self.spark.catalog
         if catalog.tableExists(name) and catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} is not an external table; dropping it would delete its data")
-        if len(self._head().parts) != 1:
-            self.replace(self.read())
-        (part,) = self._head().parts
         self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": name})
-        return catalog.createTable(name, self._folder(part), "parquet", self.read().schema)
+        if (head := self._head()).name != name:
+            self._commit(head._replace(name=name), head.parts)
+        return catalog.createTable(name, self._folder(*self._head().parts), "parquet", self.read().schema)
 
     def _scan(self, parts: Iterable[str]) -> DataFrame:
         folders = [self._folder(part) for part in parts]
@@ -64,8 +76,21 @@ class Table(Output):
             return self.spark.range(1).select(*nulls).limit(0)
         return self.spark.read.schema(self._schema).parquet(*folders)
 
-    def _write(self, rows: DataFrame) -> Parts:
-        return self._new_part(filesystem.writer(rows.to(self._schema)).parquet)
+    def _write(self, rows: Rows) -> Parts:
+        if isinstance(rows, str):
+            return self._new_part(partial(filesystem.move, self.spark, rows))
+        return self._new_part(self._writer(rows).parquet)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return filesystem.writer(rows.to(self._schema))
+
+    def _commit(self, head: Commit, parts: Parts, batch: Batch | None = None) -> None:
+        """A registered table is kept in a single folder, which its name follows."""
+        if head.name and len(parts) != 1:
+            parts = self._write(self._merge(self._scan(parts)))
+        super()._commit(head, parts, batch)
+        if head.name and self.spark.catalog.tableExists(head.name):
+            point_table_at(self.spark, head.name, self._folder(*parts))
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         return rows
@@ -102,19 +127,19 @@ class KeyedTable(Table):
         super().__init__(spark, location, f"{schema}, {_WRITTEN_IN} bigint")
         self.keys, self.order, self.totals = list(keys), list(order), list(totals)
 
-    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
+    def upsert(self, rows: Rows, batch: Batch | None = None) -> None:
         """Write rows by key. The rows must not repeat a key."""
         self.append(rows, batch)
 
     def read(self) -> DataFrame:
         """The winning row of every key.
 
-        While the oldest part holds most of the table, its rows that no upsert has touched are not sorted.
+        While the upserts are few enough to broadcast, the rows of the oldest part are neither shuffled nor sorted.
         """
         parts = self._head().parts
         names = list(parts)
         oldest, newer = names[:1], names[1:]
-        if not newer or 2 * parts[names[0]] < sum(parts.values()):
+        if not newer or sum(map(parts.get, newer)) > min(parts[names[0]], settings.max_broadcast_bytes(self.spark) / 8):
             return self._winners(names)
         upserted = self._scan(newer).select(*self.keys)
         touched = self.read_keys(upserted) if self.order or self.totals else self._winners(newer)
@@ -122,23 +147,36 @@ class KeyedTable(Table):
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
         """The winning rows of the keys that occur in ``wanted``."""
-        stored = self._scan(self._head().parts)
+        stored = self._candidates(wanted)
         met = stored.join(wanted.select(*self.keys), self.keys, "left_semi").select(*stored.columns)
         return self._merge(met).drop(_WRITTEN_IN)
 
+    def _candidates(self, wanted: DataFrame) -> DataFrame:
+        return self._scan(self._head().parts)
+
     def _winners(self, parts: Sequence[str]) -> DataFrame:
         rows = self._scan(parts)
         return (self._merge(rows) if len(parts) > 1 else rows).drop(_WRITTEN_IN)
 
-    def _write(self, rows: DataFrame) -> Parts:
-        return super()._write(rows.withColumn(_WRITTEN_IN, F.lit(self._known.version + 1)))
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return super()._writer(rows.withColumn(_WRITTEN_IN, F.lit(self._known.version + 1)))
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         return latest(rows, self.keys, [*self.order, _WRITTEN_IN], self.totals)
 
 
-def ensure_database(spark: SparkSession, name: str, location: str | None = None) -> str:
-    """Create a catalog database unless it exists, by default in the warehouse; returns its folder."""
-    clause = "" if location is None else " LOCATION :location"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name){clause}", args={"name": name, "location": location})
-    return spark.catalog.getDatabase(name).locationUri
+class SortedTable(KeyedTable):
+    """A keyed table whose files are sorted by its first key, so that looking up a few keys reads a few pages."""
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return super()._writer(rows.sortWithinPartitions(*self.keys)).options(**_SMALL_PAGES)
+
+    def _candidates(self, wanted: DataFrame) -> DataFrame:
+        stored, key = super()._candidates(wanted), self.keys[0]
+        if has_small_input(stored):
+            return stored
+        values = [value for (value,) in wanted.select(key).dropna().distinct().take(_MAX_PUSHED_KEYS + 1)]
+        if len(values) > _MAX_PUSHED_KEYS:
+            return stored
+        # Of a list of more than ten values, the reader would use only the least and the greatest.
+        return stored.where(reduce(or_, (F.col(key).isin(*ten) for ten in batched(values, 10)), F.lit(False)))

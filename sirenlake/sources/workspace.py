@@ -19,6 +19,11 @@ _SCRATCH_FORMAT = {"parquet.enable.dictionary": False, "parquet.block.size": 8 *
 # Shuffle files otherwise stay on the executors' disks until the next garbage collection happens to release them.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# A plan that turns out to give no rows is otherwise replaced by an empty table, and what it observed is lost.
+KEEP_OBSERVERS = {
+    "spark.sql.adaptive.optimizer.excludedRules": "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
+}
+
 _scope: ContextVar[list[ScratchFolder] | None] = ContextVar("scratch_scope", default=None)
 
 

@@ -77,6 +77,7 @@ class FireUpgrades(StreamJob):
     """Reports incidents that are rewritten as Fire calls within an hour. It remembers the last hour's writes."""
 
     name = "fire_upgrades"
+    needs_order = True
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)

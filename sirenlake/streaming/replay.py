@@ -1,7 +1,8 @@
 """Playing stored input to stream jobs, to backfill or rebuild their tables.
 
 The input is written out once, in stages, and then moved into an inbox a stage at a time. After each stage the
-jobs resume from their checkpoints, take it in and stop again. A replay that is repeated goes on where it stopped.
+jobs resume from their checkpoints, take it in and stop again. A replay that is repeated goes on where it stopped,
+and refuses any other input than it began with.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,7 +16,7 @@ from sirenlake.operators.skew import input_bytes, lookup, task_count
 from sirenlake.sources import filesystem
 from sirenlake.sources.call_files import watch_call_files, write_call_files
 from sirenlake.sources.commits import Export
-from sirenlake.sources.inputs import watch_feed
+from sirenlake.sources.inputs import pin_input, watch_feed
 from sirenlake.streaming.runtime import StreamJob, run_streams
 
 _MIN_STAGES, _MAX_STAGES = 3, 1000
@@ -40,13 +41,14 @@ def _play(
     jobs: Sequence[StreamJob],
 ) -> None:
     spark, inbox = stored.sparkSession, f"{folder}/inbox"
+    pin_input(stored, folder, "replayed")
     staged = Export(spark, f"{folder}/staged").write_once(write)
     with settings.overridden(spark, {"spark.sql.shuffle.partitions": task_count(stored)}):
         if filesystem.exists(spark, inbox):
             run_streams(jobs, watch(spark, inbox))
         for name in sorted(filesystem.names_in(spark, staged)):
             if name.startswith("stage="):
-                filesystem.move_into(spark, f"{staged}/{name}", inbox)
+                filesystem.move(spark, f"{staged}/{name}", f"{inbox}/{name}")
                 run_streams(jobs, watch(spark, inbox))
 
 

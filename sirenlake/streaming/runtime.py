@@ -1,8 +1,7 @@
 """What all stream jobs share: how they start, stop and resume, and how they tell new rows from repeated ones."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from typing import ClassVar
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,12 +33,13 @@ class StreamJob(ABC):
 
     Spark's checkpoint makes a repeated batch hold the same rows, and the tables ignore a batch that they
     already have. ``table`` must be the one that :meth:`apply` writes last: while it lacks a batch, the
-    batch is done again from the same state. ``tuning`` holds any session settings that the stream needs.
+    batch is done again from the same state. A job that ``needs_order`` forgets old messages, and so must not
+    be given one that was received before those of an earlier batch.
     """
 
     name: str
     table: Table
-    tuning: ClassVar[dict[str, str]] = {}
+    needs_order = False
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -57,7 +57,7 @@ class StreamJob(ABC):
         """Run every ``interval`` until stopped, or without one until the input at hand is done."""
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self._run).trigger(**trigger)
-        with settings.overridden(self.spark, _STREAM_SETTINGS | self.tuning):
+        with settings.overridden(self.spark, _STREAM_SETTINGS):
             return writer.start(checkpointLocation=self.checkpoint)
 
     def _run(self, rows: DataFrame, number: int) -> None:
@@ -71,10 +71,15 @@ class StreamJob(ABC):
 
 
 def run_streams(jobs: Sequence[StreamJob], stream: DataFrame, interval: str | None = None) -> None:
-    """Run jobs side by side, as :meth:`StreamJob.start` does, and wait for them. If one fails, all are stopped."""
+    """Run jobs side by side, as :meth:`StreamJob.start` does, and wait for them."""
+    await_all(job.start(stream, interval) for job in jobs)
+
+
+def await_all(starting: Iterable[StreamingQuery]) -> None:
+    """Wait for queries to end. If one fails, or fails to start, all are stopped."""
     queries = []
     try:
-        queries.extend(job.start(stream, interval) for job in jobs)
+        queries.extend(starting)
         running = queries
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
@@ -88,14 +93,13 @@ def with_batch_time(stream: DataFrame) -> DataFrame:
     return stream.withColumn("batch_time", F.current_timestamp())
 
 
-def is_first_sighting(condition: Column | None = None) -> Column:
-    """A streaming aggregate: whether a group's first row (that meets the condition) is in this micro-batch.
+def is_first_sighting() -> Column:
+    """A streaming aggregate: whether all of a changed group's rows are in this micro-batch.
 
-    It needs :func:`with_batch_time`. This gives what ``dropDuplicates`` does, but combines rows before the
-    shuffle, so that many copies of one key do not pile up in one task.
+    It needs :func:`with_batch_time`, but only as a label: the answer holds if the clock is set back. This gives what
+    ``dropDuplicates`` does, but combines rows before the shuffle, so that copies of one key do not pile up in one task.
     """
-    time = F.col("batch_time")
-    return F.min(time if condition is None else F.when(condition, time)).eqNullSafe(F.max(time))
+    return F.min("batch_time") == F.max("batch_time")
 
 
 def without_redeliveries(messages: DataFrame) -> DataFrame:

@@ -16,19 +16,18 @@ from sirenlake.operators.keyed import winning_writes
 from sirenlake.plans.loading import IncrementalLoad
 from sirenlake.plans.type_counts import apply_moves, count_table, type_moves
 from sirenlake.schema import CALL_FIELDS, CALL_SCHEMA, INPUT_SCHEMAS
-from sirenlake.sources.call_files import PACK_FILES_BY_SIZE, number_lines
 from sirenlake.sources.commits import Batch
 from sirenlake.sources.documents import DocumentBucket
-from sirenlake.sources.inputs import read_input
-from sirenlake.sources.tables import KeyedTable
+from sirenlake.sources.inputs import pin_input, read_input
+from sirenlake.sources.tables import KeyedTable, SortedTable
 from sirenlake.sources.workspace import materialize, output_folder
 from sirenlake.streaming.replay import play_call_files, play_feed
 from sirenlake.streaming.runtime import StreamJob
 
 
-def _live_table(spark: SparkSession, location: str, schema: str = CALL_SCHEMA) -> KeyedTable:
-    """A table of incidents in which the highest ``msg_id`` wins; a row without one loses to any message."""
-    return KeyedTable(spark, location, f"{schema}, msg_id bigint", ["id"], ["msg_id"])
+def _incident_table(spark: SparkSession, location: str, schema: str) -> SortedTable:
+    """What a job remembers of each incident's write with the highest ``msg_id``, laid out for lookups by id."""
+    return SortedTable(spark, location, f"id string, {schema}, msg_id bigint", ["id"], ["msg_id"])
 
 
 def _effective_writes(table: KeyedTable, messages: DataFrame, *compared: str) -> DataFrame:
@@ -45,7 +44,6 @@ class FileLoader(StreamJob):
     """Upserts call files into a keyed table as they land, and quarantines the lines it refuses."""
 
     name = "file_loader"
-    tuning = PACK_FILES_BY_SIZE
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -53,7 +51,9 @@ class FileLoader(StreamJob):
         self.table = self.load.calls
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.load.apply(number_lines(rows), batch)
+        # The stream lets no more files into a batch than its ``files_per_batch``.
+        if files := rows.collect():
+            self.load.apply(files[0].folder, [file.path for file in files], batch)
 
 
 class CallUpserts(StreamJob):
@@ -64,7 +64,8 @@ class CallUpserts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.keyless = KeyedTable(spark, f"{folder}/keyless_messages", INPUT_SCHEMAS["call_feed"], ["msg_id"])
-        self.table = _live_table(spark, f"{folder}/live_calls")
+        # A standing call has no ``msg_id``, and so loses to any message.
+        self.table = KeyedTable(spark, f"{folder}/live_calls", f"{CALL_SCHEMA}, msg_id bigint", ["id"], ["msg_id"])
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         self.keyless.upsert(rows.where(~has_id()).distinct(), batch)
@@ -79,7 +80,7 @@ class TypeCounter(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.counts = count_table(spark, folder)
-        self.table = _live_table(spark, f"{folder}/incident_types", "id string, calltype string")
+        self.table = _incident_table(spark, f"{folder}/incident_types", "calltype string")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         writes = _effective_writes(self.table, rows.select("id", clean_type().alias("calltype"), "msg_id"), "calltype")
@@ -88,7 +89,7 @@ class TypeCounter(StreamJob):
 
 
 class FireDocuments(StreamJob):
-    """Keeps one Fire document per date current, rewriting or deleting only those that a batch changes.
+    """Keeps one Fire document per date current, rewriting only those that a batch changes.
 
     The calls themselves live in the documents alone. Per incident the job remembers just where it is filed
     and a digest of its record, so a batch reads no document that it leaves as it is.
@@ -99,7 +100,7 @@ class FireDocuments(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.bucket = DocumentBucket(spark, f"{folder}/bucket")
-        self.table = _live_table(spark, f"{folder}/filings", "id string, call_date string, digest binary")
+        self.table = _incident_table(spark, f"{folder}/filings", "call_date string, digest binary")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         digest = F.when(F.col("call_date").isNotNull(), F.unhex(F.sha2(record_json(), 256)))
@@ -128,7 +129,7 @@ def stream_upsert_calls(spark: SparkSession, data_dir: str, output: str | None =
     """Apply the live writes to the standing calls, safe against late and redelivered messages."""
     folder = output_folder(spark, "stream_upsert_calls", output)
     job = CallUpserts(spark, folder)
-    job.table.seed(read_input(spark, data_dir, "calls").withColumn("msg_id", F.lit(None)))
+    job.table.seed(pin_input(read_input(spark, data_dir, "calls"), folder, "calls").withColumn("msg_id", F.lit(None)))
     play_feed(read_input(spark, data_dir, "call_feed"), folder, job)
     return job.table.read()
 

@@ -43,6 +43,7 @@ class CallWindows(StreamJob):
     """Counts distinct incidents and Fire incidents per hour of call time, every quarter of an hour."""
 
     name = "call_windows"
+    needs_order = True
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -52,18 +53,19 @@ class CallWindows(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # A counted call time lies within the delay limit of its arrival, so within twice that of any earlier one.
+        as_fire = F.explode(F.when(is_fire(), F.lit([False, True])).otherwise(F.lit([False])))
         return (
             with_batch_time(_with_timeliness(stream).where(F.col("reason").isNull()))
-            .select("id", "batch_time", is_fire().alias("is_fire"), as_instant(F.col("called_at")).alias("instant"))
+            .select("id", "batch_time", as_fire.alias("as_fire"), as_instant(F.col("called_at")).alias("instant"))
             .withWatermark("instant", f"{2 * MAX_DELAY_SECONDS + 1} seconds")
-            .groupBy(F.window("instant", "60 minutes", "15 minutes"), "id")
-            .agg(is_first_sighting().alias("is_new"), is_first_sighting(F.col("is_fire")).alias("is_new_fire"))
+            .groupBy(F.window("instant", "60 minutes", "15 minutes"), "id", "as_fire")
+            .agg(is_first_sighting().alias("is_new"))
         )
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        gains = rows.groupBy(from_seconds(F.unix_seconds("window.start")).alias("window_start")).agg(
-            F.count_if("is_new").alias("incidents"), F.count_if("is_new_fire").alias("fire_incidents")
-        )
+        by_window = rows.where("is_new").groupBy(from_seconds(F.unix_seconds("window.start")).alias("window_start"))
+        as_fire = F.col("as_fire")
+        gains = by_window.agg(F.count_if(~as_fire).alias("incidents"), F.count_if(as_fire).alias("fire_incidents"))
         self.table.upsert(gains, batch)
 
 
@@ -89,6 +91,7 @@ class AddressBursts(StreamJob):
     """
 
     name = "address_bursts"
+    needs_order = True
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)

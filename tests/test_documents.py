@@ -6,14 +6,18 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from sirenlake.plans import archive
 from sirenlake.plans.documents import fire_calls, refresh_documents
-from sirenlake.plans.exports import plain_calls
+from sirenlake.plans.exports import plain_calls, write_typed_calls
+from sirenlake.plans.mirror import Mirror
 from sirenlake.schema import LINE_FIELDS
-from sirenlake.sources import exports
+from sirenlake.sources import exports, filesystem
 from sirenlake.sources.commits import Batch, Export
-from sirenlake.sources.documents import DocumentBucket, MissingDocumentError
-from tests.support import call, frame, message, rows
+from sirenlake.sources.documents import DocumentBucket, MissingDocumentError, document_name
+from sirenlake.sources.objects import as_name, keys_in, name_of
+from tests.support import applied, call, frame, message, rows
 
 
 def on_day(day):
@@ -26,41 +30,66 @@ def filled_bucket(spark, folder, calls):
     return bucket
 
 
-def test_each_date_is_one_file_that_any_json_parser_reads(spark, tmp_path):
+def incidents_in(folder):
+    """What a reader without Spark finds in each document of a bucket."""
+    return {file.name: [record["incidentId"] for record in json.loads(file.read_bytes())] for file in folder.glob("*.json")}
+
+
+def test_each_date_is_one_file_that_opens_by_its_key_alone(spark, tmp_path):
     bucket = filled_bucket(spark, tmp_path, [call("B", address="é"), call("A"), call("C", calltime=on_day(6))])
-    bodies = [file.read_bytes().rstrip(b"\n") for file in sorted(tmp_path.rglob("*.txt"))]
-    assert [[record["incidentId"] for record in json.loads(body)] for body in bodies] == [["A", "B"], ["C"]]
+    bodies = [(tmp_path / document_name(key)).read_bytes() for key in ("10/05/2022", "10/06/2022")]
+    assert incidents_in(tmp_path) == {"10%2F05%2F2022.json": ["A", "B"], "10%2F06%2F2022.json": ["C"]}
     assert rows(bucket.listing()) == [("10/05/2022", 2, len(bodies[0])), ("10/06/2022", 1, len(bodies[1]))]
 
 
-def test_a_huge_date_is_written_in_segments_that_join_to_one_array(cramped, tmp_path):
+def test_a_huge_date_is_still_one_file_but_is_read_in_segments(cramped, tmp_path):
     incidents = [f"K{number:02}" for number in range(40)]
-    bucket = filled_bucket(cramped, tmp_path, [call(incident) for incident in incidents])
-    body = "".join(bucket.download(["10/05/2022"]))
-    assert len(list(tmp_path.rglob("*.txt"))) > 5
-    assert sorted(record["incidentId"] for record in json.loads(body)) == incidents
+    bucket = filled_bucket(cramped, tmp_path, [call(incident, address=',{"address":') for incident in incidents])
+    body = (tmp_path / "10%2F05%2F2022.json").read_text()
+    assert incidents_in(tmp_path) == {"10%2F05%2F2022.json": incidents}
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["10%2F05%2F2022.json", "_claims", "_index"]
+    segments = list(bucket.download(["10/05/2022"]))
+    assert len(segments) > 5 and "".join(segments) == body
     assert rows(bucket.listing()) == [("10/05/2022", 40, len(body))]
 
 
 def test_reading_by_key_opens_only_that_document_and_drops_line_breaks(spark, tmp_path):
     bucket = filled_bucket(spark, tmp_path, [call("A"), call("B", calltime=on_day(6))])
-    (file,) = tmp_path.rglob("document=10-05-2022*/*.txt")
-    body = file.read_text().rstrip("\n")
+    file = tmp_path / document_name("10/05/2022")
+    body = file.read_text()
     file.write_text(body.replace(",", ",\r\n"))
-    document = bucket.read_text(["10/05/2022"])
-    assert rows(document, "body") == [(body,)]
-    assert sum(path.endswith(".txt") for path in document.inputFiles()) == 1
+    (tmp_path / document_name("10/06/2022")).unlink()
+    assert rows(bucket.read_text(["10/05/2022"]), "body") == [(body,)]
 
 
-def test_replacing_leaves_no_earlier_document_in_the_bucket(spark, tmp_path):
+def test_no_call_of_an_earlier_or_stopped_run_stays_and_foreign_files_are_untouched(spark, tmp_path, monkeypatch):
+    def stop_before_the_index(spark, location, text, publish=filesystem.publish_text):
+        if "/_index/" in location:
+            raise InterruptedError
+        publish(spark, location, text)
+
+    (tmp_path / "foreign.json").write_text('[{"incidentId":"X"}]')
     bucket = filled_bucket(spark, tmp_path, [call("A")])
-    assert rows(bucket.read_calls(), "id") == [("A",)]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(filesystem, "publish_text", stop_before_the_index)
+        filled_bucket(spark, tmp_path, [call("A"), call("C", calltime=on_day(7))])
     filled_bucket(spark, tmp_path, [call("B", calltime=on_day(6))])
-    assert rows(bucket.read_calls(), "id") == [("B",)]
+
+    emptied = {document_name(f"10/0{day}/2022"): [] for day in (5, 7)}
+    assert incidents_in(tmp_path) == {"foreign.json": ["X"], document_name("10/06/2022"): ["B"]} | emptied
+    assert rows(bucket.read_calls(), "id") == [("B",)] and rows(bucket.listing(), "call_date") == [("10/06/2022",)]
     with pytest.raises(MissingDocumentError):
         bucket.read_text(["10/05/2022"])
-    old_document, old_index = bucket.unused_paths()
-    assert "document=10-05-2022" in old_document and "/index/" in old_index
+    assert {Path(path).name for path in bucket.unused_paths() if path.endswith(".json")} == set(emptied)
+
+
+def test_any_key_has_a_visible_name_that_leads_back_to_it(spark):
+    keys = ["10/05/2022", "", "=", "..", "_x", "a b+c*~%2F", "+/+", "é😀" * 60, "x" * 200, "x" * 200 + ".y"]
+    assert applied(spark, as_name("text"), keys) == {key: name_of(key) for key in keys}
+    assert applied(spark, keys_in(F.col("text"), 2), [f"{name_of(key)}/{name_of(key)}" for key in keys]) == {
+        f"{name_of(key)}/{name_of(key)}": [key, key] for key in keys
+    }
+    assert all(len(part) < 250 and part[0] not in "._" for key in keys for part in name_of(key).split("/"))
 
 
 def test_a_refresh_writes_only_the_documents_that_change(spark, tmp_path):
@@ -71,17 +100,51 @@ def test_a_refresh_writes_only_the_documents_that_change(spark, tmp_path):
         message(3, "K3", 0, calltime=on_day(4)),
     ]
     bucket = filled_bucket(spark, tmp_path, calls)
-    earlier = set(tmp_path.rglob("*.txt"))
+    unchanged = tmp_path / document_name("10/01/2022")
+    written_at = unchanged.stat().st_mtime_ns
     for _ in range(2):
         report = refresh_documents(bucket, frame(spark, "calls", calls), frame(spark, "call_feed", feed), Batch("a", 0))
         actions = [action for _, action in rows(report, "call_date", "action")]
         assert actions == ["unchanged", "rewritten", "deleted", "created"]
-    written = [json.loads(file.read_text())[0]["incidentId"] for file in set(tmp_path.rglob("*.txt")) - earlier]
-    assert sorted(written) == ["K2", "K3"]
+    assert unchanged.stat().st_mtime_ns == written_at
+    assert [incidents for _, incidents in sorted(incidents_in(tmp_path).items())] == [["K1"], ["K2"], [], ["K3"]]
     expected = [("10/01/2022", "K1", "31.5"), ("10/02/2022", "K2", None), ("10/04/2022", "K3", "31.5")]
     assert rows(bucket.read_calls(), "call_date", "id", "latitude") == expected
 
 
+def test_the_archive_jobs_read_a_folder_of_foreign_files(spark, tmp_path):
+    for name, body in {"north/10/05/2022": '[{"incidentId":\n"A"}]', "north/empty": "", "a+b/100%.json": "[]"}.items():
+        (tmp_path / "call_archive" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "call_archive" / name).write_text(body)
+    listed = rows(archive.list_archive_documents(spark, str(tmp_path)), "bucket", "object_key", "size_bytes")
+    assert listed == [("a+b", "100%.json", 2), ("north", "10/05/2022", 21), ("north", "empty", 0)]
+    assert rows(archive.read_archive_records(spark, str(tmp_path)), "object_key", "id") == [("10/05/2022", "A")]
+
+
+def test_a_mirror_copies_what_is_missing_or_incomplete_and_nothing_else(spark, tmp_path):
+    def files_in(folder):
+        return {file.name: file.read_bytes() for file in (tmp_path / folder / "b").iterdir()}
+
+    # Deliberately corrupted bytes, made up for the test.
+    contents = {"one": b"[\r\n]", "two": b"\xff" * 3_000_000, "empty": b""}
+    (tmp_path / "source/b").mkdir(parents=True)
+    for name, content in contents.items():
+        (tmp_path / "source/b" / name).write_bytes(content)
+    mirror = Mirror(spark, f"{tmp_path}/source", f"{tmp_path}/mirror")
+    assert mirror.run() == 3
+    (tmp_path / "mirror/b/two").write_bytes(b"cut")
+    assert (mirror.run(), mirror.run()) == (1, 0)
+    assert files_in("mirror") == files_in("source") == contents
+    assert rows(mirror.read(), "object_key", "copied_in") == [("empty", 1), ("one", 1), ("two", 2)]
+
+
+@pytest.mark.parametrize(("copies", "expected"), [(0, (0, 0)), (1, (2, 1))])
+def test_the_typed_export_reports_invalid_times_and_points(spark, tmp_path, copies, expected):
+    calls = [call("A"), call("B", calltime="10/5/22"), call("C", calltime=None, latitude="0")] * copies
+    _, counts = write_typed_calls(frame(spark, "calls", calls), str(tmp_path))
+    assert (counts["invalid_times"], counts["invalid_points"]) == expected
+
+
 def test_the_csv_export_is_standard_csv_and_replaces_an_earlier_one(spark, tmp_path):
     awkward = call("A", address='"5 O[esc quote]Hara, ""Rear""\\\n"', calltype="a\rb", latitude=None)
     for stored in (call("old", calltime=""), awkward):

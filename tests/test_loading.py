@@ -1,19 +1,38 @@
 """From files on disk to tables and documents. The broken lines are made up for the tests."""
 
+import gzip
 import json
 
 import pytest
 
 from sirenlake import settings
+from sirenlake.jobs import JOBS
 from sirenlake.plans import archive, type_counts
-from sirenlake.plans.batch import run_batch
+from sirenlake.plans.batch import run_batch, run_update
 from sirenlake.plans.documents import ShortTimeError, set_aside_table
 from sirenlake.plans.loading import ResumableLoad, call_table, merge_files
 from sirenlake.plans.parsing import quarantine_table
 from sirenlake.sources.call_files import read_call_files, write_call_files
 from sirenlake.sources.commits import Batch
 from sirenlake.sources.documents import DocumentBucket
-from tests.support import HEADER, NOON, call, frame, line, lines_of, message, rows, session_with, write_call_file
+from sirenlake.sources.inputs import ChangedInputError
+from tests.odd_tables import odd_tables
+from tests.support import (
+    HEADER,
+    NOON,
+    assert_matches_sql,
+    call,
+    frame,
+    line,
+    lines_of,
+    message,
+    rows,
+    session_with,
+    write_call_file,
+    write_inputs,
+)
+
+NUMBERED = ("file_id", "line_no", "line", "is_first")
 
 DELIVERY = [
     line("F1", calltype="Aid Response"),
@@ -71,7 +90,7 @@ def test_lines_are_numbered_in_file_order_however_files_are_split_and_packed(spa
     for file_id, lines in files.items():
         write_call_file(tmp_path / f"day 1/calls {file_id}.csv{'.gz' if file_id > 10 else ''}", lines)
     session = session_with(spark, {"spark.sql.files.maxPartitionBytes": 200})
-    assert rows(read_call_files(session, str(tmp_path))) == [
+    assert rows(read_call_files(session, str(tmp_path)), *NUMBERED) == [
         (file_id, line_no, text, line_no == 1)
         for file_id, lines in files.items()
         for line_no, text in enumerate([HEADER, *lines], 1)
@@ -85,11 +104,80 @@ def test_files_are_ordered_by_the_digits_of_their_names(spark, tmp_path):
     assert found == [(0, "calls.csv"), (20220930, "calls-2022-09-30.csv"), (20221001, "calls-2022-10-01.csv.gz")]
 
 
-def test_a_huge_delivery_becomes_volumes_that_read_back_as_one_file(cramped, tmp_path):
-    stored = frame(cramped, "call_lines", lines_of([f"a{n}" for n in range(200)], ["b0", "b1"]))
+def test_whole_names_order_the_deliveries_and_each_file_numbers_its_own_lines(spark, tmp_path):
+    names = ["day9/calls.csv", "day10/calls.csv", "file_id=-12.csv", "file_id=-3.csv", "north-7.csv", "south-7.csv"]
+    names += ["20221005-10.csv.gz", "20221006-9.csv.gz", "20221005123000-000001.csv.gz", "20221005123000-000002.csv.gz"]
+    for name in names:
+        write_call_file(tmp_path / name, [name])
+    found = rows(read_call_files(spark, str(tmp_path)).where("NOT is_first"), "delivery", "file", "line", "line_no")
+    assert [row[1:] for row in found] == [(name, name, 2) for name in names]
+
+
+def test_of_two_long_names_the_later_wins_whichever_is_loaded_first(spark, tmp_path):
+    for number, lines in ((2, [line("A", calltype="new"), "broken"]), (1, ["broken", line("A", calltype="old")])):
+        write_call_file(tmp_path / f"in/calls-20221005123000-00000{number}.csv.gz", lines)
+        load = ResumableLoad(spark, f"{tmp_path}/out")
+        load.run(f"{tmp_path}/in")
+    assert rows(load.calls.read(), "calltype") == [("new",)]
+    refused = [("calls-20221005123000-000001.csv.gz", 2), ("calls-20221005123000-000002.csv.gz", 3)]
+    assert rows(load.quarantine.read(), "file", "line_no") == refused
+
+
+def test_a_huge_delivery_is_one_gzip_file_in_line_order(cramped, tmp_path):
+    files = [f"a{n}" for n in range(25_000)], ["b0", ""]
+    stored = frame(cramped, "call_lines", lines_of(*files))
     write_call_files(stored, str(tmp_path))
-    assert len(list(tmp_path.glob("file_id=1/*.gz"))) > len(list(tmp_path.glob("file_id=2/*.gz"))) == 1
-    assert rows(read_call_files(cramped, str(tmp_path))) == rows(stored.selectExpr("*", "line_no = 1"))
+    assert tuple(gzip.decompress(file.read_bytes()).decode().splitlines() for file in sorted(tmp_path.iterdir())) == files
+    assert rows(read_call_files(cramped, str(tmp_path)), *NUMBERED) == rows(stored.selectExpr("*", "line_no = 1"))
+
+
+def two_inputs(folder):
+    for incident in "AB":
+        tables = {"call_lines": lines_of([HEADER, line(incident)]), "call_feed": [message(1, incident, 0)]}
+        yield write_inputs(folder / incident, calls=[call(incident * 2)], **tables)
+
+
+@pytest.mark.parametrize("name", ["load_calls", "upsert_call_files", "run_call_batch", "run_call_update"])
+def test_a_rerun_into_the_same_folder_reads_its_new_input(spark, tmp_path, name):
+    databases = len(spark.catalog.listDatabases("calls_*"))
+    for inputs in two_inputs(tmp_path):
+        assert_matches_sql(JOBS[name].run(spark, inputs, f"{tmp_path}/out"), inputs, JOBS[name].sql)
+    assert len(spark.catalog.listDatabases("calls_*")) - databases == name.startswith("run_")
+
+
+@pytest.mark.parametrize("name", ["resume_call_load", "stream_type_frequency", "refresh_fire_documents"])
+def test_a_job_that_resumes_refuses_changed_input(spark, tmp_path, name):
+    first, second = two_inputs(tmp_path)
+    JOBS[name].run(spark, first, f"{tmp_path}/out")
+    with pytest.raises(ChangedInputError):
+        JOBS[name].run(spark, second, f"{tmp_path}/out")
+
+
+def test_the_named_call_table_shows_later_writes_and_feeds_other_jobs(spark, tmp_path):
+    for incident in "AB":
+        write_call_file(tmp_path / f"{incident}.csv.gz", [line(incident)])
+    run_batch(spark, f"{tmp_path}/A.csv.gz", "standing", f"{tmp_path}/bucket", database_location=f"{tmp_path}/tables")
+    merge_files(spark, f"{tmp_path}/B.csv.gz", f"{tmp_path}/tables")
+    call_table(spark, f"{tmp_path}/tables").upsert(frame(spark, "calls", [call("A", calltype="Aid")]))
+    assert rows(spark.sql("SELECT id, calltype FROM standing.calls")) == [("A", "Aid"), ("B", "Brush Fire")]
+    assert rows(type_counts.call_type_frequency(spark, "catalog:standing")) == [("Aid", 1, 1), ("Brush Fire", 1, 1)]
+
+
+def test_an_update_keeps_a_foreign_table_its_format_and_its_other_columns(spark, tmp_path):
+    frame(spark, "calls", [call("A"), call("B")]).selectExpr("'north' AS region", "*").write.saveAsTable("theirs", "orc")
+    write_call_file(tmp_path / "in/1.csv.gz", [line("B", calltype="Aid"), line("C", calltime="11/11/2022"), "broken"])
+    places = "theirs", "their_counts", "json", f"{tmp_path}/in", f"{tmp_path}/bucket"
+    first, second = (rows(run_update(spark, *places)) for _ in range(2))
+    assert first == second
+    merged = [("A", "Brush Fire", "north"), ("B", "Aid", "north"), ("C", "Brush Fire", None)]
+    assert rows(spark.sql("SELECT id, calltype, region FROM theirs")) == merged
+    assert rows(spark.table("their_counts")) == [(1, "Aid"), (2, "Brush Fire")]
+    assert all(file.endswith(".orc") for file in spark.table("theirs").inputFiles())
+
+
+def test_an_update_loses_nothing_in_a_csv_table(spark, tmp_path):
+    job, inputs = JOBS["run_call_update"], write_inputs(tmp_path, **odd_tables())
+    assert_matches_sql(job.run(spark, inputs, storage_format="csv"), inputs, job.sql)
 
 
 def test_merging_the_same_files_again_changes_nothing(spark, tmp_path):

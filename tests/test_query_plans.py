@@ -6,10 +6,12 @@ import pytest
 
 from sirenlake.jobs import JOBS
 from sirenlake.operators.skew import Lookup
-from sirenlake.plans.parsing import parse_stored_lines, winning_lines
+from sirenlake.plans.loading import merged_with_files
+from sirenlake.plans.parsing import parse_lines, settle_lines
 from sirenlake.plans.type_counts import count_types
+from sirenlake.sources.call_files import read_call_files
 from sirenlake.sources.inputs import read_input
-from tests.support import data_dir
+from tests.support import data_dir, line, write_call_file
 
 
 @pytest.fixture
@@ -57,12 +59,21 @@ def test_counting_types_reads_one_column_and_combines_before_its_one_shuffle(spa
     assert steps(plan, "Exchange") == 1 and "partial_count" in plan
 
 
-def test_a_line_is_split_once_and_its_versions_are_combined_before_the_shuffle(spark, plan_of):
-    plan = plan_of(winning_lines(parse_stored_lines(read_input(spark, data_dir("sf0.001"), "call_lines"))))
+def test_a_line_is_read_and_split_once_and_its_versions_are_combined_before_the_shuffle(spark, plan_of, tmp_path):
+    write_call_file(tmp_path / "1.csv.gz", [line("A")])
+    plan = plan_of(settle_lines(parse_lines(read_call_files(spark, str(tmp_path)))))
+    assert steps(plan, "Scan") == steps(plan, "Scan text") == steps(plan, "Exchange") == 1
     assert plan.count("regexp_extract_all") == 1
     assert "partial_max" in plan and steps(plan, "Window") == 0
 
 
+def test_a_merge_scans_and_joins_the_standing_table_once(spark, plan_of, tmp_path):
+    write_call_file(tmp_path / "in/1.csv.gz", [line("A")])
+    with merged_with_files(read_input(spark, data_dir("sf0.001"), "calls"), f"{tmp_path}/in", str(tmp_path)) as merged:
+        plan = plan_of(merged)
+    assert steps(plan, "Scan") == 2 and steps(plan, r"\w+Join") == 1
+
+
 def test_a_lookup_is_broadcast_only_below_its_measured_limit(spark, cramped, plan_of):
     def broadcasts(session):
         return steps(plan_of(Lookup(session.range(10), ["id"]).join(session.range(10))), "BroadcastExchange")

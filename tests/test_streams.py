@@ -8,6 +8,7 @@ import pytest
 
 from sirenlake.sources.inputs import watch_feed
 from sirenlake.streaming.alerts import FireUpgrades, WatchWordAlerts
+from sirenlake.streaming.live import OrderGate, follow_feed
 from sirenlake.streaming.runtime import run_streams
 from sirenlake.streaming.upserts import CallUpserts, FireDocuments, TypeCounter
 from sirenlake.streaming.windows import AddressBursts, CallWindows, UncountedMessages
@@ -79,3 +80,15 @@ def test_upgrades_are_found_whichever_write_arrives_first(jobs):
 
 def test_an_alert_is_neither_repeated_nor_withdrawn(jobs):
     assert rows(jobs.watch_word_alerts.table.read(), "id", "msg_id") == [("A", 7), ("B", 5)]
+
+
+def test_a_file_that_lands_out_of_order_is_kept_aside_for_the_jobs_that_need_order(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    folder = f"{tmp_path}/out"
+    upserts, upgrades = CallUpserts(spark, folder), FireUpgrades(spark, folder)
+    for number, messages in enumerate([[message(2, "A", 600, calltype="Aid")], [message(1, "B", 0), message(3, "A", 600)]]):
+        pq.write_table(arrow_table("call_feed", messages), tmp_path / f"in/{number}.parquet")
+        follow_feed(spark, f"{tmp_path}/in", folder, [upserts, upgrades])
+    assert rows(OrderGate(spark, folder).out_of_order.read(), "msg_id") == [(1,)]
+    assert rows(upgrades.upgrades.read(), "from_msg_id", "to_msg_id") == [(2, 3)]
+    assert rows(upserts.table.read(), "id") == [("A",), ("B",)]

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from sirenlake.sources.commits import Batch
-from sirenlake.sources.tables import KeyedTable, Table
+from sirenlake.sources.tables import KeyedTable, SortedTable, Table
 from sirenlake.sources.workspace import materialize, scratch_scope, shared_folder
-from tests.support import rows
+from tests.support import CRAMPED, rows, session_with
 
 SCHEMA = "key bigint, n bigint"
 
@@ -70,6 +70,25 @@ def test_small_upserts_are_folded_together_without_rewriting_the_table(spark, tm
     assert first_files <= files and len({Path(file).parent for file in files}) <= 3
 
 
+def test_looking_up_ten_keys_reads_under_twice_as_much_of_a_table_ten_times_the_size(spark, tmp_path):
+    # Hadoop does not count the bytes of vectored reads.
+    cramped = session_with(spark, CRAMPED | {"parquet.hadoop.vectored.io.enabled": "false"})
+
+    def bytes_read():
+        return cramped._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file").getLong("bytesRead")
+
+    def cost(size):
+        table = SortedTable(cramped, f"{tmp_path}/{size}", "key string, n bigint", ["key"])
+        stored = pairs(cramped, range(size), 0).select(F.md5(F.hex("key")).alias("key"), F.col("key").alias("n"))
+        table.replace(stored)
+        before = bytes_read()
+        assert rows(table.read_keys(stored.where("n < 10")), "n") == [(n,) for n in range(10)]
+        return bytes_read() - before
+
+    # The ten pages are the same size in both; only the index of the pages grows.
+    assert cost(1_000_000) < 2 * cost(100_000)
+
+
 def test_registering_never_drops_a_managed_table(spark, tmp_path):
     pairs(spark, range(1), 1).write.saveAsTable("precious")
     with pytest.raises(ValueError, match="not an external table"):
