@@ -13,7 +13,8 @@ LONGITUDES = (-50, -30)
 EARTH_RADIUS_METRES = 6_371_000
 
 
-def _exact(degrees: Column) -> Column:
+def exact_degrees(degrees: Column) -> Column:
+    """The text of a valid coordinate as a decimal number, without rounding."""
     return degrees.try_cast("decimal(17, 15)")
 
 
@@ -61,8 +62,8 @@ def map_cell(per_degree: int) -> list[Column]:
     The arithmetic is decimal, because binary fractions put points on a cell's edge in the wrong cell.
     """
     return [
-        F.floor(_exact(F.col("latitude")) * per_degree).cast("int").alias("cell_y"),
-        F.floor(_exact(F.col("longitude")) * per_degree).cast("int").alias("cell_x"),
+        F.floor(exact_degrees(F.col("latitude")) * per_degree).cast("int").alias("cell_y"),
+        F.floor(exact_degrees(F.col("longitude")) * per_degree).cast("int").alias("cell_x"),
     ]
 
 
@@ -81,3 +82,8 @@ def chord_between(a: Iterable[Column], b: Iterable[Column]) -> Column:
 def chord_of(metres: float) -> float:
     """The straight distance of two points that are so far apart by great circle."""
     return 2 * EARTH_RADIUS_METRES * math.sin(metres / (2 * EARTH_RADIUS_METRES))
+
+
+def arc_of(chord: Column) -> Column:
+    """The inverse of :func:`chord_of`."""
+    return 2 * EARTH_RADIUS_METRES * F.asin(chord / (2 * EARTH_RADIUS_METRES))

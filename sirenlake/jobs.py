@@ -14,9 +14,12 @@ from sirenlake.plans import (
     deliveries,
     documents,
     exports,
+    geocoding,
     history,
     loading,
     maps,
+    mirror,
+    open_data,
     parsing,
     places,
     quality,
@@ -49,6 +52,7 @@ class Job(NamedTuple):
 
 _CATALOGUE = (
     Job(batch.run_call_batch, batch.BATCH_REPORT_SQL),
+    Job(batch.run_call_update, batch.UPDATE_REPORTS_SQL),
     Job(loading.load_calls, loading.LOADED_CALLS_SQL),
     Job(loading.upsert_call_files, loading.MERGED_FILES_SQL),
     Job(loading.resume_call_load, loading.LOADED_VERSIONS_SQL),
@@ -69,12 +73,14 @@ _CATALOGUE = (
     Job(exports.export_fire_json_lines, exports.FIRE_LINES_SQL),
     Job(exports.export_call_files, exports.PLAIN_CALLS_SQL),
     Job(exports.build_typed_calls, exports.TYPED_CALLS_SQL),
+    Job(open_data.publish_open_call_counts, open_data.OPEN_COUNTS_SQL),
     Job(archive.list_archive_documents, archive.ARCHIVE_LISTING_SQL),
     Job(archive.read_archive_records, archive.ARCHIVE_RECORDS_SQL),
     Job(archive.audit_archive_documents, archive.ARCHIVE_AUDIT_SQL),
     Job(archive.restore_calls_from_archive, archive.RESTORED_CALLS_SQL),
     Job(archive.reconcile_archive_with_calls, archive.ARCHIVE_RECONCILIATION_SQL),
     Job(archive.consolidate_archive, archive.CONSOLIDATED_DOCUMENTS_SQL),
+    Job(mirror.mirror_archive_buckets, mirror.MIRRORED_OBJECTS_SQL),
     Job(history.call_version_history, history.VERSION_HISTORY_SQL),
     Job(history.call_type_reclassifications, history.RECLASSIFICATIONS_SQL),
     Job(history.reconcile_feed_with_files, history.FEED_RECONCILIATION_SQL),
@@ -84,6 +90,7 @@ _CATALOGUE = (
     Job(quality.incident_number_gaps, quality.NUMBER_GAPS_SQL),
     Job(quality.incident_id_variants, quality.ID_VARIANTS_SQL),
     Job(repairs.repair_call_points, repairs.REPAIRED_POINTS_SQL),
+    Job(geocoding.reverse_geocode_calls, geocoding.NEAREST_PLACES_SQL),
     Job(repairs.repair_call_times),
     Job(addresses.standardize_addresses),
     Job(spellings.call_type_spellings, spellings.TYPE_SPELLINGS_SQL),

@@ -65,6 +65,16 @@ class Reach:
         is positive. A result row holds a probe, and the summed weights of one or more sites of a single
         clique, in which ``near_lat``, ``near_lon`` and ``near_second`` lie. No site counts twice for a probe.
         """
+        return self._search(probes, sites, weights, needs_all=True)
+
+    def witnesses(self, sites: DataFrame) -> DataFrame:
+        """For any two cliques with sites in range of each other, at least one row of a :meth:`search` among the sites.
+
+        Once two cliques have such a row, their other sites are not compared, which in a crowd is nearly all of them.
+        """
+        return self._search(sites, sites.withColumn("one", F.lit(1)), ["one"], needs_all=False).drop("one")
+
+    def _search(self, probes: DataFrame, sites: DataFrame, weights: Sequence[str], needs_all: bool) -> DataFrame:
         near = [F.col(name) for name in NEAR]
         sites = sites.select(*SITE, *weights).toDF(*NEAR, *weights).withColumn("box", self._box(*near, 0))
         probes = self._to_tiles(probes)
@@ -80,12 +90,24 @@ class Reach:
 
             met = materialize(self._meet(crowded.join(probes, "left_semi"), children))
             sites = materialize(crowded.join(sites, "left_semi").select(*NEAR, *weights, F.col("child").alias("box")))
-            found.append(self._box_totals(met.where("covered"), sites, weights))
-            probes = met.where(~F.col("covered")).select(*SITE, "box")
+            covered, crossed = self._box_totals(met.where("covered"), sites, weights), met.where(~F.col("covered"))
+            if not needs_all:
+                covered, crossed = self._one_per_link(covered, crossed)
+            found.append(covered)
+            probes = crossed.select(*SITE, "box")
             sites = lookup(sites, probes.select("box").distinct(), ["box"], "left_semi")
         found.append(self._compare(probes, sites, weights))
         return reduce(DataFrame.unionByName, found)
 
+    def _one_per_link(self, covered: DataFrame, crossed: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """One covered box for each pair of cliques, and the crossed boxes between cliques that have none."""
+        own = self.clique(*map(F.col, SITE))
+        by_link = covered.groupBy(own.alias("own"), self.clique(*map(F.col, NEAR)).alias("other"))
+        links = Lookup(by_link.agg(F.min(F.struct(*covered.columns)).alias("witness")), ["own", "other"])
+        other = self.clique(F.col("south"), F.col("west"), F.col("box.slot") * self.seconds)
+        between = crossed.withColumns({"own": own, "other": other}).where(F.col("own") != F.col("other"))
+        return links.table.select("witness.*"), materialize(links.join(between, "left_anti"))
+
     @property
     def _degrees(self) -> float:
         return math.degrees(self.metres / EARTH_RADIUS_METRES)

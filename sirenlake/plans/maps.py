@@ -77,8 +77,8 @@ def link_reports(calls: DataFrame, reach: Reach = SAME_FIRE) -> DataFrame:
         return _node(clique["slot"], clique["y"], clique["x"])
 
     reports = materialize(timed(located(calls)).select("id", *SITE, node(SITE).alias("node")))
-    sites = materialize(reports.groupBy(*SITE).count())
-    edges = reach.search(sites, sites, ["count"]).select(node(SITE).alias("src"), node(NEAR).alias("dst"))
+    sites = materialize(reports.select(*SITE).distinct())
+    edges = reach.witnesses(sites).select(node(SITE).alias("src"), node(NEAR).alias("dst"))
     linked = _with_component(reports, edges)
     events = linked.groupBy("component").agg(
         F.min(F.struct("second", "id"))["id"].alias("event_id"), F.count("*").alias("event_calls")

@@ -12,8 +12,9 @@ from sirenlake import settings
 from sirenlake.operators.components import connected_components
 from sirenlake.operators.keyed import latest
 from sirenlake.operators.keywords import WordList
+from sirenlake.operators.nearest import POINT, nearest_sites
 from sirenlake.operators.ordered import OrderedGroups, following, position, previous, running_max
-from sirenlake.operators.proximity import SITE, Reach
+from sirenlake.operators.proximity import NEAR, SITE, Reach
 from sirenlake.operators.skew import Lookup, hot_keys, large_lookup, with_group_total
 from sirenlake.operators.timeline import with_trailing_total
 from tests.support import CRAMPED, rows, session_with
@@ -109,6 +110,33 @@ def test_reach_counts_what_comparing_all_pairs_does(spark, capacities):
     assert rows(found) == [(*site, near[site]) for site in sites]
 
 
+def test_witnesses_link_the_same_cliques_as_all_pairs_do(spark):
+    random, reach = Random(5), Reach(150, 600, 6, 30)
+    sites = [(35 + random.gauss(0, 0.001), -40 + random.gauss(0, 0.001), 60 * (n % 30)) for n in range(300)]
+    pairs = [(*a, *b) for a in sites for b in sites if 0 <= b[2] - a[2] <= 600 and metres(a, b) <= 150]
+
+    def links(found):
+        own, other = (reach.clique(*map(F.col, end)) for end in (SITE, NEAR))
+        return set(found.where(own != other).select(own, other).collect())
+
+    found = reach.witnesses(spark.createDataFrame(sites, list(SITE)))
+    assert links(found) == links(spark.createDataFrame(pairs, [*SITE, *NEAR]))
+
+
+@pytest.mark.parametrize("capacity", [1, 1000])
+def test_the_nearest_sites_are_those_that_comparing_all_pairs_finds(spark, capacity):
+    random = Random(6)
+    sites = [(35 + random.gauss(0, spread), -40 + random.gauss(0, spread)) for spread in (1, 0.001) * 100]
+    sites += [(31.0, -31.5), (31.0, -30.5)]
+    probes = [(random.uniform(30, 40), random.uniform(-50, -30)) for _ in range(50)] + [(35.0, -40.0), (31.0, -31.0)]
+    tables = (spark.createDataFrame(points, list(POINT)) for points in (probes + sites[:5], sites))
+    least = {probe: min(metres(probe, site) for site in sites) for probe in probes + sites[:5]}
+    expected = sorted((*probe, site) for probe in least for site in sites if metres(probe, site) <= least[probe] + 0.001)
+    found = rows(nearest_sites(*tables, tolerance=0.001, capacity=capacity))
+    assert [row[:3] for row in found] == expected and len(found) == len(least) + 1
+    assert [row[3] for row in found] == pytest.approx([least[row[:2]] for row in found])
+
+
 def test_word_list_finds_phrases_and_bare_signs_only_as_whole_words(spark):
     words = spark.createDataFrame([(word,) for word in ("Gas", "gas", "gas leak", "+", "10+", "", None)], ["word"])
     texts = spark.createDataFrame([(text,) for text in ("GAS LEAK gas", "gasket", "a + b", "10+", None)], ["text"])
