@@ -31,7 +31,7 @@ def _metres(one: Column, other: Column) -> Column:
 
 
 def _children(sites: DataFrame, capacity: int) -> DataFrame:
-    """What each ``box`` opens into, as balls ``centre``, ``radius`` with a sample ``site``; no radius for a lone site."""
+    """What each ``box`` opens into: balls ``centre``, ``radius`` with a sample ``site``; a lone site has no radius."""
     south, north, west, east = F.min("lat"), F.max("lat"), F.min("lon"), F.max("lon")
     centre = _position((south + north) / 2, (west + east) / 2)
     radius = F.greatest(*(_metres(centre, _position(lat, west)) for lat in (south, north))) + _MARGIN_METRES

@@ -57,7 +57,8 @@ def export_call_files(spark: SparkSession, data_dir: str, output: str | None = N
 def write_typed_calls(calls: DataFrame, location: str) -> tuple[DataFrame, dict[str, int]]:
     """Store the typed calls by month; returns them with the counts of ``invalid_times`` and ``invalid_points``."""
     seen = Observation()
-    invalid = F.count_if(F.isnull("called_at")).alias("invalid_times"), F.count_if(F.isnull("lat")).alias("invalid_points")
+    checked = {"invalid_times": "called_at", "invalid_points": "lat"}
+    invalid = (F.count_if(F.isnull(column)).alias(name) for name, column in checked.items())
     by_month = typed_calls(calls).withColumn("month", month_or_undated(F.col("called_at")))
     with settings.overridden(calls.sparkSession, KEEP_OBSERVERS):
         exports.write_folders(by_month.observe(seen, *invalid), location, "month", "parquet")

@@ -16,7 +16,7 @@ TIE_METRES = 0.001
 
 
 def nearest_places(calls: DataFrame) -> DataFrame:
-    """For each call with a point but no place: the ``place`` of the nearest call that has both, and the ``metres`` to it.
+    """For each call with a point but no place: the ``place`` of the nearest call with both, and the ``metres`` to it.
 
     Of sites that are equally near to within a millimetre, the one with the most calls wins, then the first by name.
     Both columns are null if no call has a place and a point.
@@ -45,4 +45,5 @@ pairs AS (
     SELECT c.id, s.place, n, {sql.metres("c", "s")} AS distance FROM typed c LEFT JOIN sites s ON true
     WHERE c.place IS NULL AND c.lat IS NOT NULL
     QUALIFY distance IS NULL OR distance <= min(distance) OVER (PARTITION BY c.id) + {TIE_METRES})
-SELECT id, first(place ORDER BY n DESC, place) AS place, round(min(distance))::BIGINT AS metres FROM pairs GROUP BY id"""
+SELECT id, first(place ORDER BY n DESC, place) AS place, round(min(distance))::BIGINT AS metres
+FROM pairs GROUP BY id"""

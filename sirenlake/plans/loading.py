@@ -54,8 +54,8 @@ def unpacked(spark: SparkSession, files: str, folder: str, paths: Sequence[str]
         with scratch_scope(), settings.overridden(spark, PACK_FILES_BY_SIZE | KEEP_OBSERVERS):
             parsed = parse_lines(read_call_files(spark, files, paths))
             settled = settle_lines(parsed.observe(lines, F.count("*").alias("lines_read"), *refusals))
-            by_kind = filesystem.writer(settled.withColumn("is_refused", F.isnotnull("reason"))).partitionBy("is_refused")
-            by_kind.parquet(scratch, mode="append")
+            marked = settled.withColumn("is_refused", F.isnotnull("reason"))
+            filesystem.writer(marked).partitionBy("is_refused").parquet(scratch, mode="append")
         filesystem.make_folders(spark, calls, refused)
         log.info("read %s: %s", files, lines.get)
         yield Delivery(calls, refused, lines.get)

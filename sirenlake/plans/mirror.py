@@ -63,14 +63,15 @@ def write_buckets(archive: DataFrame, location: str) -> None:
     """Add stored objects to a location, with one folder per bucket and one plain file per object."""
     name = F.concat_ws("/", as_name("bucket"), as_name("object_key"))
     with scratch_scope():
-        ObjectStore(archive.sparkSession, location).write(archive.select(name.alias("name"), F.col("body").alias("item")))
+        ObjectStore(archive.sparkSession, location).write(archive.select(name, "body").toDF("name", "item"))
 
 
 def mirror_archive_buckets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Mirror the archive's files as they appear in two deliveries, run once more, and read the copies back."""
     folder = output_folder(spark, "mirror_archive_buckets", output)
     archive = pin_input(read_input(spark, data_dir, "call_archive"), folder, "call_archive")
-    mirror, is_early = Mirror(spark, f"{folder}/source", f"{folder}/mirror"), F.col("stored_at") < start_of(SECOND_DELIVERY)
+    mirror = Mirror(spark, f"{folder}/source", f"{folder}/mirror")
+    is_early = F.col("stored_at") < start_of(SECOND_DELIVERY)
     for delivered in (is_early, ~is_early)[mirror.finished_runs :]:
         write_buckets(archive.where(delivered), f"{folder}/source")
         mirror.run()

@@ -38,7 +38,7 @@ def _coarsened(from_per_degree: int, per_degree: int, period_length: int) -> dic
 
 
 def publish_counts(calls: DataFrame, release: Table, min_places: int = MIN_PLACES) -> dict[str, int]:
-    """Replace the release with the calls per cell, period and type, in groups of ``min_places`` distinct places or more.
+    """Replace the release with the calls per cell, period and type, in groups of ``min_places`` places or more.
 
     The calls of a smaller group go on to the next level. Those left after the last one, and those without a place,
     time or point, are withheld. Returns the number of calls released at each level, and ``withheld``.

@@ -30,7 +30,7 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
 
 
 def max_segment_bytes(spark: SparkSession) -> int:
-    """Size above which a JSON document is written in several segments."""
+    """Size above which several tasks share the reading of one JSON document or gzip file."""
     return int(spark.conf.get(MAX_SEGMENT_BYTES, str(32 * _MEBIBYTE)))
 
 

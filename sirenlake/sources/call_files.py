@@ -124,7 +124,7 @@ def read_call_files(spark: SparkSession, folder: str, paths: Sequence[str] | Non
     once, by one task that numbers its lines on the way; if it is large, it deals them out for all tasks to parse.
     """
     with batched_listing(spark):
-        text = spark.read.text(list(map(escape_pattern, [folder] if paths is None else paths)), recursiveFileLookup=True)
+        text = spark.read.text([escape_pattern(path) for path in paths or [folder]], recursiveFileLookup=True)
     is_gzip, limit = F.col("_metadata.file_name").endswith(".gz"), settings.max_segment_bytes(spark)
     is_large, columns = F.col("_metadata.file_size") > limit, ["file", "file_id", "delivery", "line_no", "line"]
 
@@ -133,7 +133,8 @@ def read_call_files(spark: SparkSession, folder: str, paths: Sequence[str] | Non
         large = _number_by_block(text.where(is_gzip & is_large), folder).select(*columns)
         lines = lines.unionByName(large.repartition(task_count(text), "file", "line_no"))
     if not all(path.endswith(".gz") for path in text.inputFiles()):
-        lines = lines.unionByName(_number_across_blocks(_number_by_block(text.where(~is_gzip), folder)).select(*columns))
+        splittable = _number_across_blocks(_number_by_block(text.where(~is_gzip), folder))
+        lines = lines.unionByName(splittable.select(*columns))
     return lines.withColumn("is_first", F.col("line_no") == 1)
 
 

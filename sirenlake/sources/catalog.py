@@ -53,7 +53,8 @@ def replace_rows(rows: DataFrame, table: str, storage_format: str = "parquet") -
         raise ValueError(f"{table} is partitioned, so its rows cannot be replaced all at once")
 
     found = catalog.getTable(table)
-    model, draft = (".".join(f"`{part}`" for part in (*found.namespace, name)) for name in (found.name, f"draft_{token}"))
+    database = ".".join(f"`{part}`" for part in found.namespace)
+    model, draft = f"{database}.`{found.name}`", f"{database}.draft_{token}"
     spark.sql(f"CREATE TABLE {draft} LIKE {model} LOCATION :location", args={"location": location})
     try:
         rows.select(*spark.table(table).columns).write.insertInto(draft)

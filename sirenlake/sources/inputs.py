@@ -31,7 +31,7 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_buckets(spark: SparkSession, location: str) -> DataFrame:
-    """The plain files of a folder of buckets, whoever wrote them: the archive's columns, ``name`` and ``size_bytes``."""
+    """The plain files of a folder of buckets, whoever wrote them: the archive's columns, ``name``, ``size_bytes``."""
     store = ObjectStore(spark, location)
     objects, key = store.read(store.listing().where(F.col("name").contains("/"))), keys_in(F.col("name"), 2)
     named = objects.withColumns({"bucket": key[0], "object_key": key[1], "body": F.col("content").cast("string")})

@@ -181,7 +181,8 @@ class ObjectStore:
                 if top["size_bytes"] is not None:
                     yield top
                 else:
-                    yield from (described(name, info) for name, info in files.entries(top["name"], True) if info.is_file)
+                    inside = files.entries(top["name"], recursive=True)
+                    yield from (described(name, info) for name, info in inside if info.is_file)
 
         tops = _run(self.spark.range(1, numPartitions=1), list_top, schema)
         return _run(tops.repartition(self.spark.sparkContext.defaultParallelism, "name"), descend, schema)
@@ -214,7 +215,8 @@ class ObjectStore:
             files = _Files(uri)
             for row in _rows(batches):
                 with files.open(row["name"]) as stream:
-                    first, last = row["segment"] * step, stream.size() if row["is_last"] else (row["segment"] + 1) * step
+                    first = row["segment"] * step
+                    last = stream.size() if row["is_last"] else first + step
                     start, stop = (_next_cut(stream, position, cut_before) for position in (first, last))
                     if start < stop or not row["segment"]:
                         yield row | {"size_bytes": stream.size(), "content": stream.read_at(stop - start, start)}
@@ -263,7 +265,8 @@ class ObjectStore:
                 file, n_items = f"{drafts}/{uuid4().hex}" if as_pieces else name, 0
                 with files.create(file, drafts) as stream:
                     for _, items in runs:
-                        stream.write(layout.pack((layout.separator if n_items else opening) + layout.separator.join(items)))
+                        lead = layout.separator if n_items else opening
+                        stream.write(layout.pack(lead + layout.separator.join(items)))
                         n_items += len(items)
                     stream.write(layout.pack(closing))
                     size = stream.tell()

@@ -14,7 +14,7 @@ from sirenlake.streaming.runtime import StreamJob, await_all, run_streams
 
 
 class OrderGate(StreamJob):
-    """Passes the feed on to the folder ``in_order``, but keeps aside what was received before an earlier batch ended."""
+    """Passes the feed on to the folder ``in_order``, but keeps aside what is older than an earlier batch's end."""
 
     name = "order_gate"
 
@@ -41,7 +41,7 @@ class OrderGate(StreamJob):
 def follow_feed(
     spark: SparkSession, inbox: str, folder: str, jobs: Sequence[StreamJob], interval: str | None = None
 ) -> None:
-    """Run jobs on the feed that lands in ``inbox``; those that need it in order get it through an :class:`OrderGate`."""
+    """Run jobs on the feed that lands in ``inbox``; those that need order get it through an :class:`OrderGate`."""
     gate, ordered = OrderGate(spark, folder), [job for job in jobs if job.needs_order]
     direct = [job for job in jobs if not job.needs_order] + [gate] * bool(ordered)
     tiers = [(direct, watch_feed(spark, inbox)), (ordered, watch_feed(spark, gate.in_order))]

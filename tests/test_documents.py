@@ -32,7 +32,8 @@ def filled_bucket(spark, folder, calls):
 
 def incidents_in(folder):
     """What a reader without Spark finds in each document of a bucket."""
-    return {file.name: [record["incidentId"] for record in json.loads(file.read_bytes())] for file in folder.glob("*.json")}
+    documents = {file.name: json.loads(file.read_bytes()) for file in folder.glob("*.json")}
+    return {name: [record["incidentId"] for record in records] for name, records in documents.items()}
 
 
 def test_each_date_is_one_file_that_opens_by_its_key_alone(spark, tmp_path):

@@ -127,7 +127,8 @@ def test_a_huge_delivery_is_one_gzip_file_in_line_order(cramped, tmp_path):
     files = [f"a{n}" for n in range(25_000)], ["b0", ""]
     stored = frame(cramped, "call_lines", lines_of(*files))
     write_call_files(stored, str(tmp_path))
-    assert tuple(gzip.decompress(file.read_bytes()).decode().splitlines() for file in sorted(tmp_path.iterdir())) == files
+    texts = (gzip.decompress(file.read_bytes()).decode() for file in sorted(tmp_path.iterdir()))
+    assert tuple(text.splitlines() for text in texts) == files
     assert rows(read_call_files(cramped, str(tmp_path)), *NUMBERED) == rows(stored.selectExpr("*", "line_no = 1"))
 
 
@@ -164,7 +165,8 @@ def test_the_named_call_table_shows_later_writes_and_feeds_other_jobs(spark, tmp
 
 
 def test_an_update_keeps_a_foreign_table_its_format_and_its_other_columns(spark, tmp_path):
-    frame(spark, "calls", [call("A"), call("B")]).selectExpr("'north' AS region", "*").write.saveAsTable("theirs", "orc")
+    standing = frame(spark, "calls", [call("A"), call("B")])
+    standing.selectExpr("'north' AS region", "*").write.saveAsTable("theirs", "orc")
     write_call_file(tmp_path / "in/1.csv.gz", [line("B", calltype="Aid"), line("C", calltime="11/11/2022"), "broken"])
     places = "theirs", "their_counts", "json", f"{tmp_path}/in", f"{tmp_path}/bucket"
     first, second = (rows(run_update(spark, *places)) for _ in range(2))

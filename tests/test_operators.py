@@ -131,7 +131,7 @@ def test_the_nearest_sites_are_those_that_comparing_all_pairs_finds(spark, capac
     probes = [(random.uniform(30, 40), random.uniform(-50, -30)) for _ in range(50)] + [(35.0, -40.0), (31.0, -31.0)]
     tables = (spark.createDataFrame(points, list(POINT)) for points in (probes + sites[:5], sites))
     least = {probe: min(metres(probe, site) for site in sites) for probe in probes + sites[:5]}
-    expected = sorted((*probe, site) for probe in least for site in sites if metres(probe, site) <= least[probe] + 0.001)
+    expected = sorted((*at, site) for at in least for site in sites if metres(at, site) <= least[at] + 0.001)
     found = rows(nearest_sites(*tables, tolerance=0.001, capacity=capacity))
     assert [row[:3] for row in found] == expected and len(found) == len(least) + 1
     assert [row[3] for row in found] == pytest.approx([least[row[:2]] for row in found])

@@ -30,8 +30,9 @@ def test_damaged_lines_give_back_their_calls(spark):
 
 
 def test_a_known_type_decides_among_several_commas_and_otherwise_the_line_is_ambiguous(spark):
-    damaged = [line(f"K{n}", address="1 Mill St, Rear", calltype=name) for n, name in enumerate(["Fall,No Injury", "A,B"])]
-    assert rows(salvaged(spark, line("K9", calltype='"Fall,No Injury"'), *damaged), "address", "calltype", "status") == [
+    damaged = [line("K1", address="1 Mill St, Rear", calltype=name) for name in ("Fall,No Injury", "A,B")]
+    result = salvaged(spark, line("K9", calltype='"Fall,No Injury"'), *damaged)
+    assert rows(result, "address", "calltype", "status") == [
         ("1 Mill St, Rear", "Fall,No Injury", "recovered"),
         ("1 Mill St, Rear,A", "B", "ambiguous"),
     ]

@@ -132,7 +132,8 @@ def test_feed_and_files_agree_on_null_and_empty(report):
 
 
 def test_cleansing_can_make_and_unmake_the_word_fire(report):
-    assert report("call_type_spellings", calls=[call(None, calltype=name) for name in ("Fi-re", "Fire", "Car-Fire")]) == [
+    calls = [call(None, calltype=name) for name in ("Fi-re", "Fire", "Car-Fire")]
+    assert report("call_type_spellings", calls=calls) == [
         ("Car-Fire", "CarFire", 1, 1, True, False, True),
         ("Fi-re", "Fire", 1, 2, False, True, False),
         ("Fire", "Fire", 1, 2, True, True, True),

@@ -86,7 +86,8 @@ def test_a_file_that_lands_out_of_order_is_kept_aside_for_the_jobs_that_need_ord
     (tmp_path / "in").mkdir()
     folder = f"{tmp_path}/out"
     upserts, upgrades = CallUpserts(spark, folder), FireUpgrades(spark, folder)
-    for number, messages in enumerate([[message(2, "A", 600, calltype="Aid")], [message(1, "B", 0), message(3, "A", 600)]]):
+    files = [message(2, "A", 600, calltype="Aid")], [message(1, "B", 0), message(3, "A", 600)]
+    for number, messages in enumerate(files):
         pq.write_table(arrow_table("call_feed", messages), tmp_path / f"in/{number}.parquet")
         follow_feed(spark, f"{tmp_path}/in", folder, [upserts, upgrades])
     assert rows(OrderGate(spark, folder).out_of_order.read(), "msg_id") == [(1,)]

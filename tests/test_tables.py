@@ -75,7 +75,8 @@ def test_looking_up_ten_keys_reads_under_twice_as_much_of_a_table_ten_times_the_
     cramped = session_with(spark, CRAMPED | {"parquet.hadoop.vectored.io.enabled": "false"})
 
     def bytes_read():
-        return cramped._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file").getLong("bytesRead")
+        statistics = cramped._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics()
+        return statistics.get("file").getLong("bytesRead")
 
     def cost(size):
         table = SortedTable(cramped, f"{tmp_path}/{size}", "key string, n bigint", ["key"])
