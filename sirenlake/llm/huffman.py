@@ -100,7 +100,9 @@ class HuffmanCode:
             positions += self._table.take(window, out=entry, mode="clip") & 31
         return (entries.T[np.arange(steps) < counts[:, None]] >> 5).view(np.int32)
 
-    def decode(self, content: np.ndarray, offsets: np.ndarray, checkpoints: np.ndarray, n_ids: np.ndarray) -> np.ndarray:
+    def decode(
+        self, content: np.ndarray, offsets: np.ndarray, checkpoints: np.ndarray, n_ids: np.ndarray
+    ) -> np.ndarray:
         """The inverse of :meth:`encode`, given the number of ids of each sequence."""
         blocks = self.block_counts(n_ids)
         remaining = np.repeat(n_ids, blocks) - ranges(np.zeros_like(blocks), blocks, self.block_ids)

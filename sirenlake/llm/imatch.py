@@ -73,7 +73,8 @@ def _signatures(term_sets: DataFrame, broad_subsets: int) -> DataFrame:
     return (
         term_sets.withColumn("subsets", F.transform(terms, _narrow_subset))
         .withColumn("starts", F.array_compact(opening))
-        .withColumns({"broad": _broad_signatures(terms, broad_subsets), "narrow": F.transform(starts, narrow_signature)})
+        .withColumn("broad", _broad_signatures(terms, broad_subsets))
+        .withColumn("narrow", F.transform(starts, narrow_signature))
         .drop("terms", "subsets", "starts")
     )
 
@@ -87,7 +88,8 @@ def with_fingerprints(docs: DataFrame, lexicon: Lookup, broad_subsets: int = BRO
     identity = {"doc": F.xxhash64("doc_id"), "digest": F.xxhash64(whole_text())}
     kept = lexicon.join(_terms(docs, *(value.alias(name) for name, value in identity.items())), "left_semi")
     term_sets = kept.groupBy(*identity).agg(F.sort_array(F.collect_set("term")).alias("terms"))
-    signed = set_aside(docs, **identity).join(materialize(_signatures(term_sets, broad_subsets)), list(identity), "left")
+    signatures = materialize(_signatures(term_sets, broad_subsets))
+    signed = set_aside(docs, **identity).join(signatures, list(identity), "left")
     broad, narrow = F.coalesce("broad", F.array("digest")), F.coalesce("narrow", F.array().cast("array<int>"))
     return restore(signed, fingerprint=F.struct(broad.alias("broad"), narrow.alias("narrow")))
 
@@ -107,6 +109,7 @@ def as_text(fingerprint: Column) -> Column:
     """A fingerprint in hexadecimal: 16 digits per broad signature, a colon, and 8 digits per narrow one."""
 
     def digits(signatures: Column, width: int) -> Column:
-        return F.array_join(F.transform(signatures, lambda value: F.right(F.lpad(F.hex(value), 16, "0"), F.lit(width))), "")
+        padded = F.transform(signatures, lambda value: F.right(F.lpad(F.hex(value), 16, "0"), F.lit(width)))
+        return F.array_join(padded, "")
 
     return F.lower(F.concat(digits(fingerprint["broad"], 16), F.lit(":"), digits(fingerprint["narrow"], 8)))

@@ -27,7 +27,7 @@ MIN_SIMILARITY = 0.7
 
 # A paragraph ends at a blank line or a line that ends a sentence, so that a hard-wrapped notice stays together.
 _PARAGRAPH_BREAK = re.compile(rb"\n(?:(?<=[.!?]\n)|(?<=[.!?][\r ]\n)|[ \t\r]*\n)\s*")
-_WORD_BYTES = np.array([byte if chr(byte).isalnum() else 32 for byte in bytes(range(128)).lower()] + [32] * 128, np.uint8)
+_WORD_BYTES = np.frombuffer(re.sub(b"[^a-z0-9]", b" ", bytes(range(256)).lower()), np.uint8)
 _LONGEST_NGRAM = 3
 _EXAMPLES_PER_CLASS = 240
 _DOUBTED_SHARE, _BEYOND_DOUBT = 0.01, 0.95
@@ -57,7 +57,8 @@ class _Ngrams:
         words = split_words(binary_rows(_WORD_BYTES[content], offsets)).distinct
         self._numbers = {word: number for number, word in enumerate(words, 1)}
         self._base = len(words) + 1
-        self._numbers |= {word.replace(b"licens", b"licenc"): self._numbers[word] for word in words if b"licens" in word}
+        # The British spelling is the same word.
+        self._numbers |= {w.replace(b"licens", b"licenc"): self._numbers[w] for w in words if b"licens" in w}
         self._keys = np.unique(self._occurring(texts)[1])
 
     def __len__(self) -> int:
@@ -155,7 +156,8 @@ class LicenseClassifier:
 
     def _examples(self, templates: Mapping, prose: Sequence[str], seed: int) -> tuple[_Presence, np.ndarray]:
         blank = [("", None)] * _EXAMPLES_PER_CLASS
-        examples = [*training_examples(templates, prose, _EXAMPLES_PER_CLASS, seed), *blank, *((p, None) for p in prose)]
+        plain = [(text, None) for text in prose]
+        examples = [*training_examples(templates, prose, _EXAMPLES_PER_CLASS, seed), *blank, *plain]
         texts, labels = zip(*examples)
         return self._ngrams.find(_as_bytes(texts)), np.array([self._classes.index(label) for label in labels])
 

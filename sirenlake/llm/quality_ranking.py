@@ -85,7 +85,8 @@ def preferences_from_labels(
     The sample is the ``max_examples`` labelled ids of least hash. Null ids and labels are ignored, as is an id
     whose labels disagree.
     """
-    rated = labels.where(F.isnotnull("doc_id")).groupBy("doc_id").agg(F.avg((F.col(label) > 0).cast("int")).alias("good"))
+    is_good = (F.col(label) > 0).cast("int")
+    rated = labels.where(F.isnotnull("doc_id")).groupBy("doc_id").agg(F.avg(is_good).alias("good"))
     sample = rated.where(F.col("good").isin(0, 1)).orderBy(F.xxhash64(F.lit(seed), "doc_id")).take(max_examples)
     good, bad = (np.array([row.doc_id for row in sample if row.good == value], np.int64) for value in (1, 0))
     winners = losers = good[:0]

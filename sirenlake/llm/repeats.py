@@ -106,7 +106,7 @@ def _cut(stretches: pa.RecordBatch, min_length: int, slack: int, with_content: b
 def _segments(stretches: DataFrame, min_length: int, slack: int, with_content: bool) -> DataFrame:
     """Cut stretches of documents, which have a ``content``, its ``start`` and its ``copies``, into segments.
 
-    A segment has its ``anchor``, its windows from ``start`` to ``stop``, and either its content or whether it ``echoes``.
+    A segment has an ``anchor``, the windows ``start`` to ``stop``, and either its content or whether it ``echoes``.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,7 +5,16 @@ import pytest
 
 from sirenlake.llm import licenses, queries
 from sirenlake.llm.license_notices import standard_templates
-from tests.llm.support import assert_extras_kept, by_id, documents, odd_records, prose, record, shared_table, with_extras
+from tests.llm.support import (
+    assert_extras_kept,
+    by_id,
+    documents,
+    odd_records,
+    prose,
+    record,
+    shared_table,
+    with_extras,
+)
 from tests.support import data_dir
 
 # Notices made up for the test around the names of real licences; the holders do not exist.

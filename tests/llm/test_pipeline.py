@@ -14,7 +14,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark):
     passage, long_text = prose(500, 60), prose(501, 3000)
     clean = {i: prose(i) for i in range(60)}
     planted = {100: prose(100).replace(" ", "### "), 101: "too short", 102: None, 103: clean[3], 104: long_text}
-    planted |= {105: f"{long_text} more", 106: f"{prose(106)}<{passage}>", 107: f"[{passage}]{prose(107)}", 108: passage}
+    planted |= {105: f"{long_text} more", 106: f"{prose(106)}<{passage}>", 107: f"[{passage}]{prose(107)}"}
+    planted |= {108: passage}
     records = [record(i, text, source="ab"[i < 60]) for i, text in (clean | planted).items()]
 
     docs, results = with_extras(documents(spark, records), "kept", "spans", "copies", "ids"), []

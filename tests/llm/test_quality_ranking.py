@@ -13,7 +13,6 @@ from tests.llm.support import (
     arrow_documents,
     assert_extras_kept,
     by_id,
-    documents,
     odd_records,
     of_texts,
     prose,
@@ -41,10 +40,12 @@ def report(spark):
 
 
 def test_held_out_documents_are_classified_well(report):
-    assert all(row.held_out == is_held_out(row.doc_id) and row.predicted == (row.score >= 0.7) for row in report.values())
+    assert all(row.held_out == is_held_out(row.doc_id) for row in report.values())
+    assert all(row.predicted == (row.score >= 0.7) for row in report.values())
     held_out = [label for label in shared_table("labels") if is_held_out(label["doc_id"])]
     for quality in (0, 1):
-        assert np.mean([report[row["doc_id"]].predicted == quality for row in held_out if row["quality"] == quality]) > 0.9
+        predicted = [report[label["doc_id"]].predicted for label in held_out if label["quality"] == quality]
+        assert predicted.count(quality) > 0.9 * len(predicted)
 
 
 def test_scores_depend_neither_on_held_out_labels_nor_on_other_columns(spark, tmp_path, report):
@@ -77,10 +78,12 @@ def test_the_sample_of_labels_is_bounded(spark):
 
 
 @pytest.mark.parametrize(
-    "labels", [[], [(50, 1)], [(50, 1), (50, 1), (51, 1), (52, 1), (9, 0), (1, 0), (3, None), (4, 0), (4, 1), (None, 0)]]
+    "labels",
+    [[], [(50, 1)], [(50, 1), (50, 1), (51, 1), (52, 1), (9, 0), (1, 0), (3, None), (4, 0), (4, 1), (None, 0)]],
 )
 def test_odd_documents_and_labels_get_a_score(spark, tmp_path, labels):
-    found = scores_for(spark, tmp_path, odd_records(), [{"doc_id": i, "quality": value} for i, value in labels]).collect()
+    labels = [{"doc_id": doc_id, "quality": quality} for doc_id, quality in labels]
+    found = scores_for(spark, tmp_path, odd_records(), labels).collect()
     assert len(found) == len(odd_records()) and all(0 <= row.score <= 1 and row.held_out is not None for row in found)
 
 

@@ -52,7 +52,8 @@ def test_odd_documents_are_counted(spark, pieces):
     known = set(pieces)
     for row in rows:
         counts = [greedy_count(word.decode(), known) for word in utf8(row.text).split()]
-        assert (row.n_words, row.n_tokens, row.n_unknown) == (len(counts), sum(counts) + counts.count(0), counts.count(0))
+        unknown = counts.count(0)
+        assert (row.n_words, row.n_tokens, row.n_unknown) == (len(counts), sum(counts) + unknown, unknown)
 
 
 def test_an_empty_table_stays_empty(spark, pieces):
@@ -60,7 +61,8 @@ def test_an_empty_table_stays_empty(spark, pieces):
 
 
 def test_the_report_agrees_with_the_tokenizers_library(spark, pieces):
-    model = WordPiece({piece: number for number, piece in enumerate(["[UNK]", *pieces])}, max_input_chars_per_word=10**6)
+    numbered = {piece: number for number, piece in enumerate(["[UNK]", *pieces])}
+    model = WordPiece(numbered, max_input_chars_per_word=10**6)
     report = by_id(queries.word_piece_counts(spark, data_dir("sf0.001")))
     for doc in shared_table(scale="sf0.001"):
         expected = sum(len(model.tokenize(word.decode())) for word in utf8(doc["text"]).split())
