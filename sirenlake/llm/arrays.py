@@ -1,5 +1,7 @@
 """Small NumPy and Arrow idioms for many variable-length rows kept in one flat array."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
@@ -48,3 +50,8 @@ def list_rows(items: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
 def row_sums(items: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each row's integer items."""
     return np.diff(offsets_of(items)[offsets])
+
+
+def row_histograms(items: np.ndarray, offsets: np.ndarray, n_values: int) -> np.ndarray:
+    """How often each row holds each of the values from 0 up to ``n_values``."""
+    return np.array([np.bincount(items[start:stop], minlength=n_values) for start, stop in pairwise(offsets.tolist())])

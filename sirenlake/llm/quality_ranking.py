@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sirenlake.llm.arrays import flat_bytes, flat_lists, list_rows
+from sirenlake.llm.arrays import flat_bytes, flat_lists, list_rows, row_histograms
 from sirenlake.llm.optimize import minimize, sigmoid
 from sirenlake.llm.tasks import map_texts, split_words
-from sirenlake.llm.text_measures import TextMeasures, measure_text
+from sirenlake.llm.text_measures import measure_texts
 
 MAX_EXAMPLES = 10_000
 MAX_PAIRS = 200_000
@@ -34,15 +34,13 @@ _STRENGTH_STEP, _STRENGTH_RANGE = 1 / 256, 128.0
 
 def _frequencies(symbols: np.ndarray, offsets: np.ndarray, n_symbols: int) -> np.ndarray:
     """Per row, the square root of each symbol's share, which gives every non-empty row the length 1."""
-    lengths = np.diff(offsets)
-    cells = np.repeat(np.arange(len(lengths)) * n_symbols, lengths) + symbols
-    counts = np.bincount(cells, minlength=len(lengths) * n_symbols).reshape(-1, n_symbols)
-    return np.sqrt(counts / np.maximum(lengths, 1)[:, None])
+    return np.sqrt(row_histograms(symbols, offsets, n_symbols) / np.maximum(np.diff(offsets), 1)[:, None])
 
 
 def text_features(texts: pa.BinaryArray) -> np.ndarray:
     """One row per text: its length and repetitiveness, and how often it uses each byte and each hashed word."""
-    counts = TextMeasures(*np.array([measure_text(text) for text in texts.to_pylist()], float).T)
+    words = split_words(texts)
+    counts = measure_texts(texts, words)
     n_words, n_chars, n_lines = (np.maximum(n, 1) for n in (counts.n_words, counts.word_chars, counts.n_lines))
     repeated, duplicated = counts.n_repeat_words / n_words, counts.n_dup_lines / n_lines
     shape = [
@@ -59,7 +57,6 @@ def text_features(texts: pa.BinaryArray) -> np.ndarray:
         duplicated**2,
         np.sqrt(repeated * duplicated),
     ]
-    words = split_words(texts)
     buckets = np.fromiter(map(crc32, words.distinct), np.int64) % _WORD_BUCKETS
     usage = [_frequencies(*flat_bytes(texts), 256), _frequencies(buckets[words.codes], words.offsets, _WORD_BUCKETS)]
     return np.column_stack([*shape, *usage])

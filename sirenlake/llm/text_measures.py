@@ -1,70 +1,87 @@
 """The counts by which a text's quality is judged."""
 
-from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sirenlake.llm.tasks import map_texts
+from sirenlake.llm.arrays import flat_bytes, row_histograms, row_sums
+from sirenlake.llm.tasks import Words, map_texts, split_words
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WORDS = 5
 
-_SPACES = b" \t\n\x0b\x0c\r"
 _CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
-_CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
+# A character beyond ASCII is counted by its first byte.
 _LETTERS = _CAPITALS + _CAPITALS.lower() + bytes(range(0xC0, 0x100))
+_WORD_CHARACTERS = b"".join(bytes(range(0x80)).split()) + bytes(range(0xC0, 0x100))
+_MIXER = 0x2545F4914F6CDD1D
 
 
 class TextMeasures(NamedTuple):
-    """Counts of one text. Characters are code points, and all beyond ASCII count as letters."""
-
-    n_words: int
-    word_chars: int
-    n_symbols: int
-    n_letters: int
-    n_capitals: int
-    n_lines: int
-    n_dup_lines: int
-    n_repeat_words: int
-
-
-def count_repeated_words(words: list[bytes], width: int = REPEAT_WORDS) -> int:
-    """The words that lie in any run of ``width`` words that occurs twice or more."""
-    windows = list(zip(*(words[shift:] for shift in range(width))))
-    counts = Counter(windows)
-    covered = reach = 0
-    if len(counts) < len(windows):
-        for start, window in enumerate(windows):
-            if counts[window] > 1:
-                covered += start + width - max(start, reach)
-                reach = start + width
-    return covered
-
-
-def measure_text(text: bytes) -> TextMeasures:
-    """Measure a UTF-8 text. Only lines with a word count, and a duplicate is one that equals an earlier line."""
-    words = text.split()
+    """Counts with one entry per text. Characters are code points, and all beyond ASCII count as letters."""
+
+    n_words: np.ndarray
+    word_chars: np.ndarray
+    n_symbols: np.ndarray
+    n_letters: np.ndarray
+    n_capitals: np.ndarray
+    n_lines: np.ndarray
+    n_dup_lines: np.ndarray
+    n_repeat_words: np.ndarray
+
+
+def count_repeated_words(words: Words, width: int = REPEAT_WORDS) -> np.ndarray:
+    """Per text, the words that lie in any run of ``width`` words that occurs twice or more in that text."""
+    owners = np.repeat(np.arange(len(words.offsets) - 1), np.diff(words.offsets))
+    starts = np.flatnonzero(np.arange(len(owners)) + width <= words.offsets[owners + 1])
+    hashes = owners[starts]
+    for shift in range(width):
+        hashes = hashes * _MIXER + words.codes[starts + shift]
+    order = np.argsort(hashes)
+    suspects = starts[order[_beside_an_equal(hashes[np.newaxis, order])]]
+
+    # The hash has only cleared the runs that are certainly unique; the others are compared word by word.
+    runs = np.array([owners[suspects], *(words.codes[suspects + shift] for shift in range(width))])
+    order = np.lexsort(runs)
+    covered = np.zeros(len(owners), bool)
+    covered[np.add.outer(suspects[order[_beside_an_equal(runs[:, order])]], np.arange(width))] = True
+    return row_sums(covered, words.offsets)
+
+
+def _beside_an_equal(columns: np.ndarray) -> np.ndarray:
+    follows = np.zeros(columns.shape[1] + 1, bool)
+    follows[1:-1] = (columns[:, 1:] == columns[:, :-1]).all(axis=0)
+    return follows[1:] | follows[:-1]
+
+
+def _count_lines(text: bytes) -> tuple[int, int]:
     lines = [line for line in text.split(b"\n") if line.strip()]
-    characters = text.translate(None, _SPACES + _CONTINUATION_BYTES)
+    return len(lines), len(lines) - len(set(lines))
 
-    def count(members: bytes) -> int:
-        return len(characters) - len(characters.translate(None, members))
+
+def measure_texts(texts: pa.BinaryArray, words: Words | None = None) -> TextMeasures:
+    """Measure UTF-8 texts. Only lines with a word count, and a duplicate is one that equals an earlier line."""
+    words, byte_counts = words or split_words(texts), row_histograms(*flat_bytes(texts), 256)
+    n_lines, n_dup_lines = np.array([_count_lines(text) for text in texts.to_pylist()]).T
+
+    def count(members: bytes) -> np.ndarray:
+        return byte_counts[:, list(members)].sum(axis=1)
 
     return TextMeasures(
-        n_words=len(words),
-        word_chars=len(characters),
+        n_words=np.diff(words.offsets),
+        word_chars=count(_WORD_CHARACTERS),
         n_symbols=count(SYMBOLS),
         n_letters=count(_LETTERS),
         n_capitals=count(_CAPITALS),
-        n_lines=len(lines),
-        n_dup_lines=len(lines) - len(set(lines)),
+        n_lines=n_lines,
+        n_dup_lines=n_dup_lines,
         n_repeat_words=count_repeated_words(words),
     )
 
 
 def with_measures(docs: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """Add the fields of :class:`TextMeasures` to the columns in ``keep``. For a null or empty text all are 0."""
-    results = ", ".join(f"{name} bigint" for name in TextMeasures._fields)
-    return map_texts(docs, lambda texts: zip(*map(measure_text, texts.to_pylist())), results, keep)
+    return map_texts(docs, measure_texts, ", ".join(f"{name} bigint" for name in TextMeasures._fields), keep)

@@ -5,13 +5,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sirenlake.llm import quality_rules, quantiles, queries
-from sirenlake.llm.text_measures import measure_text
+from sirenlake.llm.text_measures import measure_texts
 from tests.llm.support import (
     assert_extras_kept,
     by_id,
@@ -26,6 +27,7 @@ from tests.llm.support import (
 from tests.support import data_dir, rows
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+FRAGMENTS = ["a ", "a a a ", "a\n", "é#\t", "\r\n", "\u00a0"]
 
 
 def plain_measures(text: str | None) -> dict:
@@ -44,9 +46,11 @@ def plain_measures(text: str | None) -> dict:
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.text() | st.lists(st.sampled_from(["a ", "a ", "a\n", "é#\t", "\r\n", " "]), max_size=40).map("".join))
-def test_measures_follow_their_definitions(text):
-    assert plain_measures(text).items() <= measure_text(utf8(text))._asdict().items()
+@given(st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join), min_size=1))
+def test_measures_follow_their_definitions(texts):
+    measured = measure_texts(pa.array(map(utf8, texts), pa.binary()))._asdict()
+    for number, text in enumerate(texts):
+        assert all(measured[name][number] == value for name, value in plain_measures(text).items())
 
 
 def test_merged_sketches_equal_one_sketch_and_are_accurate(spark):
