@@ -223,7 +223,8 @@ class ObjectStore:
 
         last = F.floor(F.col("size_bytes") / step) if cut_before else F.lit(0).cast("bigint")
         segments = wanted.withColumn("segment", F.explode(F.sequence(F.lit(0), last)))
-        spread = segments.withColumn("is_last", F.col("segment") == last).repartition(self._tasks, "name", "segment")
+        spread = segments.repartition(task_count(wanted), "name", "segment")
+        spread = spread.withColumn("is_last", F.col("segment") == last)
         return _run(spread, fetch, f"{segments.schema.toDDL()}, content binary")
 
     def copy_from(self, source: "ObjectStore", wanted: DataFrame) -> None:
@@ -242,11 +243,7 @@ class ObjectStore:
                 yield row
 
         with self._drafts() as drafts:
-            _run(wanted.select("name").repartition(self._tasks, "name"), copy, "name string").count()
-
-    @property
-    def _tasks(self) -> int:
-        return settings.shuffle_partitions(self.spark)
+            _run(wanted.select("name").repartition(task_count(wanted), "name"), copy, "name string").count()
 
     @contextmanager
     def _drafts(self) -> Iterator[str]:

@@ -19,6 +19,7 @@ from sirenlake.sources.commits import Batch, Commit, Output, Parts
 _WRITTEN_IN = "_written_in"
 
 # Rows for a table, or a new folder of Parquet files that holds them, which the table then takes over as it is.
+# Such files do not say when they were written, so in a keyed table they win by its ``order`` alone.
 Rows = DataFrame | str
 
 # A lookup by key reads at least a page of each column. Up to so many keys are handed to the Parquet reader for that.
