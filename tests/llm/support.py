@@ -29,8 +29,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "one",
     "It's 1234567 o'clock,  isn't it?!\r\n\n  We'll  see\t",
-    "Ünïcödé ΣΊΣΥΦΟΣ İstanbul 中文字符 🙂🙂🙂 é J̌ ́x",
-    "no break line\u0085next\x1cfile\x00nul　wide",
+    "Ünïcödé ΣΊΣΥΦΟΣ İstanbul 中文字符 🙂🙂🙂 e\u0301 J\u030c \u0301x",
+    "no\u00a0break\u2028line\u0085next\x1cfile\x00nul\u3000wide",
     "<|endoftext|> a<|startoftext|>b <|ENDOFTEXT|>",
     "same line\nsame line\n\n\nsame line\r\nsame line",
     "a" * 5000,
