@@ -4,16 +4,12 @@ Where an operator's real output is bulky, such as ids or texts, the report holds
 """
 
 from pathlib import Path
-from zlib import crc32
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenlake.llm import bpe, licenses, mixing, quality_ranking, quality_rules, repeats, simhash, token_counts
-from sirenlake.llm.arrays import binary_rows, flat_lists
 from sirenlake.llm.corpus import read_documents, read_labels, whole_text
-from sirenlake.llm.tasks import map_columns
 from sirenlake.llm.token_files import TokenFiles
 from sirenlake.llm.vocabularies import read_ranks, read_word_pieces, tokenizer_file
 from sirenlake.sources.workspace import materialize, output_folder
@@ -75,19 +71,14 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return rated.select("doc_id", is_held_out().alias("held_out"), score.alias("score"), predicted.alias("predicted"))
 
 
-def _checksums(rows: pa.ListArray) -> list:
-    ids, offsets = flat_lists(rows)
-    return [offsets[1:] - offsets[:-1], [crc32(row) for row in binary_rows(ids.astype("<u4"), offsets).to_pylist()]]
-
-
 def token_file_round_trip(
     spark: SparkSession, data_dir: str, output: str | None = None, tokenizer_dir: str | Path | None = None
 ) -> DataFrame:
     """Write the corpus as Huffman-coded token files and read them back; each document's place, length and CRC."""
     files = TokenFiles(spark, output_folder(spark, "token_files", output))
     files.write(read_documents(spark, data_dir), tokenizer_file(WORD_TOKENIZER_FILE, tokenizer_dir), END_ID)
-    results = "n_tokens bigint, ids_crc32 bigint"
-    return map_columns(files.read(), [F.col("ids")], _checksums, results, keep=["doc_id", "start"])
+    n_tokens = (F.length("ids") / 4).cast("bigint")
+    return files.read_packed().select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

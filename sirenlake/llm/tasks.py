@@ -1,5 +1,6 @@
 """Running Python over documents in bounded memory: small slices of rows, bounded caches, state built once."""
 
+import gc
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import Any, NamedTuple
@@ -44,6 +45,8 @@ class PerWorker:
         """This worker's object."""
         slot = self._slot.value
         if "built" not in slot:
+            # The caches of an earlier job's object refer to themselves, and would otherwise linger beside the new ones.
+            gc.collect()
             slot["built"] = self._build(*slot["arguments"])
         return slot["built"]
 
@@ -63,7 +66,8 @@ def split_words(texts: pa.BinaryArray) -> Words:
     codes, offsets = encoded.indices.to_numpy(), offsets_of(cut.value_lengths().to_numpy())
     # White space at either end of a text leaves an empty word there.
     blanks = np.flatnonzero(codes == encoded.dictionary.index(b"").as_py())
-    return Words(encoded.dictionary.to_pylist(), np.delete(codes, blanks), offsets - np.searchsorted(blanks, offsets))
+    distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
+    return Words(distinct, np.delete(codes, blanks), offsets - np.searchsorted(blanks, offsets))
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: int | str) -> Iterator[pa.RecordBatch]:

@@ -9,61 +9,23 @@ without one is unfinished.
 """
 
 import json
-from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from sirenlake import settings
-from sirenlake.llm.arrays import binary_rows, flat_bytes, flat_lists, list_rows, offsets_of
+from sirenlake.llm.arrays import binary_rows, flat_bytes, flat_lists, list_rows, offsets_of, ranges
 from sirenlake.llm.huffman import HuffmanCode, code_lengths
-from sirenlake.llm.tasks import PerWorker, map_columns, map_texts, slices, split_words
+from sirenlake.llm.tasks import PerWorker, map_columns, map_texts, slices
+from sirenlake.llm.word_cache import CachingTokenizer
 from sirenlake.sources import filesystem
 from sirenlake.sources.workspace import RELEASE_SHUFFLES, materialize, scratch_scope
 
 _SHARD_SCHEMA = "shard int, doc_id bigint, offset bigint, n_tokens bigint, checkpoints array<bigint>, bits binary"
-_CACHED_WORDS = 1_000_000
-_SPACING_PROBE = " It's  two\twords,\r\n\n3 4\x0b!\x0c? "
-
-
-class _CachingTokenizer:
-    """Gives each text's ids and the end id as little-endian bytes.
-
-    A tokenizer that drops white space encodes a word the same wherever it stands, and is asked for each only once.
-    """
-
-    def __init__(self, definition: str, end_id: int):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self.n_ids = max(end_id, *self._tokenizer.get_vocab().values()) + 1
-        self.id_type = np.dtype("<u2" if self.n_ids <= 1 << 16 else "<u4")
-        self._end = np.array(end_id, self.id_type).tobytes()
-        self._known: dict[bytes, bytes] = {}
-        probe = _SPACING_PROBE.encode()
-        self._by_word = self._encode([probe]) == [b"".join(self._encode(probe.split()))]
-
-    def tokenize(self, texts: pa.BinaryArray) -> pa.BinaryArray:
-        if not self._by_word:
-            return pa.array([ids + self._end for ids in self._encode(texts.to_pylist())], pa.binary())
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        words = split_words(texts)
-        new = [word for word in words.distinct if word not in self._known]
-        self._known.update(zip(new, self._encode(new)))
-        encoded = pa.array([*map(self._known.__getitem__, words.distinct), self._end], pa.binary())
-        content, offsets = flat_bytes(encoded.take(np.insert(words.codes, words.offsets[1:], len(words.distinct))))
-        return binary_rows(content, offsets[words.offsets + np.arange(len(texts) + 1)])
-
-    def _encode(self, texts: list[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [array(self.id_type.char, encoding.ids).tobytes() for encoding in encodings]
 
 
 def _count_ids(tokenized: DataFrame, id_type: np.dtype, n_ids: int) -> np.ndarray:
@@ -121,7 +83,7 @@ class TokenFiles:
 
         A null or empty text is the end id alone. Null ids come last, and rows with one id in a fixed order.
         """
-        tokenizer = PerWorker(self.spark, _CachingTokenizer, Path(tokenizer_path).read_text("utf-8"), end_id)
+        tokenizer = PerWorker(self.spark, CachingTokenizer, Path(tokenizer_path).read_text("utf-8"), end_id)
         id_type, n_ids = tokenizer.get().id_type, tokenizer.get().n_ids
         with scratch_scope(), settings.overridden(self.spark, RELEASE_SHUFFLES):
             tokenized = map_texts(docs, lambda texts: [tokenizer.get().tokenize(texts)], "ids binary", ["doc_id"])
@@ -141,30 +103,32 @@ class TokenFiles:
 
         Given a range of positions, only the ids inside it are returned, and only the blocks that hold them decoded.
         """
+        return self._decoded(first, stop, list_rows, "array<int>")
+
+    def read_packed(self, first: int = 0, stop: int | None = None) -> DataFrame:
+        """:meth:`read`, with the ids as bytes: little-endian 32-bit integers, as a training loop maps them."""
+        return self._decoded(first, stop, binary_rows, "binary")
+
+    def _decoded(self, first: int, stop: int | None, as_rows: Callable, ids_type: str) -> DataFrame:
         manifest = json.loads(filesystem.read_text(self.spark, self._manifest))
         block_ids, shard_starts = manifest["block_ids"], np.array(manifest["shard_starts"], np.int64)
         stop = int(shard_starts[-1]) if stop is None else stop
         code = PerWorker(self.spark, HuffmanCode, manifest["code_lengths"], block_ids)
 
-        def decode(bits: pa.BinaryArray, checkpoints: pa.ListArray, counts: pa.Array) -> list[pa.ListArray]:
-            counts = counts.to_numpy()
-            return [list_rows(code.get().decode(*flat_bytes(bits), flat_lists(checkpoints)[0], counts), offsets_of(counts))]
+        def decode(bits: pa.BinaryArray, checkpoints: pa.ListArray, unwanted: pa.Array, wanted: pa.Array) -> list:
+            unwanted, wanted = unwanted.to_numpy(), wanted.to_numpy()
+            ids = code.get().decode(*flat_bytes(bits), flat_lists(checkpoints)[0], unwanted + wanted)
+            ids = np.delete(ids, ranges(offsets_of(unwanted + wanted)[:-1], unwanted))
+            return [as_rows(ids, offsets_of(wanted))]
 
         start = F.lit(shard_starts)[F.col("shard")] + F.col("offset")
         skipped = F.greatest(first - start, F.lit(0))
-        in_block = skipped % block_ids
-        n_decoded = F.least(stop - start, "n_tokens") - skipped + in_block
-        needed = F.slice("checkpoints", F.floor(skipped / block_ids) + 1, F.ceil(n_decoded / block_ids))
+        unwanted, wanted = skipped % block_ids, F.least(stop - start, "n_tokens") - skipped
+        blocks = F.slice("checkpoints", F.floor(skipped / block_ids) + 1, F.ceil((unwanted + wanted) / block_ids))
         lowest, highest = (np.searchsorted(shard_starts, [first, stop], side="right") - 1).tolist()
-        wanted = (
-            self._scan()
-            .where(F.col("shard").between(lowest, highest) & (n_decoded > in_block))
-            .withColumns({"start": start + skipped, "in_block": in_block})
-        )
-        inputs, keep = [F.col("bits"), needed, n_decoded], ["doc_id", "start", "in_block"]
-        trimmed = F.when(F.col("in_block") > 0, F.slice("ids", F.col("in_block") + 1, F.size("ids")))
-        decoded = map_columns(wanted, inputs, decode, "ids array<int>", keep)
-        return decoded.select("doc_id", "start", F.coalesce(trimmed, "ids").alias("ids"))
+        rows = self._scan().where(F.col("shard").between(lowest, highest) & (wanted > 0))
+        inputs, keep = [F.col("bits"), blocks, unwanted, wanted], ["doc_id", "start"]
+        return map_columns(rows.withColumn("start", start + skipped), inputs, decode, f"ids {ids_type}", keep)
 
     def _scan(self) -> DataFrame:
         return self.spark.read.schema(_SHARD_SCHEMA).parquet(self._shards)

@@ -4,6 +4,7 @@ from itertools import product
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -15,6 +16,7 @@ from sirenlake.llm.arrays import offsets_of
 from sirenlake.llm.huffman import HuffmanCode, code_lengths
 from sirenlake.llm.token_files import TokenFiles
 from sirenlake.llm.vocabularies import tokenizer_file
+from sirenlake.llm.word_cache import CachingTokenizer
 from tests.llm.support import by_id, documents, odd_records, of_texts, prose, shared_table, with_extras
 from tests.support import data_dir, session_with
 
@@ -51,6 +53,28 @@ def test_any_sequences_survive_the_round_trip(sequences, block_ids):
     assert code.decode(*code.encode(ids, offsets_of(lengths)), lengths).tolist() == ids.tolist()
 
 
+@pytest.fixture(scope="module")
+def tokenizers():
+    path = tokenizer_file(queries.WORD_TOKENIZER_FILE)
+    return CachingTokenizer(path.read_text(), end_id=1), Tokenizer.from_file(str(path))
+
+
+def assert_encoded_alike(tokenizers, text):
+    cached, whole = tokenizers
+    ids = np.frombuffer(cached.tokenize(pa.array([text.encode()]))[0].as_py(), cached.id_type)
+    assert ids.tolist() == [*whole.encode(text, add_special_tokens=False).ids, 1]
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.text() | st.lists(st.sampled_from([*"asİΣéJ\u030c\u0338'.=!7 ", "<|endoftext|>"])).map("".join))
+def test_encoding_word_by_word_changes_no_id(tokenizers, text):
+    assert_encoded_alike(tokenizers, text)
+
+
+def test_every_letter_is_a_letter_to_the_tokenizer_too(tokenizers):
+    assert_encoded_alike(tokenizers, " ".join(f"a{c}." for c in map(chr, range(0x40000)) if c.isalpha()))
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_odd_documents_come_back_in_order(spark, tmp_path, name):
     files = TokenFiles(spark, str(tmp_path))
