@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable, Sequence
 from functools import partial, reduce
-from itertools import batched
 from operator import or_
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -15,6 +14,7 @@ from sirenlake.operators.skew import has_small_input
 from sirenlake.sources import filesystem
 from sirenlake.sources.catalog import point_table_at
 from sirenlake.sources.commits import Batch, Commit, Output, Parts
+from sirenlake.sources.workspace import materialize
 
 _WRITTEN_IN = "_written_in"
 
@@ -22,9 +22,9 @@ _WRITTEN_IN = "_written_in"
 # Such files do not say when they were written, so in a keyed table they win by its ``order`` alone.
 Rows = DataFrame | str
 
-# A lookup by key reads at least a page of each column. Up to so many keys are handed to the Parquet reader for that.
+# A lookup by key reads at least a page of each column. Up to so many ranges of keys are handed to the reader.
 _SMALL_PAGES = {"parquet.page.row.count.limit": 1000, "parquet.dictionary.page.size": 16 * 1024}
-_MAX_PUSHED_KEYS = 1000
+_MAX_RANGES = 128
 
 
 class Table(Output):
@@ -167,17 +167,22 @@ class KeyedTable(Table):
 
 
 class SortedTable(KeyedTable):
-    """A keyed table whose files are sorted by its first key, so that looking up a few keys reads a few pages."""
+    """A table sorted by its one text key, so that a lookup reads only the pages around the keys that it wants.
+
+    Many keys are asked for as the ranges of those with a common prefix. Serial numbers that are in use at one time
+    make short ranges, and the older part of the table stays unread however long it grows.
+    """
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return super()._writer(rows.sortWithinPartitions(*self.keys)).options(**_SMALL_PAGES)
 
     def _candidates(self, wanted: DataFrame) -> DataFrame:
-        stored, key = super()._candidates(wanted), self.keys[0]
+        stored, key = super()._candidates(wanted), F.col(*self.keys)
         if has_small_input(stored):
             return stored
-        values = [value for (value,) in wanted.select(key).dropna().distinct().take(_MAX_PUSHED_KEYS + 1)]
-        if len(values) > _MAX_PUSHED_KEYS:
-            return stored
-        # Of a list of more than ten values, the reader would use only the least and the greatest.
-        return stored.where(reduce(or_, (F.col(key).isin(*ten) for ten in batched(values, 10)), F.lit(False)))
+        keys, ignored = materialize(wanted.select(key).dropna()), 0
+        while True:
+            by_prefix = keys.groupBy(F.left(key, F.length(key) - ignored)).agg(F.min(key), F.max(key))
+            if len(ranges := by_prefix.take(_MAX_RANGES + 1)) <= _MAX_RANGES:
+                return stored.where(reduce(or_, (key.between(low, high) for _, low, high in ranges), F.lit(False)))
+            ignored = 2 * ignored + 1

@@ -70,7 +70,8 @@ def test_small_upserts_are_folded_together_without_rewriting_the_table(spark, tm
     assert first_files <= files and len({Path(file).parent for file in files}) <= 3
 
 
-def test_looking_up_ten_keys_reads_under_twice_as_much_of_a_table_ten_times_the_size(spark, tmp_path):
+@pytest.mark.parametrize("wanted", [range(5, 100_000, 10_000), range(40_000, 42_000)], ids=["scattered", "serial"])
+def test_a_lookup_reads_under_twice_as_much_of_a_table_ten_times_the_size(spark, tmp_path, wanted):
     # Hadoop does not count the bytes of vectored reads.
     cramped = session_with(spark, CRAMPED | {"parquet.hadoop.vectored.io.enabled": "false"})
 
@@ -80,13 +81,14 @@ def test_looking_up_ten_keys_reads_under_twice_as_much_of_a_table_ten_times_the_
 
     def cost(size):
         table = SortedTable(cramped, f"{tmp_path}/{size}", "key string, n bigint", ["key"])
-        stored = pairs(cramped, range(size), 0).select(F.md5(F.hex("key")).alias("key"), F.col("key").alias("n"))
-        table.replace(stored)
+        columns = F.format_string("K%09d-%s", "id", F.md5(F.hex("id"))).alias("key"), F.col("id").alias("n")
+        table.replace(cramped.range(0, size, 1, 1).select(*columns))
         before = bytes_read()
-        assert rows(table.read_keys(stored.where("n < 10")), "n") == [(n,) for n in range(10)]
+        found = table.read_keys(cramped.range(wanted.start, wanted.stop, wanted.step).select(*columns))
+        assert rows(found, "n") == [(n,) for n in wanted]
         return bytes_read() - before
 
-    # The ten pages are the same size in both; only the index of the pages grows.
+    # The pages read are the same in both; only the index of the pages grows.
     assert cost(1_000_000) < 2 * cost(100_000)
 
 
