@@ -13,7 +13,7 @@ What comes back to a document is which of its windows are *unique*. These have a
 no join on a passage, however many documents share it. Hashes only route windows; bytes decide what is equal.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -169,6 +169,15 @@ def _range(start: Column, stop: Column) -> Column:
     return F.struct(start.alias("start"), stop.alias("stop"))
 
 
+def _bytes_at(content: Column, start: Column, stop: Column) -> Column:
+    return F.substring(content, start + 1, stop - start)
+
+
+def _per_range(content: Column, found: Column, compute: Callable[[Column, Column], Column]) -> Column:
+    """``compute(content, range)`` for an array of ranges. Binding the content spares a copy of it for each range."""
+    return F.transform(F.array(content), lambda bound: F.transform(found, lambda each: compute(bound, each)))[0]
+
+
 def _gaps(edges: Column, length: Column) -> Column:
     """The non-empty ranges from 0 to ``length`` that lie outside the runs with these edges."""
     bounds = F.concat(F.array(F.lit(0)), F.coalesce(edges, F.array().cast("array<int>")), F.array(length))
@@ -205,9 +214,13 @@ def find_repeated_spans(
     counted = anchors.agg(F.sum(1 + F.col("echoes").cast("int")).alias("sightings"), *_origin())
     alone = materialize(_merge_edges(_as_edges(counted.where(F.col("sightings") == 1))))
 
-    runs = _with_open_windows(texts, alone, min_length).select(*_DOCUMENT, "copies", "content", F.inline("open"))
-    stretch = F.substring("content", F.col("start") + 1, F.col("stop") - F.col("start") + min_length - 1)
-    distinct = _distinct_segments(runs.withColumn("content", stretch), min_length, slack, max_shard_bytes)
+    def stretch(text: Column, run: Column) -> Column:
+        covered = _bytes_at(text, run["start"], run["stop"] + min_length - 1)
+        return F.struct(run["start"].alias("start"), covered.alias("content"))
+
+    open_stretches = F.inline(_per_range(F.col("content"), F.col("open"), stretch))
+    stretches = _with_open_windows(texts, alone, min_length).select(*_DOCUMENT, "copies", open_stretches)
+    distinct = _distinct_segments(stretches, min_length, slack, max_shard_bytes)
     tasks = settings.shuffle_partitions(docs.sparkSession)
     shards = distinct.repartition(tasks, "anchor").sortWithinPartitions("anchor")
     once = shards.mapInArrow(partial(_unique_in_shards, min_length, max(1, max_shard_bytes // 8)), _WINDOWS)
@@ -229,7 +242,7 @@ def bytes_outside(spans: Column) -> Column:
     """The bytes of the text that are in none of the spans, joined."""
     content = whole_text().cast("binary")
     between = _gaps(F.flatten(F.transform(spans, lambda span: F.array(span["start"], span["stop"]))), F.length(content))
-    pieces = F.transform(between, lambda gap: F.substring(content, gap["start"] + 1, gap["stop"] - gap["start"]))
+    pieces = _per_range(content, between, lambda text, gap: _bytes_at(text, gap["start"], gap["stop"]))
     return F.array_join(pieces.cast("array<string>"), "").cast("binary")
 
 
@@ -240,13 +253,15 @@ def remove_repeated_spans(
 
     A character that a span cuts through goes as a whole. Texts without spans, null ones included, stay as they are.
     """
-    content = F.col("text").cast("binary")
 
-    def whole(position: Column, step: int) -> Column:
+    def border(text: Column, position: Column, step: int) -> Column:
         """The nearest border between characters, going in one direction."""
-        inside = (F.substring(content, position + step * k + 1, 1).between(b"\x80", b"\xbf") for k in range(3))
+        inside = (F.substring(text, position + step * k + 1, 1).between(b"\x80", b"\xbf") for k in range(3))
         return position + step * (F.array_position(F.array(*inside, F.lit(False)), False) - 1).cast("int")
 
-    widened = F.transform("spans", lambda span: _range(whole(span["start"], -1), whole(span["stop"], 1)))
+    def widen(text: Column, span: Column) -> Column:
+        return _range(border(text, span["start"], -1), border(text, span["stop"], 1))
+
+    widened = _per_range(F.col("text").cast("binary"), F.col("spans"), widen)
     remainder = F.when(F.size("spans") > 0, bytes_outside(widened).cast("string")).otherwise(F.col("text"))
     return find_repeated_spans(docs, min_length, max_shard_bytes).withColumn("text", remainder)
