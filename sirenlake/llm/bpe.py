@@ -35,6 +35,7 @@ _RECENT_CODE_POINTS = """
 """
 _RECENT = "[" + regex.sub(r"\s*(\w+)\s*", lambda match: chr(int(match[1], 16)), _RECENT_CODE_POINTS) + "]"
 
+_CHARS_AT_ONCE = 250_000
 _CACHED_PIECES = 500_000
 _CACHED_PAIRS = 300_000
 
@@ -56,16 +57,17 @@ class BacktrackingEncoder:
     def encode(self, texts: pa.BinaryArray) -> pa.ListArray:
         """The ids of each UTF-8 text."""
         has_recent = pc.match_substring_regex(texts.view(pa.string()), _RECENT).to_pylist()
-        pieces = map(self._split, texts.to_pylist(), has_recent)
-        encoded = [b"".join(map(self._encoded.__getitem__, of_text)) for of_text in pieces]
+        encoded = list(map(self._encode_text, texts.to_pylist(), has_recent))
         return list_rows(np.frombuffer(b"".join(encoded), np.int32), offsets_of([len(ids) // 4 for ids in encoded]))
 
-    def _split(self, content: bytes, has_recent: bool) -> list[str]:
-        text = content.decode(errors="surrogateescape")
-        if not has_recent:
-            return self._splitter.findall(text, concurrent=False)
-        as_symbols = regex.sub(_RECENT, "\N{REPLACEMENT CHARACTER}", text)
-        return [text[match.start() : match.end()] for match in self._splitter.finditer(as_symbols)]
+    def _encode_text(self, content: bytes, has_recent: bool) -> bytes:
+        text, ids_of = content.decode(errors="surrogateescape"), self._encoded.__getitem__
+        if len(text) <= _CHARS_AT_ONCE and not has_recent:
+            return b"".join(map(ids_of, self._splitter.findall(text, concurrent=False)))
+        ids = bytearray()
+        for match in self._splitter.finditer(regex.sub(_RECENT, "\N{REPLACEMENT CHARACTER}", text)):
+            ids += ids_of(text[match.start() : match.end()])
+        return ids
 
     def _encode_piece(self, piece: str) -> bytes:
         text = piece.encode(errors="surrogateescape").decode("latin-1")
@@ -105,6 +107,29 @@ class BacktrackingEncoder:
         return parts == list(filter(None, pair))
 
 
+class Decoder:
+    """Turns ids back into the bytes of their tokens."""
+
+    def __init__(self, ranks: Mapping[bytes, int]):
+        by_id = {rank: token for token, rank in ranks.items()}
+        self._tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
+
+    def decode(self, rows: pa.ListArray) -> pa.BinaryArray:
+        """The bytes of each row of ids."""
+        ids, offsets = flat_lists(rows)
+        tokens = self._tokens.take(ids)
+        if tokens.null_count:
+            raise ValueError("an id is not in the vocabulary")
+        content, token_offsets = flat_bytes(tokens)
+        return binary_rows(content, token_offsets[offsets])
+
+
+def _encoder(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str) -> PerWorker:
+    if any(bytes([byte]) not in ranks for byte in range(256)):
+        raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
+    return PerWorker(docs.sparkSession, BacktrackingEncoder, ranks, pattern)
+
+
 def encode_texts(
     docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, keep: Sequence[str] | None = None
 ) -> DataFrame:
@@ -112,27 +137,24 @@ def encode_texts(
 
     There are no special tokens. A null or empty text has no ids. Nothing is shuffled.
     """
-    if any(bytes([byte]) not in ranks for byte in range(256)):
-        raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-    encoder = PerWorker(docs.sparkSession, BacktrackingEncoder, ranks, pattern)
+    encoder = _encoder(docs, ranks, pattern)
     return map_texts(docs, lambda texts: [encoder.get().encode(texts)], "ids array<int>", keep)
 
 
-def _tokens_by_id(ranks: Mapping[bytes, int]) -> pa.BinaryArray:
-    by_id = {rank: token for token, rank in ranks.items()}
-    return pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
-
-
 def decode_ids(encoded: DataFrame, ranks: Mapping[bytes, int], keep: Sequence[str] | None = None) -> DataFrame:
     """Add ``decoded``, the bytes that ``ids`` stand for. Null ids give no bytes; an unknown id fails the job."""
-    vocabulary = PerWorker(encoded.sparkSession, _tokens_by_id, ranks)
+    decoder = PerWorker(encoded.sparkSession, Decoder, ranks)
+    return map_columns(encoded, [F.col("ids")], lambda ids: [decoder.get().decode(ids)], "decoded binary", keep)
 
-    def decode(rows: pa.ListArray) -> list[pa.BinaryArray]:
-        ids, offsets = flat_lists(rows)
-        tokens = vocabulary.get().take(ids)
-        if tokens.null_count:
-            raise ValueError("an id is not in the vocabulary")
-        content, token_offsets = flat_bytes(tokens)
-        return [binary_rows(content, token_offsets[offsets])]
 
-    return map_columns(encoded, [F.col("ids")], decode, "decoded binary", keep)
+def encode_and_decode(
+    docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, keep: Sequence[str] | None = None
+) -> DataFrame:
+    """:func:`encode_texts` followed by :func:`decode_ids`, in one Python worker per task instead of two."""
+    encoder, decoder = _encoder(docs, ranks, pattern), PerWorker(docs.sparkSession, Decoder, ranks)
+
+    def there_and_back(texts: pa.BinaryArray) -> tuple[pa.ListArray, pa.BinaryArray]:
+        ids = encoder.get().encode(texts)
+        return ids, decoder.get().decode(ids)
+
+    return map_texts(docs, there_and_back, "ids array<int>, decoded binary", keep)

@@ -24,8 +24,7 @@ SOURCE_WEIGHTS = (5, 2, 1)
 def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | Path | None = None) -> DataFrame:
     """Encode every text by byte-level BPE and decode it again; the number of ids and a digest of both results."""
     ranks = read_ranks(tokenizer_file(BYTE_RANKS_FILE, tokenizer_dir))
-    encoded = bpe.encode_texts(read_documents(spark, data_dir), ranks, keep=["doc_id"])
-    return bpe.decode_ids(encoded, ranks).select(
+    return bpe.encode_and_decode(read_documents(spark, data_dir), ranks, keep=["doc_id"]).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
