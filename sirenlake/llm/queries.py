@@ -21,15 +21,20 @@ END_ID = 1
 SOURCE_WEIGHTS = (5, 2, 1)
 
 
-def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | Path | None = None) -> DataFrame:
-    """Encode every text by byte-level BPE and decode it again; the number of ids and a digest of both results."""
-    ranks = read_ranks(tokenizer_file(BYTE_RANKS_FILE, tokenizer_dir))
-    return bpe.encode_and_decode(read_documents(spark, data_dir), ranks, keep=["doc_id"]).select(
-        "doc_id",
+def encoding_digests() -> list[Column]:
+    """The number of ``ids``, and the SHA-256 of them in decimal with commas and of the ``decoded`` bytes."""
+    return [
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    ]
+
+
+def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | Path | None = None) -> DataFrame:
+    """Encode every text by byte-level BPE and decode it again; the number of ids and a digest of both results."""
+    ranks = read_ranks(tokenizer_file(BYTE_RANKS_FILE, tokenizer_dir))
+    encoded = bpe.encode_and_decode(read_documents(spark, data_dir), ranks, keep=["doc_id"])
+    return encoded.select("doc_id", *encoding_digests())
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

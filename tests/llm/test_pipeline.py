@@ -40,5 +40,5 @@ def test_each_stage_removes_what_was_planted_for_it(spark):
 def test_the_whole_run_takes_odd_and_empty_tables(spark, tmp_path, records):
     pq.write_table(arrow_documents(records), tmp_path / "documents.parquet")
     encoded = corpus_pipeline.run(spark, str(tmp_path))
-    assert encoded.columns == ["doc_id", "lang", "source", "ids", "n_tokens"]
+    assert encoded.columns == ["doc_id", "lang", "source", "ids", "n_tokens", "ids_sha256", "decoded_sha256"]
     assert bool(encoded.where("n_tokens > 0").count()) == bool(records)
