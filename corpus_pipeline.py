@@ -1,7 +1,8 @@
 """From raw documents to token ids for training: filter, remove copies and repeated passages, mix, encode.
 
 Each stage takes the documents that the stage before it kept. All but the last return the columns of ``documents``.
-An empty table passes through every stage as an empty one, and any other columns are dropped.
+In every stage, texts are read whole at any length, a null id, language or source is a value like any other, an empty
+table stays empty, and any further columns are dropped.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sirenlake.llm import bpe, mixing, quality_rules, repeats, simhash
 from sirenlake.llm.corpus import WORD, read_documents
-from sirenlake.llm.queries import BYTE_RANKS_FILE, SOURCE_WEIGHTS
+from sirenlake.llm.queries import BYTE_RANKS_FILE, SOURCE_WEIGHTS, encoding_digests
 from sirenlake.llm.vocabularies import read_ranks, tokenizer_file
 from sirenlake.sources.workspace import materialize
 
@@ -27,21 +28,31 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 200 bytes that occurs twice, and drop the documents that this leaves without a word."""
+    """Cut out every passage of 200 bytes that occurs twice, and drop the documents that this leaves without a word.
+
+    Null, empty and untouched texts stay as they are. Repeated rows of that length repeat each other whole, and go.
+    """
     untouched = F.size("spans") == 0
     cut = repeats.remove_repeated_spans(docs.select(*COLUMNS)).where(untouched | F.col("text").rlike(WORD))
     return cut.withColumn("n_chars", F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))).select(*COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Reweigh the sources at the same total of words. A document that is taken twice gives two equal rows."""
+    """Reweigh the sources at the same total of words. A document that is taken twice gives two equal rows.
+
+    A null or empty text has no words, and so weighs nothing. Repeated rows are taken or left together.
+    """
     return mixing.mix_sources(docs.select(*COLUMNS), mixing.cyclic_weights(SOURCE_WEIGHTS))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its byte-level BPE ``ids``, of which a null or empty text has none."""
-    encoded = bpe.encode_texts(docs, read_ranks(tokenizer_file(BYTE_RANKS_FILE)), keep=["doc_id", "lang", "source"])
-    return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
+    """Replace each row's text by its byte-level BPE ``ids``, with digests of them and of what they decode to.
+
+    A null or empty text has no ids, and repeated rows stay repeated.
+    """
+    ranks = read_ranks(tokenizer_file(BYTE_RANKS_FILE))
+    encoded = bpe.encode_and_decode(docs, ranks, keep=["doc_id", "lang", "source"])
+    return encoded.select("doc_id", "lang", "source", "ids", *encoding_digests())
 
 
 STAGES = [
