@@ -30,7 +30,7 @@ from sirenlake.operators.skew import Lookup
 from sirenlake.sources.workspace import materialize
 
 MIN_LENGTH = 200
-MAX_SHARD_BYTES = 1024 * 1024
+MAX_SHARD_BYTES = 256 * 1024
 
 # Rows with the same id and text are told apart by nothing, and need not be: none of their windows is unique.
 _DOCUMENT = ["doc", "digest"]
@@ -223,7 +223,7 @@ def find_repeated_spans(
     distinct = _distinct_segments(stretches, min_length, slack, max_shard_bytes)
     tasks = settings.shuffle_partitions(docs.sparkSession)
     shards = distinct.repartition(tasks, "anchor").sortWithinPartitions("anchor")
-    once = shards.mapInArrow(partial(_unique_in_shards, min_length, max(1, max_shard_bytes // 8)), _WINDOWS)
+    once = shards.mapInArrow(partial(_unique_in_shards, min_length, max(1, max_shard_bytes // 2)), _WINDOWS)
     unique = materialize(_merge_edges(alone.unionByName(_as_edges(once))))
 
     judged = _with_open_windows(set_aside(docs, **identity), unique, min_length)
