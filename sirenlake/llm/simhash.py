@@ -118,7 +118,9 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
             yield pa.record_batch([ends.view(np.int64) for ends in pairs], ["src", "dst"])
 
     offsets = F.lit(ball.moves.astype(np.int64))
-    emitted = distinct.select("fingerprint", F.posexplode(offsets).alias("move", "offset")).select(
+    # A few small files hold all the fingerprints, and each is about to become a hundred rows.
+    spread = distinct.repartition(tasks, "fingerprint")
+    emitted = spread.select("fingerprint", F.posexplode(offsets).alias("move", "offset")).select(
         "fingerprint", "move", ball.cell(F.col("fingerprint")).bitwiseXOR(F.col("offset")).alias("cell")
     )
     return emitted.repartition(tasks, "cell").sortWithinPartitions("cell").mapInArrow(collide, "src bigint, dst bigint")
