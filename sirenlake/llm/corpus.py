@@ -35,6 +35,15 @@ def join_key(value: Column | str) -> Column:
     return F.coalesce(F.concat(F.lit("0"), value), F.lit("1"))
 
 
+def hash_sample(rows: DataFrame, digest: Column, limit: int) -> DataFrame:
+    """At most ``limit`` distinct rows, those whose 64-bit ``digest`` is least.
+
+    A threshold on the digest comes first, since otherwise every task would send in that many rows of its own.
+    """
+    share = (2 * limit + 100) / max(rows.count(), 1)
+    return rows.where(digest / 2.0**64 + 0.5 < share).distinct().orderBy(digest).limit(limit)
+
+
 def set_aside(docs: DataFrame, **working: Column) -> DataFrame:
     """The ``working`` columns, beside a struct ``row`` that keeps the caller's columns from clashing with them."""
     return docs.select(F.struct("*").alias("row"), *(value.alias(name) for name, value in working.items()))

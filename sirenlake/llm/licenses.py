@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sirenlake.llm.arrays import binary_rows, flat_bytes, run_starts
-from sirenlake.llm.corpus import whole_text
+from sirenlake.llm.corpus import hash_sample, whole_text
 from sirenlake.llm.license_notices import UNKNOWN, standard_templates, training_examples
 from sirenlake.llm.optimize import minimize
 from sirenlake.llm.tasks import map_texts, split_words
@@ -193,12 +193,10 @@ class LicenseClassifier:
 
 def sample_prose(docs: DataFrame, max_examples: int = MAX_PROSE_EXAMPLES, max_chars: int = 2000) -> list[str]:
     """Examples of the corpus's own prose: at most so many lines of at most so many characters, chosen by hash."""
-    lines = F.split(whole_text(), "\n")
-    chosen = docs.select(lines.alias("lines"), F.xxhash64("text").alias("digest")).select(
-        F.col("lines")[F.pmod("digest", F.size("lines")).cast("int")].alias("line"), "digest"
-    )
-    fitting = chosen.where(F.length("line") <= max_chars).orderBy("digest")
-    return [row.line for row in fitting.select(F.make_valid_utf8("line").alias("line")).take(max_examples)]
+    lines, digest = F.split(F.make_valid_utf8(whole_text()), "\n"), F.xxhash64("text")
+    line = lines[F.pmod(digest, F.size(lines)).cast("int")]
+    offered = docs.select(F.when(F.length(line) <= max_chars, line).alias("line"), digest.alias("digest"))
+    return [row.line for row in hash_sample(offered, F.col("digest"), max_examples).collect() if row.line]
 
 
 def scan_licenses(docs: DataFrame, classifier: LicenseClassifier, keep: Sequence[str] | None = None) -> DataFrame:

@@ -84,8 +84,8 @@ def test_an_empty_table_stays_empty(spark):
 
 
 def test_the_sample_of_prose_is_bounded(spark):
-    sample = licenses.sample_prose(documents(spark, odd_records()), max_examples=15, max_chars=200)
-    assert len(sample) == 15 and max(map(len, sample)) <= 200
+    assert len(licenses.sample_prose(documents(spark, [record(i, prose(i)) for i in range(400)]), 15)) == 15
+    assert max(map(len, licenses.sample_prose(documents(spark, odd_records()), max_chars=200))) <= 200
 
 
 def test_the_report_names_exactly_the_documents_with_a_notice(spark):
