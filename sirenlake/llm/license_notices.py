@@ -85,6 +85,8 @@ OTHER_LICENSES = (
 )
 LOOKALIKES = (
     "She renewed her driving license in the public library.",
+    "A fishing license is required under the state law.",
+    "The bar under the bridge has lost the license.",
     "He is licensed to practise law and studied at MIT.",
     "The general public has the right to a copy of the report.",
     "The film was released under a new title in version 2.0.",
