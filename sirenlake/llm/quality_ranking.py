@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sirenlake.llm.arrays import flat_bytes, flat_lists, list_rows, row_histograms
+from sirenlake.llm.corpus import hash_sample
 from sirenlake.llm.optimize import minimize, sigmoid
 from sirenlake.llm.tasks import map_texts, split_words
 from sirenlake.llm.text_measures import measure_texts
@@ -84,7 +85,8 @@ def preferences_from_labels(
     """
     is_good = (F.col(label) > 0).cast("int")
     rated = labels.where(F.isnotnull("doc_id")).groupBy("doc_id").agg(F.avg(is_good).alias("good"))
-    sample = rated.where(F.col("good").isin(0, 1)).orderBy(F.xxhash64(F.lit(seed), "doc_id")).take(max_examples)
+    agreed = rated.where(F.col("good").isin(0, 1))
+    sample = hash_sample(agreed, F.xxhash64(F.lit(seed), "doc_id"), max_examples).collect()
     good, bad = (np.array([row.doc_id for row in sample if row.good == value], np.int64) for value in (1, 0))
     winners = losers = good[:0]
     if len(good) and len(bad):
@@ -144,7 +146,7 @@ def fit_ranker(
     documents. Comparisons with a missing document are ignored, and without any the ranker rates all texts alike.
     """
     pairs = preferences.select(F.col("winner").cast("bigint"), F.col("loser").cast("bigint")).dropna()
-    sample = pairs.orderBy(F.xxhash64("winner", "loser")).limit(max_pairs).toArrow()
+    sample = hash_sample(pairs, F.xxhash64("winner", "loser"), max_pairs).toArrow()
     pairs = np.column_stack([column.to_numpy() for column in sample.columns])
     named, first_seen = np.unique(pairs, return_index=True)
     ids, features = _features_of(docs, named[np.argsort(first_seen)[:max_examples]])
