@@ -158,16 +158,17 @@ def drop_near_duplicates(
 
     Of different texts under one id, a hash picks the same one every time. Of repeated rows, one stays.
     """
-    row_key = F.struct(F.xxhash64("doc_id").alias("id"), F.xxhash64("text").alias("text"))
-    keyed = docs.select("doc_id", "text", row_key.alias("row_key"))
-    fingerprinted = materialize(with_fingerprints(keyed, shingle_words, keep=["doc_id", "row_key"]))
+    identity = {"doc": F.xxhash64("doc_id"), "digest": F.xxhash64("text")}
+    keyed = docs.select("doc_id", "text").withColumns(identity)
+    fingerprinted = materialize(with_fingerprints(keyed, shingle_words, keep=["doc_id", *identity]))
     linked = connected_components(fingerprint_links(fingerprinted, max_distance))
-    survivors = (
+    survivors = materialize(
         fingerprinted.groupBy(F.col("fingerprint").alias("node"))
-        .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first"))
+        .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", *identity)).alias("first"))
         .join(linked, "node", "left")
         .groupBy(F.coalesce("component", "node"))
-        .agg(F.min("first")["row_key"].alias("row_key"))
+        .agg(F.min("first").alias("first"))
+        .select("first.doc", "first.digest")
     )
-    distinct_rows = set_aside(docs, row_key=row_key).dropDuplicates(["row_key"])
-    return restore(distinct_rows.join(survivors, "row_key", "left_semi"))
+    distinct_rows = set_aside(docs, **identity).dropDuplicates(list(identity))
+    return restore(distinct_rows.join(survivors, list(identity), "left_semi"))

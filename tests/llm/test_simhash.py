@@ -75,7 +75,7 @@ def test_groups_are_named_after_their_smallest_id(session):
 
 
 def test_one_whole_row_of_each_group_stays(spark):
-    rows = simhash.drop_near_duplicates(with_extras(documents(spark, crowded_records()), "row_key")).collect()
+    rows = simhash.drop_near_duplicates(with_extras(documents(spark, crowded_records()), "doc")).collect()
     assert_extras_kept(rows)
     assert len(rows) == len(near_groups(simhash.simhash(utf8(doc["text"])) for doc in crowded_records()))
     ids = [row.doc_id for row in rows]
