@@ -121,3 +121,13 @@ def judge_documents(
     measured = materialize(with_measures(docs, None if keep is None else [*keep, "lang", "source"]))
     limits = fit_limits(materialize(sketch_signals(measured, rules)), rules, min_group_documents)
     return apply_limits(measured, limits, rules)
+
+
+def filter_documents(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, min_group_documents: int = MIN_GROUP_DOCUMENTS
+) -> DataFrame:
+    """The rows that :func:`judge_documents` keeps, unchanged. Measuring the texts twice spares a copy of them."""
+    sketches = materialize(sketch_signals(with_measures(docs, ["lang", "source"]), rules))
+    aside = set_aside(docs, **{name: F.col(name) for name in ("text", "lang", "source")})
+    measured = with_measures(aside, ["row", "lang", "source"])
+    return restore(apply_limits(measured, fit_limits(sketches, rules, min_group_documents), rules).where("kept"))

@@ -92,6 +92,12 @@ def test_odd_documents_are_judged(spark):
     assert all(row.kept == (row.n_words in (80, 60_000)) for row in found)
 
 
+def test_filtering_returns_the_kept_rows_as_they_were(spark):
+    docs = with_extras(documents(spark, odd_records()), "kept", "n_words")
+    expected = [row for row in docs.collect() if len(utf8(row.text).split()) in (80, 60_000)]
+    assert Counter(quality_rules.filter_documents(docs).collect()) == Counter(expected)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert quality_rules.judge_documents(documents(spark, [])).collect() == []
 
