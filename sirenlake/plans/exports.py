@@ -2,10 +2,9 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirenlake import settings
 from sirenlake import sql_rules as sql
 from sirenlake.functions.lines import plain_form
 from sirenlake.functions.points import call_point, has_point
@@ -15,7 +14,7 @@ from sirenlake.plans.documents import select_for_export
 from sirenlake.schema import CALL_FIELDS
 from sirenlake.sources import exports
 from sirenlake.sources.inputs import read_input
-from sirenlake.sources.workspace import KEEP_OBSERVERS, output_folder
+from sirenlake.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
@@ -56,15 +55,13 @@ def export_call_files(spark: SparkSession, data_dir: str, output: str | None = N
 
 def write_typed_calls(calls: DataFrame, location: str) -> tuple[DataFrame, dict[str, int]]:
     """Store the typed calls by month; returns them with the counts of ``invalid_times`` and ``invalid_points``."""
-    seen = Observation()
     checked = {"invalid_times": "called_at", "invalid_points": "lat"}
     invalid = (F.count_if(F.isnull(column)).alias(name) for name, column in checked.items())
     by_month = typed_calls(calls).withColumn("month", month_or_undated(F.col("called_at")))
-    with settings.overridden(calls.sparkSession, KEEP_OBSERVERS):
-        exports.write_folders(by_month.observe(seen, *invalid), location, "month", "parquet")
-    log.info("wrote %s: %s", location, seen.get)
+    counts = exports.write_folders(by_month, location, "month", "parquet", *invalid)
+    log.info("wrote %s: %s", location, counts)
     written = exports.read_folders(calls.sparkSession, location, by_month.schema.toDDL(), "parquet")
-    return written.drop("month"), seen.get
+    return written.drop("month"), counts
 
 
 def build_typed_calls(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """Exports in standard formats, one folder per key, with as many files per folder as its size needs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sirenlake import settings
@@ -33,15 +33,18 @@ def _task_sizes(rows: DataFrame) -> dict[str, object]:
     }
 
 
-def write_folders(rows: DataFrame, location: str, key: str, file_format: str, **options: object) -> None:
-    """Replace the export at a location with one folder per value of ``key``.
+def write_folders(
+    rows: DataFrame, location: str, key: str, file_format: str, *metrics: Column, **options: object
+) -> dict[str, object]:
+    """Replace the export at a location with one folder per value of ``key``; returns any ``metrics`` of its rows.
 
     Rebalancing gives a small folder one file and splits a large one over as many tasks as its size needs.
     """
-    spark = rows.sparkSession
-    writer = filesystem.writer(rows.hint("rebalance", key)).partitionBy(key).format(file_format).options(**options)
+    spark, written, balanced = rows.sparkSession, Observation(), rows.hint("rebalance", key)
+    writer = filesystem.writer(balanced.observe(written, *metrics) if metrics else balanced)
     with settings.overridden(spark, _task_sizes(rows)):
-        Export(spark, location).replace(writer.save)
+        Export(spark, location).replace(writer.partitionBy(key).format(file_format).options(**options).save)
+    return written.get if metrics else {}
 
 
 def read_folders(spark: SparkSession, location: str, schema: str, file_format: str, **options: object) -> DataFrame:
