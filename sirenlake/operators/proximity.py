@@ -7,16 +7,19 @@ that the edge of the circle crosses are looked into again.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sirenlake.functions.points import EARTH_RADIUS_METRES, chord_between, chord_of, in_space
 from sirenlake.functions.times import slot_of
-from sirenlake.operators.skew import Lookup, large_lookup, lookup, task_count
+from sirenlake.operators.skew import Lookup, hot_keys, large_lookup, lookup, task_count
 from sirenlake.sources.workspace import materialize
 
 SITE = ("lat", "lon", "second")
@@ -28,6 +31,7 @@ _TILE_CUTS, _BOX_CUTS = 8, 4
 _LAST_LEVEL = 17
 # A box this close to the edge of a circle counts as crossed, so that rounding never decides for a whole box.
 _MARGIN_METRES = 1e-7
+_PROBES_AT_ONCE = 32
 
 _FROM, _TO = ("from_x", "from_y", "from_z"), ("to_x", "to_y", "to_z")
 
@@ -83,10 +87,11 @@ class Reach:
             sites = sites.withColumn("child", self._box(*near, level))
             capacity = self.tile_capacity if level == 1 else self.box_capacity
             children = Lookup(self._children_of_crowded(sites, capacity), ["box"])
+            compare = self._compare if level == 1 else self._compare_in_bulk
             if children.is_empty:
                 break
             crowded = Lookup(children.table.select("box").distinct(), ["box"])
-            found.append(self._compare(probes, crowded.join(sites, "left_anti"), weights))
+            found.append(compare(probes, crowded.join(sites, "left_anti"), weights))
 
             met = materialize(self._meet(crowded.join(probes, "left_semi"), children))
             sites = materialize(crowded.join(sites, "left_semi").select(*NEAR, *weights, F.col("child").alias("box")))
@@ -96,7 +101,7 @@ class Reach:
             found.append(covered)
             probes = crossed.select(*SITE, "box")
             sites = lookup(sites, probes.select("box").distinct(), ["box"], "left_semi")
-        found.append(self._compare(probes, sites, weights))
+        found.append(compare(probes, sites, weights))
         return reduce(DataFrame.unionByName, found)
 
     def _one_per_link(self, covered: DataFrame, crossed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -160,6 +165,47 @@ class Reach:
         in_time = (F.col("near_second") - F.col("second")).between(0, self.seconds)
         return pairs.where(in_time & (_chord() <= chord_of(self.metres))).select(*SITE, *NEAR, *weights)
 
+    def _compare_in_bulk(self, probes: DataFrame, sites: DataFrame, weights: Sequence[str]) -> DataFrame:
+        """:meth:`_compare` inside a crowd, as array arithmetic with one row per probe and box instead of per pair.
+
+        A task gets a box's sites and then its probes. A box with very many probes sends its sites down several lanes.
+        """
+        tasks, hot = task_count(probes), hot_keys(probes, ["box"])
+        lanes = F.lit(1) if hot is None else F.when(hot, tasks).otherwise(1)
+        targets = sites.select("box", *NEAR, *weights, F.explode(F.sequence(F.lit(0), lanes - 1)))
+        askers = probes.select("box", *SITE, *(F.lit(0) for _ in weights), F.pmod(F.hash(*SITE), lanes))
+        both = targets.union(askers).toDF("box", *SITE, *weights, "lane").select("*", "box.*").drop("box")
+        group, chord, span = ["slot", "y", "x", "lane"], chord_of(self.metres), self.seconds
+        in_turn = both.repartition(tasks, *group).sortWithinPartitions(*group, F.desc(weights[0]))
+        names = [*SITE, *NEAR, *weights]
+
+        def answer(asking: pa.RecordBatch, held: pa.RecordBatch) -> pa.RecordBatch:
+            starts, ends = (np.array([rows[name] for name in ("second", *_TO)]) for rows in (asking, held))
+            loads, totals = np.array([held[name] for name in weights], float), []
+            for first in range(0, len(asking), _PROBES_AT_ONCE):
+                later, x, y, z = ends[:, np.newaxis] - starts[:, first : first + _PROBES_AT_ONCE, np.newaxis]
+                totals.append(loads @ ((later >= 0) & (later <= span) & (np.sqrt(x * x + y * y + z * z) <= chord)).T)
+            totals = np.hstack(totals).astype(np.int64)
+            any_site = held.select(list(SITE)).take(np.zeros(len(asking), int))
+            columns = [*asking.select(list(SITE)).columns, *any_site.columns, *totals]
+            return pa.record_batch(columns, names).filter(totals[0] > 0)
+
+        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            current = held = None
+            for batch in filter(len, batches):
+                keys, answers = np.array([batch[name] for name in group]), []
+                for start, stop in pairwise([0, *np.flatnonzero(np.diff(keys).any(axis=0)) + 1, len(batch)]):
+                    run, key = batch[start:stop], tuple(keys[:, start])
+                    n_sites = np.count_nonzero(run[weights[0]])
+                    current, held = key, pa.concat_batches([held, run[:n_sites]]) if key == current else run[:n_sites]
+                    if len(held) and n_sites < len(run):
+                        answers.append(answer(run[n_sites:], held))
+                if answers:
+                    yield pa.concat_batches(answers)
+
+        schema = ", ".join(f"{name} {'double' if name.endswith(('lat', 'lon')) else 'bigint'}" for name in names)
+        return _with_axes(in_turn, _TO, F.col("lat"), F.col("lon")).mapInArrow(compare, schema)
+
     def _meet(self, probes: DataFrame, children: Lookup) -> DataFrame:
         """Pair each probe with the smaller boxes that its circle touches, and mark those that it covers."""
         # A crowd's probes may all come from one file, and each is about to become dozens of rows.
