@@ -35,7 +35,8 @@ def distinct_terms() -> Column:
 
 
 def _terms(docs: DataFrame, *keys: Column) -> DataFrame:
-    words = docs.select(*keys, F.explode(distinct_terms()).alias("term"))
+    # Keys that were selected together with the terms would be computed again for every term.
+    words = docs.select(*keys, "text").withColumn("term", F.explode(distinct_terms())).drop("text")
     return words.where(F.col("term") != "").withColumn("term", F.xxhash64("term"))
 
 

@@ -76,6 +76,12 @@ def test_odd_documents_have_equal_fingerprints_exactly_if_their_texts_are_equal(
     assert len(pairs) == len(dict(pairs)) == len({fingerprint for _, fingerprint in pairs})
 
 
+def test_a_text_with_half_a_million_terms_gets_a_short_fingerprint(spark):
+    docs = of_texts(spark, [" ".join(f"term{number}" for number in range(500_000)), "other"])
+    found = by_id(imatch.with_fingerprints(docs, imatch.build_lexicon(docs, (0.5, 1))).drop("text"))
+    assert 100 < len(found[0].fingerprint.narrow) < 250
+
+
 def test_an_empty_table_stays_empty(spark):
     docs = documents(spark, [])
     assert imatch.with_fingerprints(docs, imatch.build_lexicon(docs)).collect() == []
