@@ -1,7 +1,7 @@
 """Running Python over documents in bounded memory: small slices of rows, bounded caches, state built once."""
 
 import gc
-from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import Any, NamedTuple
 
@@ -20,17 +20,27 @@ from sirenlake.llm.corpus import whole_text
 _SLICE_SIZE = 2 * 1024 * 1024
 _ROW_SIZE = 256
 
+# A key of this length, with its result, takes about as much memory again as the cache entry itself.
+_ENTRY_LENGTH = 16
+
 
 class Memo(dict):
-    """The results of a function by argument. It starts afresh whenever it holds ``limit`` of them."""
+    """The results of a function by argument. It starts afresh whenever it holds ``limit`` of them.
+
+    A long argument counts as several, since in a script without spaces one word can be a whole paragraph.
+    """
+
+    __slots__ = ("_compute", "_limit", "_load")
 
     def __init__(self, compute: Callable[[Any], Any], limit: int):
-        self._compute, self._limit = compute, limit
+        self._compute, self._limit, self._load = compute, limit, 0
 
-    def __missing__(self, key: Hashable) -> Any:
-        if len(self) >= self._limit:
+    def __missing__(self, key: str | bytes | tuple) -> Any:
+        if self._load >= self._limit:
             self.clear()
+            self._load = 0
         value = self[key] = self._compute(key)
+        self._load += 1 + len(key) // _ENTRY_LENGTH
         return value
 
 
