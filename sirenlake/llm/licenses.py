@@ -8,7 +8,7 @@ template of its family, is reported as ``unknown`` too.
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +30,7 @@ _PARAGRAPH_BREAK = re.compile(rb"\n(?:(?<=[.!?]\n)|(?<=[.!?][\r ]\n)|[ \t\r]*\n)
 _WORD_BYTES = np.frombuffer(re.sub(b"[^a-z0-9]", b" ", bytes(range(256)).lower()), np.uint8)
 _LONGEST_NGRAM = 3
 _EXAMPLES_PER_CLASS = 240
+_PARAGRAPHS_AT_ONCE = 20_000
 _DOUBTED_SHARE, _BEYOND_DOUBT = 0.01, 0.95
 _NOTICE = "struct<start: int, stop: int, family: string, predicted: string, probability: double, similarity: double>"
 
@@ -143,17 +144,23 @@ class LicenseClassifier:
         content, offsets = flat_bytes(texts)
         whole = content.tobytes()
         bounds = zip(offsets[:-1].tolist(), offsets[1:].tolist())
-        breaks = [match.end() for start, stop in bounds for match in _PARAGRAPH_BREAK.finditer(whole, start, stop)]
-        borders = np.sort(np.concatenate([offsets, np.array(breaks, np.int64)]))
-        found = self._ngrams.find(binary_rows(content, borders))
-        chances = np.exp(self._log_chances(found))
+        breaks = (match.end() for start, stop in bounds for match in _PARAGRAPH_BREAK.finditer(whole, start, stop))
+        borders = np.sort(np.concatenate([offsets, np.fromiter(breaks, np.int64)]))
         notices = [[] for _ in range(len(texts))]
-        for row in np.flatnonzero(chances[0] < 0.5):
+        for row, verdict in self._notices_among(binary_rows(content, borders)):
             text = np.searchsorted(offsets, borders[row], side="right") - 1
             start, stop = (borders[row : row + 2] - offsets[text]).tolist()
-            notices[text].append({"start": start, "stop": stop} | self._verdict(found.of_row(row), chances[:, row]))
+            notices[text].append({"start": start, "stop": stop} | verdict)
         return notices
 
+    def _notices_among(self, paragraphs: pa.BinaryArray) -> Iterator[tuple[int, dict]]:
+        """The number and verdict of each notice. A text may have millions of paragraphs, so they go in blocks."""
+        for first in range(0, len(paragraphs), _PARAGRAPHS_AT_ONCE):
+            found = self._ngrams.find(paragraphs.slice(first, _PARAGRAPHS_AT_ONCE))
+            chances = np.exp(self._log_chances(found))
+            for row in np.flatnonzero(chances[0] < 0.5):
+                yield first + row, self._verdict(found.of_row(row), chances[:, row])
+
     def _examples(self, templates: Mapping, prose: Sequence[str], seed: int) -> tuple[_Presence, np.ndarray]:
         blank = [("", None)] * _EXAMPLES_PER_CLASS
         plain = [(text, None) for text in prose]

@@ -1,5 +1,7 @@
 """Licence notices are found and named in wordings that the classifier was not trained on."""
 
+import tracemalloc
+
 import pyarrow as pa
 import pytest
 
@@ -78,6 +80,17 @@ def test_odd_documents_are_scanned_to_their_end(spark, classifier):
     assert paragraphs == [b"All rights reserved.", b"Released under the MIT License."]
 
 
+def test_a_text_of_very_many_paragraphs_takes_little_memory(classifier):
+    filler = "Zzz.\n" * 150_000
+    tracemalloc.start()
+    try:
+        found = families(classifier, f"{filler}All rights reserved.\n{filler}Released under the MIT License.")
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found == ["proprietary", "MIT"] and peak < 40 * 2**20
+
+
 def test_an_empty_table_stays_empty(spark):
     docs = documents(spark, [])
     assert licenses.scan_licenses(docs, licenses.LicenseClassifier(licenses.sample_prose(docs))).collect() == []
