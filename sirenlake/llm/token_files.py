@@ -63,8 +63,10 @@ def _coded_shards(tokenized: DataFrame, id_type: np.dtype, code: PerWorker) -> D
             )
             written += offsets[-1]
 
-    order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("ids")]
-    in_order = tokenized.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Its place in its file lets a range end among the copies of one row, and is the same when a task is run again.
+    order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("ids"), "place"]
+    placed = tokenized.withColumn("place", F.col("_metadata.row_index"))
+    in_order = placed.repartitionByRange(*order).sortWithinPartitions(*order)
     numbered = in_order.select(F.spark_partition_id().alias("shard"), F.col("doc_id").cast("bigint"), "ids")
     return numbered.mapInArrow(encode, _SHARD_SCHEMA)
 

@@ -17,7 +17,7 @@ from sirenlake.llm.huffman import HuffmanCode, code_lengths
 from sirenlake.llm.token_files import TokenFiles
 from sirenlake.llm.vocabularies import tokenizer_file
 from sirenlake.llm.word_cache import CachingTokenizer
-from tests.llm.support import by_id, documents, odd_records, of_texts, prose, shared_table, with_extras
+from tests.llm.support import by_id, documents, odd_records, of_texts, prose, record, shared_table, with_extras
 from tests.support import data_dir, session_with
 
 
@@ -101,6 +101,14 @@ def test_shards_are_ordered_small_and_read_by_range(spark, tmp_path):
         assert all(stream[row.start : row.start + len(row.ids)] == row.ids for row in rows)
 
 
+def test_the_copies_of_one_row_are_spread_over_the_shards(spark, tmp_path):
+    session = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    files = TokenFiles(session, str(tmp_path))
+    files.write(documents(session, [record(None, None)] * 300), tokenizer_file(queries.WORD_TOKENIZER_FILE), end_id=1)
+    assert max(pq.read_metadata(shard).num_rows for shard in tmp_path.glob("shards/*.parquet")) < 150
+    assert sorted(row.start for row in files.read().collect()) == list(range(300))
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_tables_without_any_word(spark, tmp_path, texts):
     files = TokenFiles(spark, str(tmp_path))
