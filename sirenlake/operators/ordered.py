@@ -112,9 +112,9 @@ class OrderedGroups:
 
         within = Window.partitionBy(*keys, _SLICE).orderBy(*order)
         scanned = sliced.withColumns({name: scan.inside(within) for name, scan in scans.items()})
-        # There are no more hot keys than ranges, hence at most two carries per shuffle partition.
+        # The window has already partitioned the rows by slice, so only the carries move, whatever their size.
         return (
-            scanned.join(F.broadcast(carries), [*keys, _SLICE])
+            scanned.join(carries.hint("shuffle_hash"), [*keys, _SLICE])
             .withColumns({name: scan.combine(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()})
             .drop(_SLICE, "_carried")
         )
