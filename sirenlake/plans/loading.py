@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 
 from sirenlake import settings
 from sirenlake import sql_rules as sql
-from sirenlake.plans.parsing import DELIVERY_ORDER, EMPTY_KEY, TOO_WIDE, parse_lines, quarantine_table, settle_lines
+from sirenlake.plans.parsing import (
+    DELIVERY_ORDER,
+    EMPTY_KEY,
+    FIRST_LINE,
+    TOO_WIDE,
+    parse_lines,
+    quarantine_table,
+    settle_lines,
+)
 from sirenlake.schema import CALL_FIELDS, CALL_SCHEMA
 from sirenlake.sources import filesystem
 from sirenlake.sources.call_files import (
@@ -47,14 +55,16 @@ def call_table(spark: SparkSession, folder: str, schema: str = CALL_SCHEMA) -> K
 @contextmanager
 def unpacked(spark: SparkSession, files: str, folder: str, paths: Sequence[str] | None = None) -> Iterator[Delivery]:
     """Turn files into Parquet with one scan, one shuffle and one write, for the tables in ``folder`` to take over."""
-    lines = Observation()
-    refusals = (F.count_if(F.col("outcome") == reason).alias(reason) for reason in (TOO_WIDE, EMPTY_KEY))
+    lines, reason = Observation(), F.col("reason")
+    lines_read = F.coalesce(F.sum("versions"), F.lit(0)).alias("lines_read")
+    refusals = (F.count_if(reason == name).alias(name) for name in (TOO_WIDE, EMPTY_KEY))
     with filesystem.ScratchFolder(spark, folder, prefix="_delivery") as scratch:
         calls, refused = (f"{scratch}/is_refused={value}" for value in ("false", "true"))
         with scratch_scope(), settings.overridden(spark, PACK_FILES_BY_SIZE | KEEP_OBSERVERS):
-            parsed = parse_lines(read_call_files(spark, files, paths))
-            settled = settle_lines(parsed.observe(lines, F.count("*").alias("lines_read"), *refusals))
-            marked = settled.withColumn("is_refused", F.isnotnull("reason"))
+            settled = settle_lines(parse_lines(read_call_files(spark, files, paths)))
+            # Before the shuffle, the lines of a task that is run again for a lost executor would count twice.
+            counted = settled.observe(lines, lines_read, *refusals)
+            marked = counted.where(~reason.eqNullSafe(FIRST_LINE)).withColumn("is_refused", reason.isNotNull())
             filesystem.writer(marked).partitionBy("is_refused").parquet(scratch, mode="append")
         filesystem.make_folders(spark, calls, refused)
         log.info("read %s: %s", files, lines.get)

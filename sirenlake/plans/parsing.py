@@ -68,13 +68,13 @@ def winning_lines(parsed: DataFrame) -> DataFrame:
 
 
 def settle_lines(parsed: DataFrame) -> DataFrame:
-    """What a load keeps of the lines of files: the refused ones, and each incident's last with its ``versions``.
+    """Each incident's last line, and every line that is refused or skipped, with the ``reason`` for that.
 
-    Both come out of one aggregate, so that the files are read and parsed once. Only refused lines have a ``reason``.
+    Both come out of one aggregate, so that the files are read and parsed once. A row stands for ``versions`` lines.
     """
     is_accepted = F.col("outcome") == ACCEPTED
     refusal = {"file": "file", "line": "line", "width": "width", "reason": "outcome", "refused_no": "line_no"}
-    keyed = parsed.where(F.col("outcome") != FIRST_LINE).select(
+    keyed = parsed.select(
         *(F.when(is_accepted, F.col(name)).alias(name) for name in CALL_FIELDS),
         *(F.when(~is_accepted, F.col(source)).alias(name) for name, source in refusal.items()),
         *DELIVERY_ORDER,

@@ -3,8 +3,12 @@
 import gzip
 import os
 from collections import Counter
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from threading import Event
 
 import duckdb
 import pyarrow as pa
@@ -44,6 +48,33 @@ def session_with(spark: SparkSession, values: dict[str, object]) -> SparkSession
     return session
 
 
+@contextmanager
+def losing_shuffles(spark: SparkSession) -> Iterator[set[int]]:
+    """Lose the first outputs of each new shuffle, as with a lost executor, so that the tasks behind them run again.
+
+    Yields the ids of the shuffles that were hit.
+    """
+    context = spark.sparkContext._jsc.sc()
+    shuffles, first = context.env().mapOutputTracker().shuffleStatuses(), context.newShuffleId()
+    hit, done = set(), Event()
+
+    def lose() -> None:
+        while not done.wait(0.01):
+            new = {number for number in map(int, shuffles.keySet().mkString(" ").split()) if number > first}
+            for number in new - hit:
+                if (status := shuffles.get(number)).isDefined() and status.get().numAvailableMapOutputs():
+                    status.get().removeOutputsOnExecutor(context.env().executorId())
+                    hit.add(number)
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(lose)
+        try:
+            yield hit
+        finally:
+            done.set()
+        losses.result()
+
+
 def arrow_table(name: str, records: list[dict]) -> pa.Table:
     """Records as one of the input tables; missing values are null."""
     columns = (column.split() for column in INPUT_SCHEMAS[name].split(", "))
