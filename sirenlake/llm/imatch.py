@@ -9,6 +9,8 @@ terms in some subset of the lexicon, and survives any edit that touches no term
 - ``narrow``: a random partition of the lexicon into ever smaller subsets. At any length of text some of them hold
   just a few of its terms, so the share of equal signatures still tells related texts from unrelated ones.
 
+Copies do not make a term common: equal texts count once, and so does a *crowd*, a large group of near copies.
+
 A term is a lower-cased run of letters and digits, and is known by its 64-bit hash.
 """
 
@@ -19,19 +21,27 @@ from pyspark.sql import functions as F
 
 from sirenlake.llm.corpus import restore, set_aside, whole_text
 from sirenlake.operators.skew import Lookup
-from sirenlake.sources.workspace import materialize
+from sirenlake.sources.workspace import materialize, measure
 
 # Terms that occur in between one in 20 and one in 20,000 documents.
 IDF_BAND = (math.log(20), math.log(20_000))
 BROAD_SUBSETS = 6
+# Fewer terms of the lexicon than this do not tell one text from another.
+MIN_TERMS = 5
 
 # Each narrow subset is this much smaller than the one before.
 _NARROWING = 15 / 16
+# A text is sketched by so many of its word pairs. A crowd is larger than this part of the band's greatest frequency.
+_SKETCH_PAIRS, _CROWD_PART = 16, 1 / 5
+
+
+def _words() -> Column:
+    return F.split(F.lower(whole_text()), r"[^\p{L}\p{N}]+")
 
 
 def distinct_terms() -> Column:
     """The distinct terms of the text, among which may be an empty one."""
-    return F.array_distinct(F.split(F.lower(whole_text()), r"[^\p{L}\p{N}]+"))
+    return F.array_distinct(_words())
 
 
 def _terms(docs: DataFrame, *keys: Column) -> DataFrame:
@@ -40,13 +50,45 @@ def _terms(docs: DataFrame, *keys: Column) -> DataFrame:
     return words.where(F.col("term") != "").withColumn("term", F.xxhash64("term"))
 
 
+def _sketches(texts: DataFrame) -> DataFrame:
+    """Per ``digest``, the ``sketch``: the least hashes of the text's word pairs, most of which near copies share."""
+    words = F.col("words")
+    pairs = F.transform(words, lambda word, i: F.xxhash64(word, F.get(words, i + 1)))
+    sketch = F.slice(F.sort_array(F.array_distinct(pairs)), 1, _SKETCH_PAIRS)
+    return texts.withColumn("words", F.array_remove(_words(), "")).select("digest", sketch.alias("sketch")).distinct()
+
+
+def _crowds(sketches: DataFrame, size: float) -> DataFrame:
+    """The ``digest`` and ``crowd`` of each text most of whose sketched pairs are in more than ``size`` sketches."""
+    pairs = sketches.select("digest", F.size("sketch").alias("sketched"), F.explode("sketch").alias("pair"))
+    frequent = Lookup(pairs.groupBy("pair").count().where(F.col("count") > size).select("pair"), ["pair"])
+    shared = frequent.join(pairs, "left_semi").groupBy("digest", "sketched").agg(F.collect_list("pair").alias("pairs"))
+    members = shared.where(2 * F.size("pairs") > F.col("sketched"))
+    members = members.select("digest", F.array_min("pairs").alias("least"), F.explode("pairs").alias("pair"))
+    # A crowd is named after its least pair, which a copy that lacks it learns through its other pairs.
+    names = Lookup(members.groupBy("pair").agg(F.min("least").alias("crowd")), ["pair"])
+    return names.join(members).groupBy("digest").agg(F.min("crowd").alias("crowd"))
+
+
 def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> Lookup:
-    """The terms whose ``ln(documents / documents with the term)`` over the whole corpus lies in the band.
+    """The terms whose ``ln(texts / texts with the term)`` over all distinct texts of the corpus lies in the band.
 
-    A band with an upper end also bounds the lexicon: each of its terms is in a fixed share of all documents.
+    At the band's lower end a crowd counts as one text, or else its size alone would rule out every term it shares.
+    A band with an upper end also bounds the lexicon: each of its terms is in a fixed share of all distinct texts.
     """
-    idf = F.log(F.lit(docs.count()) / F.col("count"))
-    return Lookup(_terms(docs).groupBy("term").count().where(idf.between(*idf_band)).select("term"), ["term"])
+    lowest, highest = idf_band
+    texts = docs.select(F.xxhash64(whole_text()).alias("digest"), "text")
+    sketches, corpus = measure(_sketches(texts), texts=F.count("*"))
+    crowds = materialize(_crowds(sketches, max(1, _CROWD_PART * math.exp(-lowest) * corpus["texts"])))
+    (surplus,) = crowds.select(F.count("*") - F.count_distinct("crowd")).first()
+
+    crowd = F.col("crowd")
+    terms = _terms(texts.dropDuplicates(["digest"]).join(crowds, "digest", "left"), crowd)
+    unrelated = F.sum(F.when(crowd.isNull(), F.col("count")).otherwise(1)).alias("unrelated")
+    counts = terms.groupBy("term", "crowd").count().groupBy("term").agg(F.sum("count").alias("texts"), unrelated)
+    is_common = F.log((corpus["texts"] - surplus) / F.col("unrelated")) < lowest
+    is_rare = F.log(corpus["texts"] / F.col("texts")) > highest
+    return Lookup(counts.where(~is_common & ~is_rare).select("term"), ["term"])
 
 
 def _broad_signatures(terms: Column, count: int) -> Column:
@@ -83,13 +125,20 @@ def _signatures(term_sets: DataFrame, broad_subsets: int) -> DataFrame:
 def with_fingerprints(docs: DataFrame, lexicon: Lookup, broad_subsets: int = BROAD_SUBSETS) -> DataFrame:
     """Add ``fingerprint``, a struct of the ``broad`` and the ``narrow`` signatures under a lexicon.
 
-    Equal texts have equal fingerprints. A text with no term of the lexicon, such as a null or empty one, has the
-    hash of the text as its only signature, and so resembles nothing but its exact copies.
+    Equal texts have equal fingerprints. A text with fewer than ``MIN_TERMS`` terms of the lexicon is signed by all its
+    terms. Only one without any term, such as a null or empty one, has the hash of the text as its single signature.
     """
     identity = {"doc": F.xxhash64("doc_id"), "digest": F.xxhash64(whole_text())}
-    kept = lexicon.join(_terms(docs, *(value.alias(name) for name, value in identity.items())), "left_semi")
-    term_sets = kept.groupBy(*identity).agg(F.sort_array(F.collect_set("term")).alias("terms"))
-    signatures = materialize(_signatures(term_sets, broad_subsets))
+    keys = [value.alias(name) for name, value in identity.items()]
+
+    def sign(terms: DataFrame, at_least: int) -> DataFrame:
+        term_sets = terms.groupBy(*identity).agg(F.sort_array(F.collect_set("term")).alias("terms"))
+        return materialize(_signatures(term_sets.where(F.size("terms") >= at_least), broad_subsets))
+
+    by_lexicon = sign(lexicon.join(_terms(docs, *keys), "left_semi"), MIN_TERMS)
+    unsigned = Lookup(docs.select(*keys).distinct().join(by_lexicon, list(identity), "left_anti"), list(identity))
+    by_all_terms = sign(_terms(unsigned.join(docs.select(*keys, "text"), "left_semi"), *map(F.col, identity)), 1)
+    signatures = by_lexicon.unionByName(by_all_terms)
     signed = set_aside(docs, **identity).join(signatures, list(identity), "left")
     broad, narrow = F.coalesce("broad", F.array("digest")), F.coalesce("narrow", F.array().cast("array<int>"))
     return restore(signed, fingerprint=F.struct(broad.alias("broad"), narrow.alias("narrow")))

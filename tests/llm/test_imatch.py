@@ -65,6 +65,30 @@ def test_likeness_falls_with_the_size_of_the_edit(spark, lexicon):
     assert duplicates[1] > 0.5 and duplicates[3:] == (0, 0)
 
 
+def test_exact_copies_do_not_change_the_lexicon(spark, lexicon):
+    copied = imatch.build_lexicon(of_texts(spark, CORPUS + CORPUS[:1] * 50), BAND)
+    assert sorted(copied.table.collect()) == sorted(lexicon.table.collect())
+
+
+@pytest.mark.parametrize("copies", [50, 900])
+def test_a_crowd_of_near_copies_keeps_the_fingerprint_that_its_text_has_alone(session, copies):
+    crowd = [" ".join(word for word in CORPUS[0].split() if word != words(0)[n % 200]) + "!" * n for n in range(copies)]
+    alone, crowded = (
+        imatch.with_fingerprints(of_texts(session, CORPUS[:1]), imatch.build_lexicon(of_texts(session, texts))).first()
+        for texts in (CORPUS, CORPUS + crowd)
+    )
+    assert alone.fingerprint.narrow and crowded.fingerprint == alone.fingerprint
+
+
+def test_a_table_too_small_for_the_band_is_signed_by_all_terms(session):
+    docs = of_texts(session, [CORPUS[0], CORPUS[0].upper().replace(",", ""), f"{CORPUS[0]} more", CORPUS[1]])
+    found = imatch.with_fingerprints(docs, imatch.build_lexicon(docs))
+    first = found.where("doc_id = 0").select(F.col("fingerprint").alias("first"))
+    near = imatch.likeness(F.col("fingerprint"), F.col("first")).alias("near")
+    compared = by_id(found.crossJoin(first).select("doc_id", near))
+    assert compared[1].near == 1 and 0.7 < compared[2].near < 1 and compared[3].near < 0.1
+
+
 def test_odd_documents_have_equal_fingerprints_exactly_if_their_texts_are_equal(spark):
     docs = with_extras(documents(spark, odd_records()), "fingerprint", "term", "doc", "broad")
     fingerprinted = imatch.with_fingerprints(docs, imatch.build_lexicon(docs))
