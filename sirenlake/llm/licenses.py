@@ -3,12 +3,14 @@
 The classifier is a multinomial logistic regression on the presence of word n-grams. Its classes are the licence
 families, ordinary prose, and ``unknown`` for the notice of any other licence. Its probabilities are calibrated on
 held-out examples, which also set how sure it must be: a notice that it doubts, or that is too far from every
-template of its family, is reported as ``unknown`` too.
+template of its family, is reported as ``unknown`` too. A notice is then classified again clause by clause, because
+it may name several licences.
 """
 
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 
 from sirenlake.llm.arrays import binary_rows, flat_bytes, run_starts
 from sirenlake.llm.corpus import hash_sample, whole_text
+from sirenlake.llm.license_clauses import Clauses
 from sirenlake.llm.license_notices import UNKNOWN, standard_templates, training_examples
 from sirenlake.llm.optimize import minimize
 from sirenlake.llm.tasks import map_texts, split_words
@@ -112,6 +115,17 @@ def _fit_regression(examples: _Presence, labels: np.ndarray, shape: tuple[int, i
     return minimize(loss, np.zeros(shape), max_steps=50)
 
 
+def _one_per_family(whole: dict, parts: Iterable[dict]) -> list[dict]:
+    """The verdicts on a paragraph: that on the whole of it, unless its clauses show more than one licence."""
+    verdicts = [*parts, whole] if whole["family"] != UNKNOWN else [*parts]
+    confirmed, found = {verdict["family"] for verdict in verdicts} - {UNKNOWN}, {}
+    for verdict in verdicts:
+        # A confirmed licence is often named once more in passing, as in a link.
+        if verdict["family"] != UNKNOWN or verdict["predicted"] not in confirmed:
+            found.setdefault(verdict["family"], verdict)
+    return list(found.values()) if len(found) > 1 else [whole]
+
+
 class LicenseClassifier:
     """A classifier trained on variations of the ``templates`` of each family, against paragraphs of ``prose``."""
 
@@ -126,6 +140,7 @@ class LicenseClassifier:
         self._classes, self._min_similarity = [None, UNKNOWN, *templates], min_similarity
         self._ngrams = _Ngrams(_as_bytes(text for text, _ in training_examples(templates, [], _EXAMPLES_PER_CLASS, 0)))
         self._templates = {family: self._ngrams.find(_as_bytes(texts)) for family, texts in templates.items()}
+        self._clauses = Clauses(templates)
         # In the comparison an n-gram counts for less the more families share it.
         sharers = Counter(column for found in self._templates.values() for column in set(found.columns.tolist()))
         self._rarity = 1 / np.sqrt([sharers[column] or 1 for column in range(len(self._ngrams))])
@@ -156,10 +171,24 @@ class LicenseClassifier:
     def _notices_among(self, paragraphs: pa.BinaryArray) -> Iterator[tuple[int, dict]]:
         """The number and verdict of each notice. A text may have millions of paragraphs, so they go in blocks."""
         for first in range(0, len(paragraphs), _PARAGRAPHS_AT_ONCE):
-            found = self._ngrams.find(paragraphs.slice(first, _PARAGRAPHS_AT_ONCE))
-            chances = np.exp(self._log_chances(found))
-            for row in np.flatnonzero(chances[0] < 0.5):
-                yield first + row, self._verdict(found.of_row(row), chances[:, row])
+            block = paragraphs.slice(first, _PARAGRAPHS_AT_ONCE)
+            wholes = dict(self._classify(block))
+            parts = {row: {} for row in wholes}
+            clauses = ((row, *clause) for row in wholes for clause in self._clauses.of(block[row].as_py()))
+            for some in batched(clauses, _PARAGRAPHS_AT_ONCE):
+                rows, texts, is_named = zip(*some)
+                for i, verdict in self._classify(_as_bytes(texts)):
+                    if is_named[i] or verdict["family"] != UNKNOWN:
+                        parts[rows[i]].setdefault((verdict["family"], verdict["predicted"]), verdict)
+            for row, whole in wholes.items():
+                yield from ((first + row, verdict) for verdict in _one_per_family(whole, parts[row].values()))
+
+    def _classify(self, texts: pa.BinaryArray) -> Iterator[tuple[int, dict]]:
+        """The number and best verdict of each text that is more likely a notice than prose."""
+        found = self._ngrams.find(texts)
+        chances = np.exp(self._log_chances(found))
+        for row in np.flatnonzero(chances[0] < 0.5):
+            yield row, self._verdict(found.of_row(row), chances[:, row])
 
     def _examples(self, templates: Mapping, prose: Sequence[str], seed: int) -> tuple[_Presence, np.ndarray]:
         blank = [("", None)] * _EXAMPLES_PER_CLASS
@@ -210,7 +239,8 @@ def scan_licenses(docs: DataFrame, classifier: LicenseClassifier, keep: Sequence
     """Add the ``notices`` found in the text, and their distinct families as ``licenses``, to the columns in ``keep``.
 
     A notice has its paragraph's bytes ``start`` to ``stop``, the ``predicted`` class with its ``probability`` and
-    template ``similarity``, and the resulting ``family``. A null or empty text has none. Nothing is shuffled.
+    template ``similarity``, and the resulting ``family``. A paragraph has one notice for each family that it names,
+    and a null or empty text has none. Nothing is shuffled.
     """
     scanned = map_texts(docs, lambda texts: [classifier.scan(texts)], f"notices array<{_NOTICE}>", keep)
     return scanned.withColumn("licenses", F.sort_array(F.array_distinct("notices.family")))

@@ -38,6 +38,19 @@ UNSEEN_NOTICES = {
     "Researchers at MIT released a general report to the public.": None,
     "We reserved all of the tables on the right.": None,
 }
+# Paragraphs made up for the test, with every licence that they grant.
+SEVERAL_NAMES = {
+    "SPDX-License-Identifier: MIT\nSPDX-License-Identifier: GPL-3.0": ["MIT", "GPL"],
+    "// SPDX-License-Identifier: Apache-2.0 OR MIT": ["Apache", "MIT"],
+    "Licensed under the MIT License or, at your option, the Apache License, Version 2.0.": ["MIT", "Apache"],
+    "SPDX-License-Identifier: (MIT AND Zlib)": ["MIT", "unknown"],
+    "Dual licensed under the MIT and BSD licenses.": ["MIT", "BSD"],
+    "Released under MPL-2.0, the GNU GPL or the GNU LGPL.": ["MPL", "GPL", "LGPL"],
+    "All rights reserved. Text is available under CC BY-SA 4.0. Code is released under ISC.": ["CC-BY-SA", "ISC"],
+    "Released under the Sleepy Cat License or the MIT License.": ["unknown", "MIT"],
+    "Licensed under the Apache License, Version 2.0. It was written by researchers at MIT.": ["Apache"],
+    "Licensed under the Apache License, Version 2.0; see http://www.apache.org/licenses/LICENSE-2.0": ["Apache"],
+}
 SHARED_NOTICES = {
     "Licensed under CC BY-NC 4.0.": "CC-BY-NC",
     "This work is licensed under the GNU General Public License, version 3.": "GPL",
@@ -62,6 +75,11 @@ def test_unseen_wordings_are_named_or_left_unknown(classifier, notice):
     assert families(classifier, f"{prose(1)}\n\n{notice}\n\n{prose(2)}") == [expected] * bool(expected)
 
 
+@pytest.mark.parametrize("notice", SEVERAL_NAMES, ids=lambda notice: notice[-30:])
+def test_every_licence_of_a_paragraph_is_reported(classifier, notice):
+    assert families(classifier, f"{prose(1)}\n\n{notice}\n\n{prose(2)}") == SEVERAL_NAMES[notice]
+
+
 def test_nearly_all_templates_are_confirmed_and_none_is_misnamed(classifier):
     found = [(families(classifier, text), family) for family, texts in standard_templates().items() for text in texts]
     assert all(named in ([family], ["unknown"]) for named, family in found)
