@@ -6,11 +6,13 @@ HDFS, S3, GCS or Azure. An object appears whole or not at all, and no task ever
 """
 
 import gzip
+import os
 import re
 import shutil
 import sys
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from functools import reduce
 from hashlib import sha256
 from itertools import batched, groupby
 from operator import itemgetter
@@ -20,7 +22,7 @@ from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileInfo, FileSelector, FileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +32,7 @@ from pyspark.sql.types import StructType
 from sirenlake import settings
 from sirenlake.operators.skew import hot_keys, task_count
 from sirenlake.sources.filesystem import ScratchFolder, uri_parts
-from sirenlake.sources.workspace import materialize
+from sirenlake.sources.workspace import materialize, measure
 
 # The code that tasks run travels with them, so executors need not have this library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -102,11 +104,19 @@ class _Files:
             yield stream
         self.rename(draft, name)
 
-    def entries(self, folder: str, recursive: bool) -> Iterator[tuple[str, FileInfo]]:
-        """The visible files and folders in a folder, by name."""
-        selector = FileSelector(f"{self.root}/{folder}".rstrip("/"), allow_not_found=True, recursive=recursive)
-        named = ((info.path.removeprefix(f"{self.root}/"), info) for info in self.system.get_file_info(selector))
-        return ((name, info) for name, info in named if not re.search(r"(\A|/)[._]", name))
+    def expand(self, name: str) -> Iterator[FileInfo]:
+        """What lies directly in a folder, or the file of that name. An entry without a size is still to be expanded.
+
+        On a disk each size takes a call of its own, so a folder only streams its names and leaves those to other tasks.
+        """
+        path = f"{self.root}/{name}".rstrip("/")
+        if not isinstance(self.system, LocalFileSystem):
+            yield from self.system.get_file_info(FileSelector(path, allow_not_found=True))
+        elif (info := self.system.get_file_info(path)).is_file and name:
+            yield info
+        elif info.type == FileType.Directory or not name:
+            with suppress(FileNotFoundError), os.scandir(path) as entries:
+                yield from (FileInfo(entry.path) for entry in entries)
 
     def digest(self, name: str) -> bytes:
         digest = sha256()
@@ -166,26 +176,29 @@ class ObjectStore:
         self._uri = f"{re.sub('^s3[an]$', 's3', scheme)}://{authority}{quote(path)}"
 
     def listing(self) -> DataFrame:
-        """The ``name``, ``size_bytes`` and ``stored_at`` (in UTC) of every object. Tasks share out the folders."""
-        uri, schema = self._uri, "name string, size_bytes bigint, stored_at timestamp_ntz"
-
-        def described(name: str, info: FileInfo) -> dict:
-            return {"name": name, "size_bytes": info.size, "stored_at": (info.mtime_ns or 0) // 1000}
+        """The ``name``, ``size_bytes`` and ``stored_at`` (in UTC) of every object, as of now.
 
-        def list_top(_) -> Iterator[dict]:
-            return (described(*entry) for entry in _Files(uri).entries("", recursive=False))
+        The store is listed level by level, and tasks share out the entries of each level anew.
+        """
+        uri, schema = self._uri, "name string, size_bytes bigint, stored_at timestamp_ntz"
 
         def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             files = _Files(uri)
-            for top in _rows(batches):
-                if top["size_bytes"] is not None:
-                    yield top
-                else:
-                    inside = files.entries(top["name"], recursive=True)
-                    yield from (described(name, info) for name, info in inside if info.is_file)
-
-        tops = _run(self.spark.range(1, numPartitions=1), list_top, schema)
-        return _run(tops.repartition(self.spark.sparkContext.defaultParallelism, "name"), descend, schema)
+            for row in _rows(batches):
+                for info in files.expand(row["name"]):
+                    if not info.base_name.startswith((".", "_")):
+                        name = info.path.removeprefix(f"{files.root}/")
+                        yield {"name": name, "size_bytes": info.size, "stored_at": (info.mtime_ns or 0) // 1000}
+
+        is_pending, levels = F.col("size_bytes").isNull(), []
+        pending = self.spark.range(1, numPartitions=1).select(F.lit("").alias("name"))
+        while True:
+            level, counted = measure(_run(pending, descend, schema), pending=F.count_if(is_pending))
+            levels.append(level.where(~is_pending))
+            if not counted["pending"]:
+                return reduce(DataFrame.unionByName, levels)
+            tasks = min(counted["pending"], self.spark.sparkContext.defaultParallelism)
+            pending = level.where(is_pending).select("name").repartition(tasks)
 
     def write(self, items: DataFrame, layout: Layout = Layout(), order: Sequence[str] = ()) -> DataFrame:
         """Store, under each ``name``, the ``item`` values of its rows in the given order, replacing what was there.

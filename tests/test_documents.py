@@ -13,10 +13,10 @@ from sirenlake.plans.documents import fire_calls, refresh_documents
 from sirenlake.plans.exports import plain_calls, write_typed_calls
 from sirenlake.plans.mirror import Mirror
 from sirenlake.schema import LINE_FIELDS
-from sirenlake.sources import exports, filesystem
+from sirenlake.sources import exports, filesystem, objects
 from sirenlake.sources.commits import Batch, Export
 from sirenlake.sources.documents import DocumentBucket, MissingDocumentError, document_name
-from sirenlake.sources.objects import as_name, keys_in, name_of
+from sirenlake.sources.objects import ObjectStore, as_name, keys_in, name_of
 from tests.support import applied, call, frame, message, rows
 
 
@@ -122,6 +122,25 @@ def test_the_archive_jobs_read_a_folder_of_foreign_files(spark, tmp_path):
     assert rows(archive.read_archive_records(spark, str(tmp_path)), "object_key", "id") == [("10/05/2022", "A")]
 
 
+@pytest.mark.parametrize("pattern", ["bucket/{}", "bucket/year/{}/object"])
+def test_all_tasks_share_the_listing_of_one_bucket(spark, tmp_path, monkeypatch, pattern):
+    names = sorted(map(pattern.format, range(30)))
+    for name in (*names, "bucket/_drafts/object", "bucket/.hidden"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).touch()
+    run, shares = objects._run, []
+
+    def counted(*arguments):
+        found = run(*arguments)
+        shares.extend(rows(found.where("size_bytes = 0").groupBy(F.spark_partition_id()).count(), "count"))
+        return found
+
+    monkeypatch.setattr(objects, "_run", counted)
+    assert rows(ObjectStore(spark, str(tmp_path)).listing(), "name", "size_bytes") == [(name, 0) for name in names]
+    assert shares == [(10,)] * 3
+    assert rows(ObjectStore(spark, f"{tmp_path}/missing").listing()) == []
+
+
 def test_a_mirror_copies_what_is_missing_or_incomplete_and_nothing_else(spark, tmp_path):
     def files_in(folder):
         return {file.name: file.read_bytes() for file in (tmp_path / folder / "b").iterdir()}
