@@ -15,12 +15,13 @@ A term is a lower-cased run of letters and digits, and is known by its 64-bit ha
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sirenlake.llm.corpus import restore, set_aside, whole_text
-from sirenlake.operators.skew import Lookup
+from sirenlake.operators.skew import Lookup, large_lookup
 from sirenlake.sources.workspace import materialize, measure
 
 # Terms that occur in between one in 20 and one in 20,000 documents.
@@ -33,6 +34,8 @@ MIN_TERMS = 5
 _NARROWING = 15 / 16
 # A text is sketched by so many of its word pairs. A crowd is larger than this part of the band's greatest frequency.
 _SKETCH_PAIRS, _CROWD_PART = 16, 1 / 5
+# Copies are picked out by so many bits of their digests, which makes at most a million keys for any corpus.
+_PREFIX_BITS = 20
 
 
 def _words() -> Column:
@@ -51,11 +54,12 @@ def _terms(docs: DataFrame, *keys: Column) -> DataFrame:
 
 
 def _sketches(texts: DataFrame) -> DataFrame:
-    """Per ``digest``, the ``sketch``: the least hashes of the text's word pairs, most of which near copies share."""
+    """Per ``digest``, its ``count`` and ``sketch``: the least hashes of its word pairs, most of which copies share."""
     words = F.col("words")
     pairs = F.transform(words, lambda word, i: F.xxhash64(word, F.get(words, i + 1)))
     sketch = F.slice(F.sort_array(F.array_distinct(pairs)), 1, _SKETCH_PAIRS)
-    return texts.withColumn("words", F.array_remove(_words(), "")).select("digest", sketch.alias("sketch")).distinct()
+    sketched = texts.withColumn("words", F.array_remove(_words(), "")).select("digest", sketch.alias("sketch"))
+    return sketched.groupBy("digest", "sketch").count()
 
 
 def _crowds(sketches: DataFrame, size: float) -> DataFrame:
@@ -70,6 +74,23 @@ def _crowds(sketches: DataFrame, size: float) -> DataFrame:
     return names.join(members).groupBy("digest").agg(F.min("crowd").alias("crowd"))
 
 
+def _term_counts(texts: DataFrame, repeated: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Per ``term``, the distinct ``texts`` that have it, and the ``unrelated`` ones, among which a crowd is one.
+
+    Only a text whose digest starts like that of a ``repeated`` text or of one in a crowd is shuffled to meet its
+    copies. Any other is sure to have none, and is counted in the task that reads it.
+    """
+    prefix, crowd = F.shiftright("digest", 64 - _PREFIX_BITS).alias("prefix"), F.col("crowd")
+    copied = Lookup(repeated.select(prefix).union(crowds.select(prefix)).distinct(), ["prefix"])
+    doubtful, single = (copied.join(texts.select("*", prefix), how) for how in ("left_semi", "left_anti"))
+
+    terms = _terms(doubtful.dropDuplicates(["digest"]).join(crowds, "digest", "left"), crowd)
+    unrelated = F.when(crowd.isNull(), F.col("count")).otherwise(1)
+    counts = terms.groupBy("term", "crowd").count().select("term", "count", unrelated.alias("unrelated"))
+    counts = counts.unionByName(_terms(single).withColumns({"count": F.lit(1), "unrelated": F.lit(1)}))
+    return counts.groupBy("term").agg(F.sum("count").alias("texts"), F.sum("unrelated").alias("unrelated"))
+
+
 def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> Lookup:
     """The terms whose ``ln(texts / texts with the term)`` over all distinct texts of the corpus lies in the band.
 
@@ -82,10 +103,7 @@ def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) ->
     crowds = materialize(_crowds(sketches, max(1, _CROWD_PART * math.exp(-lowest) * corpus["texts"])))
     (surplus,) = crowds.select(F.count("*") - F.count_distinct("crowd")).first()
 
-    crowd = F.col("crowd")
-    terms = _terms(texts.dropDuplicates(["digest"]).join(crowds, "digest", "left"), crowd)
-    unrelated = F.sum(F.when(crowd.isNull(), F.col("count")).otherwise(1)).alias("unrelated")
-    counts = terms.groupBy("term", "crowd").count().groupBy("term").agg(F.sum("count").alias("texts"), unrelated)
+    counts = _term_counts(texts, sketches.where(F.col("count") > 1), crowds)
     is_common = F.log((corpus["texts"] - surplus) / F.col("unrelated")) < lowest
     is_rare = F.log(corpus["texts"] / F.col("texts")) > highest
     return Lookup(counts.where(~is_common & ~is_rare).select("term"), ["term"])
@@ -122,24 +140,34 @@ def _signatures(term_sets: DataFrame, broad_subsets: int) -> DataFrame:
     )
 
 
-def with_fingerprints(docs: DataFrame, lexicon: Lookup, broad_subsets: int = BROAD_SUBSETS) -> DataFrame:
+def with_fingerprints(
+    docs: DataFrame, lexicon: Lookup, broad_subsets: int = BROAD_SUBSETS, keep: Sequence[str] | None = None
+) -> DataFrame:
     """Add ``fingerprint``, a struct of the ``broad`` and the ``narrow`` signatures under a lexicon.
 
     Equal texts have equal fingerprints. A text with fewer than ``MIN_TERMS`` terms of the lexicon is signed by all its
     terms. Only one without any term, such as a null or empty one, has the hash of the text as its single signature.
+
+    The columns in ``keep``, by default all, are stored with the fingerprints, so leave out the text unless you need it.
     """
     identity = {"doc": F.xxhash64("doc_id"), "digest": F.xxhash64(whole_text())}
     keys = [value.alias(name) for name, value in identity.items()]
 
     def sign(terms: DataFrame, at_least: int) -> DataFrame:
         term_sets = terms.groupBy(*identity).agg(F.sort_array(F.collect_set("term")).alias("terms"))
-        return materialize(_signatures(term_sets.where(F.size("terms") >= at_least), broad_subsets))
+        return _signatures(term_sets.where(F.size("terms") >= at_least), broad_subsets)
 
+    rows, is_signed = set_aside(docs, **identity), F.col("broad").isNotNull()
+    if keep is not None:
+        rows = rows.withColumn("row", F.struct(*(F.col("row")[name].alias(name) for name in keep)))
+    # The rows go to the tasks that have gathered their terms, so the signatures need no shuffle of their own.
     by_lexicon = sign(lexicon.join(_terms(docs, *keys), "left_semi"), MIN_TERMS)
-    unsigned = Lookup(docs.select(*keys).distinct().join(by_lexicon, list(identity), "left_anti"), list(identity))
+    rows = materialize(large_lookup(rows, by_lexicon, list(identity)))
+
+    rest = rows.where(~is_signed).select("row", *identity)
+    unsigned = Lookup(rest.select(*identity).distinct(), list(identity))
     by_all_terms = sign(_terms(unsigned.join(docs.select(*keys, "text"), "left_semi"), *map(F.col, identity)), 1)
-    signatures = by_lexicon.unionByName(by_all_terms)
-    signed = set_aside(docs, **identity).join(signatures, list(identity), "left")
+    signed = rows.where(is_signed).unionByName(rest.join(materialize(by_all_terms), list(identity), "left"))
     broad, narrow = F.coalesce("broad", F.array("digest")), F.coalesce("narrow", F.array().cast("array<int>"))
     return restore(signed, fingerprint=F.struct(broad.alias("broad"), narrow.alias("narrow")))
 

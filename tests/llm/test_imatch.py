@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from sirenlake.llm import imatch
-from tests.llm.support import assert_extras_kept, by_id, documents, odd_records, of_texts, with_extras
+from tests.llm.support import assert_extras_kept, by_id, documents, odd_records, of_texts, record, with_extras
 
 BAND = (math.log(10), math.log(70))
 
@@ -70,6 +70,25 @@ def test_exact_copies_do_not_change_the_lexicon(spark, lexicon):
     assert sorted(copied.table.collect()) == sorted(lexicon.table.collect())
 
 
+def test_only_repeated_texts_are_shuffled_for_the_lexicon(spark, monkeypatch):
+    docs, shuffled = of_texts(spark, CORPUS + CORPUS[:2]), []
+
+    def recorded(rows, subset, drop=type(docs).dropDuplicates):
+        shuffled.extend(row.text for row in rows.collect())
+        return drop(rows, subset)
+
+    monkeypatch.setattr(type(docs), "dropDuplicates", recorded)
+    imatch.build_lexicon(docs, BAND)
+    assert sorted(shuffled) == sorted(CORPUS[:2] * 2)
+
+
+@pytest.mark.parametrize("bits", [1, 4])
+def test_texts_whose_digests_start_like_those_of_copies_count_as_before(spark, lexicon, monkeypatch, bits):
+    monkeypatch.setattr(imatch, "_PREFIX_BITS", bits)
+    copied = imatch.build_lexicon(of_texts(spark, CORPUS + CORPUS[:8]), BAND)
+    assert sorted(copied.table.collect()) == sorted(lexicon.table.collect())
+
+
 @pytest.mark.parametrize("copies", [50, 900])
 def test_a_crowd_of_near_copies_keeps_the_fingerprint_that_its_text_has_alone(session, copies):
     crowd = [" ".join(word for word in CORPUS[0].split() if word != words(0)[n % 200]) + "!" * n for n in range(copies)]
@@ -100,6 +119,17 @@ def test_odd_documents_have_equal_fingerprints_exactly_if_their_texts_are_equal(
     assert len(pairs) == len(dict(pairs)) == len({fingerprint for _, fingerprint in pairs})
 
 
+def test_odd_and_much_repeated_rows_keep_their_fingerprints_without_their_texts(session):
+    lexicon = imatch.build_lexicon(of_texts(session, CORPUS), BAND)
+    records = odd_records() + [record(None, CORPUS[0]), record(7, None)] * 40
+    whole = imatch.with_fingerprints(of_texts(session, list({row["text"] for row in records})), lexicon)
+    expected = {row.text: row.fingerprint for row in whole.collect()}
+    found = imatch.with_fingerprints(documents(session, records), lexicon, keep=["doc_id"]).collect()
+    assert Counter(str(tuple(row)) for row in found) == Counter(
+        str((row["doc_id"], expected[row["text"]])) for row in records
+    )
+
+
 def test_a_text_with_half_a_million_terms_gets_a_short_fingerprint(spark):
     docs = of_texts(spark, [" ".join(f"term{number}" for number in range(500_000)), "other"])
     found = by_id(imatch.with_fingerprints(docs, imatch.build_lexicon(docs, (0.5, 1))).drop("text"))
