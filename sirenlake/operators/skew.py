@@ -34,26 +34,27 @@ def task_count(rows: DataFrame) -> int:
     return min(partitions, spark.sparkContext.defaultParallelism) if has_small_input(rows) else partitions
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> Column | None:
+def hot_keys(
+    rows: DataFrame, keys: Sequence[str], limit: int | None = None, counts: DataFrame | None = None
+) -> Column | None:
     """A condition that holds for the rows of keys with more than ``limit`` rows; None without such keys.
 
     The answer only chooses between two exact ways of handling a key, so an estimate is enough. It names
     at most one key per shuffle partition: any further key is smaller than an average partition.
+    Given ``counts``, the keys with the ``count`` of their rows, the rows themselves are not read.
     """
     if limit is None and has_small_input(rows):
         return None
     spark = rows.sparkSession
     limit = limit or settings.max_group_rows(spark)
-    fraction = min(1.0, _PROBED_ROWS / limit)
     digest = F.xxhash64(*keys)
-    largest = (
-        rows.sample(fraction=fraction, seed=0)
-        .groupBy(digest.alias("digest"))
-        .count()
-        .where(F.col("count") > limit * fraction)
-        .orderBy(F.desc("count"))
-        .take(settings.shuffle_partitions(spark))
-    )
+    if counts is None:
+        fraction = min(1.0, _PROBED_ROWS / limit)
+        probed = rows.sample(fraction=fraction, seed=0).groupBy(digest.alias("digest")).count()
+        large = probed.where(F.col("count") > limit * fraction)
+    else:
+        large = counts.where(F.col("count") > limit).select(digest.alias("digest"), "count")
+    largest = large.orderBy(F.desc("count")).take(settings.shuffle_partitions(spark))
     return digest.isin([row.digest for row in largest]) if largest else None
 
 

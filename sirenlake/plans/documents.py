@@ -24,6 +24,8 @@ log = logging.getLogger(__name__)
 
 SHORT_TIME = "short_time"
 
+_UNDATED = "is_undated"
+
 
 class ShortTimeError(ValueError):
     """A strict export met calls whose time is too short to give a date key."""
@@ -34,9 +36,13 @@ def set_aside_table(spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder}/set_aside", f"{CALL_SCHEMA}, reason string")
 
 
-def set_aside_undated(calls: DataFrame, folder: str) -> DataFrame:
-    """Keep the calls that have no date key in a job's folder; returns the others with their ``call_date``."""
-    undated = calls.where(date_key().isNull()).withColumn("reason", F.lit(SHORT_TIME))
+def set_aside_undated(calls: DataFrame, folder: str, is_undated: Column | None = None) -> DataFrame:
+    """Keep the calls that have no date key in a job's folder; returns the others with their ``call_date``.
+
+    Where such calls are stored apart, ``is_undated`` is the column that marks them, and the others are not read.
+    """
+    is_undated = date_key().isNull() if is_undated is None else is_undated
+    undated = calls.where(is_undated).withColumn("reason", F.lit(SHORT_TIME))
     set_aside_table(calls.sparkSession, folder).replace(undated)
     return dated(calls)
 
@@ -49,11 +55,11 @@ def select_for_export(
     The table is scanned once. That scan also counts its ``calls``, those ``matched`` and those set aside.
     """
     scan = Observation()
-    matched = calls.observe(scan, F.count("*").alias("calls")).where(wanted)
-    matched, counts = measure(matched, matched=F.count("*"), short_time=F.count_if(date_key().isNull()))
+    matched = calls.observe(scan, F.count("*").alias("calls")).where(wanted).withColumn(_UNDATED, date_key().isNull())
+    matched, counts = measure(matched, split_by=_UNDATED, matched=F.count("*"), short_time=F.count_if(_UNDATED))
     counts = scan.get | counts
     log.info("calls before and after the filter: %s", counts)
-    filed = set_aside_undated(matched, folder)
+    filed = set_aside_undated(matched, folder, F.col(_UNDATED)).drop(_UNDATED)
     if strict and counts[SHORT_TIME]:
         raise ShortTimeError(f"{counts[SHORT_TIME]} calls have no date key; they are set aside in {folder}")
     return filed, counts

@@ -46,7 +46,7 @@ class DocumentBucket:
         self.keys = list(keys)
         self._store = ObjectStore(spark, location)
         self._index = Table(spark, f"{location}/_index", "name string, n_items bigint, size_bytes bigint")
-        self._claims = Table(spark, f"{location}/_claims", "name string")
+        self._claims = Table(spark, f"{location}/_claims", "name string, count bigint")
 
     @property
     def version(self) -> int:
@@ -59,10 +59,10 @@ class DocumentBucket:
 
     def replace(self, calls: DataFrame) -> None:
         """Make the calls, which carry the key columns and are read twice, the bucket's only content."""
-        was_used = self._claims.version > 0
-        earlier = self._live().select("name").unionByName(self._claims.read()).distinct() if was_used else None
+        was_used, claimed = self._claims.version > 0, self._claims.read().select("name")
+        earlier = self._live().select("name").unionByName(claimed).distinct() if was_used else None
         self._claims.append(self._names(calls))
-        self._rewrite(earlier, calls)
+        self._rewrite(earlier, calls, counts=self._claims.read())
         self._claims.truncate()
 
     def update(self, changed: DataFrame, calls: DataFrame, batch: Batch | None = None) -> None:
@@ -71,8 +71,9 @@ class DocumentBucket:
         ``changed`` is read several times. ``calls`` may come from the very documents that are rewritten.
         """
         if not self.has_applied(batch):
-            self._claims.replace(self._claims.read().unionByName(self._names(changed)).distinct())
-            self._rewrite(self._names(changed), materialize(lookup(calls, changed, self.keys, "left_semi")), batch)
+            names = self._names(changed).select("name")
+            self._claims.replace(self._claims.read().unionByName(names, allowMissingColumns=True).distinct())
+            self._rewrite(names, materialize(lookup(calls, changed, self.keys, "left_semi")), batch)
 
     def listing(self) -> DataFrame:
         """The keys, ``n_calls`` and ``size_bytes`` of every document, as the file system has them."""
@@ -112,7 +113,8 @@ class DocumentBucket:
         return F.concat(F.concat_ws("/", *map(as_name, self.keys)), F.lit(_SUFFIX)).alias("name")
 
     def _names(self, keyed: DataFrame) -> DataFrame:
-        return keyed.select(*self.keys).distinct().select(self._name())
+        """The ``name`` of each document that the rows belong in, and their ``count``."""
+        return keyed.groupBy(*self.keys).count().select(self._name(), "count")
 
     def _key_columns(self) -> list[Column]:
         parts = keys_in(F.left("name", F.length("name") - len(_SUFFIX)), len(self.keys))
@@ -131,11 +133,13 @@ class DocumentBucket:
             raise MissingDocumentError(f"no document under {', '.join(wanted)}")
         return entry
 
-    def _rewrite(self, outdated: DataFrame | None, calls: DataFrame, batch: Batch | None = None) -> None:
+    def _rewrite(
+        self, outdated: DataFrame | None, calls: DataFrame, batch: Batch | None = None, counts: DataFrame | None = None
+    ) -> None:
         """Store the calls' documents, empty the other ``outdated`` ones, and enter both in the index."""
         with scratch_scope():
             records = calls.select(self._name(), record_json().alias("item"))
-            written = self._store.write(records, _JSON_ARRAY, order=["item"])
+            written = self._store.write(records, _JSON_ARRAY, order=["item"], counts=counts)
             if outdated is not None:
                 bare = outdated.join(written, "name", "left_anti").withColumn("item", F.lit(""))
                 written = written.unionByName(self._store.write(bare, _JSON_ARRAY).withColumn("n_items", F.lit(0)))

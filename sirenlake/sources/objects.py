@@ -200,13 +200,16 @@ class ObjectStore:
             tasks = min(counted["pending"], self.spark.sparkContext.defaultParallelism)
             pending = level.where(is_pending).select("name").repartition(tasks)
 
-    def write(self, items: DataFrame, layout: Layout = Layout(), order: Sequence[str] = ()) -> DataFrame:
+    def write(
+        self, items: DataFrame, layout: Layout = Layout(), order: Sequence[str] = (), counts: DataFrame | None = None
+    ) -> DataFrame:
         """Store, under each ``name``, the ``item`` values of its rows in the given order, replacing what was there.
 
         An object with too many items for one task is rendered and compressed in consecutive pieces by all tasks,
-        and only their bytes are then joined. Returns the ``name``, ``n_items`` and ``size_bytes`` of each object.
+        and only their bytes are then joined. Finding such objects takes a pass over the items, unless ``counts`` has
+        the ``count`` of each ``name``. Returns the ``name``, ``n_items`` and ``size_bytes`` of each object.
         """
-        tasks, oversized, sort_keys = task_count(items), hot_keys(items, ["name"]), ["name", *order]
+        tasks, oversized, sort_keys = task_count(items), hot_keys(items, ["name"], counts=counts), ["name", *order]
         with self._drafts() as drafts:
             ordinary = (items if oversized is None else items.where(~oversized)).repartition(tasks, "name")
             written = self._write_runs(ordinary.sortWithinPartitions(*sort_keys), layout, drafts, as_pieces=False)

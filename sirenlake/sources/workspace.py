@@ -20,6 +20,9 @@ _SCRATCH_FORMAT = {"parquet.enable.dictionary": False, "parquet.block.size": 8 *
 # Shuffle files otherwise stay on the executors' disks until the next garbage collection happens to release them.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# A task otherwise sorts its rows to fill two folders one after the other. It starts to sort on reaching this number.
+_SPLIT_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 # A plan that turns out to give no rows is otherwise replaced by an empty table, and what it observed is lost.
 KEEP_OBSERVERS = {
     "spark.sql.adaptive.optimizer.excludedRules": "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
@@ -65,16 +68,17 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame, compression: str = "snappy") -> DataFrame:
+def materialize(rows: DataFrame, compression: str = "snappy", split_by: str | None = None) -> DataFrame:
     """Compute rows once, cut their lineage and release the shuffles that led to them.
 
     Unlike a cached or checkpointed DataFrame, the result has a true size for the planner and lets
-    each reader prune columns and push down filters.
+    each reader prune columns and push down filters. Given ``split_by``, the name of a boolean last column
+    without nulls, the two kinds of rows are stored apart, so that a filter on it reads only one of them.
     """
     spark = rows.sparkSession
     folder = ScratchFolder(spark, f"{shared_folder(spark)}/sirenlake")
-    with settings.overridden(spark, RELEASE_SHUFFLES):
-        writer(rows).options(**_SCRATCH_FORMAT).parquet(folder.location, compression=compression)
+    with settings.overridden(spark, RELEASE_SHUFFLES | (_SPLIT_UNSORTED if split_by else {})):
+        writer(rows).options(**_SCRATCH_FORMAT).parquet(folder.location, partitionBy=split_by, compression=compression)
     if (scope := _scope.get()) is None:
         folder.remove_at_exit()
     else:
@@ -82,8 +86,8 @@ def materialize(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder.location)
 
 
-def measure(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+def measure(rows: DataFrame, /, split_by: str | None = None, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """:func:`materialize`, with aggregates over all the rows taken in the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())))
-    return stored, observation.get
+    observed = rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
+    return materialize(observed, split_by=split_by), observation.get

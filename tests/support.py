@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 from threading import Event
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -75,6 +76,22 @@ def losing_shuffles(spark: SparkSession) -> Iterator[set[int]]:
         losses.result()
 
 
+@contextmanager
+def recorded_stages(spark: SparkSession) -> Iterator[list]:
+    """Yields a list that holds, after the ``with`` block, Spark's metrics of each stage that ran in it."""
+    context, tag, stages = spark.sparkContext, uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    core, tracker = context._jsc.sc(), context.statusTracker()
+    core.listenerBus().waitUntilEmpty()
+    ids = {stage for job in core.statusTracker().getJobIdsForTag(tag) for stage in tracker.getJobInfo(job).stageIds}
+    # Spark may already have forgotten a stage that it skipped.
+    stages.extend(core.statusStore().lastStageAttempt(stage) for stage in sorted(ids) if tracker.getStageInfo(stage))
+
+
 def arrow_table(name: str, records: list[dict]) -> pa.Table:
     """Records as one of the input tables; missing values are null."""
     columns = (column.split() for column in INPUT_SCHEMAS[name].split(", "))

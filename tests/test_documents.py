@@ -8,16 +8,20 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from sirenlake import settings
+from sirenlake.functions.text import is_fire
 from sirenlake.plans import archive
-from sirenlake.plans.documents import fire_calls, refresh_documents
+from sirenlake.plans.documents import export_documents, fire_calls, refresh_documents, set_aside_table
 from sirenlake.plans.exports import plain_calls, write_typed_calls
 from sirenlake.plans.mirror import Mirror
 from sirenlake.schema import LINE_FIELDS
 from sirenlake.sources import exports, filesystem, objects
 from sirenlake.sources.commits import Batch, Export
 from sirenlake.sources.documents import DocumentBucket, MissingDocumentError, document_name
+from sirenlake.sources.inputs import read_input
 from sirenlake.sources.objects import ObjectStore, as_name, keys_in, name_of
-from tests.support import applied, call, frame, message, rows
+from sirenlake.sources.tables import Table
+from tests.support import applied, call, frame, message, recorded_stages, rows, session_with, write_inputs
 
 
 def on_day(day):
@@ -84,6 +88,48 @@ def test_no_call_of_an_earlier_or_stopped_run_stays_and_foreign_files_are_untouc
     assert {Path(path).name for path in bucket.unused_paths() if path.endswith(".json")} == set(emptied)
 
 
+def test_claims_without_counts_are_still_honoured(cramped, tmp_path):
+    left_behind = document_name("10/07/2022")
+    Table(cramped, f"{tmp_path}/_claims", "name string").append(cramped.range(1).withColumn("name", F.lit(left_behind)))
+    filled_bucket(cramped, tmp_path, [call("A")])
+    assert incidents_in(tmp_path) == {document_name("10/05/2022"): ["A"], left_behind: []}
+
+
+def test_an_export_reads_the_table_once_and_its_dated_calls_twice(spark, tmp_path):
+    session = session_with(spark, {settings.SMALL_INPUT_BYTES: 0})
+    calls = [call(f"K{number}", calltime=on_day(1 + number % 3) if number % 100 else None) for number in range(1000)]
+    stored = read_input(session, write_inputs(tmp_path / "in", calls=calls), "calls")
+    with recorded_stages(session) as stages:
+        export_documents(stored, is_fire(), DocumentBucket(session, f"{tmp_path}/bucket"), str(tmp_path))
+    assert 1000 < sum(stage.inputRecords() for stage in stages) < 3100
+    # Storing the undated calls apart takes no sort.
+    assert stages[0].peakExecutionMemory() == 0
+
+
+def test_a_huge_date_is_known_from_its_claim_and_written_in_pieces(cramped, tmp_path, monkeypatch):
+    joined = []
+
+    def recorded(store, pieces, *arguments, join=ObjectStore._join):
+        joined.extend(row.name for row in pieces.collect())
+        return join(store, pieces, *arguments)
+
+    monkeypatch.setattr(ObjectStore, "_join", recorded)
+    filled_bucket(cramped, tmp_path, [call(f"K{number}", calltime=on_day(1 + number // 40)) for number in range(50)])
+    assert len(joined) > 1 and set(joined) == {document_name("10/01/2022")}
+
+
+@pytest.mark.parametrize(("filed", "undated"), [(0, 0), (2, 0), (0, 2), (2, 2)])
+def test_an_export_keeps_null_and_repeated_calls_with_or_without_a_date(session, tmp_path, filed, undated):
+    calls = [call("A"), call(None, address=None), call("B", calltype=None)] * filed
+    calls += [call("C", calltime=None), call(None, calltime="")] * undated
+    bucket = DocumentBucket(session, f"{tmp_path}/bucket")
+    counts = export_documents(frame(session, "calls", calls), is_fire(), bucket, str(tmp_path))
+    assert counts == {"calls": len(calls), "matched": 2 * (filed + undated), "short_time": 2 * undated}
+    assert rows(bucket.read_calls(), "id") == [(None,)] * filed + [("A",)] * filed
+    set_aside = rows(set_aside_table(session, str(tmp_path)).read(), "id", "reason")
+    assert set_aside == [(None, "short_time")] * undated + [("C", "short_time")] * undated
+
+
 def test_any_key_has_a_visible_name_that_leads_back_to_it(spark):
     keys = ["10/05/2022", "", "=", "..", "_x", "a b+c*~%2F", "+/+", "é😀" * 60, "x" * 200, "x" * 200 + ".y"]
     assert applied(spark, as_name("text"), keys) == {key: name_of(key) for key in keys}
