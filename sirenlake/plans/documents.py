Scan the call table twice, not six times, in refresh_fire_documents

Symptom: Filling the bucket, finding the changed dates and rewriting them each went back to the whole call table, and every call was shuffled whole to meet the writes.
Evidence: Six scans of 1,294,960 calls made up 7,769,760 of the 10,409,975 rows read, and the calls sent to the two joins with the writes made up 144 of the 256 MB shuffled.
Fix: One join marks the overwritten calls, carrying only the id of a call that is in no document. The filed and overwritten calls are stored once, and all three steps read them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 933 -> 909 s, shuffle 2.58 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 4.15 -> 2.76 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 294 -> 219 MB; at 6 GB of input CPU 2684 -> 2299 s, shuffle 15.53 -> 9.25 GB, spill 0.00 -> 0.00 GB, read 25.10 -> 16.84 GB, longest task 10 -> 19 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 931 -> 906 s, shuffle 2.58 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 2.67 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 294 -> 219 MB.

@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 
 SHORT_TIME = "short_time"
 
-_UNDATED = "is_undated"
+_UNDATED, _OVERWRITTEN = "is_undated", "is_overwritten"
 
 
 class ShortTimeError(ValueError):
@@ -91,14 +91,35 @@ def document_moves(changes: DataFrame) -> DataFrame:
     return moved.groupBy("call_date").agg(F.sum(2 * F.col("is_new") - 1).alias("net"))
 
 
-def refresh_documents(bucket: DocumentBucket, calls: DataFrame, messages: DataFrame, batch: Batch) -> DataFrame:
+def _filed_or_overwritten(calls: DataFrame, writes: DataFrame) -> DataFrame:
+    """The calls that are in a Fire document or that a write replaces, with a mark on the latter.
+
+    The fields of a call that is in no document cannot change one, so all but its id are null.
+    """
+    fields = F.struct(*(name for name in CALL_FIELDS if name != "id"))
+    narrowed = calls.select("id", F.when(is_fire() & date_key().isNotNull(), fields).alias("filed"))
+    met = narrowed.join(writes.select("id", F.lit(True).alias("written")), "id", "left")
+    is_overwritten = F.col("written").isNotNull()
+    concerned = met.where(F.col("filed").isNotNull() | is_overwritten)
+    return concerned.select("id", "filed.*", is_overwritten.alias(_OVERWRITTEN))
+
+
+def refresh_documents(
+    bucket: DocumentBucket, calls: DataFrame, messages: DataFrame, batch: Batch, seed: bool = False
+) -> DataFrame:
     """Bring the Fire documents of ``calls`` up to date with a batch of writes, touching only those that change.
 
-    Returns, per date, the calls before and after and what was done to its document.
+    With ``seed``, a bucket that has never been written first gets the documents of ``calls``, which are scanned once
+    in all. Returns, per date, the calls before and after and what was done to its document.
     """
     writes = materialize(winning_writes(messages).select(*CALL_FIELDS))
-    moves = materialize(document_moves(before_and_after(calls, writes)))
-    bucket.update(moves, fire_calls(calls.join(writes, "id", "left_anti").unionByName(writes)), batch)
+    stored = materialize(_filed_or_overwritten(calls, writes), split_by=_OVERWRITTEN)
+    if seed and bucket.version == 0:
+        bucket.replace(dated(stored))
+
+    moves = materialize(document_moves(before_and_after(stored.where(_OVERWRITTEN), writes)))
+    staying = dated(stored.where(~F.col(_OVERWRITTEN)).drop(_OVERWRITTEN))
+    bucket.update(moves, staying.unionByName(fire_calls(writes)), batch)
 
     after = F.coalesce("n_calls", F.lit(0))
     before = after - F.coalesce("net", F.lit(0))
@@ -160,9 +181,7 @@ def refresh_fire_documents(spark: SparkSession, data_dir: str, output: str | Non
     folder = output_folder(spark, "refresh_fire_documents", output)
     calls, feed = (pin_input(read_input(spark, data_dir, name), folder, name) for name in ("calls", "call_feed"))
     bucket = DocumentBucket(spark, f"{folder}/bucket")
-    if bucket.version == 0:
-        bucket.replace(fire_calls(calls))
-    return refresh_documents(bucket, calls, feed, Batch("call_feed", 0))
+    return refresh_documents(bucket, calls, feed, Batch("call_feed", 0), seed=True)
 
 
 def export_topic_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

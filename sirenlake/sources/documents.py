@@ -72,7 +72,8 @@ class DocumentBucket:
         """
         if not self.has_applied(batch):
             names = self._names(changed).select("name")
-            self._claims.replace(self._claims.read().unionByName(names, allowMissingColumns=True).distinct())
+            claimed = self._claims.read().select("name").unionByName(names).distinct()
+            self._claims.replace(claimed.withColumn("count", F.lit(None)))
             self._rewrite(names, materialize(lookup(calls, changed, self.keys, "left_semi")), batch)
 
     def listing(self) -> DataFrame:

@@ -3,6 +3,7 @@
 import csv
 import gzip
 import json
+from hashlib import sha256
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,13 @@ from pyspark.sql import functions as F
 from sirenlake import settings
 from sirenlake.functions.text import is_fire
 from sirenlake.plans import archive
-from sirenlake.plans.documents import export_documents, fire_calls, refresh_documents, set_aside_table
+from sirenlake.plans.documents import (
+    export_documents,
+    fire_calls,
+    refresh_documents,
+    refresh_fire_documents,
+    set_aside_table,
+)
 from sirenlake.plans.exports import plain_calls, write_typed_calls
 from sirenlake.plans.mirror import Mirror
 from sirenlake.schema import LINE_FIELDS
@@ -159,6 +166,48 @@ def test_a_refresh_writes_only_the_documents_that_change(spark, tmp_path):
     assert rows(bucket.read_calls(), "call_date", "id", "latitude") == expected
 
 
+def test_a_refresh_scans_the_calls_once_after_pinning_them_and_shuffles_only_the_ids_of_other_types(spark, tmp_path):
+    session = session_with(spark, {settings.SMALL_INPUT_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1})
+    others = [call(f"K{n}", calltype="Aid", address=sha256(str(n).encode()).hexdigest()) for n in range(5000)]
+    inputs = write_inputs(tmp_path, calls=[call("A"), *others], call_feed=[message(1, "K1", 0)])
+    with recorded_stages(session) as stages:
+        assert rows(refresh_fire_documents(session, inputs)) == [("10/05/2022", 1, 2, "rewritten")]
+    assert sum(stage.inputRecords() for stage in stages) // len(others) == 2
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 20 * len(others)
+
+
+def test_a_refresh_takes_null_and_repeated_ids_and_calls_outside_any_document(session, tmp_path):
+    calls = [
+        *(call(incident, calltime=on_day(1)) for incident in (None, None, "", "kept", "kept")),
+        *[call("twice", calltime=on_day(2))] * 2,
+        *[call("upgraded", calltype="Aid", calltime=on_day(3))] * 2,
+        *(call(incident, calltime=on_day(3)) for incident in ("A", "B")),
+        call("undated", calltime=None),
+        call("untyped", calltype=None),
+        call("emptied", calltime=on_day(6)),
+    ]
+    feed = [
+        message(1, None, 0),
+        message(2, "", 0),
+        *[message(3, "twice", 0, calltime=on_day(2), address=None)] * 2,
+        message(4, "upgraded", 0, calltime=on_day(3)),
+        message(5, "undated", 0, calltime=on_day(4)),
+        message(6, "untyped", 0, calltime="short"),
+        message(7, "emptied", 0, calltype=None, calltime=None),
+    ]
+    report = refresh_fire_documents(session, write_inputs(tmp_path / "in", calls=calls, call_feed=feed), str(tmp_path))
+    # A write counts once for every stored row of its id, which lowers the calls before on the second and third day.
+    assert rows(report) == [
+        ("10/01/2022", 5, 5, "unchanged"),
+        ("10/02/2022", 1, 1, "rewritten"),
+        ("10/03/2022", 1, 3, "rewritten"),
+        ("10/04/2022", 0, 1, "created"),
+        ("10/06/2022", 1, 0, "deleted"),
+    ]
+    documents = [sorted(incidents, key=str) for _, incidents in sorted(incidents_in(tmp_path / "bucket").items())]
+    assert documents == [["", None, None, "kept", "kept"], ["twice"], ["A", "B", "upgraded"], ["undated"], []]
+
+
 def test_the_archive_jobs_read_a_folder_of_foreign_files(spark, tmp_path):
     for name, body in {"north/10/05/2022": '[{"incidentId":\n"A"}]', "north/empty": "", "a+b/100%.json": "[]"}.items():
         (tmp_path / "call_archive" / name).parent.mkdir(parents=True, exist_ok=True)
