@@ -36,6 +36,8 @@ _NARROWING = 15 / 16
 _SKETCH_PAIRS, _CROWD_PART = 16, 1 / 5
 # Copies are picked out by so many bits of their digests, which makes at most a million keys for any corpus.
 _PREFIX_BITS = 20
+# Word pairs are first counted in so many buckets. An ordinary one gets a pair from about one text in a thousand.
+_PAIR_BUCKETS = 1024 * _SKETCH_PAIRS
 
 
 def _words() -> Column:
@@ -54,19 +56,30 @@ def _terms(docs: DataFrame, *keys: Column) -> DataFrame:
 
 
 def _sketches(texts: DataFrame) -> DataFrame:
-    """Per ``digest``, its ``count`` and ``sketch``: the least hashes of its word pairs, most of which copies share."""
+    """Each text's ``digest`` and ``sketch``: the least hashes of its word pairs, most of which copies share."""
     words = F.col("words")
     pairs = F.transform(words, lambda word, i: F.xxhash64(word, F.get(words, i + 1)))
     sketch = F.slice(F.sort_array(F.array_distinct(pairs)), 1, _SKETCH_PAIRS)
-    sketched = texts.withColumn("words", F.array_remove(_words(), "")).select("digest", sketch.alias("sketch"))
-    return sketched.groupBy("digest", "sketch").count()
+    return texts.withColumn("words", F.array_remove(_words(), "")).select("digest", sketch.alias("sketch"))
+
+
+def _candidate_pairs(sketches: DataFrame, size: float) -> DataFrame:
+    """Per ``digest``, how many pairs are ``sketched``, and the ``candidates`` for being in over ``size`` sketches.
+
+    No pair is more frequent than its bucket, so those of all other buckets are dropped before they reach a shuffle.
+    """
+    pairs = sketches.select("digest", F.size("sketch").alias("sketched"), F.explode("sketch").alias("pair"))
+    pairs = pairs.withColumn("bucket", F.pmod("pair", F.lit(_PAIR_BUCKETS)))
+    full = Lookup(pairs.groupBy("bucket").count().where(F.col("count") > size).select("bucket"), ["bucket"])
+    return full.join(pairs, "left_semi").groupBy("digest", "sketched").agg(F.collect_set("pair").alias("candidates"))
 
 
 def _crowds(sketches: DataFrame, size: float) -> DataFrame:
     """The ``digest`` and ``crowd`` of each text most of whose sketched pairs are in more than ``size`` sketches."""
-    pairs = sketches.select("digest", F.size("sketch").alias("sketched"), F.explode("sketch").alias("pair"))
+    pairs = materialize(_candidate_pairs(sketches, size)).withColumn("pair", F.explode("candidates"))
     frequent = Lookup(pairs.groupBy("pair").count().where(F.col("count") > size).select("pair"), ["pair"])
-    shared = frequent.join(pairs, "left_semi").groupBy("digest", "sketched").agg(F.collect_list("pair").alias("pairs"))
+    shared = frequent.join(pairs.where(2 * F.size("candidates") > F.col("sketched")), "left_semi")
+    shared = shared.groupBy("digest", "sketched").agg(F.collect_list("pair").alias("pairs"))
     members = shared.where(2 * F.size("pairs") > F.col("sketched"))
     members = members.select("digest", F.array_min("pairs").alias("least"), F.explode("pairs").alias("pair"))
     # A crowd is named after its least pair, which a copy that lacks it learns through its other pairs.
@@ -99,11 +112,12 @@ def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) ->
     """
     lowest, highest = idf_band
     texts = docs.select(F.xxhash64(whole_text()).alias("digest"), "text")
-    sketches, corpus = measure(_sketches(texts), texts=F.count("*"))
+    sketches = materialize(_sketches(texts))
+    copies, corpus = measure(sketches.groupBy("digest").count(), texts=F.count("*"))
     crowds = materialize(_crowds(sketches, max(1, _CROWD_PART * math.exp(-lowest) * corpus["texts"])))
     (surplus,) = crowds.select(F.count("*") - F.count_distinct("crowd")).first()
 
-    counts = _term_counts(texts, sketches.where(F.col("count") > 1), crowds)
+    counts = _term_counts(texts, copies.where(F.col("count") > 1), crowds)
     is_common = F.log((corpus["texts"] - surplus) / F.col("unrelated")) < lowest
     is_rare = F.log(corpus["texts"] / F.col("texts")) > highest
     return Lookup(counts.where(~is_common & ~is_rare).select("term"), ["term"])

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from sirenlake.llm import imatch
+from sirenlake.llm.corpus import whole_text
 from tests.llm.support import assert_extras_kept, by_id, documents, odd_records, of_texts, record, with_extras
+from tests.support import recorded_stages
 
 BAND = (math.log(10), math.log(70))
 
@@ -89,6 +91,31 @@ def test_texts_whose_digests_start_like_those_of_copies_count_as_before(spark, l
     assert sorted(copied.table.collect()) == sorted(lexicon.table.collect())
 
 
+def test_word_pairs_that_few_texts_share_are_not_shuffled(spark):
+    # Few terms in many orders, so that pairs are all there is to shuffle.
+    texts = [" ".join(f"w{number}" for number in random.Random(seed).sample(range(1000), 20)) for seed in range(20_000)]
+    with recorded_stages(spark) as stages:
+        imatch.build_lexicon(of_texts(spark, texts))
+    assert 0 < sum(stage.shuffleWriteBytes() for stage in stages) < 64 * len(texts)
+
+
+@pytest.mark.parametrize("buckets", [1, 300, 2**14])
+def test_near_copies_are_a_crowd_and_exact_or_empty_ones_are_not_whatever_the_buckets(spark, monkeypatch, buckets):
+    monkeypatch.setattr(imatch, "_PAIR_BUCKETS", buckets)
+    crowd, too_few = ([text + "!" * n for n in range(size)] for text, size in ((CORPUS[0], 11), (CORPUS[1], 10)))
+    docs = of_texts(spark, crowd + too_few * 2 + CORPUS + [CORPUS[2], None, ""] * 30)
+    texts = docs.select(F.xxhash64(whole_text()).alias("digest"), "text")
+    found = imatch._crowds(imatch._sketches(texts), 10).join(texts.distinct(), "digest").collect()
+    assert sorted(row.text for row in found) == crowd and len({row.crowd for row in found}) == 1
+
+
+def test_null_and_empty_texts_count_as_one_text_under_any_ids(spark):
+    records = [record(doc_id, text) for doc_id in (None, 7, 7) for text in (None, "", "one two", "two three")]
+    # Only a term of exactly one text in three lies in this band.
+    found = imatch.build_lexicon(documents(spark, records), (math.log(2.9), math.log(3.1))).table.collect()
+    assert {row.term for row in found} == {signed(xxh64_intdigest(term, 42)) for term in (b"one", b"three")}
+
+
 @pytest.mark.parametrize("copies", [50, 900])
 def test_a_crowd_of_near_copies_keeps_the_fingerprint_that_its_text_has_alone(session, copies):
     crowd = [" ".join(word for word in CORPUS[0].split() if word != words(0)[n % 200]) + "!" * n for n in range(copies)]
