@@ -98,10 +98,12 @@ def _term_counts(texts: DataFrame, repeated: DataFrame, crowds: DataFrame) -> Da
     doubtful, single = (copied.join(texts.select("*", prefix), how) for how in ("left_semi", "left_anti"))
 
     terms = _terms(doubtful.dropDuplicates(["digest"]).join(crowds, "digest", "left"), crowd)
-    unrelated = F.when(crowd.isNull(), F.col("count")).otherwise(1)
-    counts = terms.groupBy("term", "crowd").count().select("term", "count", unrelated.alias("unrelated"))
-    counts = counts.unionByName(_terms(single).withColumns({"count": F.lit(1), "unrelated": F.lit(1)}))
-    return counts.groupBy("term").agg(F.sum("count").alias("texts"), F.sum("unrelated").alias("unrelated"))
+    # The surplus is zero outside crowds, so it costs the shuffle next to nothing.
+    surplus = F.when(crowd.isNull(), 0).otherwise(F.col("count") - 1)
+    counts = terms.groupBy("term", "crowd").count().select("term", "count", surplus.alias("surplus"))
+    counts = counts.unionByName(_terms(single).withColumns({"count": F.lit(1), "surplus": F.lit(0)}))
+    totals = counts.groupBy("term").agg(F.sum("count").alias("texts"), F.sum("surplus").alias("surplus"))
+    return totals.select("term", "texts", (F.col("texts") - F.col("surplus")).alias("unrelated"))
 
 
 def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> Lookup:

@@ -99,6 +99,14 @@ def test_word_pairs_that_few_texts_share_are_not_shuffled(spark):
     assert 0 < sum(stage.shuffleWriteBytes() for stage in stages) < 64 * len(texts)
 
 
+def test_the_count_of_a_term_outside_any_crowd_is_shuffled_once(spark):
+    texts = [" ".join(f"w{number}" for number in random.Random(seed).sample(range(50_000), 5000)) for seed in range(60)]
+    with recorded_stages(spark) as stages:
+        imatch.build_lexicon(of_texts(spark, texts))
+    counting = max(stages, key=lambda stage: stage.shuffleWriteRecords())
+    assert counting.shuffleWriteBytes() < 13 * counting.shuffleWriteRecords()
+
+
 @pytest.mark.parametrize("buckets", [1, 300, 2**14])
 def test_near_copies_are_a_crowd_and_exact_or_empty_ones_are_not_whatever_the_buckets(spark, monkeypatch, buckets):
     monkeypatch.setattr(imatch, "_PAIR_BUCKETS", buckets)
